@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 
 from logweir.jobs.run import Run, RunSummary
 from logweir.operators import reports, staged
-from logweir.operators.batches import Batching, FixedBatches
+from logweir.operators.batches import Batching, FixedBatches, batch_sizes, with_batch_id
 from logweir.operators.checked_log import CheckedLog
 from logweir.report_kinds import DAILY_TRAFFIC, HOURLY_ERRORS, REPORTS, TOP_RESOURCES, Report
 from logweir.session import concurrently
-from logweir.sources.log_files import LogFiles, read_log_paths, unpack_uploads
+from logweir.sources.log_files import LogFiles, unpack_uploads
+from logweir.sources.log_paths import read_log_paths
 from logweir.sources.report_files import ReportFiles
 from logweir.sources.staged_files import read_batch_files, write_batch_files
 from logweir.storage.files import SharedPath
@@ -31,7 +32,6 @@ from logweir.storage.scratch import ScratchTable
 from logweir.storage.warehouse import Warehouse
 
 Computations = Mapping[Report, Callable[[DataFrame], DataFrame]]
-ReportSource = Callable[[Report], DataFrame]
 
 FROM_RECORDS: Computations = {
     DAILY_TRAFFIC: reports.daily_traffic,
@@ -79,55 +79,62 @@ class EtlJob:
         return self._complete(run, files.name_corrupt_files().lines())
 
     def _complete(self, run: Run, lines: DataFrame) -> RunSummary:
-        spark, size = lines.sparkSession, self.batching.configured_size
+        spark = lines.sparkSession
+        route = {"stored": self._through_store, "direct": self._direct, "staged": self._through_batch_files}
         fields = (*self.batching.fields, *(reports.REPORT_FIELDS if self.route == "direct" else ()))
         log, _ = concurrently(spark, partial(CheckedLog, lines, fields), self.warehouse.results.create)
         with log:
-            batches = self.batching.batches(log)
+            counts = log.counts
             batch_count, *_ = concurrently(
                 spark,
-                lambda: run.save_batches(batches, size),
-                lambda: self._save_reports(run, log, batches),
+                lambda: route[self.route](run, log),
                 lambda: run.save_malformed(log.malformed()),
                 lambda: self.warehouse.quarantine.flush(log.malformed(), run.run_id),
             )
-            return run.finish(log.counts, batch_count, size)
-
-    def _save_reports(self, run: Run, log: CheckedLog, batches: DataFrame) -> None:
-        route = {"stored": self._through_store, "direct": self._direct, "staged": self._through_batch_files}
-        with route[self.route](run, log, batches) as rows_of:
-
-            def save(report: Report) -> None:
-                run.save_report(report, rows_of(report))
-
-            concurrently(batches.sparkSession, *(partial(save, report) for report in self.reports))
+        return run.finish(counts, batch_count, self.batching.configured_size)
 
-    @contextmanager
-    def _through_store(self, run: Run, log: CheckedLog, batches: DataFrame) -> Iterator[ReportSource]:
+    def _through_store(self, run: Run, log: CheckedLog) -> int:
         store = self.warehouse.record_store()
         try:
-            store.replace(self.batching.assign(log, batches))
-            records = store.read()
-            yield lambda report: FROM_RECORDS[report](records)
+            with ScratchTable(self.batching.spans(log)) as spans:
+                store.replace(with_batch_id(log.records(), spans))
+                return self._save(run, batch_sizes(spans), store.read(), FROM_RECORDS)
         finally:
             if not self.keep:
                 store.remove_own_writes()
 
-    @contextmanager
-    def _direct(self, run: Run, log: CheckedLog, batches: DataFrame) -> Iterator[ReportSource]:
+    def _direct(self, run: Run, log: CheckedLog) -> int:
         compute = {**FROM_RECORDS, HOURLY_ERRORS: partial(reports.hourly_errors, include_error_free=True)}
         with self._work_folder(run) as folder:
-            yield lambda report: ReportFiles(folder, report).write(compute[report](log.accepted())).read()
+            return self._save(run, self.batching.batches(log), log.accepted(), compute, folder)
 
-    @contextmanager
-    def _through_batch_files(self, run: Run, log: CheckedLog, batches: DataFrame) -> Iterator[ReportSource]:
-        with self._work_folder(run) as folder:
-            write_batch_files(self.batching.assign(log, batches), folder / "batches")
+    def _through_batch_files(self, run: Run, log: CheckedLog) -> int:
+        with self._work_folder(run) as folder, ScratchTable(self.batching.spans(log)) as spans:
+            write_batch_files(log.records(), spans, folder / "batches")
             typed = staged.with_staged_fields(read_batch_files(folder / "batches"))
             # The check and each report would otherwise split the same text again.
             with ScratchTable(typed.select("batch_file_id", "field_count", *reports.REPORT_FIELDS)) as rows:
                 staged.warn_if_unusable(staged.file_faults(rows))
-                yield lambda report: ReportFiles(folder, report).write(FROM_STAGED_ROWS[report](rows)).read()
+                return self._save(run, batch_sizes(spans), rows, FROM_STAGED_ROWS, folder)
+
+    def _save(
+        self,
+        run: Run,
+        batches: DataFrame,
+        rows: DataFrame,
+        compute: Computations,
+        report_folder: SharedPath | None = None,
+    ) -> int:
+        """Saves the batches and the chosen reports side by side, and returns the number of batches."""
+
+        def save(report: Report) -> None:
+            result = compute[report](rows)
+            if report_folder:
+                result = ReportFiles(report_folder, report).write(result).read()
+            run.save_report(report, result)
+
+        save_batches = partial(run.save_batches, batches, self.batching.configured_size)
+        return concurrently(rows.sparkSession, save_batches, *(partial(save, report) for report in self.reports))[0]
 
     @contextmanager
     def _work_folder(self, run: Run) -> Iterator[SharedPath]:

@@ -46,9 +46,12 @@ def save_report_rows(store: ResultStore, rows: DataFrame) -> DataFrame:
 def _judge(store: ResultStore, offered: DataFrame) -> DataFrame:
     offers = offered.groupBy(*_REPORT).agg(F.count("*").alias("offered_rows"))
     runs = store.read("etl_runs").select("run_id", "backend")
-    outcome = F.when(F.isnull("backend"), "unknown_run").when(F.isnull("stored_rows"), "saved").otherwise("already_saved")
+    outcome = (
+        F.when(F.isnull("backend"), "unknown_run").when(F.isnotnull("stored_rows"), "already_saved").otherwise("saved")
+    )
     judged = offers.join(runs, "run_id", "left").join(_stored(store), _REPORT, "left")
-    return judged.select(*offers.columns, "backend", outcome.alias("outcome"), F.zeroifnull("stored_rows").alias("rows_before"))
+    rows_before = F.zeroifnull("stored_rows").alias("rows_before")
+    return judged.select(*offers.columns, "backend", outcome.alias("outcome"), rows_before)
 
 
 def _stored(store: ResultStore) -> DataFrame:

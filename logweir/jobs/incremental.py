@@ -4,22 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.operators.reports import DAY_AND_STATUS, daily_traffic, summed, volume
-from logweir.operators.run_history import first_saved
 from logweir.storage.files import SharedPath
-from logweir.storage.keyed_table import COMPACT_AFTER, KeyedTable
+from logweir.storage.keyed_table import KeyedTable
 from logweir.storage.scratch import ScratchTable
 from logweir.storage.table import Table
 
 _VOLUME = ("request_count", "total_bytes")
 
 
-def _added_to_stored(load: DataFrame, stored: DataFrame, keys: list[str], measures: tuple[str, ...]) -> DataFrame:
-    """The load's rows with the stored measures added in, and ``was_stored``."""
-    before = stored.select(*keys, F.struct(*measures).alias("before"))
-    sums = {measure: F.col(measure) + F.zeroifnull(F.col("before")[measure]) for measure in measures}
-    return load.join(before, keys, "left").withColumns({**sums, "was_stored": F.isnotnull("before")}).drop("before")
-
-
 class DailyTrafficTotals:
     """Requests and bytes per date and status over all loads. A load's name is stored with its counts."""
 
@@ -32,10 +24,10 @@ class DailyTrafficTotals:
 
     def merge(self, load_id: str, records: DataFrame) -> bool:
         """Adds a load unless one with this id was added before; returns whether it did."""
-        if self._table.has_applied(load_id):
+        if self._table.has_commit(load_id):
             return False
-        merged = _added_to_stored(daily_traffic(records), self._table.read(), list(DAY_AND_STATUS), _VOLUME)
-        self._table.upsert(merged.withColumn("last_load", F.lit(load_id)), load_id)
+        with ScratchTable(daily_traffic(records).withColumn("last_load", F.lit(load_id))) as load:
+            self._table.upsert(self._table.added_to_stored(load, _VOLUME), load_id)
         return True
 
     def read(self, latest_load_id: str) -> DataFrame:
@@ -63,7 +55,7 @@ class ResourceTotals:
 
     def merge(self, load_id: str, records: DataFrame) -> bool:
         """Adds a load unless one with this id was added before; returns whether it did."""
-        if self._totals.has_applied(load_id):
+        if self._totals.has_commit(load_id):
             return False
         pair, this_load = ["resource_path", "host"], F.lit(load_id)
         seen = records.groupBy(*pair).agg(*volume()).join(self._pairs.read(), pair, "left")
@@ -76,10 +68,8 @@ class ResourceTotals:
                 F.count_if(is_new).alias("new_host_count"),
                 this_load.alias("last_load"),
             )
-            measures = (*_VOLUME, "distinct_host_count")
-            self._totals.upsert(_added_to_stored(load, self._totals.read(), ["resource_path"], measures), load_id)
-        if len(self._pairs.commit_folders()) > COMPACT_AFTER:
-            self._pairs.replace(self._pairs.read(), keep_commit_names=True)
+            self._totals.upsert(self._totals.added_to_stored(load, [*_VOLUME, "distinct_host_count"]), load_id)
+        self._pairs.compact_if_fragmented()
         return True
 
     def read(self, latest_load_id: str) -> DataFrame:
@@ -97,20 +87,20 @@ class CurrentDailyTraffic:
     def __init__(self, path: SharedPath):
         columns = (
             "backend string, log_date date, status_code int, run_id string, request_count bigint, "
-            "total_bytes bigint, started_at timestamp_ntz"
+            "total_bytes bigint, started_at timestamp_ntz, id bigint"
         )
         self._table = Table(path, columns)
 
     def apply(self, runs: DataFrame, saved_traffic: DataFrame) -> None:
         """Takes in ``runs`` with their rows of ``run_daily_traffic``."""
-        rows = first_saved(saved_traffic.drop("backend", "query_name"), ["run_id", *DAY_AND_STATUS])
-        arriving = rows.join(runs, "run_id").select(*self._table.schema.fieldNames())
+        arriving = saved_traffic.drop("backend").join(runs, "run_id").select(*self._table.schema.fieldNames())
         # Keeping the newest row of each status first leaves a date with one row per status at most.
         statuses = self._table.read().unionByName(arriving).groupBy("backend", *DAY_AND_STATUS)
-        newest = statuses.agg(F.max(F.struct("started_at", "run_id", *_VOLUME)).alias("row"))
+        newest_run_then_lowest_id = F.struct("started_at", "run_id", F.bitwise_not("id"), "id", *_VOLUME)
+        newest = statuses.agg(F.max(newest_run_then_lowest_id).alias("row"))
         run = F.struct("row.started_at", "row.run_id")
         judged = newest.withColumn("is_current", run == F.max(run).over(Window.partitionBy("backend", "log_date")))
         self._table.replace(judged.where("is_current").select("backend", *DAY_AND_STATUS, "row.*"))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("started_at")
+        return self._table.read().drop("started_at", "id")

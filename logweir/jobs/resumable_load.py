@@ -8,11 +8,11 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.operators.batches import FixedBatches, batches_after
-from logweir.operators.checked_log import CheckedLog
+from logweir.operators.batches import FixedBatches, batches_after, with_batch_id
+from logweir.operators.checked_log import CheckedLog, count_lines
 from logweir.storage.files import OwnedPath
 from logweir.storage.scratch import ScratchTable
 from logweir.storage.warehouse import Warehouse
@@ -36,12 +36,19 @@ class Checkpoint:
     total_parsed: int = 0
     total_malformed: int = 0
 
+    def lies_ahead(self) -> Column:
+        """Whether a line comes after the last stored record. A scan can skip files and row groups by it."""
+        if self.last_file_id is None:
+            return F.lit(True)
+        later_in_file = (F.col("file_id") == self.last_file_id) & (F.col("line_number") > self.last_line_number)
+        return (F.col("file_id") > self.last_file_id) | later_in_file
+
 
 class ResumableLoad:
     """Stores batches in waves, each one parallel write that is published whole, followed by a checkpoint.
 
-    A wave's commit is named after its last batch. If the load stops between a commit and its checkpoint,
-    the next attempt sees that name and does not store those batches again.
+    If the load stops between a wave and its checkpoint, the next attempt finds those batches in the store
+    and does not store them again.
     """
 
     def __init__(
@@ -73,21 +80,25 @@ class ResumableLoad:
         With ``up_to_share`` it pauses once that share of all batches is stored. Every attempt must be
         given the same lines. Those before the checkpoint are not read again.
         """
-        start = self._starting_point()
-        saved = self._save(start)
-        with CheckedLog(_lines_after(lines, start)) as log:
-            final_batch = start.last_batch_id + self._batching.count(log.counts.parsed)
+        progress = self._starting_point()
+        saved = self._save(progress)
+        stored_batches = self._last_stored_batch(progress)
+        with CheckedLog(lines.where(progress.lies_ahead())) as log:
+            final_batch = progress.last_batch_id + self._batching.count(log.counts.parsed)
             goal = math.ceil(final_batch * min(up_to_share, 1))
-            done = max(start.last_batch_id, self._last_committed_batch())
-            with ScratchTable(self._batched(log, start).where(F.col("batch_id") <= goal)) as records:
-                while done < goal:
-                    last = min(done + self._batches_per_wave, goal)
-                    wave = batches_after(records, done).where(F.col("batch_id") <= last)
-                    self._store.append(wave, f"{self._run_id}@{last}")
-                    saved, done = self._save(_advanced(start, records, last)), last
-        if done >= final_batch:
+            batch_id = F.col("batch_id") + progress.last_batch_id
+            with ScratchTable(self._batching.spans(log).withColumn("batch_id", batch_id)) as spans:
+                unstored = with_batch_id(log.records(), batches_after(spans, stored_batches))
+                records = unstored.withColumn("attempt", F.lit(progress.attempts))
+                while progress.last_batch_id < goal:
+                    last_batch = min(progress.last_batch_id + self._batches_per_wave, goal)
+                    reached = _checkpoint_after(last_batch, progress, log, spans)
+                    self._store.append(records.where(progress.lies_ahead() & ~reached.lies_ahead()))
+                    progress, saved = reached, self._save(reached)
+        complete = progress.last_batch_id == final_batch
+        if complete:
             saved.remove()
-        return done >= final_batch
+        return complete
 
     def _starting_point(self) -> Checkpoint:
         known = self.checkpoint()
@@ -96,13 +107,9 @@ class ResumableLoad:
             known = Checkpoint(self._run_id, self._store.location().name, self._batching.size, _now(), _now())
         return replace(known, attempts=known.attempts + 1)
 
-    def _last_committed_batch(self) -> int:
-        waves = (name.rpartition("@") for name in self._store.commits())
-        return max((int(batch) for run_id, _, batch in waves if run_id == self._run_id), default=0)
-
-    def _batched(self, log: CheckedLog, start: Checkpoint) -> DataFrame:
-        batch_id = start.last_batch_id + self._batching.batch_of(F.col("record_number"))
-        return log.numbered_records().withColumns({"batch_id": batch_id, "attempt": F.lit(start.attempts)})
+    def _last_stored_batch(self, checkpoint: Checkpoint) -> int:
+        unrecorded = batches_after(self._store.read(), checkpoint.last_batch_id)
+        return unrecorded.agg(F.max("batch_id")).first()[0] or checkpoint.last_batch_id
 
     def _save(self, checkpoint: Checkpoint) -> OwnedPath:
         return self.checkpoint_path.write_text(json.dumps(asdict(replace(checkpoint, updated_at=_now()))))
@@ -112,20 +119,8 @@ def _now() -> str:
     return datetime.now(UTC).isoformat(timespec="seconds")
 
 
-def _lines_after(lines: DataFrame, checkpoint: Checkpoint) -> DataFrame:
-    if checkpoint.last_file_id is None:
-        return lines
-    file_id, last_file = F.col("file_id"), checkpoint.last_file_id
-    return lines.where((file_id > last_file) | (file_id == last_file) & (F.col("line_number") > checkpoint.last_line_number))
-
-
-def _advanced(start: Checkpoint, records: DataFrame, batch_id: int) -> Checkpoint:
-    last = records.where(F.col("batch_id") == batch_id).orderBy(F.desc("record_number")).first()
-    return replace(
-        start,
-        last_batch_id=batch_id,
-        last_file_id=last.file_id,
-        last_line_number=last.line_number,
-        total_parsed=start.total_parsed + last.record_number,
-        total_malformed=start.total_malformed + last.malformed_so_far,
-    )
+def _checkpoint_after(batch_id: int, before: Checkpoint, log: CheckedLog, spans: DataFrame) -> Checkpoint:
+    end = spans.where(F.col("batch_id") == batch_id).orderBy(F.desc("file_id"), F.desc("last_line")).first()
+    after = replace(before, last_batch_id=batch_id, last_file_id=end.file_id, last_line_number=end.last_line)
+    parsed, malformed = count_lines(log.verdicts.where(before.lies_ahead() & ~after.lies_ahead()))
+    return replace(after, total_parsed=before.total_parsed + parsed, total_malformed=before.total_malformed + malformed)

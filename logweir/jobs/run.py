@@ -52,7 +52,8 @@ class Run:
             "started_at": F.lit(None),
             "completed_at": F.lit(None),
         }
-        return self._store.append("run_batches", self._tagged(batches.withColumns(columns)).hint("rebalance"), self.run_id)
+        rows = self._tagged(batches.withColumns(columns)).hint("rebalance")
+        return self._store.append("run_batches", rows, self.run_id)
 
     def save_malformed(self, malformed: DataFrame) -> None:
         summary = malformed_summary(malformed).withColumn("sample_lines", F.to_json("sample_lines"))

@@ -17,6 +17,7 @@ from logweir.functions.http import bare_path, is_error
 from logweir.functions.numbers import total
 from logweir.models.holdout import split_latest_dates
 from logweir.operators.parsing import with_real_date
+from logweir.session import child_session
 from logweir.storage.scratch import ScratchTable
 
 _REQUEST = ("host", "http_method", "resource_path", "protocol_version")
@@ -57,7 +58,11 @@ class ErrorRisk:
     @classmethod
     def fit(cls, records: DataFrame) -> "ErrorRisk":
         alike = records.groupBy(*_REQUEST, is_error().cast("int").alias("label"))
-        with ScratchTable(alike.agg(F.count("*").alias("weight"))) as examples:
+        stored = ScratchTable(alike.agg(F.count("*").alias("weight")))
+        with stored:
+            # A fitted model carries its session into tasks, and Spark 4.1 cannot serialize a session
+            # that has used an Observation.
+            examples = stored.read(child_session(records.sparkSession, {}))
             kinds, requests, errors = examples.agg(
                 F.count("*"), total("weight"), total(F.col("weight") * F.col("label"))
             ).first()

@@ -1,5 +1,7 @@
 """Segments of hosts that behave alike, found by k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -43,15 +45,17 @@ def segment_hosts(records: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def _fit_centres(points: DataFrame, count: int) -> list[list[float]]:
+    few = points.limit(count + 1).collect()
+    if len(few) <= count:
+        return sorted(row.point for row in few)
     vectors = points.select(array_to_vector("point").alias("features"), "count")
     learner = KMeans(k=count, weightCol="count", maxIter=_MAX_ITERATIONS, tol=_SETTLED_MOVE)
-    starts = (learner.copy({learner.seed: seed}) for seed in _SEEDS)
-    models = concurrently(points.sparkSession, *(lambda start=start: start.fit(vectors) for start in starts))
+    starts = (partial(learner.fit, vectors, {learner.seed: seed}) for seed in _SEEDS)
+    models = concurrently(points.sparkSession, *starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
-    distances = (sum((value - middle) ** 2 for value, middle in zip(point, centre)) for centre in centres)
-    choices = (F.struct(distance.alias("distance"), F.lit(index).alias("index")) for index, distance in enumerate(distances))
-    return F.array_min(F.array(*choices))["index"]
+    distances = F.array(*(sum((value - middle) ** 2 for value, middle in zip(point, centre)) for centre in centres))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

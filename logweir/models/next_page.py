@@ -28,7 +28,7 @@ class NextPage:
         commonest_first = [F.desc("moves"), "to_page"]
         links = materialize(steps.groupBy("from_page", "to_page").agg(F.count("*").alias("moves")))
         arrivals = links.groupBy("to_page").agg(F.sum("moves").alias("moves"))
-        favourites = [row.to_page for row in arrivals.orderBy(*commonest_first).limit(count).collect()]
+        favourites = [row.to_page for row in arrivals.orderBy(*commonest_first).limit(count + 1).collect()]
         place = F.row_number().over(Window.partitionBy("from_page").orderBy(*commonest_first))
         best = links.withColumn("place", place).where(F.col("place") <= count).groupBy("from_page")
         in_order = F.sort_array(F.collect_list(F.struct("place", "to_page")))["to_page"]
@@ -36,7 +36,8 @@ class NextPage:
 
     def predict(self, views: DataFrame) -> DataFrame:
         """Adds ``predicted_pages``, best first, to rows that have a ``from_page``."""
-        candidates = F.array_union(F.coalesce("successors", F.array()), F.lit(self.favourites))
+        elsewhere = F.array_except(F.lit(self.favourites), F.array("from_page"))
+        candidates = F.array_union(F.coalesce("successors", F.array()), elsewhere)
         known = salted_join(views, self.successors, "from_page", "left")
         return known.select(*views.columns, F.slice(candidates, 1, self.count).alias("predicted_pages"))
 

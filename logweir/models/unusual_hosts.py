@@ -6,12 +6,14 @@ combination, such as many pages without any of their images. The fit is repeated
 lie far out, so that abuse in the data does not become part of what is normal.
 """
 
+import operator
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.evaluation import evaluated_once
 from logweir.functions.http import is_error, is_page
 from logweir.storage.scratch import materialize
 
@@ -52,24 +54,24 @@ class NormalBehaviour:
 
     @classmethod
     def _fit_once(cls, days: DataFrame) -> "NormalBehaviour":
-        values = [f"log1p({name})" for name in FEATURES]
-        means = ", ".join(f"zeroifnull(avg({value}))" for value in values)
-        products = ", ".join(f"zeroifnull(avg({one} * {other}))" for one in values for other in values)
-        mean, moments = map(np.array, days.selectExpr(f"array({means})", f"array({products})").first())
-        covariance = moments.reshape(len(mean), -1) - np.outer(mean, mean)
-        return cls(mean, np.linalg.inv(covariance + _VARIANCE_FLOOR * np.eye(len(mean))))
+        values = [F.log1p(name) for name in FEATURES]
+        means = F.array(*map(F.avg, values))
+        products = F.array(*(F.array(*(F.avg(one * other) for other in values)) for one in values))
+        mean, moments = (np.nan_to_num(np.array(found, dtype=float)) for found in days.agg(means, products).first())
+        covariance = moments - np.outer(mean, mean)
+        return cls(mean, np.linalg.inv(covariance + _VARIANCE_FLOOR * np.eye(len(FEATURES))))
 
     def score(self, days: DataFrame) -> DataFrame:
         """Adds the ``score`` and the ``main_feature``, which accounts for the largest part of it."""
-        offsets = [f"(log1p({name}) - {mean:.17e})" for name, mean in zip(FEATURES, self.mean)]
-        pulls = (" + ".join(f"{weight:.17e} * offsets[{index}]" for index, weight in enumerate(row)) for row in self.precision)
-        parts = [F.expr(f"offsets[{index}] * ({pull})") for index, pull in enumerate(pulls)]
-        split = days.withColumn("offsets", F.array(*map(F.expr, offsets))).withColumn("parts", F.array(*parts))
+        centred = F.array(*(F.log1p(name) - mean for name, mean in zip(FEATURES, self.mean.tolist())))
+        offsets = [F.col("offsets")[index] for index in range(len(FEATURES))]
+        pulls = (sum(map(operator.mul, offsets, weights)) for weights in self.precision.tolist())
+        split = days.withColumn("offsets", centred).withColumn("parts", F.array(*map(operator.mul, offsets, pulls)))
         squared = sum(F.col("parts")[index] for index in range(len(FEATURES)))
         largest = F.array_position("parts", F.array_max("parts")).cast("int")
         return split.select(
             *days.columns,
-            F.sqrt(F.greatest(squared, F.lit(0.0))).alias("score"),
+            evaluated_once(F.sqrt(F.greatest(squared, F.lit(0.0)))).alias("score"),
             F.element_at(F.lit(list(FEATURES)), largest).alias("main_feature"),
         )
 

@@ -1,4 +1,9 @@
-"""Ways to cut the records of a log, taken in input order, into batches numbered from 1."""
+"""Ways to cut the records of a log, taken in input order, into batches numbered from 1.
+
+Batches are worked out from the narrow verdicts of a checked log and summed up as *spans*: the range of
+lines that a batch takes from a block of a file. Whole records get their batch by a join with the
+spans, so they are never sorted, and not even shuffled while the spans are small enough to broadcast.
+"""
 
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
@@ -9,9 +14,8 @@ from pyspark.sql import functions as F
 from logweir.functions.numbers import rate, rounded_quotient, total, whole_quotient
 from logweir.operators.checked_log import CheckedLog, LineCounts
 from logweir.operators.greedy_cuts import greedy_batches
-from logweir.operators.line_blocks import number_lines
+from logweir.operators.line_blocks import BLOCK, number_lines, with_line_block
 from logweir.operators.ordering import SUM, with_preceding
-from logweir.operators.skew import salted_join
 
 DEFAULT_BATCH_SIZE = 50_000
 
@@ -33,8 +37,8 @@ class Batching(Protocol):
     def batches(self, log: CheckedLog) -> DataFrame:
         """One row per batch, with at least ``batch_id`` and ``record_count``."""
 
-    def assign(self, log: CheckedLog, batches: DataFrame) -> DataFrame:
-        """Whole records with their ``batch_id``, given the result of ``batches``."""
+    def spans(self, log: CheckedLog) -> DataFrame:
+        """One row per batch and block: its ``first_line``, ``last_line`` and ``record_count`` there."""
 
 
 @dataclass(frozen=True)
@@ -55,36 +59,36 @@ class FixedBatches:
     def count(self, records: int) -> int:
         return -(-records // self.size)
 
-    def batch_of(self, record_number: Column) -> Column:
-        return whole_quotient(record_number - 1, self.size) + 1
-
     def batches(self, log: CheckedLog) -> DataFrame:
         records, index = log.counts.parsed, F.col("id")
-        return log.lines.sparkSession.range(self.count(records)).select(
+        return log.verdicts.sparkSession.range(self.count(records)).select(
             (index + 1).alias("batch_id"),
             F.least(F.lit(self.size), records - index * self.size).alias("record_count"),
         )
 
-    def assign(self, log: CheckedLog, batches: DataFrame) -> DataFrame:
-        return log.numbered_records().withColumn("batch_id", self.batch_of(F.col("record_number")))
+    def spans(self, log: CheckedLog) -> DataFrame:
+        return _spans(self.places(log), "batch_id")
 
     def places(self, log: CheckedLog) -> DataFrame:
-        """The number and batch of every record, without its fields."""
-        batch_id = self.batch_of(F.col("record_number")).alias("batch_id")
+        """The number and the batch of every record."""
+        batch_id = self._batch_of(F.col("record_number"))
         return number_lines(log.accepted()).select("file_id", "line_number", "record_number", batch_id)
 
     def progress(self, log: CheckedLog) -> DataFrame:
         """Each batch with the totals of the load at the moment when the next batch begins."""
         is_record = F.col("is_record")
-        open_batch = self.batch_of(F.greatest("record_number", F.lit(1))).alias("batch_id")
-        batches = number_lines(log.verdicts).groupBy(open_batch)
-        return batches.agg(
+        batches = number_lines(log.verdicts).groupBy(self._batch_of(F.greatest("record_number", F.lit(1))))
+        totals = batches.agg(
             F.lit(self.size).alias("batch_size_config"),
             F.count_if(is_record).alias("records_in_batch"),
             F.max("record_number").alias("total_parsed"),
             F.max("malformed_so_far").alias("total_malformed"),
             F.max(F.when(is_record, F.col("file_id"))).alias("last_file_id"),
-        ).where(F.col("records_in_batch") > 0)
+        )
+        return totals.where(F.col("records_in_batch") > 0)
+
+    def _batch_of(self, record_number: Column) -> Column:
+        return (whole_quotient(record_number - 1, self.size) + 1).alias("batch_id")
 
 
 @dataclass(frozen=True)
@@ -97,6 +101,9 @@ class FileBatches:
     def batches(self, log: CheckedLog) -> DataFrame:
         return self.of(log.accepted())
 
+    def spans(self, log: CheckedLog) -> DataFrame:
+        return _spans(log.accepted()).join(self.batches(log).select("file_id", "batch_id"), "file_id")
+
     @staticmethod
     def of(records: DataFrame) -> DataFrame:
         """The batches of any rows that have a ``file_id`` and a ``line_number``."""
@@ -116,10 +123,6 @@ class FileBatches:
             "last_line_number",
         )
 
-    def assign(self, log: CheckedLog, batches: DataFrame) -> DataFrame:
-        files = batches.select("file_id", "batch_id", "record_count")
-        return salted_join(log.records(), files, "file_id", row_count="record_count").drop("record_count")
-
 
 @dataclass(frozen=True)
 class AdaptiveBatches:
@@ -141,6 +144,18 @@ class AdaptiveBatches:
     def _longest(self) -> int:
         return min(self.max_records, -(-self.max_bytes // RECORD_OVERHEAD_BYTES))
 
+    def batches(self, log: CheckedLog) -> DataFrame:
+        return self.cut(self.measure(log), log.counts.parsed)
+
+    def spans(self, log: CheckedLog) -> DataFrame:
+        # A stretch is as long as the longest batch, so each batch touches at most two.
+        number, first = F.col("record_number"), F.col("first_record_number")
+        last = first + F.col("record_count") - 1
+        stretches = F.sequence(whole_quotient(first, self._longest), whole_quotient(last, self._longest))
+        batches = self.batches(log).withColumn("stretch", F.explode(stretches))
+        records = self.measure(log).withColumn("stretch", whole_quotient(number, self._longest))
+        return _spans(records.join(batches, "stretch").where(number.between(first, last)), "batch_id")
+
     @staticmethod
     def measure(log: CheckedLog) -> DataFrame:
         """Every record's number and estimated size, which do not depend on the limits."""
@@ -151,28 +166,39 @@ class AdaptiveBatches:
     def cut(self, measured: DataFrame, record_count: int) -> DataFrame:
         return greedy_batches(measured, record_count, self.max_bytes, self._longest)
 
-    def batches(self, log: CheckedLog) -> DataFrame:
-        return self.cut(self.measure(log), log.counts.parsed)
-
-    def assign(self, log: CheckedLog, batches: DataFrame) -> DataFrame:
-        # A stretch is as long as the longest batch, so each batch touches at most two.
-        number, first = F.col("record_number"), F.col("first_record_number")
-        last = first + F.col("record_count") - 1
-        stretches = F.sequence(whole_quotient(first, self._longest), whole_quotient(last, self._longest))
-        spans = batches.select("batch_id", first, "record_count", F.explode(stretches).alias("stretch"))
-        records = log.numbered_records()
-        paired = records.withColumn("stretch", whole_quotient(number, self._longest)).join(spans, "stretch")
-        return paired.where(number.between(first, last)).select(*records.columns, "batch_id")
-
 
 def batching_for(batch_size: int) -> Batching:
     """The strategy that a configured batch size stands for."""
     return FileBatches(batch_size) if batch_size in FILE_BATCH_SIZES else FixedBatches(batch_size)
 
 
-def batches_after(records: DataFrame, finished: int) -> DataFrame:
-    """The records still to do when ``finished`` batches are done. Their batch numbers do not change."""
-    return records.where(F.col("batch_id") > finished)
+def _spans(places: DataFrame, *within_block: str) -> DataFrame:
+    per_span = with_line_block(places).groupBy(*BLOCK, *within_block)
+    return per_span.agg(
+        F.min("line_number").alias("first_line"),
+        F.max("line_number").alias("last_line"),
+        F.count("*").alias("record_count"),
+    )
+
+
+def batch_sizes(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("batch_id").agg(F.sum("record_count").alias("record_count"))
+
+
+def with_span_column(records: DataFrame, spans: DataFrame, column: str) -> DataFrame:
+    """The records that lie in the spans, each with a column of its span."""
+    paired = with_line_block(records).join(spans, BLOCK)
+    inside = F.col("line_number").between(F.col("first_line"), F.col("last_line"))
+    return paired.where(inside).select(*records.columns, column)
+
+
+def with_batch_id(records: DataFrame, spans: DataFrame) -> DataFrame:
+    return with_span_column(records, spans, "batch_id")
+
+
+def batches_after(rows: DataFrame, finished: int) -> DataFrame:
+    """The records or spans still to do when ``finished`` batches are done. Their numbers do not change."""
+    return rows.where(F.col("batch_id") > finished)
 
 
 def average_batch_size(records: Column, batches: Column) -> Column:

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators import parsing
-from logweir.operators.line_blocks import number_lines
-from logweir.schemas import RECORD_FIELDS
 from logweir.storage.scratch import ScratchTable
 
 
@@ -55,10 +53,3 @@ class CheckedLog:
 
     def records(self) -> DataFrame:
         return parsing.parse_records(self.lines)
-
-    def numbered_records(self) -> DataFrame:
-        """Whole records with their ``record_number`` and the number of malformed lines before them."""
-        # A line is narrower than its fields, so they are cut out after the shuffle.
-        numbered = number_lines(parsing.match_lines(self.lines), self.verdicts).where("is_record")
-        columns = (*parsing.INPUT_ORDER, "record_number", "malformed_so_far", *RECORD_FIELDS)
-        return parsing.with_record_fields(numbered).select(*columns)

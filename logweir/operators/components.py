@@ -1,13 +1,20 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The edges
-never grow in number, and the steps needed grow with the logarithm of the longest chain.
+never grow in number, and the steps needed grow with the logarithm of the longest chain. Like a
+combiner, each task first collapses the chains among its own edges, which saves many of the steps.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.skew import with_group_totals
+from logweir.session import runs_in_tasks
 from logweir.storage.scratch import ScratchTable
 
 
@@ -18,7 +25,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     one, other = pairs.columns
     # Every edge is kept pointing from its higher end to its lower.
-    edges = ScratchTable(_edges(pairs.select(F.greatest(one, other), F.least(one, other))))
+    oriented = _edges(pairs.select(F.greatest(one, other), F.least(one, other)))
+    edges = ScratchTable(oriented.mapInArrow(_collapse_chains, oriented.schema))
     while not _only_stars(edges.rows):
         with edges as previous, ScratchTable(_large_star(previous)) as halfway:
             edges = ScratchTable(_small_star(halfway))
@@ -51,3 +59,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     below = with_group_totals(edges, "high", {"lowest": F.min("low")})
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return _edges(below.select(moved, "lowest"))
+
+
+@runs_in_tasks
+def _collapse_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces each batch of edges by stars that connect the same nodes."""
+    for edges in batches:
+        nodes = pc.unique(pa.concat_arrays(edges.columns)).sort()
+        high, low = (pc.index_in(end, nodes).to_numpy() for end in edges.columns)
+        lowest = np.arange(len(nodes))
+        while (lowest[high] != lowest[low]).any():
+            np.minimum.at(lowest, np.maximum(lowest[high], lowest[low]), np.minimum(lowest[high], lowest[low]))
+            while (lowest[lowest] != lowest).any():
+                lowest = lowest[lowest]
+        stars = pa.record_batch({"high": nodes, "low": nodes.take(lowest)})
+        yield stars.filter(lowest != np.arange(len(nodes)))

@@ -35,18 +35,10 @@ def page_cooccurrence(records: DataFrame, min_hosts: int = 3, min_share: Fractio
     audiences = views.groupBy("page").agg(F.count("*").alias("hosts")).where(F.col("hosts") >= support)
     # Rare pages get the low numbers. A pair belongs to its rarer page, so popular pages have short stripes.
     frequent = number_rows(audiences, ["hosts", "page"], "number")
-    # There are at most (pages per viewer) / min_share frequent pages, and no basket can be larger.
-    numbered = salted_join(views, frequent, "page", row_count="hosts").groupBy("host")
-    baskets = numbered.agg(F.sort_array(F.collect_list(F.col("number").cast("int"))).alias("pages"))
-    stripes = baskets.where(F.size("pages") > 1).select("pages")
-    stripes = stripes.mapInArrow(_stripes, "first int, seconds array<int>, counts array<bigint>")
-
-    cells = stripes.repartition("first").select("first", F.inline(F.arrays_zip("seconds", "counts")))
-    counted = cells.groupBy("first", F.col("seconds").alias("second")).agg(F.sum("counts").alias("shared_hosts"))
-    pairs = counted.where(F.col("shared_hosts") >= support)
+    pairs = _count_pairs(salted_join(views, frequent, "page", row_count="hosts"))
+    pairs = pairs.where(F.col("shared_hosts") >= support)
     for side in ("first", "second"):
-        named = frequent.select(F.col("number").cast("int").alias(side), F.struct("page", "hosts").alias(f"{side}_page"))
-        pairs = pairs.join(named, side)
+        pairs = pairs.join(frequent.select("number", F.struct("page", "hosts")).toDF(side, f"{side}_page"), side)
     a, b = F.least("first_page", "second_page"), F.greatest("first_page", "second_page")
     return pairs.select(
         a["page"].alias("page_a"),
@@ -58,6 +50,17 @@ def page_cooccurrence(records: DataFrame, min_hosts: int = 3, min_share: Fractio
     )
 
 
+def _count_pairs(views: DataFrame) -> DataFrame:
+    """The ``shared_hosts`` of each ``first`` and higher ``second`` page number."""
+    # There are at most (pages per viewer) / min_share frequent pages, and no basket can be larger.
+    baskets = views.groupBy("host").agg(F.sort_array(F.collect_list("number")).alias("pages")).select("pages")
+    with_pairs = baskets.where(F.size("pages") > 1)
+    stripes = with_pairs.mapInArrow(_stripes, "first bigint, seconds array<bigint>, counts array<bigint>")
+    cell = F.inline(F.arrays_zip("seconds", "counts")).alias("second", "hosts")
+    cells = stripes.repartition("first").select("first", cell)
+    return cells.groupBy("first", "second").agg(F.sum("hosts").alias("shared_hosts"))
+
+
 @runs_in_tasks
 def _stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, views = [], 0
@@ -81,6 +84,5 @@ def _upper_product(baskets: pa.ListArray) -> Iterator[pa.RecordBatch]:
     for places in np.split(by_page, np.flatnonzero(np.diff(pages[by_page])) + 1):
         tails = basket_ends[places] - places - 1
         behind = np.repeat(basket_ends[places] - np.cumsum(tails), tails) + np.arange(tails.sum())
-        counts = np.bincount(pages[behind])
-        seconds = np.flatnonzero(counts).astype(np.int32)
-        yield pa.record_batch({"first": pages[places[:1]], "seconds": [seconds], "counts": [counts[seconds]]})
+        seconds, counts = np.unique(pages[behind], return_counts=True)
+        yield pa.record_batch({"first": pages[places[:1]], "seconds": [seconds], "counts": [counts]})

@@ -80,8 +80,8 @@ def scanner_groups(records: DataFrame, min_not_found: int = 5) -> DataFrame:
     )
     is_suspect = (misses >= min_not_found) & (misses * 2 > F.col("requests"))
     suspects = materialize(hosts.where(is_suspect).drop("requests"))
-    missed = records.where(is_not_found()).select("host", "resource_path")
-    probes = salted_join(missed, suspects, "host", "left_semi", row_count="not_found_count").distinct()
+    missed = records.where(is_not_found()).select("host", "resource_path").distinct()
+    probes = salted_join(missed, suspects, "host", "left_semi", row_count="not_found_count")
     # Linking every prober of a path to the lowest one connects them with one edge each, not one per pair.
     linked = with_group_totals(materialize(probes), "resource_path", {"lowest": F.min("host")})
     components = connected_components(linked.select("host", "lowest")).toDF("host", "group_host")

@@ -24,14 +24,13 @@ def lines_so_far() -> WindowSpec:
     return block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def number_lines(lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+def number_lines(lines: DataFrame) -> DataFrame:
     """Adds ``record_number`` and ``malformed_so_far``: the counts up to and including each line.
 
-    The lines need an ``is_record`` column. They are counted in a first pass, for which ``verdicts``
-    may stand in: the same lines in a form that is cheaper to read.
+    The lines need an ``is_record`` column and are read twice.
     """
     is_record = F.col("is_record")
-    blocks = with_line_block(lines if verdicts is None else verdicts).groupBy(*BLOCK)
+    blocks = with_line_block(lines).groupBy(*BLOCK)
     sizes = blocks.agg(F.count_if(is_record).alias("_records"), F.count_if(~is_record).alias("_malformed"))
     before = with_preceding(sizes, BLOCK, SUM, {"record_number": "_records", "malformed_so_far": "_malformed"})
     counts = {

@@ -1,116 +1,136 @@
-"""Iterative analyses of the navigation graph: PageRank and click depth."""
+"""Iterative analyses of the navigation graph: PageRank and click depth.
+
+Navigation is full of long chains, such as the pages of a manual, and a join per hop would need over
+a hundred shuffles. Instead the links are sorted by page and cut into blocks of equal, bounded size,
+which keeps the pages of a folder together. In each pass, every block carries new values as far as its
+own links reach, and only what leaves a block is shuffled. The links of a very busy page simply fill
+several blocks.
+"""
 
-import math
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.operators.skew import MAX_HOT_KEYS, ROWS_PER_SALT, salted_join
-from logweir.session import child_session, literal_rows
+from logweir.functions.numbers import whole_quotient
+from logweir.operators.ordering import number_rows
+from logweir.session import runs_in_tasks
 from logweir.storage.scratch import ScratchTable, materialize
 
 HOME_PAGE = "/"
-
-# The extra node through which PageRank's random jumps pass. No page has this name.
-_JUMP = "<jump>"
-_EDGES_PER_TASK = 250_000
+LINKS_PER_BLOCK = 1_000_000
+
+
+class _Block(NamedTuple):
+    """One block's links, over pages numbered from 0."""
+
+    sources: np.ndarray
+    targets: np.ndarray
+    shares: np.ndarray
+    is_inner: np.ndarray
+    """Whether all of a page's links are in this block, so that it can pass on what it receives at once."""
+
+
+class _BlockedGraph:
+    def __init__(self, links: DataFrame, links_per_block: int):
+        numbered = number_rows(links.withColumnRenamed("from_page", "page"), ["page", "to_page"], "number")
+        self.links = numbered.withColumn("block", whole_quotient(F.col("number") - 1, links_per_block))
+        parts = self.links.groupBy("page", "block").agg(F.sum("transition_count").alias("moves"))
+        page = Window.partitionBy("page")
+        whole = {"departures": F.sum("moves").over(page), "is_inner": F.count("*").over(page) == 1}
+        self.senders = materialize(parts.withColumns(whole).drop("moves"))
+        self.pages = self.links.select(F.explode(F.array("page", "to_page")).alias("page")).distinct()
+
+    def settle(
+        self, start: DataFrame, carry: Callable[[_Block, np.ndarray], np.ndarray], value: Column, pending: Column
+    ) -> DataFrame:
+        """Runs passes over (``page``, ``value``, ``pending``) until no page has anything left to pass on.
+
+        ``carry`` turns the pending amounts of a block's pages into what each page receives, NaN standing
+        for nothing. The aggregates ``value`` and ``pending`` merge a page's old ``value`` with all that
+        it ``received``, of which the ``unsent`` part could not be passed on in the same block.
+        """
+        state, kernel = ScratchTable(start), _over_numbered_pages(carry)
+        # The links are shuffled once for all passes. Blocks lost with an executor are read again from storage.
+        links = self.links.select("block", "page", "to_page", "transition_count").repartition("block").persist()
+        try:
+            while True:
+                senders = self.senders.join(state.rows.select("page", "pending"), "page", "left")
+                busy = senders.where(F.isnotnull("pending")).select("block").distinct().collect()
+                if not busy:
+                    return state.rows.select("page", "value")
+                is_busy = F.col("block").isin([row.block for row in busy])
+                blocks = links.where(is_busy).groupBy("block").cogroup(senders.where(is_busy).groupBy("block"))
+                arrivals = blocks.applyInArrow(kernel, "page string, received double, unsent double")
+                with state as before:
+                    merged = before.select("page", "value").unionByName(arrivals, allowMissingColumns=True)
+                    state = ScratchTable(merged.groupBy("page").agg(value.alias("value"), pending.alias("pending")))
+        finally:
+            links.unpersist()
+
+
+@runs_in_tasks
+def _over_numbered_pages(carry: Callable[[_Block, np.ndarray], np.ndarray]) -> Callable:
+    def kernel(links: pa.Table, senders: pa.Table) -> pa.Table:
+        pages = pc.unique(pa.chunked_array(senders["page"].chunks + links["to_page"].chunks))
+        sources, targets = (pc.index_in(links[end], pages).to_numpy() for end in ("page", "to_page"))
+        others = (0, len(pages) - len(senders))
+        shares = links["transition_count"].to_numpy() / senders["departures"].to_numpy()[sources]
+        block = _Block(sources, targets, shares, np.pad(senders["is_inner"].to_numpy(), others))
+        received = carry(block, np.pad(senders["pending"].to_numpy(), others, constant_values=np.nan))
+        arrivals = pa.table({"page": pages, "received": received, "unsent": pa.array(received, mask=block.is_inner)})
+        return arrivals.filter(~np.isnan(received))
+
+    return kernel
 
 
-class _Propagation:
-    """Passes a ``value`` per ``page`` along weighted edges (``page``, ``target``, ``weight``) repeatedly.
+def page_importance(
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, links_per_block: int = LINKS_PER_BLOCK
+) -> DataFrame:
+    """PageRank, with links weighted by ``transition_count``.
 
-    The edges are counted once, which fixes the number of tasks and the pages with so many edges that
-    they are salted. Nothing is left for adaptive execution to decide, so several steps run as one job.
+    Every page starts with one unit and passes the share ``damping`` of all that it gets along its links,
+    until no page has more than ``tolerance`` left to pass on. What the pages got in all is proportional
+    to their PageRank, also when pages without links spread their value evenly.
     """
 
-    def __init__(self, edges: DataFrame, received: Column, edges_per_salt: int):
-        self._received = received
-        self._stored = ScratchTable(edges)
-        degrees = self._stored.rows.groupBy("page").count().where(F.col("count") > edges_per_salt)
-        hubs = degrees.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        salts = math.ceil(max((hub["count"] for hub in hubs), default=1) / edges_per_salt)
-        self._salts = F.when(F.col("page").isin([hub.page for hub in hubs]), salts).otherwise(1)
-        settings = {
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.shuffle.partitions": str(self._stored.rows.count() // _EDGES_PER_TASK + 2),
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            # All steps then share one compiled class.
-            "spark.sql.codegen.useIdInClassName": "false",
-        }
-        self._caller = edges.sparkSession
-        self._spark = child_session(self._caller, settings)
-        self._edges = self._stored.read(self._spark).withColumn("salt", F.pmod(F.hash("target"), self._salts))
-
-    def settle(self, start: DataFrame, steps: int, has_moved: Callable[[Column, Column], Column]) -> DataFrame:
-        """Takes ``steps`` steps at a time until no page is new and ``has_moved(old, new)`` holds for none."""
-        current, moving = ScratchTable(start), True
-        with self._stored:
-            while moving:
-                with current:
-                    before = after = current.read(self._spark)
-                    for _ in range(steps):
-                        after = self._step(after)
-                    current = ScratchTable(after)
-                    pairs = current.read(self._spark).join(before.toDF("page", "old"), "page", "left")
-                    moving = not pairs.where(F.isnull("old") | has_moved(F.col("old"), F.col("value"))).isEmpty()
-        return current.read(self._caller)
-
-    def _step(self, values: DataFrame) -> DataFrame:
-        senders = values.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
-        messages = self._edges.join(senders, ["page", "salt"])
-        return messages.groupBy(F.col("target").alias("page")).agg(self._received.alias("value"))
-
-
-def _pages(links: DataFrame) -> DataFrame:
-    """Every page of the graph with the number of links and of moves that leave it."""
-    both_ends = F.stack(F.lit(2), "from_page", "transition_count", "to_page", F.lit(None))
-    ends = links.select(both_ends.alias("page", "moves")).groupBy("page")
-    return materialize(ends.agg(F.count("moves").alias("out_links"), F.sum("moves").alias("departures")))
-
-
-def _with_source(links: DataFrame, pages: DataFrame) -> DataFrame:
-    return salted_join(links.withColumnRenamed("from_page", "page"), pages, "page", row_count="out_links")
+    def carry(block: _Block, pending: np.ndarray) -> np.ndarray:
+        moving, received = np.nan_to_num(pending), np.zeros(len(pending))
+        while moving.max() > tolerance:
+            arriving = np.bincount(block.targets, damping * block.shares * moving[block.sources], len(pending))
+            received += arriving
+            moving = arriving * block.is_inner
+        return np.where(received > 0, received, np.nan)
 
+    graph = _BlockedGraph(links, links_per_block)
+    start = graph.pages.withColumns({"value": F.lit(1.0), "pending": F.lit(1.0)})
+    unsent = F.sum("unsent")
+    totals = graph.settle(start, carry, F.sum(F.coalesce("value", "received")), F.when(unsent > tolerance, unsent))
+    return totals.select("page", (F.col("value") / totals.agg(F.sum("value")).scalar()).alias("importance"))
 
-def page_importance(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, edges_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
-    """Weighted PageRank, iterated until no page's value moves by more than the share ``tolerance``.
 
-    Random jumps, and all that reaches a page without links, pass through one extra node. Every step is
-    then the same join and sum, with no total to fetch in between, and the pages keep their proportions.
-    The extra node holds back a part of its value, which stops a graph of dead ends from oscillating.
-    """
-    links = materialize(links)
-    pages = _pages(links)
-    page, jump, departures = F.col("page"), F.lit(_JUMP), F.col("departures")
-    followed = _with_source(links, pages).select(page, "to_page", damping * F.col("transition_count") / departures)
-    leaving = pages.select(page, jump, F.when(departures.isNull(), 1.0).otherwise(1 - damping))
-    page_count = max(pages.count(), 1)
-    landing = pages.select(jump, page, F.lit(damping / page_count))
-    waiting = literal_rows(links.sparkSession, [(_JUMP, _JUMP, 1 - damping)], "a string, b string, c double")
-    edges = followed.union(leaving).union(landing).union(waiting).toDF("page", "target", "weight")
-
-    walk = _Propagation(edges, F.sum(F.col("value") * F.col("weight")), edges_per_salt)
-    evenly = pages.select(page, F.lit(1 / page_count).alias("value"))
-    ranks = walk.settle(evenly, 10, lambda old, new: F.abs(new - old) > tolerance * new).where(page != jump)
-    return ranks.select(page, (F.col("value") / ranks.agg(F.sum("value")).first()[0]).alias("importance"))
-
-
-def click_depth(links: DataFrame, home: str = HOME_PAGE, edges_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def click_depth(links: DataFrame, home: str = HOME_PAGE, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """The fewest clicks from ``home`` to each page and the lowest page one click before; null if unreached."""
-    links = materialize(links)
-    pages = _pages(links)
-    page, clicks = F.col("page"), F.col("value")
-    # A free edge from each page to itself carries over the distance that it already has.
-    edges = links.select("from_page", "to_page", F.lit(1)).union(pages.select(page, page, F.lit(0)))
-    search = _Propagation(edges.toDF("page", "target", "weight"), F.min(clicks + F.col("weight")), edges_per_salt)
-    start = pages.where(page == home).select(page, F.lit(0).alias("value"))
-    depths = pages.join(search.settle(start, 8, lambda old, new: new < old), "page", "left")
-
-    arrivals = _with_source(links, depths.where(clicks.isNotNull())).groupBy(F.col("to_page").alias("target"))
-    previous = arrivals.agg(F.min(F.struct(clicks, page))["page"].alias("previous_page"))
-    return depths.join(previous, (page == F.col("target")) & (page != home), "left").select(
-        page, clicks.alias("min_clicks"), "previous_page"
-    )
+
+    def carry(block: _Block, pending: np.ndarray) -> np.ndarray:
+        moving = np.nan_to_num(pending, nan=np.inf)
+        received = np.full(len(pending), np.inf)
+        while (followed := np.isfinite(moving)[block.sources]).any():
+            before = received.copy()
+            np.minimum.at(received, block.targets[followed], moving[block.sources[followed]] + 1)
+            moving = np.where(block.is_inner & (received < before), received, np.inf)
+        return np.where(np.isfinite(received), received, np.nan)
+
+    graph, page = _BlockedGraph(links, links_per_block), F.col("page")
+    start = graph.pages.where(page == home).withColumns({"value": F.lit(0.0), "pending": F.lit(0.0)})
+    is_nearer = F.min("unsent") < F.coalesce(F.min("value"), F.lit(np.inf))
+    clicks = graph.settle(start, carry, F.min(F.coalesce("value", "received")), F.when(is_nearer, F.min("unsent")))
+
+    ways_in = graph.links.where(F.col("to_page") != home).join(graph.senders.join(clicks, "page"), ["page", "block"])
+    previous = ways_in.groupBy("to_page").agg(F.min(F.struct("value", page))["page"]).toDF("page", "previous_page")
+    depths = graph.pages.join(clicks, "page", "left").join(previous, "page", "left")
+    return depths.select(page, F.col("value").cast("int").alias("min_clicks"), "previous_page")

@@ -10,7 +10,7 @@ from logweir.functions.log_format import REASONS
 from logweir.functions.numbers import rate, total
 from logweir.operators.line_blocks import BLOCK, lines_so_far, with_line_block
 from logweir.operators.ordering import MAXIMUM, first_rows, number_rows, with_preceding
-from logweir.operators.parsing import INPUT_ORDER, with_instant
+from logweir.operators.parsing import INPUT_ORDER, check_lines, malformed_lines, with_instant
 from logweir.storage.scratch import materialize
 
 # The column of the malformed summary that counts each reason.
@@ -26,29 +26,24 @@ REASON_COLUMNS = {
 }
 
 
-def _line_counts() -> list[Column]:
-    is_record = F.col("is_record")
-    return [
-        F.count("*").alias("total_lines"),
-        F.count_if(is_record).alias("parsed_ok"),
-        F.count_if(~is_record).alias("malformed"),
-    ]
-
-
-def _with_first_lines(summary: DataFrame, malformed: DataFrame, count: int, name: str) -> DataFrame:
-    """Adds the first malformed lines, in input order, to a summary of one row."""
+def _first_lines(malformed: DataFrame, count: int) -> Column:
+    """The first malformed lines, in input order, as one array."""
     first = malformed.select(*INPUT_ORDER, "raw_line").orderBy(*INPUT_ORDER).limit(count)
-    listed = first.agg(F.sort_array(F.collect_list(F.struct("*")))["raw_line"].alias(name))
-    both = summary.unionByName(listed, allowMissingColumns=True)
-    return both.agg(*(F.max(column).alias(column) for column in both.columns))
+    return first.agg(F.sort_array(F.collect_list(F.struct("*")))["raw_line"]).scalar()
 
 
-def parse_statistics(verdicts: DataFrame, examples: int = 10, example_length: int = 120) -> DataFrame:
+def parse_statistics(lines: DataFrame, examples: int = 10, example_length: int = 120) -> DataFrame:
     """One row: how many lines parsed, with the beginnings of the first that did not."""
-    parse_rate = rate(F.col("parsed_ok"), F.col("total_lines"))
-    counts = verdicts.agg(*_line_counts()).withColumn("parse_rate", parse_rate)
-    shown = verdicts.where(~F.col("is_record")).withColumn("raw_line", F.left("raw_line", F.lit(example_length)))
-    return _with_first_lines(counts, shown, examples, "malformed_examples")
+    beginning = F.substring("raw_line", 1, example_length).alias("raw_line")
+    malformed = materialize(malformed_lines(lines).select(*INPUT_ORDER, beginning))
+    all_lines, rejected = F.lit(lines.count()).cast("long"), F.count("*")
+    counts = malformed.agg(
+        all_lines.alias("total_lines"),
+        (all_lines - rejected).alias("parsed_ok"),
+        rejected.alias("malformed"),
+        rate(all_lines - rejected, all_lines).alias("parse_rate"),
+    )
+    return counts.withColumn("malformed_examples", _first_lines(malformed, examples))
 
 
 def malformed_summary(malformed: DataFrame, samples: int = 5) -> DataFrame:
@@ -57,7 +52,7 @@ def malformed_summary(malformed: DataFrame, samples: int = 5) -> DataFrame:
         F.count("*").alias("total_malformed"),
         *(F.count_if(F.col("reason") == reason).alias(column) for reason, column in REASON_COLUMNS.items()),
     )
-    return _with_first_lines(counts, malformed, samples, "sample_lines")
+    return counts.withColumn("sample_lines", _first_lines(malformed, samples))
 
 
 def zero_filled(counts: DataFrame, label: str, labels: Sequence[str]) -> DataFrame:
@@ -81,12 +76,15 @@ def ranked_reasons(malformed: DataFrame, top: int = 5) -> DataFrame:
     return ranked.withColumn("in_top", F.col("position") <= top)
 
 
-def file_statistics(verdicts: DataFrame) -> DataFrame:
-    """Line counts and the dates covered, per file. The verdicts must carry ``log_date``."""
-    files = verdicts.groupBy("file_id", "file_name", "log_date").agg(*_line_counts())
+def file_statistics(lines: DataFrame) -> DataFrame:
+    """Line counts and the dates covered, per file."""
     # Grouping by date first keeps the pass over the lines a hash aggregate; the minimum of text needs a sort.
-    files = files.groupBy("file_id", "file_name").agg(
-        *(F.sum(column).alias(column) for column in ("total_lines", "parsed_ok", "malformed")),
+    dates = check_lines(lines, ["log_date"]).groupBy("file_id", "file_name", "is_record", "log_date").count()
+    is_record, count = F.col("is_record"), F.col("count")
+    files = dates.groupBy("file_id", "file_name").agg(
+        total(count).alias("total_lines"),
+        total(F.when(is_record, count)).alias("parsed_ok"),
+        total(F.when(~is_record, count)).alias("malformed"),
         F.min("log_date").alias("first_date"),
         F.max("log_date").alias("last_date"),
     )

@@ -1,6 +1,7 @@
 """Report rows as unquoted, tab-separated lines, and back."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +20,22 @@ def format_report(rows: DataFrame, report: Report) -> DataFrame:
     return ordered.select(F.concat_ws("\t", *report.columns).alias("line_text"))
 
 
-def parse_report_lines(lines: DataFrame, tabs_in_text: bool = False) -> DataFrame:
-    """Adds the common report columns to lines that have ``query_name`` and ``line_text``.
+def parse_report_lines(
+    lines: DataFrame, reports: Sequence[Report] = REPORTS, tabs_in_text: bool = False
+) -> DataFrame:
+    """Adds the columns of the reports to lines that have ``query_name`` and ``line_text``.
 
     ``fits`` says whether the line has exactly its report's fields, with valid numbers. ``written_rate``
     keeps the error rate's own digits. A report's only text comes first, so ``tabs_in_text`` can give
     it all tabs beyond those that separate the numbers.
     """
     query_name, parts = F.col("query_name"), F.split("line_text", "\t")
-    width = F.coalesce(*(F.when(query_name == report.name, len(report.columns)) for report in REPORTS))
+    width = F.coalesce(*(F.when(query_name == report.name, len(report.columns)) for report in reports))
     fields = _with_leading_text_rejoined(parts, width) if tabs_in_text else parts
 
     def text(column: str) -> Column:
-        places = (F.when(query_name == r.name, r.columns.index(column)) for r in REPORTS if column in r.columns)
+        having = (report for report in reports if column in report.columns)
+        places = (F.when(query_name == report.name, report.columns.index(column)) for report in having)
         return F.get("_fields", F.coalesce(*places))
 
     def typed(column: str, kind: str) -> Column:
@@ -39,11 +43,13 @@ def parse_report_lines(lines: DataFrame, tabs_in_text: bool = False) -> DataFram
             return text(column)
         return finite_number(text(column)) if kind == "double" else plain_integer(text(column), kind)
 
-    columns = {column: typed(column, kind) for column, kind in COMMON_COLUMNS.items()}
+    wanted = {column for report in reports for column in report.columns}
+    columns = {column: typed(column, kind) for column, kind in COMMON_COLUMNS.items() if column in wanted}
     readable = sum(F.isnotnull(column).cast("int") for column in columns)
     fits = F.coalesce((F.size("_fields") == width) & (readable == width), F.lit(False))
     rows = lines.withColumn("_fields", evaluated_once(fields)).withColumns(columns)
-    return rows.withColumns({"written_rate": text("error_rate"), "fits": fits}).drop("_fields")
+    written = {"written_rate": text("error_rate")} if "error_rate" in columns else {}
+    return rows.withColumns({**written, "fits": fits}).drop("_fields")
 
 
 def _with_leading_text_rejoined(parts: Column, width: Column) -> Column:
@@ -51,7 +57,7 @@ def _with_leading_text_rejoined(parts: Column, width: Column) -> Column:
     return F.array_prepend(F.slice(parts, text_parts + 1, width), F.array_join(F.slice(parts, 1, text_parts), "\t"))
 
 
-def fitting_rows(parsed: DataFrame, expected: tuple[Report, ...] = REPORTS) -> DataFrame:
+def fitting_rows(parsed: DataFrame, expected: Sequence[Report] = REPORTS) -> DataFrame:
     """The lines that fit. Logs how many others were not blank, and each expected report that has no row."""
     fits = F.col("fits")
     dropped, *row_counts = parsed.agg(

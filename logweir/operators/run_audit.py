@@ -32,31 +32,26 @@ def table_sizes(tables: RunTables) -> DataFrame:
 
 def audit_constraints(tables: RunTables) -> DataFrame:
     """Per run table, the rows that break the rules which a relational database would enforce."""
-    known = tables["etl_runs"].groupBy("run_id").agg(F.min("backend").alias("run_backend"), F.lit(True).alias("known"))
-    rows = F.col("rows")
-    per_run = reduce(DataFrame.union, (_faults_per_run(name, tables[name]) for name in RUN_TABLES))
-    faults = {
-        "null_rows": F.col("null_rows"),
-        "repeated_rows": rows - F.col("keys"),
-        "unknown_run_rows": F.when(F.isnull("known"), rows),
-        "wrong_backend_rows": F.when(F.col("backend") != F.col("run_backend"), rows),
-    }
-    per_table = per_run.join(known, "run_id", "left").groupBy("table_name")
-    counts = per_table.agg(total(rows).alias("row_count"), *(total(count).alias(name) for name, count in faults.items()))
-    every_table = counts.sparkSession.range(1).select(F.explode(F.lit(list(RUN_TABLES))).alias("table_name"))
-    audit = every_table.join(counts, "table_name", "left").fillna(0)
+    backends = tables["etl_runs"].groupBy("run_id").agg(F.min(F.struct("backend")).alias("run"))
+    audit = reduce(DataFrame.union, (_audit_table(name, tables[name], backends) for name in RUN_TABLES))
+    faults = audit.drop("table_name", "row_count").columns
     return audit.withColumn("passed", F.greatest(*faults) == 0)
 
 
-def _faults_per_run(name: str, table: DataFrame) -> DataFrame:
-    """Two kinds of partial counts: rows by run and back end, and distinct natural keys by run."""
+def _audit_table(name: str, table: DataFrame, backends: DataFrame) -> DataFrame:
+    """Rows are counted per run and back end before they meet their run."""
     has_null = F.greatest(*(F.isnull(field.name) for field in RUN_TABLES[name] if not field.nullable))
-    tagged = table.groupBy("run_id", "backend").agg(
-        F.count("*").alias("rows"), F.count_if(has_null).alias("null_rows"), F.lit(0).alias("keys")
+    tagged = table.groupBy("run_id", "backend").agg(F.count("*").alias("rows"), F.count_if(has_null).alias("nulls"))
+    distinct_keys = table.select("run_id", *NATURAL_KEYS.get(name, ())).distinct().agg(F.count("*")).scalar()
+    rows = F.col("rows")
+    return tagged.join(backends, "run_id", "left").agg(
+        F.lit(name).alias("table_name"),
+        total(rows).alias("row_count"),
+        total("nulls").alias("null_rows"),
+        (total(rows) - distinct_keys).alias("repeated_rows"),
+        total(F.when(F.isnull("run"), rows)).alias("unknown_run_rows"),
+        total(F.when(F.col("backend") != F.col("run.backend"), rows)).alias("wrong_backend_rows"),
     )
-    distinct_keys = table.select("run_id", *NATURAL_KEYS.get(name, ())).distinct().groupBy("run_id")
-    keyed = distinct_keys.agg(F.lit(0).alias("rows"), F.count("*").alias("keys"))
-    return tagged.unionByName(keyed, allowMissingColumns=True).withColumn("table_name", F.lit(name))
 
 
 def reconcile_totals(tables: RunTables) -> DataFrame:
@@ -92,32 +87,39 @@ def compare_results(tables: RunTables) -> DataFrame:
     Runs with equal line counts count as runs over one log. Keys that only one side has are found by
     subtraction, so a baseline's rows are not copied for each run that is compared with it.
     """
-    keys = list(dict.fromkeys(key for report in REPORTS for key in report.keys))
-    measures = [column for column in COMMON_COLUMNS if column not in keys]
-    stacked = stack_reports({report: tables[report.table] for report in REPORTS}, keep=["id", "run_id"]).select(
-        F.struct("run_id", "query_name").alias("report"),
-        F.struct(*keys).alias("key"),
-        F.struct(*measures).alias("measures"),
-        "id",
-    )
-    rows = materialize(first_saved(stacked, ["report", "key"]).drop("id"))
-
-    sizes = rows.groupBy("report").agg(F.count("*").alias("size"))
-    reports = sizes.join(tables["etl_runs"], F.col("report.run_id") == F.col("run_id")).select(
-        F.struct("total_records", "malformed_records", "report.query_name").alias("log"), "started_at", "report", "size"
-    )
-    earliest = F.min(F.struct("started_at", "report", "size"))
-    paired = with_group_totals(materialize(reports), "log", {"baseline": earliest})
-    challengers = materialize(paired.where(F.col("report") != F.col("baseline.report")).drop("log", "started_at"))
-
+    rows = materialize(_keyed_report_rows(tables))
+    challengers = materialize(_reports_with_baselines(rows, tables["etl_runs"]))
     expected = rows.toDF("baseline_report", "baseline_key", "expected")
     same_key = (F.col("baseline.report") == F.col("baseline_report")) & (F.col("key") == F.col("baseline_key"))
     matched = salted_join(rows, challengers, "report", row_count="size").join(expected, same_key, "left")
     shared, equal = F.count("expected"), F.count_if(F.col("measures") == F.col("expected"))
-    per_report = matched.groupBy("report.run_id", "report.query_name", F.col("baseline.report.run_id").alias("baseline_run_id"))
-    return per_report.agg(
+    baseline_run = F.col("baseline.report.run_id").alias("baseline_run_id")
+    return matched.groupBy("report.run_id", "report.query_name", baseline_run).agg(
         equal.alias("equal_rows"),
         (shared - equal).alias("changed_rows"),
         (F.max("baseline.size") - shared).alias("missing_rows"),
         (F.count("*") - shared).alias("extra_rows"),
     )
+
+
+def _keyed_report_rows(tables: RunTables) -> DataFrame:
+    """The rows of all three reports as three structs: ``report``, ``key`` and ``measures``."""
+    keys = list(dict.fromkeys(key for report in REPORTS for key in report.keys))
+    stacked = stack_reports({report: tables[report.table] for report in REPORTS}, keep=["id", "run_id"])
+    keyed = stacked.select(
+        F.struct("run_id", "query_name").alias("report"),
+        F.struct(*keys).alias("key"),
+        F.struct(*(column for column in COMMON_COLUMNS if column not in keys)).alias("measures"),
+        "id",
+    )
+    return first_saved(keyed, ["report", "key"]).drop("id")
+
+
+def _reports_with_baselines(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each ``report`` that is not the earliest of its kind for its log: its ``size`` and that ``baseline``."""
+    sizes = rows.groupBy("report").agg(F.count("*").alias("size"))
+    log = F.struct("total_records", "malformed_records", "report.query_name").alias("log")
+    reports = sizes.join(runs, F.col("report.run_id") == F.col("run_id")).select(log, "started_at", "report", "size")
+    earliest = F.min(F.struct("started_at", "report", "size"))
+    paired = with_group_totals(materialize(reports), "log", {"baseline": earliest})
+    return paired.where(F.col("report") != F.col("baseline.report")).select("report", "size", "baseline")

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from logweir.functions.display import byte_text, count_text, hour_text, percent_text
 from logweir.functions.numbers import rounded_quotient
 from logweir.operators.ordering import Order, number_within
-from logweir.operators.run_history import first_saved, of_known_runs
+from logweir.operators.run_history import (
+    RunTables,
+    find_runs,
+    first_saved,
+    latest_run,
+    of_known_runs,
+    with_report_totals,
+)
 
 # Spark's JSON reader also takes numbers for strings and ignores trailing text, so the form is checked first.
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
@@ -83,3 +90,22 @@ def malformed(rows: DataFrame, runs: DataFrame, samples: int = 3, sample_length:
         sum(map(F.col, rare)).alias("other_count"),
         F.transform(F.slice(lines, 1, samples), lambda line: line.substr(1, sample_length)).alias("samples"),
     )
+
+
+def whole_report(tables: RunTables, run_id: str | None = None, backend: str | None = None) -> dict[str, DataFrame]:
+    """The sections of one run's report, by title: its metadata, malformed summary and three ordered reports.
+
+    The run is the one with the given id, or else the newest of the given back end or of all.
+    """
+    chosen = latest_run(find_runs(tables["etl_runs"], run_id, backend)).first()
+    if chosen is None:
+        raise LookupError(f"there is no finished run{f' for {run_id or backend}' if run_id or backend else ''}")
+    own = {name: find_runs(rows, chosen.run_id) for name, rows in tables.items()}
+    run = own["etl_runs"]
+    return {
+        "Run": with_report_totals(run, own),
+        "Malformed lines": malformed(own["run_malformed"], run),
+        "Daily traffic": daily_traffic(own["run_daily_traffic"], run).orderBy("position"),
+        "Top resources": top_resources(own["run_top_resources"], run).orderBy("position"),
+        "Hourly errors": hourly_errors(own["run_hourly_errors"], run).orderBy("position"),
+    }

@@ -23,7 +23,10 @@ def newest_first() -> list[Column]:
 
 
 def of_known_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows of finished runs. A run's row in ``etl_runs`` is written last, so a stopped run has none."""
+    """The rows of finished runs. A run's row in ``etl_runs`` is written last, so a stopped run has none.
+
+    Both sides are plain scans, so adaptive execution splits up a run that has very many rows.
+    """
     return rows.join(runs, "run_id", "left_semi")
 
 
@@ -84,10 +87,11 @@ def with_report_totals(runs: DataFrame, tables: RunTables) -> DataFrame:
 
     most_requested = F.min(F.struct(F.bitwise_not("request_count"), "resource_path"))["resource_path"]
     errors, requests = F.sum("error_request_count"), F.sum("total_request_count")
+    error_percent = F.when(requests > 0, 100.0 * errors / requests)
     summaries = (
         per_run("run_daily_traffic", total_requests=F.sum("request_count"), total_bytes=F.sum("total_bytes")),
         per_run("run_top_resources", top_resource=most_requested),
-        per_run("run_hourly_errors", total_errors=errors, error_percent=F.when(requests > 0, 100.0 * errors / requests)),
+        per_run("run_hourly_errors", total_errors=errors, error_percent=error_percent),
         per_run("run_malformed", total_malformed=F.min_by("total_malformed", "id")),
     )
     report = runs.withColumn("batch_strategy", batch_strategy())
@@ -107,17 +111,33 @@ def latest_runs_report(tables: RunTables) -> DataFrame:
     return report.select("backend", "run_id", is_newest, *shown, *report.drop(*latest.columns).columns)
 
 
+def _timed_batches(batches: DataFrame) -> DataFrame:
+    """Each batch once, with its duration in ``micros`` and its exact ``speed``; both null unless it took time."""
+    elapsed = F.timestamp_diff("MICROSECOND", "started_at", "completed_at")
+    micros = F.when(elapsed > 0, elapsed).alias("micros")
+    once = first_saved(batches.select("run_id", "batch_id", "id", "records_in_batch", micros), ["run_id", "batch_id"])
+    return once.withColumn("speed", exact(F.col("records_in_batch").cast("long") * 1_000_000) / exact(F.col("micros")))
+
+
+def batch_statistics(batches: DataFrame) -> DataFrame:
+    """Per batch: its records, wall time and throughput. The last two are 0 for a batch that was not timed."""
+    return _timed_batches(batches).select(
+        "run_id",
+        "batch_id",
+        "records_in_batch",
+        F.zeroifnull(F.col("micros") / 1e6).alias("wall_seconds"),
+        F.zeroifnull(F.bround("speed", 2).cast("double")).alias("records_per_second"),
+    )
+
+
 def batch_timing_summary(batches: DataFrame) -> DataFrame:
     """Per run: its timed batches, their total time, the peak throughput and the slowest batch."""
-    elapsed = F.timestamp_diff("MICROSECOND", "started_at", "completed_at")
-    measured = batches.select("run_id", "batch_id", "id", "records_in_batch", F.when(elapsed > 0, elapsed).alias("micros"))
-    speed = exact(F.col("records_in_batch").cast("long") * 1_000_000) / exact(F.col("micros"))
-    slowest = F.min(F.when(speed.isNotNull(), F.struct(speed, "batch_id")))["batch_id"]
-    per_run = first_saved(measured, ["run_id", "batch_id"]).groupBy("run_id")
+    slowest = F.min(F.when(F.isnotnull("speed"), F.struct("speed", "batch_id")))["batch_id"]
+    per_run = _timed_batches(batches).groupBy("run_id")
     return per_run.agg(
         F.count("micros").alias("timed_batches"),
         (total("micros") / 1e6).alias("total_wall_seconds"),
-        F.zeroifnull(F.bround(F.max(speed), 2).cast("double")).alias("peak_records_per_second"),
+        F.zeroifnull(F.bround(F.max("speed"), 2).cast("double")).alias("peak_records_per_second"),
         F.zeroifnull(slowest).alias("slowest_batch_id"),
     )
 
@@ -137,7 +157,8 @@ def backend_benchmark(runs: DataFrame) -> DataFrame:
         {"timed_runs": timed.cast("long")},
     )
     in_the_middle = timed & (2 * F.col("place") - F.col("timed_runs")).between(0, 2)
-    records, seconds = (F.sum(F.when(timed, value)).cast("double") for value in (exact(F.col("total_records")), runtime))
+    records = F.sum(F.when(timed, exact(F.col("total_records")))).cast("double")
+    seconds = F.sum(F.when(timed, runtime)).cast("double")
     return ranked.groupBy(*setting).agg(
         F.count("*").alias("run_count"),
         F.count_if(timed).alias("timed_runs"),

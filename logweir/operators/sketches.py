@@ -1,7 +1,5 @@
 """Estimates from mergeable summaries whose size does not grow with the data."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +12,9 @@ _HOST_SKETCH_BITS = 14
 # A KLL sketch of this size misplaces a quantile by about 0.07% of the ranks at most.
 _QUANTILE_SKETCH_SIZE = 4096
 
-# With this many counters a frequent-items sketch overcounts by less than 0.04% of all rows.
-_TRACKED_ITEMS = 10_000
+# With this many counters a frequent-items sketch overcounts by at most 7% of the least heavy count.
+_COUNTERS_PER_HEAVY_ITEM = 50
+_SKETCH_SHARDS = 512
 
 HOST_SUMMARY_COLUMNS = "log_date string, request_count bigint, host_sketch binary"
 
@@ -25,11 +24,14 @@ def _host_sketch() -> Column:
     return F.hll_sketch_agg(F.xxhash64("host"), _HOST_SKETCH_BITS)
 
 
+def _estimate(sketch: Column) -> Column:
+    # Until it is merged, a sketch uses an estimator that depends on the order in which it saw its items.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias("approx_hosts")
+
+
 def resource_hosts(records: DataFrame) -> DataFrame:
     """Requests and estimated distinct hosts of every resource."""
-    return records.groupBy("resource_path").agg(
-        F.count("*").alias("request_count"), F.hll_sketch_estimate(_host_sketch()).alias("approx_hosts")
-    )
+    return records.groupBy("resource_path").agg(F.count("*").alias("request_count"), _estimate(_host_sketch()))
 
 
 def daily_host_summaries(records: DataFrame) -> DataFrame:
@@ -40,8 +42,7 @@ def daily_host_summaries(records: DataFrame) -> DataFrame:
 def period_hosts(summaries: DataFrame) -> DataFrame:
     """Requests and estimated distinct hosts per day, per month and in total. A date may have many summaries."""
     spread = summaries.select("request_count", "host_sketch", periods("day", "month", "all"))
-    hosts = F.hll_sketch_estimate(F.hll_union_agg("host_sketch")).alias("approx_hosts")
-    return spread.groupBy("grain", "period").agg(*summed("request_count"), hosts)
+    return spread.groupBy("grain", "period").agg(*summed("request_count"), _estimate(F.hll_union_agg("host_sketch")))
 
 
 def response_sizes(records: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
@@ -53,19 +54,23 @@ def response_sizes(records: DataFrame, percentiles: tuple[int, ...] = (50, 90, 9
     return groups.withColumns(columns).drop("sizes")
 
 
-def heavy_hitters(records: DataFrame, share: float = 0.005) -> DataFrame:
-    """Every host and resource with at least ``share`` of the requests, from one pass without a large shuffle.
+def heavy_hitters(records: DataFrame, one_in: int = 200) -> DataFrame:
+    """Every host and resource that has at least one in ``one_in`` requests, from one pass.
 
     Estimates are never too low, so no such item is missed. One that falls just short may be listed too.
+    The tasks' sketches are merged in two steps, so that no task has to merge them all.
     """
     kinds = {"host": "host", "resource": "resource_path"}
-    most = math.ceil(2 / share)
-    tracked = max(_TRACKED_ITEMS, 25 * most)
-    leaders = (F.call_function("approx_top_k", F.col(item), F.lit(most), F.lit(tracked)) for item in kinds.values())
-    summary = records.agg(
-        F.count("*").alias("requests"), F.map_from_arrays(F.lit(list(kinds)), F.array(*leaders)).alias("leaders")
+    counters = F.lit(_COUNTERS_PER_HEAVY_ITEM * one_in)
+    sharded = records.withColumn("shard", F.spark_partition_id() % _SKETCH_SHARDS).groupBy("shard")
+    shards = sharded.agg(
+        F.count("*").alias("requests"),
+        *(F.call_function("approx_top_k_accumulate", F.col(kinds[kind]), counters).alias(kind) for kind in kinds),
     )
+    merged = (F.call_function("approx_top_k_combine", F.col(kind), counters) for kind in kinds)
+    leaders = (F.call_function("approx_top_k_estimate", sketch, F.lit(2 * one_in)) for sketch in merged)
+    by_kind = F.map_from_arrays(F.lit(list(kinds)), F.array(*leaders)).alias("leaders")
+    summary = shards.agg(*summed("requests"), by_kind)
     per_kind = summary.select("requests", F.explode("leaders").alias("item_kind", "items"))
-    items = per_kind.select("requests", "item_kind", F.inline("items"))
-    heavy = items.where(F.col("count") >= F.floor(F.col("requests") * share * 1e6) / 1e6)
-    return heavy.select("item_kind", "item", F.col("count").alias("approx_requests"))
+    items = per_kind.select("requests", "item_kind", F.inline("items").alias("item", "approx_requests"))
+    return items.where(F.col("approx_requests") * one_in >= F.col("requests")).drop("requests")

@@ -24,6 +24,11 @@ def list_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history.list_runs(_runs(spark, data_dir))
 
 
+def batch_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved batch with its wall time and throughput, to see where a slow run lost its time."""
+    return run_history.batch_statistics(read_table(spark, data_dir, "run_batches"))
+
+
 def batch_timing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: total batch time, peak throughput and the slowest batch."""
     return run_history.batch_timing_summary(read_table(spark, data_dir, "run_batches"))

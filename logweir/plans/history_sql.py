@@ -49,16 +49,22 @@ SELECT run_id, backend, started_at, total_records, runtime_seconds,
     row_number() OVER (PARTITION BY backend {_NEWEST_FIRST}) AS backend_position
 FROM etl_runs"""
 
+_TIMED_BATCHES = f"""(
+    SELECT *, if(completed_at > started_at, epoch_us(completed_at) - epoch_us(started_at), NULL) AS micros,
+        {sql.half_even("records_in_batch::BIGINT * 1000000", "micros", 2)} / 100 AS speed
+    FROM run_batches QUALIFY row_number() OVER (PARTITION BY run_id, batch_id ORDER BY id) = 1)"""
+
+BATCH_STATISTICS = f"""
+SELECT run_id, batch_id, records_in_batch, coalesce(micros, 0) / 1e6 AS wall_seconds,
+    coalesce(speed, 0) AS records_per_second
+FROM {_TIMED_BATCHES}"""
+
 BATCH_TIMING_SUMMARY = f"""
 SELECT run_id, count(micros) AS timed_batches, coalesce(sum(micros), 0) / 1e6 AS total_wall_seconds,
-    coalesce(max({sql.half_even("records_in_batch::BIGINT * 1000000", "micros", 2)}), 0) / 100
-        AS peak_records_per_second,
+    coalesce(max(speed), 0) AS peak_records_per_second,
     coalesce(first(batch_id ORDER BY records_in_batch / micros, batch_id) FILTER (micros > 0), 0)
         AS slowest_batch_id
-FROM (
-    SELECT *, if(completed_at > started_at, epoch_us(completed_at) - epoch_us(started_at), NULL) AS micros
-    FROM run_batches QUALIFY row_number() OVER (PARTITION BY run_id, batch_id ORDER BY id) = 1)
-GROUP BY run_id"""
+FROM {_TIMED_BATCHES} GROUP BY run_id"""
 
 BACKEND_BENCHMARK = """
 SELECT backend, batch_size, count(*) AS run_count, count(seconds) AS timed_runs,

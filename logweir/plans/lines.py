@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from logweir.jobs.run import Run
 from logweir.operators import legacy, log_quality, parsing
-from logweir.operators.checked_log import CheckedLog
 from logweir.sources import log_files
 from logweir.sources.tables import read_table
 from logweir.storage.quarantine import Quarantine
@@ -43,7 +42,7 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines parse, with the first ten that do not."""
-    return log_quality.parse_statistics(CheckedLog(read_table(spark, data_dir, "log_lines")).verdicts)
+    return log_quality.parse_statistics(read_table(spark, data_dir, "log_lines"))
 
 
 def malformed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +61,7 @@ def malformed_top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: its lines, how many of them parse and which dates they cover."""
-    lines = read_table(spark, data_dir, "log_lines")
-    return log_quality.file_statistics(parsing.check_lines(lines, ["log_date"]))
+    return log_quality.file_statistics(read_table(spark, data_dir, "log_lines"))
 
 
 def normalize_legacy_records(spark: SparkSession, data_dir: str) -> DataFrame:

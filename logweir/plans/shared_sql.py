@@ -103,7 +103,8 @@ def resource_statistics_of(rows: str) -> str:
 
 
 def top_resources_of(rows: str) -> str:
-    return f"SELECT * REPLACE (position::INTEGER AS position) FROM ({resource_statistics_of(rows)}) WHERE position <= 20"
+    ranked = resource_statistics_of(rows)
+    return f"SELECT * REPLACE (position::INTEGER AS position) FROM ({ranked}) WHERE position <= 20"
 
 
 def hourly_errors_of(rows: str, fewest_errors: int = 1) -> str:

@@ -16,9 +16,9 @@ from logweir.storage.scratch import materialize, scratch_folder
 
 def stage_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the records as batch files of 50,000 lines and returns the lines that the files hold."""
-    folder, batching = scratch_folder(spark) / "batches", FixedBatches()
+    folder = scratch_folder(spark) / "batches"
     with CheckedLog(read_table(spark, data_dir, "log_lines")) as log:
-        write_batch_files(batching.assign(log, batching.batches(log)), folder)
+        write_batch_files(log.records(), FixedBatches().spans(log), folder)
     return read_batch_files(folder).withColumnRenamed("batch_file_id", "batch_id")
 
 

@@ -70,7 +70,8 @@ QUALIFY rank() OVER (PARTITION BY run.backend, log_date ORDER BY started_at DESC
     AND row_number() OVER (PARTITION BY run_id, log_date, status_code ORDER BY id) = 1"""
 
 _BOTH_LOADS = f"""(
-    SELECT *, false AS is_new FROM access_records UNION ALL BY NAME SELECT *, true AS is_new FROM {sql.PARSED_RECORDS})"""
+    SELECT *, false AS is_new FROM access_records
+    UNION ALL BY NAME SELECT *, true AS is_new FROM {sql.PARSED_RECORDS})"""
 
 MERGED_DAILY_TRAFFIC = f"""
 SELECT log_date, status_code, {sql.VOLUME},

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Logs compress about tenfold and parsing is bound by CPU, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # One run compiles more stages than the default cache of 100 classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -30,4 +30,5 @@ class ReportFiles:
         if not self.table.exists():
             logger.warning("the %s report has no files in %s", self._report.title, self.table.path)
         lines = self.table.read().withColumn("query_name", F.lit(self._report.name))
-        return fitting_rows(parse_report_lines(lines, tabs_in_text=True), (self._report,)).select(*self._report.columns)
+        parsed = parse_report_lines(lines, [self._report], tabs_in_text=True)
+        return fitting_rows(parsed, [self._report]).select(*self._report.columns)

@@ -1,22 +1,34 @@
 """Staged batches: UTF-8 files of tab-separated records without a header."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.functions.numbers import whole_quotient
+from logweir.operators.batches import with_span_column
+from logweir.operators.line_blocks import BLOCK
 from logweir.operators.parsing import INPUT_ORDER
 from logweir.operators.staged import staged_line
 from logweir.storage.files import SharedPath
+from logweir.storage.scratch import ScratchTable
 
+LINES_PER_FILE = 1_000_000
 
-def write_batch_files(records: DataFrame, folder: SharedPath) -> None:
-    """Writes records that have a ``batch_id`` in input order, as one file in ``batch=batch_000001`` and so on.
 
-    The folder must not exist yet. A batch is written by one task, so its size is the unit of work.
+def write_batch_files(
+    records: DataFrame, spans: DataFrame, folder: SharedPath, lines_per_file: int = LINES_PER_FILE
+) -> None:
+    """Writes each batch in input order, as one file in ``batch=batch_000001`` and so on, to a new folder.
+
+    A batch of more than about ``lines_per_file`` lines goes on in ``batch_000001.000001`` and so on, so
+    that the batch of one huge log file is not the work of one task.
     """
-    name = F.format_string("batch_%06d", "batch_id").alias("batch")
-    lines = records.select("batch_id", *INPUT_ORDER, staged_line().alias("line_text")).repartition("batch_id")
-    ordered = lines.select(name, *INPUT_ORDER, "line_text").sortWithinPartitions("batch", *INPUT_ORDER)
-    ordered.select("batch", "line_text").write.partitionBy("batch").text(folder.uri)
+    lines_before = F.sum("record_count").over(Window.partitionBy("batch_id").orderBy(*BLOCK)) - F.col("record_count")
+    sequel = whole_quotient(lines_before, lines_per_file)
+    suffix = F.when(sequel > 0, F.format_string(".%06d", sequel)).otherwise("")
+    with ScratchTable(spans.withColumn("batch", F.format_string("batch_%06d%s", "batch_id", suffix))) as named:
+        lines = with_span_column(records.select(*INPUT_ORDER, staged_line().alias("line_text")), named, "batch")
+        ordered = lines.repartition("batch").sortWithinPartitions("batch", *INPUT_ORDER)
+        ordered.select("batch", "line_text").write.partitionBy("batch").text(folder.uri)
 
 
 def read_batch_files(folder: SharedPath) -> DataFrame:
@@ -24,8 +36,9 @@ def read_batch_files(folder: SharedPath) -> DataFrame:
 
     ``batch_file_id`` is the number in the last ``batch_<number>`` of the file's path, or null.
     """
-    lines = folder.spark.read.text(folder.uri, recursiveFileLookup=True)
     after_prefix = F.substring_index("_metadata.file_path", "batch_", -1)
-    number = F.substring_index(F.substring_index(after_prefix, "/", 1), ".", 1)
-    is_named = F.col("_metadata.file_path").contains("batch_")
-    return lines.select(F.when(is_named, number.try_cast("long")).alias("batch_file_id"), F.col("value").alias("line_text"))
+    number = F.substring_index(F.substring_index(after_prefix, "/", 1), ".", 1).try_cast("long")
+    return folder.spark.read.text(folder.uri, recursiveFileLookup=True).select(
+        F.when(F.col("_metadata.file_path").contains("batch_"), number).alias("batch_file_id"),
+        F.col("value").alias("line_text"),
+    )

@@ -87,6 +87,10 @@ class SharedPath:
 class OwnedPath(SharedPath):
     """A file or folder that this process created."""
 
+    def part(self, name: str) -> "OwnedPath":
+        """Something that this process wrote into this folder."""
+        return OwnedPath(self.spark, (self / name).uri)
+
     def move_to(self, target: SharedPath) -> "OwnedPath":
         """Renames this path in one step. The target must not exist."""
         system, path = self._hadoop()

@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.storage.files import SharedPath
-from logweir.storage.table import Table
-
-COMPACT_AFTER = 16
+from logweir.storage.table import MOST_COMMIT_FOLDERS, Table
 
 
 class KeyedTable:
@@ -18,17 +16,29 @@ class KeyedTable:
     """
 
     def __init__(
-        self, path: SharedPath, columns: str, keys: Sequence[str], compact_after: int = COMPACT_AFTER
+        self, path: SharedPath, columns: str, keys: Sequence[str], compact_after: int = MOST_COMMIT_FOLDERS
     ):
         self._changes = Table(path, f"{columns}, change_number bigint, is_deleted boolean")
         self._keys = list(keys)
         self._compact_after = compact_after
 
-    def has_applied(self, name: str) -> bool:
-        return name in self._changes.commits()
+    def has_commit(self, name: str) -> bool:
+        """Whether an upsert of this name was made."""
+        return self._changes.has_commit(name)
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``among``, only those that match one of its rows in some key columns."""
+        changes = self._changes.read()
+        if among is not None:
+            changes = changes.join(among, among.columns, "left_semi").select(*changes.columns)
+        return self._latest(changes).drop("change_number", "is_deleted")
 
-    def read(self) -> DataFrame:
-        return self._latest().drop("change_number", "is_deleted")
+    def added_to_stored(self, rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+        """``rows``, which are read twice, with their key's stored ``measures`` added in, and ``was_stored``."""
+        stored = self.read(among=rows.select(*self._keys)).select(*self._keys, F.struct(*measures).alias("_stored"))
+        sums = {measure: F.col(measure) + F.zeroifnull(F.col("_stored")[measure]) for measure in measures}
+        paired = rows.join(stored, self._keys, "left")
+        return paired.withColumns({**sums, "was_stored": F.isnotnull("_stored")}).drop("_stored")
 
     def upsert(self, rows: DataFrame, name: str, delete: Column | None = None) -> None:
         """Inserts or replaces rows, one per key, and removes the keys of those for which ``delete`` holds.
@@ -36,14 +46,13 @@ class KeyedTable:
         The rows and the name are published together, so repeating a name changes nothing.
         """
         marks = {
-            "change_number": F.lit(len(self._changes.commits()) + 1),
+            "change_number": F.lit(self._changes.commit_count() + 1),
             "is_deleted": F.lit(False) if delete is None else delete,
         }
         self._changes.append(rows.withColumns(marks), name)
-        if len(self._changes.commit_folders()) > self._compact_after:
-            self._changes.replace(self._latest(), keep_commit_names=True)
+        self._changes.compact_if_fragmented(self._latest, self._compact_after)
 
-    def _latest(self) -> DataFrame:
+    def _latest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("change_number"))
-        ranked = self._changes.read().withColumn("age", F.row_number().over(newest_first))
+        ranked = changes.withColumn("age", F.row_number().over(newest_first))
         return ranked.where((F.col("age") == 1) & ~F.col("is_deleted")).drop("age")

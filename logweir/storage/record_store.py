@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,13 +24,13 @@ class RecordStore(Table):
         super().__init__(path, T.StructType(_ORIGIN + RECORD.fields), partition_by=["log_date"])
 
     def load(self, lines: DataFrame) -> LineCounts:
-        """Replaces all stored records with those of a log, in one pass that also counts the malformed lines."""
-        seen = Observation()
-        parsed = self.replace(parse_records(lines.observe(seen, F.count("*").alias("lines"))))
-        counts = LineCounts(parsed, seen.get["lines"] - parsed)
+        """Replaces all stored records with those of a log. Malformed lines are counted and left out."""
+        parsed = self.replace(parse_records(lines))
+        counts = LineCounts(parsed, lines.count() - parsed)
         logger.info("stored %d records and left out %d malformed lines", *counts)
         return counts
 
     def _write(self, rows: DataFrame, folder: SharedPath) -> int:
         unknown = {field.name: F.lit(None) for field in _ORIGIN if field.name not in rows.columns}
-        return super()._write(rows.withColumns(unknown), folder)
+        # Rebalancing gives each date files of a good size, and splits a busy date over many tasks.
+        return super()._write(rows.withColumns(unknown).hint("rebalance", "log_date"), folder)

@@ -19,6 +19,8 @@ from logweir.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
+_SET_ASIDE_COLUMNS = "run_id string, query_name string, refusal string, offered_row string"
+
 
 class ResultStore:
     """A run's row in ``etl_runs`` is written last and marks the run as finished."""
@@ -26,7 +28,11 @@ class ResultStore:
     def __init__(self, path: SharedPath):
         self._spark = path.spark
         self.tables = {name: Table(path / name, schema) for name, schema in RUN_TABLES.items()}
-        self.set_aside = Table(path / "set_aside", "run_id string, query_name string, refusal string, offered_row string")
+        self.set_aside = Table(path / "set_aside", _SET_ASIDE_COLUMNS)
+
+    def every_table(self) -> list[Table]:
+        """All seven tables, beginning with ``etl_runs``."""
+        return [*self.tables.values(), self.set_aside]
 
     def read(self, name: str) -> DataFrame:
         return self.tables[name].read()
@@ -69,8 +75,9 @@ class ResultStore:
 
     def append(self, table: str, rows: DataFrame, name: str | None = None) -> int:
         """Adds rows under new ids, which are higher than all before but not consecutive."""
-        highest = self.read(table).agg(F.max("id")).first()[0] or 0
-        return self.tables[table].append(rows.withColumn("id", highest + 1 + F.monotonically_increasing_id()), name)
+        highest = self.read(table).select("id").orderBy(F.desc("id")).first()
+        new_id = F.monotonically_increasing_id() + (highest.id if highest else 0) + 1
+        return self.tables[table].append(rows.withColumn("id", new_id), name)
 
     def save_report(self, report: Report, rows: DataFrame, name: str | None = None) -> int:
         """Adds report rows that have a ``run_id`` and a ``backend``, and returns how many fitted the table.
@@ -103,7 +110,7 @@ class ResultStore:
             if not rows.join(doomed, "run_id", "left_semi").isEmpty():
                 table.replace(rows.join(doomed, "run_id", "left_anti"), keep_commit_names=True)
 
-        *dependent, last = self.set_aside, *reversed(self.tables.values())
+        last, *dependent = self.every_table()
         with ScratchTable(runs.select("run_id")) as doomed:
             concurrently(self._spark, *(partial(remove_from, table) for table in dependent))
             remove_from(last)
@@ -119,5 +126,9 @@ class ResultStore:
 
     def truncate(self) -> None:
         """Empties all tables and keeps their schemas. ``etl_runs`` goes first, which hides every run at once."""
-        for table in (*self.tables.values(), self.set_aside):
+        for table in self.every_table():
             table.clear()
+
+    def compact(self) -> None:
+        """Merges the small files that many runs leave."""
+        concurrently(self._spark, *(table.compact_if_fragmented for table in self.every_table()))

@@ -13,6 +13,9 @@ from logweir.storage.files import OwnedPath, SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let the output of one large task be read by many.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 
 @cache
 def _local_root() -> str:
@@ -41,7 +44,7 @@ class ScratchTable:
     def __init__(self, rows: DataFrame):
         self._schema = rows.schema
         self._folder = scratch_folder(rows.sparkSession)
-        rows.write.mode("append").parquet(self._folder.uri)
+        rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._folder.uri)
         self.rows = self.read(rows.sparkSession)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -10,9 +10,9 @@ folder gives the current rows. A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 from logweir.session import literal_rows
 from logweir.storage.files import OwnedPath, SharedPath
 
+MOST_COMMIT_FOLDERS = 16
+
 _VERSION = re.compile(r"v(\d{6,})")
 _COMMIT = "commit="
 _COMPACTED_COMMITS = "_compacted_commits"
@@ -67,18 +69,18 @@ class Table:
         reader = self.path.spark.read.format(self._format).options(**self._options).schema(self.schema)
         return reader.load(self.location().uri).select(*self.schema.fieldNames())
 
-    def commits(self) -> set[str]:
-        """The names of all writes that make up the current rows."""
-        compacted = self.location() / _COMPACTED_COMMITS
-        folders = self.commit_folders() + (compacted.read_text().split() if compacted.exists() else [])
-        return {unquote(folder.removeprefix(_COMMIT)) for folder in folders}
+    def has_commit(self, name: str) -> bool:
+        """Whether the current rows include an append of this name."""
+        folder = _commit_folder(name)
+        return (self.location() / folder).exists() or folder in self._compacted_commits()
 
-    def commit_folders(self) -> list[str]:
-        return [name for name in self.location().names() if name.startswith(_COMMIT)]
+    def commit_count(self) -> int:
+        """The number of writes that made the current rows. Compaction does not lower it."""
+        return len(self._compacted_commits()) + len(self._commit_folders())
 
     def append(self, rows: DataFrame, name: str | None = None) -> int:
         """Adds rows and returns their number. Repeating a named append, or an empty one, writes nothing."""
-        if name in self.commits():
+        if name and self.has_commit(name):
             return 0
         with self._draft() as draft:
             count = self._write(rows, draft)
@@ -96,13 +98,21 @@ class Table:
         with self._draft() as draft:
             count = self._write(rows, draft / commit)
             if keep_commit_names:
-                (draft / _COMPACTED_COMMITS).write_text("\n".join(map(_commit_folder, self.commits())))
+                (draft / _COMPACTED_COMMITS).write_text("\n".join(self._compacted_commits() + self._commit_folders()))
             published = draft.move_to(self._folder(version))
-        self._written[OwnedPath(published.spark, (published / commit).uri)] = version
+        self._written[published.part(commit)] = version
         # The version just replaced stays for queries that are still reading it.
         self._remove_written(before_version=version - 1)
         return count
 
+    def compact_if_fragmented(
+        self, condense: Callable[[DataFrame], DataFrame] | None = None, most_folders: int = MOST_COMMIT_FOLDERS
+    ) -> None:
+        """Rewrites the table into files of a good size once many appends have piled up."""
+        if len(self._commit_folders()) > most_folders:
+            rows = condense(self.read()) if condense else self.read().hint("rebalance")
+            self.replace(rows, keep_commit_names=True)
+
     def clear(self) -> None:
         """Empties the table and keeps its schema."""
         self.replace(self._no_rows())
@@ -116,6 +126,13 @@ class Table:
             folder.remove()
             del self._written[folder]
 
+    def _compacted_commits(self) -> list[str]:
+        listing = self.location() / _COMPACTED_COMMITS
+        return listing.read_text().split() if listing.exists() else []
+
+    def _commit_folders(self) -> list[str]:
+        return [name for name in self.location().names() if name.startswith(_COMMIT)]
+
     def _versions(self) -> list[int]:
         return sorted(int(found[1]) for found in map(_VERSION.fullmatch, self.path.names()) if found)
 

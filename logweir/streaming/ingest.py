@@ -9,46 +9,43 @@ from pyspark.sql import functions as F
 from logweir.functions.log_format import REASONS
 from logweir.functions.numbers import total
 from logweir.operators.log_quality import zero_filled
-from logweir.operators.parsing import check_lines
-from logweir.schemas import ACCESS_RECORDS, LOG_LINES, RECORD, RECORD_FIELDS
+from logweir.operators.parsing import check_lines, malformed_lines, parse_records
+from logweir.schemas import RECORD, RECORD_FIELDS
 from logweir.session import concurrently, literal_rows
 from logweir.storage.files import SharedPath
-from logweir.storage.keyed_table import KeyedTable
 from logweir.storage.table import Table
 from logweir.storage.warehouse import Warehouse
-from logweir.streaming.job import StreamJob, commit_name, running_totals
+from logweir.streaming.job import LINES, RECORDS, StreamJob, commit_name, running_totals
 
 logger = logging.getLogger(__name__)
 
-PARSED = "parsed"
+OUTCOMES = ("parsed", *REASONS)
 
 
 class LineIngest(StreamJob):
     """Records go to the record store and malformed lines to the quarantine, each exactly once."""
 
-    input_schema = LOG_LINES
+    input = LINES
     output_mode = "append"
 
     def __init__(self, folder: SharedPath):
-        super().__init__(folder)
         warehouse = Warehouse(folder)
-        self.records, self.quarantine = warehouse.record_store(), warehouse.quarantine
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return check_lines(stream, RECORD_FIELDS)
+        super().__init__(folder, warehouse.record_store())
+        self.quarantine = warehouse.quarantine
 
     def store(self, changes: DataFrame, delivery: int) -> None:
         concurrently(
             changes.sparkSession,
-            lambda: self.records.append(changes.where("is_record"), commit_name(delivery)),
-            lambda: self.quarantine.append(changes.where(~F.col("is_record")), commit_name(delivery)),
+            lambda: self.sink.append(parse_records(changes), commit_name(delivery)),
+            lambda: self.quarantine.append(malformed_lines(changes), commit_name(delivery)),
         )
 
     def result(self) -> DataFrame:
         """Per file: its stored records, their bytes, and its quarantined lines."""
-        stored = self.records.read().select("file_id", "bytes_transferred")
-        lines = stored.unionByName(self.quarantine.read().select("file_id", "reason"), allowMissingColumns=True)
-        return lines.groupBy("file_id").agg(
+        stored = self.sink.read().select("file_id", "bytes_transferred")
+        rejected = self.quarantine.read().select("file_id", "reason")
+        per_file = stored.unionByName(rejected, allowMissingColumns=True).groupBy("file_id")
+        return per_file.agg(
             F.count("bytes_transferred").alias("stored_records"),
             total("bytes_transferred").alias("stored_bytes"),
             F.count("reason").alias("quarantined_lines"),
@@ -56,60 +53,55 @@ class LineIngest(StreamJob):
 
 
 class IngestProgress(StreamJob):
-    """Running counts of parsed lines and of each reason for rejection, and a progress row per delivery."""
+    """Appends a progress row per delivery. Its ``line_counts`` are the totals so far of each of ``OUTCOMES``."""
 
-    input_schema = LOG_LINES
+    input = LINES
     output_mode = "complete"
 
     def __init__(self, folder: SharedPath):
-        super().__init__(folder)
-        self._counts = KeyedTable(folder / "outcomes", "outcome string, line_count bigint", ["outcome"])
-        self.progress = Table(
-            folder / "progress",
-            "delivery bigint, total_parsed bigint, total_malformed bigint, records_per_second double",
+        columns = (
+            "delivery bigint, total_parsed bigint, total_malformed bigint, records_per_second double, "
+            "line_counts array<bigint>"
         )
-        self._began = time.monotonic()
+        super().__init__(folder, Table(folder / "progress", columns))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        outcomes = check_lines(stream).groupBy(F.coalesce("reason", F.lit(PARSED)).alias("outcome"))
-        return outcomes.agg(F.count("*").alias("line_count"))
+        return check_lines(stream).groupBy(F.coalesce("reason", F.lit("parsed"))).count()
 
     def store(self, changes: DataFrame, delivery: int) -> None:
-        seconds = time.monotonic() - self._began
-        counts = dict(changes.collect())
-        parsed = counts.pop(PARSED, 0)
-        earlier = self.progress.read().where(F.col("delivery") == delivery - 1).first()
-        speed = (parsed - (earlier.total_parsed if earlier else 0)) / seconds
-        row = (delivery, parsed, sum(counts.values()), speed)
-        logger.info("delivery %d: %d parsed and %d malformed so far, %.0f records/s", *row)
-        self._counts.upsert(changes, commit_name(delivery))
-        self.progress.append(literal_rows(changes.sparkSession, [row], self.progress.schema), commit_name(delivery))
+        began = time.monotonic()
+        totals = dict(changes.collect())
+        seconds = time.monotonic() - began
+        parsed, *malformed = counts = [totals.get(outcome, 0) for outcome in OUTCOMES]
+        earlier = self._latest(self.sink.read().where(F.col("delivery") < delivery)).first()
+        progress = (delivery, parsed, sum(malformed), (parsed - (earlier.total_parsed if earlier else 0)) / seconds)
+        logger.info("delivery %d: %d parsed and %d malformed so far, %.0f records/s", *progress)
+        row = literal_rows(self.folder.spark, [(*progress, counts)], self.sink.schema)
+        self.sink.append(row, commit_name(delivery))
+        self.sink.compact_if_fragmented()
 
     def result(self) -> DataFrame:
-        """One row for ``parsed`` and for each reason, with its count and its share of all lines."""
-        counts = zero_filled(self._counts.read(), "outcome", (PARSED, *REASONS))
-        share = F.zeroifnull(F.try_divide("line_count", "all_lines"))
-        return counts.select("outcome", "line_count", share.alias("line_share"))
+        """One row per outcome with its latest count and its share of all lines."""
+        outcomes = F.map_from_arrays(F.lit(list(OUTCOMES)), "line_counts")
+        latest = self._latest(self.sink.read()).select(F.explode(outcomes).alias("outcome", "line_count"))
+        share = F.zeroifnull(F.try_divide("line_count", "all_lines")).alias("line_share")
+        return zero_filled(latest, "outcome", OUTCOMES).select("outcome", "line_count", share)
 
-    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._began = time.monotonic()
-        super()._store_batch(batch, batch_id)
+    @staticmethod
+    def _latest(progress: DataFrame) -> DataFrame:
+        return progress.orderBy(F.desc("delivery")).limit(1)
 
 
 class DistinctRecords(StreamJob):
     """Passes on each record once, however often and however far apart its copies arrive."""
 
-    input_schema = ACCESS_RECORDS
+    input = RECORDS
 
     def __init__(self, folder: SharedPath):
-        super().__init__(folder)
-        self._records = Table(folder / "distinct_records", RECORD)
+        super().__init__(folder, Table(folder / "distinct_records", RECORD))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return running_totals(stream, RECORD_FIELDS).where("is_new")
 
     def store(self, changes: DataFrame, delivery: int) -> None:
-        self._records.append(changes, commit_name(delivery))
-
-    def result(self) -> DataFrame:
-        return self._records.read()
+        self.sink.append(changes, commit_name(delivery))

@@ -7,16 +7,18 @@ after its delivery, which makes a delivery that is replayed after a stop change
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from logweir.schemas import ACCESS_RECORDS, LOG_LINES
 from logweir.session import child_session
 from logweir.storage.files import SharedPath
-from logweir.storage.scratch import ScratchTable
+from logweir.storage.keyed_table import KeyedTable
+from logweir.storage.table import Table
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,33 +29,49 @@ _STATE_SETTINGS = {
 }
 
 
+class Input(NamedTuple):
+    schema: T.StructType
+    arrival_column: str
+
+
+LINES = Input(LOG_LINES, "file_id")
+RECORDS = Input(ACCESS_RECORDS, "record_id")
+
+
 class StreamJob(ABC):
-    """Keeps tables below ``folder`` current from the Parquet files that arrive in an inbox.
+    """Keeps the table ``sink``, below ``folder``, current from the Parquet files that arrive in an inbox.
 
-    The checkpoint lives in the same folder, since it only makes sense together with those tables.
+    The checkpoint lives in the same folder, since it only makes sense together with the job's tables.
     """
 
-    input_schema: ClassVar[T.StructType]
+    input: ClassVar[Input]
     output_mode: ClassVar[str] = "update"
 
-    def __init__(self, folder: SharedPath):
+    def __init__(self, folder: SharedPath, sink: Table | KeyedTable):
         self.folder = folder
+        self.sink = sink
 
-    @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming computation."""
+        """The part of the job for which Spark keeps state."""
+        return stream
 
     @abstractmethod
     def store(self, changes: DataFrame, delivery: int) -> None:
-        """Writes what the computation gave for a delivery; deliveries are numbered from 1."""
+        """Writes what ``transform`` gave for a delivery; deliveries are numbered from 1."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The current result, from the stored tables."""
+        return self.sink.read()
 
-    def start(self, inbox: SharedPath, max_files: int | None = None, **trigger) -> StreamingQuery:
-        """Starts or resumes the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        reader = child_session(inbox.spark, _STATE_SETTINGS).readStream.schema(self.input_schema)
+    def start(
+        self, inbox: SharedPath, max_files: int | None = None, state_partitions: int | None = None, **trigger
+    ) -> StreamingQuery:
+        """Starts or resumes the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
+
+        ``state_partitions`` counts only at the very first start and defaults to the shuffle partitions.
+        """
+        sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        reader = child_session(inbox.spark, {**_STATE_SETTINGS, **sizing}).readStream.schema(self.input.schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         writer = self.transform(reader.parquet(inbox.uri, recursiveFileLookup=True)).writeStream
@@ -61,15 +79,16 @@ class StreamJob(ABC):
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.start(checkpointLocation=(self.folder / "checkpoint").uri)
 
-    def catch_up(self, inbox: SharedPath, max_files: int | None = None) -> None:
+    def catch_up(self, inbox: SharedPath, max_files: int | None = None, state_partitions: int | None = None) -> None:
         """Takes in all files that have arrived since the last time, then stops."""
-        self.start(inbox, max_files, availableNow=True).awaitTermination()
-
-    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # State advances only if the batch is computed in full, even when its writes turn out to be repeats.
-        changes = ScratchTable(batch)
-        with changes:
-            self.store(changes.read(self.folder.spark), batch_id + 1)
+        self.start(inbox, max_files, state_partitions, availableNow=True).awaitTermination()
+
+    def _store_batch(self, changes: DataFrame, batch_id: int) -> None:
+        delivery = batch_id + 1
+        if self.sink.has_commit(commit_name(delivery)):
+            # The write will be skipped, but Spark's state advances only if the batch is computed.
+            changes.write.format("noop").mode("append").save()
+        self.store(changes, delivery)
 
 
 def commit_name(delivery: int) -> str:

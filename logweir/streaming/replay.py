@@ -3,24 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.storage.files import OwnedPath
+from logweir.storage.files import OwnedPath, SharedPath
 from logweir.streaming.job import StreamJob
 
+_ROWS_PER_STATE_PARTITION = 250_000
+
 
 def replay(table: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
-    """Feeds all rows of a table to a job and returns the job's result.
+    """Feeds all rows of a table to a job, in their order of arrival, and returns the job's result.
 
-    The rows are dealt into deliveries regardless of time, which keeps the deliveries equal in size,
-    and the job stops and resumes from its checkpoint between them.
+    The job is stopped after the first delivery and takes in the others from its checkpoint, so a
+    backfill also shows that the job can resume.
     """
+    arrival = F.col(job.input.arrival_column)
+    rows, first, last = table.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
+    if not rows:
+        return job.result()
+    cuts = (first + (last - first) * part // deliveries for part in range(1, deliveries))
+    number = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
+    most_partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     work = job.folder.new_folder("replay")
     try:
-        dealt = table.withColumn("delivery", F.pmod(F.xxhash64(*table.columns), F.lit(deliveries)))
-        dealt.write.partitionBy("delivery").parquet((work / "waiting").uri)
-        waiting = [name for name in (work / "waiting").names() if name.startswith("delivery=")]
-        for number, name in enumerate(waiting):
-            OwnedPath(work.spark, (work / "waiting" / name).uri).move_to(work / "inbox" / str(number))
-            job.catch_up(work / "inbox")
+        table.withColumn("delivery", number).write.partitionBy("delivery").parquet((work / "waiting").uri)
+        waiting = (work.part(f"waiting/delivery={number}") for number in range(deliveries))
+        partitions = min(rows // _ROWS_PER_STATE_PARTITION + 2, most_partitions)
+        _deliver([folder for folder in waiting if folder.exists()], work / "inbox", job, partitions)
     finally:
         work.remove()
     return job.result()
+
+
+def _deliver(deliveries: list[OwnedPath], inbox: SharedPath, job: StreamJob, state_partitions: int) -> None:
+    deliveries[0].move_to(inbox / "0")
+    job.catch_up(inbox, state_partitions=state_partitions)
+    query = job.start(inbox, state_partitions=state_partitions)
+    try:
+        for number, delivery in enumerate(deliveries[1:], start=1):
+            delivery.move_to(inbox / str(number))
+            query.processAllAvailable()
+    finally:
+        query.stop()

@@ -9,68 +9,66 @@ from logweir.functions.http import is_error
 from logweir.operators import reports
 from logweir.operators.parsing import parse_records, with_instant
 from logweir.operators.reports import DAY_AND_HOUR, DAY_AND_STATUS
-from logweir.schemas import ACCESS_RECORDS, LOG_LINES
 from logweir.storage.files import SharedPath
 from logweir.storage.keyed_table import KeyedTable
-from logweir.streaming.job import StreamJob, commit_name, running_totals
+from logweir.storage.scratch import ScratchTable
+from logweir.streaming.job import LINES, RECORDS, StreamJob, commit_name, running_totals
 
 
 class DailyTraffic(StreamJob):
     """Requests and bytes per date and status, from raw lines."""
 
-    input_schema = LOG_LINES
+    input = LINES
 
     def __init__(self, folder: SharedPath):
-        super().__init__(folder)
         columns = "log_date string, status_code int, request_count bigint, total_bytes bigint"
-        self._report = KeyedTable(folder / "daily_traffic", columns, DAY_AND_STATUS)
+        super().__init__(folder, KeyedTable(folder / "daily_traffic", columns, DAY_AND_STATUS))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return reports.daily_traffic(parse_records(stream))
 
     def store(self, changes: DataFrame, delivery: int) -> None:
-        self._report.upsert(changes, commit_name(delivery))
-
-    def result(self) -> DataFrame:
-        return self._report.read()
+        self.sink.upsert(changes, commit_name(delivery))
 
 
-def _totals_and_hosts(stream: DataFrame, keys: Sequence[str], host: Column, measures: Sequence[Column]) -> DataFrame:
+def _totals_and_hosts(stream: DataFrame, keys: Sequence[str], host: Column, *measures: Column) -> DataFrame:
     """Streams have no exact distinct count, so the state has a row per group and one per group and host."""
     members = F.array_distinct(F.array(F.lit(None), host))
     return running_totals(stream.withColumn("member", F.explode(members)), [*keys, "member"], *measures)
 
 
-def _with_host_count(changes: DataFrame, stored: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The changed groups of ``_totals_and_hosts``, with their new hosts added to the stored count."""
+def _changed_groups(changes: DataFrame, keys: Sequence[str], new_hosts: str) -> DataFrame:
+    """The groups that changed in ``_totals_and_hosts``, with their totals and the hosts that are new to them."""
     is_group = F.isnull("member")
     measures = changes.drop(*keys, "member", "is_new").columns
-    groups = changes.groupBy(*keys).agg(
+    return changes.groupBy(*keys).agg(
         *(F.max(F.when(is_group, F.col(measure))).alias(measure) for measure in measures),
-        F.count_if(~is_group & F.col("is_new")).alias("new_hosts"),
+        F.count_if(~is_group & F.col("is_new")).alias(new_hosts),
     )
-    counted = groups.join(stored.select(*keys, name), list(keys), "left")
-    return counted.withColumn(name, F.zeroifnull(name) + F.col("new_hosts")).drop("new_hosts")
 
 
 class TopResources(StreamJob):
     """The most requested resources. All resources are tracked, since any may enter the list later."""
 
-    input_schema = ACCESS_RECORDS
+    input = RECORDS
 
     def __init__(self, folder: SharedPath):
-        super().__init__(folder)
         measures = "request_count bigint, total_bytes bigint, distinct_host_count bigint"
-        self._totals = KeyedTable(folder / "resource_totals", f"resource_path string, {measures}", ["resource_path"])
-        self._top = KeyedTable(folder / "top_resources", f"resource_path string, position int, {measures}", ["position"])
+        totals = KeyedTable(folder / "resource_totals", f"resource_path string, {measures}", ["resource_path"])
+        super().__init__(folder, totals)
+        listed = f"resource_path string, position int, {measures}"
+        self._top = KeyedTable(folder / "top_resources", listed, ["position"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return _totals_and_hosts(stream, ["resource_path"], F.col("host"), reports.volume())
+        return _totals_and_hosts(stream, ["resource_path"], F.col("host"), *reports.volume())
 
     def store(self, changes: DataFrame, delivery: int) -> None:
-        changed = _with_host_count(changes, self._totals.read(), ["resource_path"], "distinct_host_count")
-        self._totals.upsert(changed, commit_name(delivery))
-        self._top.upsert(reports.most_requested(self._totals.read(), "resource_path"), commit_name(delivery))
+        with ScratchTable(_changed_groups(changes, ["resource_path"], "distinct_host_count")) as changed:
+            self.sink.upsert(self.sink.added_to_stored(changed, ["distinct_host_count"]), commit_name(delivery))
+            # Counts only grow, so the new list is among the old one and the resources that changed.
+            contenders = changed.select("resource_path").union(self._top.read().select("resource_path"))
+            top = reports.most_requested(self.sink.read(among=contenders), "resource_path")
+            self._top.upsert(top, commit_name(delivery))
 
     def result(self) -> DataFrame:
         return self._top.read().orderBy("position")
@@ -79,26 +77,24 @@ class TopResources(StreamJob):
 class HourlyErrors(StreamJob):
     """The hourly error report. A late record corrects its hour, however long ago that was."""
 
-    input_schema = ACCESS_RECORDS
+    input = RECORDS
 
     def __init__(self, folder: SharedPath):
-        super().__init__(folder)
         columns = (
             "log_date string, log_hour int, error_count bigint, total_requests bigint, error_rate double, "
             "distinct_error_hosts bigint"
         )
-        self._report = KeyedTable(folder / "hourly_errors", columns, DAY_AND_HOUR)
+        super().__init__(folder, KeyedTable(folder / "hourly_errors", columns, DAY_AND_HOUR))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        measures = [F.count_if(is_error()).alias("error_count"), F.count("*").alias("total_requests")]
-        return _totals_and_hosts(stream, DAY_AND_HOUR, F.when(is_error(), F.col("host")), measures)
+        errors, requests = F.count_if(is_error()).alias("error_count"), F.count("*").alias("total_requests")
+        return _totals_and_hosts(stream, DAY_AND_HOUR, F.when(is_error(), F.col("host")), errors, requests)
 
     def store(self, changes: DataFrame, delivery: int) -> None:
-        hours = _with_host_count(changes, self._report.read(), DAY_AND_HOUR, "distinct_error_hosts")
-        self._report.upsert(reports.with_error_rate(hours.where(F.col("error_count") > 0)), commit_name(delivery))
-
-    def result(self) -> DataFrame:
-        return self._report.read()
+        changed = _changed_groups(changes, DAY_AND_HOUR, "distinct_error_hosts").where(F.col("error_count") > 0)
+        with ScratchTable(changed) as hours:
+            totals = self.sink.added_to_stored(hours, ["distinct_error_hosts"])
+            self.sink.upsert(reports.with_error_rate(totals), commit_name(delivery))
 
 
 class ErrorAlerts(StreamJob):
@@ -107,16 +103,15 @@ class ErrorAlerts(StreamJob):
     An alert is withdrawn when later records bring its hour below that share.
     """
 
-    input_schema = ACCESS_RECORDS
+    input = RECORDS
 
     def __init__(self, folder: SharedPath, min_errors: int = 5, one_in: int = 5):
-        super().__init__(folder)
-        self._min_errors, self._one_in = min_errors, one_in
         columns = "window_start timestamp, error_count bigint, total_requests bigint, error_rate double"
-        self._alerts = KeyedTable(folder / "error_alerts", columns, ["window_start"])
+        super().__init__(folder, KeyedTable(folder / "error_alerts", columns, ["window_start"]))
+        self._min_errors, self._one_in = min_errors, one_in
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        hours = with_instant(stream).groupBy(F.window(F.timestamp_seconds("second"), "60 minutes", "15 minutes"))
+        hours = with_instant(stream).groupBy(F.window(F.timestamp_seconds("second"), "1 hour", "15 minutes"))
         counts = hours.agg(F.count_if(is_error()).alias("error_count"), F.count("*").alias("total_requests"))
         # Counts only grow, so an hour with too few errors has no alert that would need withdrawing.
         return counts.where(F.col("error_count") >= self._min_errors)
@@ -124,7 +119,4 @@ class ErrorAlerts(StreamJob):
     def store(self, changes: DataFrame, delivery: int) -> None:
         errors, requests = F.col("error_count"), F.col("total_requests")
         hours = changes.withColumns({"window_start": F.col("window.start"), "error_rate": errors / requests})
-        self._alerts.upsert(hours, commit_name(delivery), delete=errors * self._one_in < requests)
-
-    def result(self) -> DataFrame:
-        return self._alerts.read()
+        self.sink.upsert(hours, commit_name(delivery), delete=errors * self._one_in < requests)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.operators.sessions import SESSION_GAP, activity_spans, merge_spans, with_session, with_timestamps
-from logweir.schemas import ACCESS_RECORDS
+from logweir.operators import sessions
 from logweir.storage.files import SharedPath
 from logweir.storage.keyed_table import KeyedTable
-from logweir.streaming.job import StreamJob, commit_name
+from logweir.storage.scratch import ScratchTable
+from logweir.streaming.job import RECORDS, StreamJob, commit_name
 
 
 class VisitorSessions(StreamJob):
@@ -18,32 +18,25 @@ class VisitorSessions(StreamJob):
     extends or joins are written.
     """
 
-    input_schema = ACCESS_RECORDS
+    input = RECORDS
     output_mode = "append"
 
-    def __init__(self, folder: SharedPath, gap: int = SESSION_GAP):
-        super().__init__(folder)
-        self._gap = gap
+    def __init__(self, folder: SharedPath, gap: int = sessions.SESSION_GAP):
         columns = (
-            "host string, session_start bigint, session_end bigint, request_count bigint, total_bytes bigint, "
-            "error_count bigint"
+            "host string, session_start bigint, session_end bigint, request_count bigint, "
+            "total_bytes bigint, error_count bigint"
         )
-        self._sessions = KeyedTable(folder / "sessions", columns, ["host", "session_start"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("host", "log_timestamp", "status_code", "bytes_transferred")
+        super().__init__(folder, KeyedTable(folder / "sessions", columns, ["host", "session_start"]))
+        self._gap = gap
 
     def store(self, changes: DataFrame, delivery: int) -> None:
-        start, is_stored = F.col("session_start"), F.col("is_stored")
-        stored = self._sessions.read().join(changes.select("host").distinct(), "host", "left_semi")
-        spans = stored.withColumn("is_stored", F.lit(True)).unionByName(changes.withColumn("is_stored", F.lit(False)))
-        chained = with_session(spans, self._gap)
-        touched = merge_spans(chained, [F.bool_and(is_stored).alias("is_stored")]).where(~is_stored)
-        absorbed = chained.where(is_stored & (start != F.col("session"))).drop("session")
-        self._sessions.upsert(touched.unionByName(absorbed), commit_name(delivery), delete=is_stored)
+        is_old = F.col("is_old")
+        with ScratchTable(sessions.activity_spans(changes, self._gap)) as new:
+            old = self.sink.read(among=new.select("host")).withColumn("is_old", F.lit(True))
+            spans = sessions.with_session(old.unionByName(new.withColumn("is_old", F.lit(False))), self._gap)
+            touched = sessions.merge_spans(spans, [F.bool_and(is_old).alias("is_old")]).where(~is_old)
+            absorbed = spans.where(is_old & (F.col("session_start") != F.col("session"))).drop("session")
+            self.sink.upsert(touched.unionByName(absorbed), commit_name(delivery), delete=is_old)
 
     def result(self) -> DataFrame:
-        return with_timestamps(self._sessions.read())
-
-    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        super()._store_batch(activity_spans(batch, self._gap), batch_id)
+        return sessions.with_timestamps(self.sink.read())
