@@ -1,5 +1,7 @@
 """Control over how often a costly expression is evaluated."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def evaluated_once(value: Column) -> Column:
     never pushes a filter through the generator that produces the column. Use one per ``select``.
     """
     return F.explode(F.array(value))
+
+
+def each_evaluated_once(columns: Mapping[str, Column]) -> Column:
+    """Several named columns, as ``evaluated_once`` gives one."""
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))

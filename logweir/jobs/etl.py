@@ -81,7 +81,7 @@ class EtlJob:
     def _complete(self, run: Run, lines: DataFrame) -> RunSummary:
         spark = lines.sparkSession
         route = {"stored": self._through_store, "direct": self._direct, "staged": self._through_batch_files}
-        fields = (*self.batching.fields, *(reports.REPORT_FIELDS if self.route == "direct" else ()))
+        fields = reports.REPORT_FIELDS if self.route == "direct" else ()
         log, _ = concurrently(spark, partial(CheckedLog, lines, fields), self.warehouse.results.create)
         with log:
             counts = log.counts

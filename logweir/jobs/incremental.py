@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.operators.reports import DAY_AND_STATUS, daily_traffic, summed, volume
+from logweir.operators.skew import salted_join
 from logweir.storage.files import SharedPath
 from logweir.storage.keyed_table import KeyedTable
 from logweir.storage.scratch import ScratchTable
@@ -93,7 +94,7 @@ class CurrentDailyTraffic:
 
     def apply(self, runs: DataFrame, saved_traffic: DataFrame) -> None:
         """Takes in ``runs`` with their rows of ``run_daily_traffic``."""
-        arriving = saved_traffic.drop("backend").join(runs, "run_id").select(*self._table.schema.fieldNames())
+        arriving = salted_join(saved_traffic.drop("backend"), runs, "run_id").select(*self._table.schema.names)
         # Keeping the newest row of each status first leaves a date with one row per status at most.
         statuses = self._table.read().unionByName(arriving).groupBy("backend", *DAY_AND_STATUS)
         newest_run_then_lowest_id = F.struct("started_at", "run_id", F.bitwise_not("id"), "id", *_VOLUME)

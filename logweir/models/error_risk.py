@@ -58,23 +58,22 @@ class ErrorRisk:
     @classmethod
     def fit(cls, records: DataFrame) -> "ErrorRisk":
         alike = records.groupBy(*_REQUEST, is_error().cast("int").alias("label"))
-        stored = ScratchTable(alike.agg(F.count("*").alias("weight")))
-        with stored:
-            # A fitted model carries its session into tasks, and Spark 4.1 cannot serialize a session
-            # that has used an Observation.
-            examples = stored.read(child_session(records.sparkSession, {}))
-            kinds, requests, errors = examples.agg(
-                F.count("*"), total("weight"), total(F.col("weight") * F.col("label"))
-            ).first()
+        with ScratchTable(alike.agg(F.count("*").alias("weight"))) as examples:
+            totals = F.count("*"), total("weight"), total(F.col("weight") * F.col("label"))
+            kinds, requests, errors = examples.agg(*totals).first()
             base_rate = (errors + 1) / (requests + 2)
             if errors in (0, requests):
                 return cls(base_rate, None)
             size = min(max(2 ** kinds.bit_length(), _FEWEST_WEIGHTS), _MOST_WEIGHTS)
-            # Without standardization the penalty is a unit normal prior, so rare traits stay near zero.
-            learner = LogisticRegression(
-                weightCol="weight", regParam=1 / requests, standardization=False, maxIter=_ITERATIONS
-            )
-            return cls(base_rate, learner.fit(_with_features(examples, size)))
+            vectors = ScratchTable(_with_features(examples, size).select("features", "label", "weight"))
+        # Without standardization the penalty is a unit normal prior, so rare traits stay near zero.
+        learner = LogisticRegression(
+            weightCol="weight", regParam=1 / requests, standardization=False, maxIter=_ITERATIONS, rawPredictionCol=""
+        )
+        with vectors:
+            # A fitted model carries its session into tasks, and Spark 4.1 cannot serialize a session
+            # that has used an Observation.
+            return cls(base_rate, learner.fit(vectors.read(child_session(records.sparkSession, {}))))
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Adds ``error_probability``, which depends only on host, method, path and protocol."""

@@ -6,14 +6,14 @@ spans, so they are never sorted, and not even shuffled while the spans are small
 """
 
 from dataclasses import dataclass
-from typing import ClassVar, Protocol
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import rate, rounded_quotient, total, whole_quotient
 from logweir.operators.checked_log import CheckedLog, LineCounts
-from logweir.operators.greedy_cuts import greedy_batches
+from logweir.operators.greedy_cuts import greedy_batches, pack_sizes
 from logweir.operators.line_blocks import BLOCK, number_lines, with_line_block
 from logweir.operators.ordering import SUM, with_preceding
 
@@ -27,9 +27,6 @@ RECORD_OVERHEAD_BYTES = 64
 
 
 class Batching(Protocol):
-    fields: ClassVar[tuple[str, ...]]
-    """The record fields that the checked log must carry."""
-
     @property
     def configured_size(self) -> int:
         """The batch size that is saved with a run."""
@@ -46,7 +43,6 @@ class FixedBatches:
     """Batches of ``size`` records that span files. Only the last may be smaller."""
 
     size: int = DEFAULT_BATCH_SIZE
-    fields: ClassVar[tuple[str, ...]] = ()
 
     def __post_init__(self):
         if self.size < 1:
@@ -96,7 +92,6 @@ class FileBatches:
     """One batch for each file that has a record."""
 
     configured_size: int = -1
-    fields: ClassVar[tuple[str, ...]] = ()
 
     def batches(self, log: CheckedLog) -> DataFrame:
         return self.of(log.accepted())
@@ -130,7 +125,6 @@ class AdaptiveBatches:
 
     max_bytes: int = 50 * 1024 * 1024
     max_records: int = 200_000
-    fields: ClassVar[tuple[str, ...]] = ("host", "resource_path")
 
     def __post_init__(self):
         if min(self.max_bytes, self.max_records) < 1:
@@ -145,7 +139,7 @@ class AdaptiveBatches:
         return min(self.max_records, -(-self.max_bytes // RECORD_OVERHEAD_BYTES))
 
     def batches(self, log: CheckedLog) -> DataFrame:
-        return self.cut(self.measure(log), log.counts.parsed)
+        return self.cut(self.measure(log.records()))
 
     def spans(self, log: CheckedLog) -> DataFrame:
         # A stretch is as long as the longest batch, so each batch touches at most two.
@@ -153,18 +147,17 @@ class AdaptiveBatches:
         last = first + F.col("record_count") - 1
         stretches = F.sequence(whole_quotient(first, self._longest), whole_quotient(last, self._longest))
         batches = self.batches(log).withColumn("stretch", F.explode(stretches))
-        records = self.measure(log).withColumn("stretch", whole_quotient(number, self._longest))
+        records = number_lines(log.accepted()).withColumn("stretch", whole_quotient(number, self._longest))
         return _spans(records.join(batches, "stretch").where(number.between(first, last)), "batch_id")
 
     @staticmethod
-    def measure(log: CheckedLog) -> DataFrame:
-        """Every record's number and estimated size, which do not depend on the limits."""
+    def measure(records: DataFrame) -> DataFrame:
+        """The records' estimated sizes, which can be cut under any limits."""
         size = F.length("resource_path") + F.length("host") + RECORD_OVERHEAD_BYTES
-        sized = log.accepted().select("file_id", "line_number", "is_record", size.alias("size"))
-        return number_lines(sized).select("file_id", "line_number", "record_number", "size")
+        return pack_sizes(records.withColumn("size", size))
 
-    def cut(self, measured: DataFrame, record_count: int) -> DataFrame:
-        return greedy_batches(measured, record_count, self.max_bytes, self._longest)
+    def cut(self, measured: DataFrame) -> DataFrame:
+        return greedy_batches(measured, self.max_bytes, self._longest)
 
 
 def batching_for(batch_size: int) -> Batching:

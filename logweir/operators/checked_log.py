@@ -31,7 +31,7 @@ class CheckedLog:
 
     def __init__(self, lines: DataFrame, fields: Sequence[str] = ()):
         self.lines = lines
-        self._stored = ScratchTable(parsing.check_lines(lines, list(dict.fromkeys(fields))))
+        self._stored = ScratchTable(parsing.check_lines(lines, fields))
         self.verdicts = self._stored.rows
 
     def __enter__(self) -> "CheckedLog":

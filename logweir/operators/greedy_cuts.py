@@ -7,17 +7,22 @@ segment. These tables are composed up a tree and the true offsets are handed dow
 parallel prefix sum. Every segment then cuts its own batches.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.numbers import whole_quotient
-from logweir.operators.ordering import number_rows
+from logweir.functions.numbers import total, whole_quotient
+from logweir.operators.line_blocks import BLOCK, with_line_block
+from logweir.operators.ordering import SUM, number_rows, with_preceding
 from logweir.session import literal_rows, runs_in_tasks
 from logweir.storage.scratch import materialize
 
-_FEWEST_SEGMENT_RECORDS = 65_536
+SEGMENT_RECORDS = 262_144
+
 _FAN_IN = 32
 _BATCH_COLUMNS = (
     "first_record_number bigint, record_count bigint, estimated_bytes bigint, "
@@ -25,39 +30,33 @@ _BATCH_COLUMNS = (
 )
 
 
+def pack_sizes(records: DataFrame) -> DataFrame:
+    """Stores ``file_id``, ``line_number`` and ``size`` as one row per block, which is cheap to shuffle."""
+    per_block = with_line_block(records).groupBy(*BLOCK)
+    listed = F.collect_list(F.struct("line_number", "size")).alias("records")
+    blocks = materialize(per_block.agg(F.count("*").alias("record_count"), listed))
+    offsets = with_preceding(blocks.drop("records"), BLOCK, SUM, {"records_before": "record_count"})
+    return blocks.drop("record_count").join(materialize(offsets), BLOCK)
+
+
 def greedy_batches(
-    records: DataFrame, record_count: int, max_bytes: int, max_records: int, segment_size: int | None = None
+    blocks: DataFrame, max_bytes: int, max_records: int, segment_records: int = SEGMENT_RECORDS
 ) -> DataFrame:
-    """One row per batch of ``records`` (file_id, line_number, record_number from 1, size).
+    """One row per batch of the records in ``pack_sizes``.
 
-    A batch ends with the first record that brings it to ``max_bytes`` or to ``max_records``. No task
-    holds more than a segment and one batch.
+    A batch ends with the first record that brings it to ``max_bytes`` or to ``max_records``.
     """
-    size = max(segment_size or _FEWEST_SEGMENT_RECORDS, max_records)
-    segments = _overlapping_segments(records, size, max_records)
-
-    def exits(rows: pa.Table) -> pa.Table:
-        ends, _ = _batch_ends(rows.sort_by("record_number"), max_bytes, max_records)
-        return pa.table({"node": rows["segment"][:1], "exits": [_exit_offsets(ends, size)[:max_records]]})
-
-    def cut(rows: pa.Table) -> pa.Table:
-        return _cut_segment(rows.sort_by("record_number"), size, max_bytes, max_records)
-
-    exit_tables = segments.drop("file_id", "line_number").groupBy("segment")
-    entries = _entry_offsets(
-        exit_tables.applyInArrow(exits, "node bigint, exits array<int>"), -(-record_count // size)
-    )
-    entered = segments.join(entries.withColumnRenamed("node", "segment"), "segment")
-    batches = materialize(entered.groupBy("segment").applyInArrow(cut, _BATCH_COLUMNS))
-    return number_rows(batches, ["first_record_number"], "batch_id")
+    cutter = _Cutter(max(segment_records, max_records), max_bytes, max_records)
+    # A segment also needs the first records of the next one, where its last batch may end.
+    first = whole_quotient(F.greatest(F.col("records_before") - max_records, F.lit(0)), cutter.segment_size)
+    last = whole_quotient(F.col("records_before") + F.col("record_count") - 1, cutter.segment_size)
+    segments = blocks.withColumn("segment", F.explode(F.sequence(first, last)))
+    segment_count = -(-blocks.agg(total("record_count")).first()[0] // cutter.segment_size)
 
-
-def _overlapping_segments(records: DataFrame, size: int, overlap: int) -> DataFrame:
-    """Each segment also gets the first records of the next one, where its last batch may end."""
-    index = F.col("record_number") - 1
-    own = whole_quotient(index, size)
-    shared = (own > 0) & (index % size < overlap)
-    return records.withColumn("segment", F.explode(F.when(shared, F.array(own - 1, own)).otherwise(F.array(own))))
+    exits = segments.groupBy("segment").applyInArrow(lambda rows: cutter.exits(rows), "node bigint, exits array<int>")
+    entered = segments.join(_entry_offsets(exits, segment_count).toDF("segment", "entry"), "segment")
+    batches = entered.groupBy("segment").applyInArrow(lambda rows: cutter.cut(rows), _BATCH_COLUMNS)
+    return number_rows(materialize(batches), ["first_record_number"], "batch_id")
 
 
 def _entry_offsets(nodes: DataFrame, count: int) -> DataFrame:
@@ -78,37 +77,55 @@ def _follow(entry: Column, tables: Column) -> Column:
 
 
 @runs_in_tasks
-def _batch_ends(rows: pa.Table, max_bytes: int, max_records: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each record, the index after a batch that begins with it; and the bytes before each index."""
-    bytes_before = np.concatenate(([0], np.cumsum(rows["size"].to_numpy(), dtype=np.int64)))
-    by_bytes = np.searchsorted(bytes_before, bytes_before[:-1] + max_bytes)
-    by_count = np.arange(rows.num_rows) + max_records
-    return np.minimum(np.minimum(by_bytes, by_count), rows.num_rows), bytes_before
-
-
-@runs_in_tasks
-def _exit_offsets(ends: np.ndarray, size: int) -> np.ndarray:
-    """Follows batch ends out of the segment from every record at once, doubling the stride each time."""
-    size = min(size, len(ends))
-    reached = np.concatenate((ends[:size], np.arange(size, len(ends) + 1)))
-    while reached[0] < size:
-        reached = reached[reached]
-    return (reached - size).astype(np.int32)
-
-
-@runs_in_tasks
-def _cut_segment(rows: pa.Table, size: int, max_bytes: int, max_records: int) -> pa.Table:
-    ends, bytes_before = _batch_ends(rows, max_bytes, max_records)
-    bounds = [rows["entry"][0].as_py()]
-    while bounds[-1] < min(size, rows.num_rows):
-        bounds.append(ends[bounds[-1]])
-    firsts = rows.take(np.array(bounds[:-1], dtype=np.int64))
-    return pa.table(
-        {
-            "first_record_number": firsts["record_number"],
-            "record_count": np.diff(bounds),
-            "estimated_bytes": np.diff(bytes_before[bounds]),
-            "first_file_id": firsts["file_id"],
-            "first_line_number": firsts["line_number"],
-        }
-    )
+@dataclass(frozen=True)
+class _Cutter:
+    """The work on one segment, given the blocks that overlap it or the batch after it."""
+
+    segment_size: int
+    max_bytes: int
+    max_records: int
+
+    def exits(self, blocks: pa.Table) -> pa.Table:
+        """Follows batch ends out of the segment from every record at once, doubling the stride each time."""
+        ends, _ = self._batch_ends(self._records(blocks))
+        size = min(self.segment_size, len(ends))
+        reached = np.concatenate((ends[:size], np.arange(size, len(ends) + 1)))
+        while reached[0] < size:
+            reached = reached[reached]
+        offsets = (reached[: self.max_records] - size).astype(np.int32)
+        return pa.table({"node": blocks["segment"][:1], "exits": [offsets]})
+
+    def cut(self, blocks: pa.Table) -> pa.Table:
+        """The batches that begin in the segment, the first of them at the offset ``entry``."""
+        records = self._records(blocks)
+        ends, bytes_before = self._batch_ends(records)
+        bounds = [blocks["entry"][0].as_py()]
+        while bounds[-1] < min(self.segment_size, len(records)):
+            bounds.append(ends[bounds[-1]])
+        firsts = np.array(bounds[:-1], dtype=np.int64)
+        return pa.table(
+            {
+                "first_record_number": self._records_before(blocks) + firsts + 1,
+                "record_count": np.diff(bounds),
+                "estimated_bytes": np.diff(bytes_before[bounds]),
+                "first_file_id": records["file_id"].take(firsts),
+                "first_line_number": records["line_number"].take(firsts),
+            }
+        )
+
+    def _records_before(self, blocks: pa.Table) -> int:
+        return blocks["segment"][0].as_py() * self.segment_size
+
+    def _records(self, blocks: pa.Table) -> pa.Table:
+        """The blocks' records in input order, from the segment's first on."""
+        file_ids = blocks["file_id"].take(pc.list_parent_indices(blocks["records"]))
+        records = pa.Table.from_struct_array(pc.list_flatten(blocks["records"])).append_column("file_id", file_ids)
+        in_order = records.sort_by([("file_id", "ascending"), ("line_number", "ascending")])
+        return in_order.slice(self._records_before(blocks) - pc.min(blocks["records_before"]).as_py())
+
+    def _batch_ends(self, records: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """For each record, the index after a batch that begins with it; and the bytes before each index."""
+        bytes_before = np.concatenate(([0], np.cumsum(records["size"].to_numpy(), dtype=np.int64)))
+        by_bytes = np.searchsorted(bytes_before, bytes_before[:-1] + self.max_bytes)
+        by_count = np.arange(len(records)) + self.max_records
+        return np.minimum(np.minimum(by_bytes, by_count), len(records)), bytes_before

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.evaluation import evaluated_once
+from logweir.functions.evaluation import each_evaluated_once, evaluated_once
 from logweir.functions.log_format import trimmed
 from logweir.functions.numbers import finite_number, plain_integer
 from logweir.report_kinds import COMMON_COLUMNS, REPORTS, Report, with_common_names
@@ -47,7 +47,7 @@ def parse_report_lines(
     columns = {column: typed(column, kind) for column, kind in COMMON_COLUMNS.items() if column in wanted}
     readable = sum(F.isnotnull(column).cast("int") for column in columns)
     fits = F.coalesce((F.size("_fields") == width) & (readable == width), F.lit(False))
-    rows = lines.withColumn("_fields", evaluated_once(fields)).withColumns(columns)
+    rows = lines.withColumn("_fields", evaluated_once(fields)).select("*", each_evaluated_once(columns))
     written = {"written_rate": text("error_rate")} if "error_rate" in columns else {}
     return rows.withColumns({**written, "fits": fits}).drop("_fields")
 

@@ -80,7 +80,8 @@ def malformed(rows: DataFrame, runs: DataFrame, samples: int = 3, sample_length:
     rare = ("missing_brackets_count", "missing_quotes_count", "bad_bytes_count", "unknown_count")
     text = F.col("sample_lines")
     lines = F.from_json(F.when(text.rlike(_JSON_STRINGS), text).otherwise("[]"), "array<string>")
-    return first_saved(of_known_runs(rows, runs), ["run_id"]).select(
+    summaries = first_saved(rows, ["run_id"]).join(runs, "run_id", "left_semi")
+    return summaries.select(
         "run_id",
         "total_malformed",
         "empty_line_count",

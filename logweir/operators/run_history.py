@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logweir.functions.numbers import exact, total
 from logweir.operators.batches import FILE_BATCH_SIZES
 from logweir.operators.ordering import number_rows, number_within
+from logweir.operators.skew import salted_join
 from logweir.session import literal_rows
 from logweir.storage.scratch import materialize
 
@@ -23,11 +24,8 @@ def newest_first() -> list[Column]:
 
 
 def of_known_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows of finished runs. A run's row in ``etl_runs`` is written last, so a stopped run has none.
-
-    Both sides are plain scans, so adaptive execution splits up a run that has very many rows.
-    """
-    return rows.join(runs, "run_id", "left_semi")
+    """The rows of finished runs. A run's row in ``etl_runs`` is written last, so a stopped run has none."""
+    return salted_join(rows, runs.select("run_id"), "run_id", "left_semi")
 
 
 def first_saved(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,8 +80,7 @@ def with_report_totals(runs: DataFrame, tables: RunTables) -> DataFrame:
     """Adds to runs their batch strategy and the totals of their saved reports."""
 
     def per_run(table: str, **aggregates: Column) -> DataFrame:
-        rows = of_known_runs(tables[table], runs).groupBy("run_id")
-        return rows.agg(*(value.alias(name) for name, value in aggregates.items()))
+        return tables[table].groupBy("run_id").agg(*(value.alias(name) for name, value in aggregates.items()))
 
     most_requested = F.min(F.struct(F.bitwise_not("request_count"), "resource_path"))["resource_path"]
     errors, requests = F.sum("error_request_count"), F.sum("total_request_count")

@@ -60,17 +60,13 @@ def heavy_hitters(records: DataFrame, one_in: int = 200) -> DataFrame:
     Estimates are never too low, so no such item is missed. One that falls just short may be listed too.
     The tasks' sketches are merged in two steps, so that no task has to merge them all.
     """
-    kinds = {"host": "host", "resource": "resource_path"}
     counters = F.lit(_COUNTERS_PER_HEAVY_ITEM * one_in)
-    sharded = records.withColumn("shard", F.spark_partition_id() % _SKETCH_SHARDS).groupBy("shard")
-    shards = sharded.agg(
-        F.count("*").alias("requests"),
-        *(F.call_function("approx_top_k_accumulate", F.col(kinds[kind]), counters).alias(kind) for kind in kinds),
-    )
-    merged = (F.call_function("approx_top_k_combine", F.col(kind), counters) for kind in kinds)
-    leaders = (F.call_function("approx_top_k_estimate", sketch, F.lit(2 * one_in)) for sketch in merged)
-    by_kind = F.map_from_arrays(F.lit(list(kinds)), F.array(*leaders)).alias("leaders")
-    summary = shards.agg(*summed("requests"), by_kind)
-    per_kind = summary.select("requests", F.explode("leaders").alias("item_kind", "items"))
-    items = per_kind.select("requests", "item_kind", F.inline("items").alias("item", "approx_requests"))
+    both = F.stack(F.lit(2), F.lit("host"), "host", F.lit("resource"), "resource_path").alias("item_kind", "item")
+    sharded = records.select(both, (F.spark_partition_id() % _SKETCH_SHARDS).alias("shard"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("item"), counters).alias("sketch")
+    shards = sharded.groupBy("item_kind", "shard").agg(F.count("*").alias("requests"), sketch)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in)).alias("leaders")
+    kinds = shards.groupBy("item_kind").agg(*summed("requests"), leaders)
+    items = kinds.select("requests", "item_kind", F.inline("leaders").alias("item", "approx_requests"))
     return items.where(F.col("approx_requests") * one_in >= F.col("requests")).drop("requests")

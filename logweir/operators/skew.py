@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logweir.storage.scratch import materialize
 
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 20_000
 MAX_SALTS = 4096
 
 # A key that is not among the most frequent 256 has less than 1/256 of the rows.

@@ -9,11 +9,11 @@ from logweir.jobs.run import Run
 from logweir.operators import batches
 from logweir.operators.batches import AdaptiveBatches, FileBatches, FixedBatches
 from logweir.operators.checked_log import CheckedLog, count_lines
-from logweir.operators.parsing import match_lines
+from logweir.operators.parsing import match_lines, parse_records
 from logweir.session import concurrently
 from logweir.sources.tables import read_table
 from logweir.storage.result_store import ResultStore
-from logweir.storage.scratch import ScratchTable, materialize, scratch_folder
+from logweir.storage.scratch import materialize, scratch_folder
 
 ADAPTIVE_SETTINGS = {"default": AdaptiveBatches(), "tight": AdaptiveBatches(1024 * 1024, 10_240)}
 
@@ -30,14 +30,12 @@ def assign_file_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_adaptive_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches bounded by estimated memory and by record count, under a default and a tight setting."""
+    measured = AdaptiveBatches.measure(parse_records(read_table(spark, data_dir, "log_lines")))
 
     def cut(setting: str) -> DataFrame:
-        return ADAPTIVE_SETTINGS[setting].cut(measured, record_count).withColumn("setting", F.lit(setting))
+        return ADAPTIVE_SETTINGS[setting].cut(measured).withColumn("setting", F.lit(setting))
 
-    lines = read_table(spark, data_dir, "log_lines")
-    with CheckedLog(lines, AdaptiveBatches.fields) as log, ScratchTable(AdaptiveBatches.measure(log)) as measured:
-        record_count = log.counts.parsed
-        cuts = concurrently(spark, *(partial(cut, setting) for setting in ADAPTIVE_SETTINGS))
+    cuts = concurrently(spark, *(partial(cut, setting) for setting in ADAPTIVE_SETTINGS))
     columns = ("setting", "batch_id", "record_count", "estimated_bytes", "first_file_id", "first_line_number")
     return reduce(DataFrame.union, cuts).select(*columns)
 
@@ -67,6 +65,6 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         totals = batches.load_summary(counts, strategies[name].batches(log))
         return totals.select(F.lit(name).alias("batch_strategy"), "*")
 
-    with CheckedLog(read_table(spark, data_dir, "log_lines"), AdaptiveBatches.fields) as log:
+    with CheckedLog(read_table(spark, data_dir, "log_lines")) as log:
         counts = log.counts
         return reduce(DataFrame.union, concurrently(spark, *(partial(summary, name) for name in strategies)))

@@ -60,6 +60,6 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: T.Struct
 
 
 def runs_in_tasks(function: Callable) -> Callable:
-    """Ships a function's code with its tasks, so that executors need not have the library installed."""
+    """Ships the code of a function or class with its tasks, so executors need not have the library."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function

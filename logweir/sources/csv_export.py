@@ -38,8 +38,11 @@ class CsvExport:
     def write(self, saved: RunTables) -> dict[Report, int]:
         """Replaces the last export with the reports of the runs in ``etl_runs``; returns the row counts."""
         runs = saved["etl_runs"]
-        writes = (partial(self.tables[report].replace, of_known_runs(saved[report.table], runs)) for report in REPORTS)
-        return dict(zip(REPORTS, concurrently(runs.sparkSession, *writes)))
+
+        def export(report: Report) -> int:
+            return self.tables[report].replace(of_known_runs(saved[report.table], runs))
+
+        return dict(zip(REPORTS, concurrently(runs.sparkSession, *(partial(export, report) for report in REPORTS))))
 
     def read(self) -> dict[Report, DataFrame]:
         """The exported rows. Spark reads an empty field as null, which no saved text ever is."""

@@ -5,8 +5,10 @@ the library from ever deleting what was there before it ran.
 """
 
 import uuid
+from contextlib import suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -77,11 +79,19 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._replace_with(draft)
+        return OwnedPath(self.spark, self.uri)
+
+    def _replace_with(self, draft) -> None:
+        system, path = self._hadoop()
+        with suppress(Py4JJavaError):
+            if system.rename(draft, path):
+                return
+        # HDFS and object stores rename onto an existing file only when told to.
         package = self.spark._jvm.org.apache.hadoop.fs
         options = self.spark.sparkContext._gateway.new_array(package.Options.Rename, 1)
         options[0] = package.Options.Rename.OVERWRITE
         package.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, path, options)
-        return OwnedPath(self.spark, self.uri)
 
 
 class OwnedPath(SharedPath):
@@ -105,6 +115,7 @@ class OwnedPath(SharedPath):
     def remove(self) -> None:
         system, path = self._hadoop()
         system.delete(path, True)
+        system.cancelDeleteOnExit(path)
 
     def remove_at_exit(self) -> None:
         system, path = self._hadoop()

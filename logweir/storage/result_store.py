@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.run_history import RunTables, find_runs
+from logweir.operators.skew import salted_join
 from logweir.operators.table_rows import fit_to_table
 from logweir.report_kinds import Report
 from logweir.schemas import RUN_TABLES
@@ -107,8 +108,8 @@ class ResultStore:
 
         def remove_from(table: Table) -> None:
             rows = table.read()
-            if not rows.join(doomed, "run_id", "left_semi").isEmpty():
-                table.replace(rows.join(doomed, "run_id", "left_anti"), keep_commit_names=True)
+            if not rows.select("run_id").distinct().join(doomed, "run_id").isEmpty():
+                table.replace(salted_join(rows, doomed, "run_id", "left_anti"), keep_commit_names=True)
 
         last, *dependent = self.every_table()
         with ScratchTable(runs.select("run_id")) as doomed:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logweir.operators import batches
 from logweir.operators.batches import AdaptiveBatches, FileBatches, FixedBatches
 from logweir.operators.checked_log import CheckedLog
-from logweir.operators.greedy_cuts import greedy_batches
+from logweir.operators.greedy_cuts import greedy_batches, pack_sizes
 from tests.builders import frame, line, log_lines
 from tests.compare import assert_same_rows, rows_of
 
@@ -18,7 +18,7 @@ def log(spread_spark):
     """Seven records in three of four files; each is estimated at 66 bytes, except the fourth at 266."""
     short, long = line("h"), line("h", path="/" + "x" * 200)
     lines = log_lines(spread_spark, [short], ["junk"], ["", short, short, "junk", long, short], [short, short, ""])
-    return CheckedLog(lines, AdaptiveBatches.fields)
+    return CheckedLog(lines)
 
 
 @pytest.mark.parametrize(
@@ -82,9 +82,9 @@ def test_parallel_cuts_equal_the_greedy_loop(spread_spark, count, max_bytes, max
             cut.append([])
         cut[-1].append((number, size))
     expected = [
-        (batch[0][0], len(batch), sum(size for _, size in batch), 7, 2 * batch[0][0], batch_id)
+        (batch[0][0], len(batch), sum(size for _, size in batch), 7, 999 * batch[0][0], batch_id)
         for batch_id, batch in enumerate(cut, start=1)
     ]
-    rows = [(7, 2 * number, number, size) for number, size in enumerate(sizes, start=1)]
-    records = frame(spread_spark, reversed(rows), "file_id bigint, line_number bigint, record_number bigint, size int")
-    assert_same_rows(greedy_batches(records, count, max_bytes, max_records, segment_size), expected)
+    rows = [(7, 999 * number, size) for number, size in enumerate(sizes, start=1)]
+    records = frame(spread_spark, reversed(rows), "file_id bigint, line_number bigint, size int")
+    assert_same_rows(greedy_batches(pack_sizes(records), max_bytes, max_records, segment_size), expected)

@@ -27,9 +27,9 @@ def test_top_resources_break_ties_by_code_point(spark):
 def test_hourly_errors_leave_out_error_free_hours_unless_asked(spark):
     first_hour = [record("a", status=400), record("a", status=599), record("b", status=600), record("c", status=399)]
     records = access_records(spark, [*first_hour, record(second=3600)])
-    with_errors = ("2023-05-01", 0, 2, 4, 0.5, 1)
+    with_errors, without = ("2023-05-01", 0, 2, 4, 0.5, 1), ("2023-05-01", 1, 0, 1, 0.0, 0)
     assert_same_rows(reports.hourly_errors(records), [with_errors])
-    assert_same_rows(reports.hourly_errors(records, include_error_free=True), [with_errors, ("2023-05-01", 1, 0, 1, 0.0, 0)])
+    assert_same_rows(reports.hourly_errors(records, include_error_free=True), [with_errors, without])
 
 
 def test_joining_separate_counts_gives_the_same_hourly_report(spark):

@@ -11,9 +11,9 @@ from tests.compare import assert_same_rows, database_over, rows_of
 
 
 @pytest.fixture(scope="module")
-def busy(spark):
+def busy(spread_spark):
     """Made-up records, enough to fill every sketch: 150,000 hosts and a long tail of resources."""
-    return spark.range(300_000, numPartitions=6).selectExpr(
+    return spread_spark.range(300_000, numPartitions=6).selectExpr(
         "if(id % 10 = 0, '', concat('h', id div 2)) as host",
         "if(id % 3 = 0, '', concat('/', if(id % 3 = 1, id, 300000 div (id + 1)))) as resource_path",
         "concat('2023-0', 5 + id % 2, '-3', id % 7 % 3) as log_date",
