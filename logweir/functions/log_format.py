@@ -1,13 +1,13 @@
 """The Common Log Format: ``host ident user [timestamp] "request" status bytes``.
 
-A line is first matched as a whole. The fields of a line that matched are then cut out at their
-separators, which is much cheaper than one regular expression per field.
+A line is first matched as a whole. A line that matched is then split at its spaces and the fields are
+picked from the parts, which is much cheaper than one regular expression per field.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logweir.functions.clock import TIMESTAMP
+from logweir.functions.clock import TIMESTAMP, written_date, written_hour
 
 # The white space characters of Latin-1. Java's \s knows only some of them.
 WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0"
@@ -54,7 +54,8 @@ def is_usual_record(raw_line: Column) -> Column:
 def is_record(raw_line: Column, is_usual: Column | None = None) -> Column:
     """Whether a line is well-formed. Only unusual lines pay for trimming and range checks."""
     line = trimmed(raw_line)
-    well_formed = line.rlike(_LINE) & _is_status(_status_text(line)) & _is_size(_size_text(line))
+    status, size = F.substring_index(F.substring_index(line, " ", -2), " ", 1), F.substring_index(line, " ", -1)
+    well_formed = line.rlike(_LINE) & _is_status(status) & _is_size(size)
     return F.when(is_usual_record(raw_line) if is_usual is None else is_usual, True).otherwise(well_formed)
 
 
@@ -74,40 +75,19 @@ def _is_size(text: Column) -> Column:
     return (text == "-") | _is_integer(text, "bigint")
 
 
-def _status_text(line: Column) -> Column:
-    return F.substring_index(F.substring_index(line, " ", -2), " ", 1)
-
-
-def _size_text(line: Column) -> Column:
-    return F.substring_index(line, " ", -1)
-
-
-def _through_timestamp(line: Column) -> Column:
-    return F.substring_index(line, " ", 5)
+def parts_of(line: Column) -> Column:
+    return F.split(line, " ")
 
 
 def host_of(line: Column) -> Column:
     return F.substring_index(line, " ", 1)
 
 
-def timestamp_of(line: Column) -> Column:
-    return F.substring(F.substring_index(_through_timestamp(line), "[", -1), 1, 26)
-
-
 def request_of(line: Column) -> Column:
     """The text between the last two quotes; the first three tokens may hold quotes of their own."""
     return F.substring_index(F.substring_index(line, '"', -2), '"', 1)
 
 
-def status_of(line: Column) -> Column:
-    return _integer(_status_text(line), "int")
-
-
-def size_of(line: Column) -> Column:
-    """The bytes sent; servers write ``-`` for none."""
-    return F.when(line.endswith("-"), F.lit(0)).otherwise(_integer(_size_text(line), "bigint"))
-
-
 def request_words(request: Column) -> Column:
     """3 for ``METHOD path protocol``, 2 for ``METHOD path`` and 0 for any other request."""
     return (
@@ -117,13 +97,21 @@ def request_words(request: Column) -> Column:
     )
 
 
-def request_fields(request: Column, words: Column) -> dict[str, Column]:
-    """Method, path and protocol. An unreadable request is kept whole as the path."""
-    second_word = F.substring_index(F.substring_index(request, " ", 2), " ", -1)
+def record_fields(parts: Column, request: Column, words: Column) -> dict[str, Column]:
+    """The nine fields of a line, given its ``request_words``. An unreadable request is kept whole as the path."""
+    local_time, size = F.substring(parts[3], 2, 20), F.element_at(parts, -1)
+    closing_word = F.element_at(parts, -3)
+    last_word = F.substring(closing_word, 1, F.length(closing_word) - 1)
     return {
-        "http_method": F.when(words == 0, UNKNOWN_METHOD).otherwise(F.substring_index(request, " ", 1)),
-        "resource_path": F.when(words == 0, request).otherwise(second_word),
-        "protocol_version": F.when(words < 3, "").otherwise(F.substring_index(request, " ", -1)),
+        "host": parts[0],
+        "log_timestamp": F.concat(local_time, F.lit(" "), F.substring(parts[4], 1, 5)),
+        "log_date": written_date(local_time),
+        "log_hour": written_hour(local_time),
+        "http_method": F.when(words == 0, UNKNOWN_METHOD).otherwise(F.substr(parts[5], F.lit(2))),
+        "resource_path": F.when(words == 3, parts[6]).when(words == 2, last_word).otherwise(request),
+        "protocol_version": F.when(words < 3, "").otherwise(last_word),
+        "status_code": _integer(F.element_at(parts, -2), "int"),
+        "bytes_transferred": F.when(size == "-", 0).otherwise(_integer(size, "bigint")),
     }
 
 

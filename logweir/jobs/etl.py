@@ -84,12 +84,12 @@ class EtlJob:
         fields = reports.REPORT_FIELDS if self.route == "direct" else ()
         log, _ = concurrently(spark, partial(CheckedLog, lines, fields), self.warehouse.results.create)
         with log:
-            counts = log.counts
-            batch_count, *_ = concurrently(
+            batch_count, counts, *_ = concurrently(
                 spark,
                 lambda: route[self.route](run, log),
-                lambda: run.save_malformed(log.malformed()),
-                lambda: self.warehouse.quarantine.flush(log.malformed(), run.run_id),
+                lambda: log.counts,
+                lambda: run.save_malformed(log.malformed),
+                lambda: self.warehouse.quarantine.flush(log.malformed, run.run_id),
             )
         return run.finish(counts, batch_count, self.batching.configured_size)
 
@@ -106,7 +106,7 @@ class EtlJob:
     def _direct(self, run: Run, log: CheckedLog) -> int:
         compute = {**FROM_RECORDS, HOURLY_ERRORS: partial(reports.hourly_errors, include_error_free=True)}
         with self._work_folder(run) as folder:
-            return self._save(run, self.batching.batches(log), log.accepted(), compute, folder)
+            return self._save(run, self.batching.batches(log), log.stored_fields, compute, folder)
 
     def _through_batch_files(self, run: Run, log: CheckedLog) -> int:
         with self._work_folder(run) as folder, ScratchTable(self.batching.spans(log)) as spans:

@@ -122,5 +122,6 @@ def _now() -> str:
 def _checkpoint_after(batch_id: int, before: Checkpoint, log: CheckedLog, spans: DataFrame) -> Checkpoint:
     end = spans.where(F.col("batch_id") == batch_id).orderBy(F.desc("file_id"), F.desc("last_line")).first()
     after = replace(before, last_batch_id=batch_id, last_file_id=end.file_id, last_line_number=end.last_line)
-    parsed, malformed = count_lines(log.verdicts.where(before.lies_ahead() & ~after.lies_ahead()))
+    between = before.lies_ahead() & ~after.lies_ahead()
+    parsed, malformed = count_lines(log.lines.where(between), log.malformed.where(between))
     return replace(after, total_parsed=before.total_parsed + parsed, total_malformed=before.total_malformed + malformed)

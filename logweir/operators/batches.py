@@ -1,6 +1,6 @@
 """Ways to cut the records of a log, taken in input order, into batches numbered from 1.
 
-Batches are worked out from the narrow verdicts of a checked log and summed up as *spans*: the range of
+Batches are worked out from the line index of a checked log and summed up as *spans*: the range of
 lines that a batch takes from a block of a file. Whole records get their batch by a join with the
 spans, so they are never sorted, and not even shuffled while the spans are small enough to broadcast.
 """
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from logweir.functions.numbers import rate, rounded_quotient, total, whole_quotient
 from logweir.operators.checked_log import CheckedLog, LineCounts
 from logweir.operators.greedy_cuts import greedy_batches, pack_sizes
-from logweir.operators.line_blocks import BLOCK, number_lines, with_line_block
+from logweir.operators.line_blocks import BLOCK, with_line_block
 from logweir.operators.ordering import SUM, with_preceding
+from logweir.operators.skew import salted_join
+from logweir.storage.scratch import materialize
 
 DEFAULT_BATCH_SIZE = 50_000
 
@@ -35,7 +37,7 @@ class Batching(Protocol):
         """One row per batch, with at least ``batch_id`` and ``record_count``."""
 
     def spans(self, log: CheckedLog) -> DataFrame:
-        """One row per batch and block: its ``first_line``, ``last_line`` and ``record_count`` there."""
+        """One row per batch and block: see ``LineIndex.spans``."""
 
 
 @dataclass(frozen=True)
@@ -57,34 +59,40 @@ class FixedBatches:
 
     def batches(self, log: CheckedLog) -> DataFrame:
         records, index = log.counts.parsed, F.col("id")
-        return log.verdicts.sparkSession.range(self.count(records)).select(
+        return log.lines.sparkSession.range(self.count(records)).select(
             (index + 1).alias("batch_id"),
             F.least(F.lit(self.size), records - index * self.size).alias("record_count"),
         )
 
     def spans(self, log: CheckedLog) -> DataFrame:
-        return _spans(self.places(log), "batch_id")
+        stretch = F.col("stretch")
+        batch = {
+            "batch_id": stretch + 1,
+            "first_record_number": stretch * self.size + 1,
+            "record_count": F.lit(self.size),
+        }
+        return log.index.spans(_block_stretches(log, self.size).withColumns(batch))
 
     def places(self, log: CheckedLog) -> DataFrame:
         """The number and the batch of every record."""
-        batch_id = self._batch_of(F.col("record_number"))
-        return number_lines(log.accepted()).select("file_id", "line_number", "record_number", batch_id)
+        batch_id = whole_quotient(F.col("record_number") - 1, self.size) + 1
+        return log.index.record_numbers().withColumn("batch_id", batch_id)
 
     def progress(self, log: CheckedLog) -> DataFrame:
         """Each batch with the totals of the load at the moment when the next batch begins."""
-        is_record = F.col("is_record")
-        batches = number_lines(log.verdicts).groupBy(self._batch_of(F.greatest("record_number", F.lit(1))))
-        totals = batches.agg(
+        spans, batch_id = materialize(self.spans(log)), F.col("batch_id")
+        batches = spans.groupBy(batch_id).agg(
+            F.sum("record_count").alias("size"), F.max("file_id").alias("last_file_id")
+        )
+        before_next = spans.groupBy((batch_id - 1).alias("batch_id")).agg(F.min("malformed_before").alias("so_far"))
+        return batches.join(before_next, "batch_id", "left").select(
+            batch_id,
             F.lit(self.size).alias("batch_size_config"),
-            F.count_if(is_record).alias("records_in_batch"),
-            F.max("record_number").alias("total_parsed"),
-            F.max("malformed_so_far").alias("total_malformed"),
-            F.max(F.when(is_record, F.col("file_id"))).alias("last_file_id"),
+            F.col("size").alias("records_in_batch"),
+            ((batch_id - 1) * self.size + F.col("size")).alias("total_parsed"),
+            F.coalesce("so_far", F.lit(log.malformed.count())).alias("total_malformed"),
+            "last_file_id",
         )
-        return totals.where(F.col("records_in_batch") > 0)
-
-    def _batch_of(self, record_number: Column) -> Column:
-        return (whole_quotient(record_number - 1, self.size) + 1).alias("batch_id")
 
 
 @dataclass(frozen=True)
@@ -94,10 +102,10 @@ class FileBatches:
     configured_size: int = -1
 
     def batches(self, log: CheckedLog) -> DataFrame:
-        return self.of(log.accepted())
+        return self.of(log.index.record_numbers())
 
     def spans(self, log: CheckedLog) -> DataFrame:
-        return _spans(log.accepted()).join(self.batches(log).select("file_id", "batch_id"), "file_id")
+        return log.index.spans(salted_join(log.index.blocks, self.batches(log), "file_id"))
 
     @staticmethod
     def of(records: DataFrame) -> DataFrame:
@@ -143,12 +151,10 @@ class AdaptiveBatches:
 
     def spans(self, log: CheckedLog) -> DataFrame:
         # A stretch is as long as the longest batch, so each batch touches at most two.
-        number, first = F.col("record_number"), F.col("first_record_number")
-        last = first + F.col("record_count") - 1
-        stretches = F.sequence(whole_quotient(first, self._longest), whole_quotient(last, self._longest))
-        batches = self.batches(log).withColumn("stretch", F.explode(stretches))
-        records = number_lines(log.accepted()).withColumn("stretch", whole_quotient(number, self._longest))
-        return _spans(records.join(batches, "stretch").where(number.between(first, last)), "batch_id")
+        stretches = _stretches(F.col("first_record_number") - 1, F.col("record_count"), self._longest)
+        batches = self.batches(log).withColumn("stretch", stretches)
+        overlaps = _block_stretches(log, self._longest).join(batches, "stretch")
+        return log.index.spans(overlaps.drop("stretch").distinct())
 
     @staticmethod
     def measure(records: DataFrame) -> DataFrame:
@@ -165,13 +171,14 @@ def batching_for(batch_size: int) -> Batching:
     return FileBatches(batch_size) if batch_size in FILE_BATCH_SIZES else FixedBatches(batch_size)
 
 
-def _spans(places: DataFrame, *within_block: str) -> DataFrame:
-    per_span = with_line_block(places).groupBy(*BLOCK, *within_block)
-    return per_span.agg(
-        F.min("line_number").alias("first_line"),
-        F.max("line_number").alias("last_line"),
-        F.count("*").alias("record_count"),
-    )
+def _stretches(records_before: Column, record_count: Column, length: int) -> Column:
+    """Generates the numbers, from 0, of the stretches of ``length`` records that some consecutive records touch."""
+    last = records_before + record_count - 1
+    return F.explode(F.sequence(whole_quotient(records_before, length), whole_quotient(last, length)))
+
+
+def _block_stretches(log: CheckedLog, length: int) -> DataFrame:
+    return log.index.blocks.withColumn("stretch", _stretches(F.col("records_before"), F.col("block_records"), length))
 
 
 def batch_sizes(spans: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators import parsing
+from logweir.operators.line_blocks import LineIndex
 from logweir.storage.scratch import ScratchTable
 
 
@@ -16,23 +17,24 @@ class LineCounts(NamedTuple):
     malformed: int
 
 
-def count_lines(verdicts: DataFrame) -> LineCounts:
-    is_record = F.col("is_record")
-    return LineCounts(*verdicts.agg(F.count_if(is_record), F.count_if(~is_record)).first())
+def count_lines(lines: DataFrame, malformed: DataFrame) -> LineCounts:
+    rejected = malformed.count()
+    return LineCounts(lines.count() - rejected, rejected)
 
 
 class CheckedLog:
-    """Stores the verdict on every line, a small fraction of the log's size.
+    """Reads the text once and stores the ``malformed`` lines, and the chosen ``fields`` of the records.
 
-    Counts, batch sizes, the quarantine and the chosen record ``fields`` all come from the verdicts.
-    Only whole records take a second pass over the text, which costs less than storing them twice.
-    As a context manager it removes the verdicts afterwards.
+    Counts, batches and the quarantine all follow from that. Only whole records take a second pass over
+    the text, which costs less than storing them twice. As a context manager it cleans up afterwards.
     """
 
     def __init__(self, lines: DataFrame, fields: Sequence[str] = ()):
         self.lines = lines
-        self._stored = ScratchTable(parsing.check_lines(lines, fields))
-        self.verdicts = self._stored.rows
+        checked, rejected = parsing.check_lines(lines, fields), ~F.col("is_record")
+        self._stored = ScratchTable(checked if fields else checked.where(rejected))
+        self.malformed = self._stored.rows.where(rejected).select(*lines.columns, "reason")
+        self.stored_fields = self._stored.rows.where("is_record").select(*fields)
 
     def __enter__(self) -> "CheckedLog":
         return self
@@ -42,14 +44,11 @@ class CheckedLog:
 
     @cached_property
     def counts(self) -> LineCounts:
-        return count_lines(self.verdicts)
+        return count_lines(self.lines, self.malformed)
 
-    def accepted(self) -> DataFrame:
-        """Where each record is, with the chosen fields."""
-        return self.verdicts.where("is_record").drop("reason", "raw_line")
-
-    def malformed(self) -> DataFrame:
-        return self.verdicts.where(~F.col("is_record")).select(*self.lines.columns, "reason")
+    @cached_property
+    def index(self) -> LineIndex:
+        return LineIndex(self.lines, self.malformed)
 
     def records(self) -> DataFrame:
         return parsing.parse_records(self.lines)

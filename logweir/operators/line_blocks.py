@@ -1,16 +1,20 @@
-"""Running totals in input order, which is by file and then by line.
+"""Counting records in input order, which is by file and then by line.
 
-Every file is cut into blocks of consecutive line numbers. Only one summary row per block is put in
-global order; the lines themselves are sorted within their block. A huge file is therefore no
-different from many small ones, and the results do not depend on how the lines are stored.
+Every file is cut into blocks of consecutive line numbers. A block becomes one row, which lists its
+record lines, and only the blocks' counts are put in global order. No line is ever shuffled or sorted on
+its own, a huge file is no different from many small ones, and how the lines are stored does not matter.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.ordering import SUM, with_preceding
+from logweir.operators.parsing import INPUT_ORDER
+from logweir.storage.scratch import materialize
 
 BLOCK = ["file_id", "line_block"]
+
+# A block has at most 16,384 lines.
 _BLOCK_BITS = 14
 
 
@@ -18,23 +22,51 @@ def with_line_block(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_block", F.shiftright("line_number", _BLOCK_BITS))
 
 
-def lines_so_far() -> WindowSpec:
-    """The lines of a block up to and including the current one."""
-    block = Window.partitionBy(*BLOCK).orderBy("line_number")
-    return block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+class LineIndex:
+    """Which lines of a log are records, built from line numbers alone.
 
+    ``blocks`` has, for each block with a record, its ``block_records``, and the ``records_before`` and
+    ``malformed_before`` it in the whole log.
+    """
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``record_number`` and ``malformed_so_far``: the counts up to and including each line.
+    def __init__(self, lines: DataFrame, malformed: DataFrame):
+        rejected = malformed.select(*INPUT_ORDER, F.col("line_number").alias("rejected"))
+        places = with_line_block(lines.select(*INPUT_ORDER).unionByName(rejected, allowMissingColumns=True))
+        record_lines = F.sort_array(F.array_except(F.collect_list("line_number"), F.collect_list("rejected")))
+        listed = places.groupBy(*BLOCK).agg(
+            (F.count_if(F.isnull("rejected")) - F.count("rejected")).alias("block_records"),
+            F.count("rejected").alias("block_malformed"),
+            record_lines.alias("record_lines"),
+            F.collect_list("rejected").alias("malformed_lines"),
+        )
+        stored = materialize(listed)
+        self._lists = stored.select(*BLOCK, "record_lines", "malformed_lines")
+        before = {"records_before": "block_records", "malformed_before": "block_malformed"}
+        counts = with_preceding(stored.select(*BLOCK, *before.values()), BLOCK, SUM, before)
+        self.blocks = counts.where(F.col("block_records") > 0).drop("block_malformed")
 
-    The lines need an ``is_record`` column and are read twice.
-    """
-    is_record = F.col("is_record")
-    blocks = with_line_block(lines).groupBy(*BLOCK)
-    sizes = blocks.agg(F.count_if(is_record).alias("_records"), F.count_if(~is_record).alias("_malformed"))
-    before = with_preceding(sizes, BLOCK, SUM, {"record_number": "_records", "malformed_so_far": "_malformed"})
-    counts = {
-        "record_number": F.col("record_number") + F.count_if(is_record).over(lines_so_far()),
-        "malformed_so_far": F.col("malformed_so_far") + F.count_if(~is_record).over(lines_so_far()),
-    }
-    return with_line_block(lines).join(before, BLOCK).withColumns(counts).select(*lines.columns, *counts)
+    def record_numbers(self) -> DataFrame:
+        """Every record's file, line and ``record_number``, which runs from 1 without gaps."""
+        each_line = F.posexplode("record_lines").alias("index", "line_number")
+        records = self._lists.join(self.blocks, BLOCK).select("file_id", "records_before", each_line)
+        return records.select(*INPUT_ORDER, (F.col("records_before") + F.col("index") + 1).alias("record_number"))
+
+    def spans(self, overlaps: DataFrame) -> DataFrame:
+        """The lines that batches take from blocks.
+
+        ``overlaps`` pairs rows of ``blocks`` with a ``batch_id`` and that batch's ``first_record_number``
+        and ``record_count``. The result has the ``record_count``, ``first_line`` and ``last_line`` of the
+        records that both share, and all the ``malformed_before`` that first line.
+        """
+        offset = F.col("first_record_number") - 1 - F.col("records_before")
+        start, end = F.greatest(offset, F.lit(0)), F.least(offset + F.col("record_count"), "block_records")
+        first_line, last_line = (F.get("record_lines", index.cast("int")) for index in (start, end - 1))
+        rejected_here = F.size(F.filter("malformed_lines", lambda line: line < first_line))
+        return self._lists.join(overlaps.where(start < end), BLOCK).select(
+            *BLOCK,
+            "batch_id",
+            (end - start).alias("record_count"),
+            first_line.alias("first_line"),
+            last_line.alias("last_line"),
+            (F.col("malformed_before") + rejected_here).alias("malformed_before"),
+        )

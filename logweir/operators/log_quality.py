@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.clock import HOUR
 from logweir.functions.log_format import REASONS
 from logweir.functions.numbers import rate, total
-from logweir.operators.line_blocks import BLOCK, lines_so_far, with_line_block
+from logweir.operators.line_blocks import BLOCK, with_line_block
 from logweir.operators.ordering import MAXIMUM, first_rows, number_rows, with_preceding
 from logweir.operators.parsing import INPUT_ORDER, check_lines, malformed_lines, with_instant
 from logweir.storage.scratch import materialize
@@ -119,7 +119,8 @@ def late_records_by_file(records: DataFrame) -> DataFrame:
     times = with_line_block(materialize(with_instant(records).select(*INPUT_ORDER, "second")))
     blocks = times.groupBy(*BLOCK).agg(F.max("second").alias("latest"))
     before = with_preceding(blocks, ["line_block"], MAXIMUM, {"latest_before": "latest"}, groups=["file_id"])
-    lateness = F.greatest("latest_before", F.max("second").over(lines_so_far())) - F.col("second")
+    so_far = Window.partitionBy(*BLOCK).orderBy("line_number").rowsBetween(Window.unboundedPreceding, 0)
+    lateness = F.greatest("latest_before", F.max("second").over(so_far)) - F.col("second")
     per_file = times.join(before, BLOCK).select("file_id", lateness.alias("lateness")).groupBy("file_id")
     return per_file.agg(
         F.count("*").alias("timed_records"),

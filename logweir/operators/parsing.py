@@ -76,19 +76,7 @@ def with_real_date(rows: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame, request: Column, has_three_words: Column) -> DataFrame:
-    line, timestamp = F.col("_line"), F.col("log_timestamp")
-    pieces = {
-        "host": log_format.host_of(line),
-        "log_timestamp": log_format.timestamp_of(line),
-        "_request": request,
-        "status_code": log_format.status_of(line),
-        "bytes_transferred": log_format.size_of(line),
-    }
-    words = F.when(has_three_words, 3).otherwise(log_format.request_words(F.col("_request")))
-    details = {
-        "log_date": clock.written_date(timestamp),
-        "log_hour": clock.written_hour(timestamp),
-        **log_format.request_fields(F.col("_request"), F.col("_words")),
-    }
-    parsed = lines.withColumns(pieces).withColumn("_words", words).withColumns(details)
-    return parsed.drop("_line", "_request", "_words")
+    words = F.when(has_three_words, 3).otherwise(log_format.request_words(request))
+    split = lines.withColumns({"_parts": log_format.parts_of(F.col("_line")), "_words": words})
+    parsed = split.withColumns(log_format.record_fields(F.col("_parts"), request, F.col("_words")))
+    return parsed.drop("_line", "_parts", "_words")

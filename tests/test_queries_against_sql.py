@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from logweir.plans import (
@@ -117,8 +118,12 @@ def outcomes(request, spark, spread_spark, data_root, tmp_path_factory) -> Itera
     else:
         data_dir = write_tables(tmp_path_factory.mktemp("tables"), odd_rows() if request.param == "odd" else {})
     session = spread_spark if request.param == "odd" else spark
+
+    def compute(query) -> pa.Table:
+        return query(session, str(data_dir)).toArrow()
+
     pool = ThreadPoolExecutor(6)
-    results = {query: pool.submit(lambda query=query: query(session, str(data_dir)).toArrow()) for query in STATEMENTS}
+    results = {query: pool.submit(compute, query) for query in STATEMENTS}
     yield database_over(data_dir), results
     pool.shutdown(cancel_futures=True)
 
