@@ -29,8 +29,11 @@ class SharedPath:
     def name(self) -> str:
         return self.uri.rstrip("/").rpartition("/")[2]
 
+    def _hadoop_class(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
     def _hadoop(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        path = self._hadoop_class("Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -88,10 +91,11 @@ class SharedPath:
             if system.rename(draft, path):
                 return
         # HDFS and object stores rename onto an existing file only when told to.
-        package = self.spark._jvm.org.apache.hadoop.fs
-        options = self.spark.sparkContext._gateway.new_array(package.Options.Rename, 1)
-        options[0] = package.Options.Rename.OVERWRITE
-        package.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, path, options)
+        rename = self._hadoop_class("Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._hadoop_class("FileContext").getFileContext(system.getUri(), system.getConf())
+        context.rename(draft, path, options)
 
 
 class OwnedPath(SharedPath):

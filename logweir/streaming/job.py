@@ -72,6 +72,8 @@ class StreamJob(ABC):
         """
         sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
         reader = child_session(inbox.spark, {**_STATE_SETTINGS, **sizing}).readStream.schema(self.input.schema)
+        # By default Spark ignores a file whose modification time is a week older than the newest one's.
+        reader = reader.option("maxFileAge", "36500d")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         writer = self.transform(reader.parquet(inbox.uri, recursiveFileLookup=True)).writeStream

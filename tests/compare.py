@@ -26,9 +26,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple], to
     assert len(found) == len(wanted), (len(found), len(wanted))
 
 
-def assert_matches_sql(actual: pa.Table, database: duckdb.DuckDBPyConnection, statement: str) -> None:
+def assert_matches_sql(frame: DataFrame, database: duckdb.DuckDBPyConnection, statement: str) -> None:
     """Equal in column names, types and rows."""
-    expected = database.sql(statement).to_arrow_table()
+    actual, expected = frame.toArrow(), database.sql(statement).to_arrow_table()
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     assert_same_rows(actual, rows_of(expected))
 

@@ -1,5 +1,7 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -8,9 +10,33 @@ from pyspark.sql import SparkSession
 from logweir.session import build_session, child_session
 from logweir.storage.files import SharedPath
 from logweir.storage.warehouse import Warehouse
+from tests.odd_tables import odd_rows, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_configure(config: pytest.Config) -> None:
+    config.addinivalue_line("markers", "side_by_side: run the cases of a parametrized test in threads")
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Small Spark jobs mostly wait, so the first case of a ``side_by_side`` test runs all its cases.
+
+    They share the first case's fixtures, and each case still reports its own outcome.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        with ThreadPoolExecutor(6) as pool:
+            for case in (item for item in pyfuncitem.session.items if item.function is test):
+                values = {**pyfuncitem.funcargs, **case.callspec.params}
+                case.stash[_OUTCOME] = pool.submit(test, *(values[name] for name in signature(test).parameters))
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -42,6 +68,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def data_dirs(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """Three folders of tables: the smallest ``sample``, the ``odd`` tables and ``empty`` ones."""
+    return {
+        "sample": str(data_root / "sf0.001"),
+        "odd": str(write_tables(tmp_path_factory.mktemp("odd"), odd_rows())),
+        "empty": str(write_tables(tmp_path_factory.mktemp("empty"), {})),
+    }
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> SharedPath:
     return SharedPath(spark, str(tmp_path))

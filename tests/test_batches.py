@@ -21,6 +21,7 @@ def log(spread_spark):
     return CheckedLog(lines)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("batching", "expected"),
     [
@@ -62,6 +63,7 @@ def test_the_average_batch_size_is_rounded_twice(spark):
     assert_same_rows(rows.withColumn("average", batches.average_batch_size(F.col("records"), F.col("batches"))), cases)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("count", "max_bytes", "max_records", "segment_size"),
     [

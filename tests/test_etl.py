@@ -12,6 +12,7 @@ from logweir.operators import run_display
 from logweir.operators.batches import AdaptiveBatches, FileBatches, FixedBatches
 from logweir.operators.run_audit import audit_constraints, reconcile_totals
 from logweir.plans import batches, shared_sql
+from logweir.storage.warehouse import Warehouse
 from tests.builders import line, log_lines
 from tests.compare import assert_same_rows, database_over, rows_of
 
@@ -25,6 +26,7 @@ def data_files(folder) -> list[Path]:
     return list(Path(str(folder)).rglob("part-*"))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("route", "batching", "sizes"),
     [
@@ -33,7 +35,8 @@ def data_files(folder) -> list[Path]:
         ("staged", AdaptiveBatches(200), [3, 2]),
     ],
 )
-def test_a_run_saves_consistent_tables_and_cleans_up(warehouse, lines, route, batching, sizes):
+def test_a_run_saves_consistent_tables_and_cleans_up(folder, lines, route, batching, sizes):
+    warehouse = Warehouse(folder / route)
     summary = EtlJob(warehouse, route, batching).run(lines)
 
     tables, average = warehouse.results.read_all(), round(5 / len(sizes), 2)

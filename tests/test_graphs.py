@@ -35,8 +35,10 @@ def solved_page_rank(links: list[tuple], damping: float = 0.85) -> list[tuple]:
     return list(zip(pages, np.linalg.solve(system, np.full(len(pages), (1 - damping) / len(pages))).tolist()))
 
 
-def test_page_importance_solves_the_page_rank_equations(spark, data_root):
-    data_dir = data_root / "sf0.01"
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_page_importance_solves_the_page_rank_equations(spark, data_root, data_dirs, tables):
+    data_dir = data_root / "sf0.01" if tables == "sample" else data_dirs[tables]
     links = [row[:3] for row in database_over(data_dir).sql(visitors_sql.PAGE_TRANSITIONS).fetchall()]
     assert_same_rows(visitors.page_importance(spark, str(data_dir)), solved_page_rank(links))
 
@@ -50,6 +52,7 @@ def test_an_empty_graph_has_no_ranks(spark):
     assert link_graph.page_importance(frame(spark, [], LINK_COLUMNS)).isEmpty()
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("links_per_block", [1, 4, 100])
 def test_click_depth_finds_the_shortest_ways(spread_spark, links_per_block):
     expected = [

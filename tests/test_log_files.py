@@ -13,7 +13,7 @@ from logweir.session import child_session
 from logweir.sources.log_paths import LARGEST_WHOLE_FILE, read_log_paths
 from tests.builders import arrow_table
 from tests.compare import assert_matches_sql, assert_same_rows, database_over, rows_of
-from tests.odd_tables import odd_rows, write_tables
+from tests.odd_tables import odd_rows
 
 
 def lines_by_hand(name: str, content: bytes) -> list[str] | None:
@@ -32,28 +32,27 @@ def numbered_by_hand(uploads: list[tuple]) -> list[tuple]:
     ]
 
 
-@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def delivery(request, data_root, tmp_path_factory) -> tuple:
-    """A folder of tables, its uploads in order, and a database with their lines as ``upload_lines``."""
-    if request.param == "sample":
-        data_dir = data_root / "sf0.01"
-    else:
-        data_dir = write_tables(tmp_path_factory.mktemp("tables"), odd_rows() if request.param == "odd" else {})
-    uploads = sorted(rows_of(pq.read_table(data_dir / "log_uploads.parquet")))
+def delivery_in(data_dir: str) -> tuple:
+    """The uploads in order, and a database with their lines as ``upload_lines``."""
+    uploads = sorted(rows_of(pq.read_table(f"{data_dir}/log_uploads.parquet")))
     database = database_over(data_dir)
     database.register("upload_lines", arrow_table(numbered_by_hand(uploads), LOG_LINES))
-    return str(data_dir), uploads, database
+    return uploads, database
 
 
-def test_uploads_become_numbered_lines(spread_spark, delivery):
-    data_dir, uploads, _ = delivery
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_uploads_become_numbered_lines(spread_spark, data_dirs, tables):
+    uploads, _ = delivery_in(data_dirs[tables])
     numbered = enumerate(numbered_by_hand(uploads), start=1)
     expected = ((upload_id, number, name, position, text) for position, (upload_id, name, number, text) in numbered)
-    assert_same_rows(lines.read_log_files(spread_spark, data_dir), expected)
+    assert_same_rows(lines.read_log_files(spread_spark, data_dirs[tables]), expected)
 
 
-def test_every_upload_is_checked(spark, delivery):
-    data_dir, uploads, database = delivery
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_every_upload_is_checked(spark, data_dirs, tables):
+    uploads, database = delivery_in(data_dirs[tables])
     per_file = f"SELECT file_id, count(*) FROM {shared_sql.records_of('upload_lines')} GROUP BY file_id"
     records = dict(database.sql(per_file).fetchall())
     expected, originals = [], {}
@@ -63,14 +62,16 @@ def test_every_upload_is_checked(spark, delivery):
         original = originals.setdefault(content, upload_id) if texts else upload_id
         copy_of = original if original != upload_id else None
         expected.append((upload_id, name, len(content), state, len(texts or []), records.get(upload_id, 0), copy_of))
-    assert_same_rows(lines.check_log_files(spark, data_dir), expected)
+    assert_same_rows(lines.check_log_files(spark, data_dirs[tables]), expected)
 
 
-def test_a_run_over_uploads_saves_only_the_chosen_reports(spark, delivery):
-    data_dir, _, database = delivery
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_a_run_over_uploads_saves_only_the_chosen_reports(spark, data_dirs, tables):
+    _, database = delivery_in(data_dirs[tables])
     reports = saved_reports_of(shared_sql.records_of("upload_lines"))
     statement = f"SELECT * EXCLUDE (resource_path) FROM ({reports}) WHERE query_name <> 'q2'"
-    assert_matches_sql(etl.etl_run_from_files(spark, data_dir).toArrow(), database, statement)
+    assert_matches_sql(etl.etl_run_from_files(spark, data_dirs[tables]), database, statement)
 
 
 @pytest.mark.parametrize("largest_whole", [LARGEST_WHOLE_FILE, 0], ids=["held whole", "streamed in splits"])

@@ -10,17 +10,17 @@ from logweir.plans import estimates, visitors_sql
 from logweir.sources.tables import read_records
 from tests.builders import access_records, frame, record
 from tests.compare import assert_same_rows, database_over, rows_of
-from tests.odd_tables import odd_rows, write_tables
 
 DAY = 86400
 QUERIES = [query for _, query in getmembers(estimates, isfunction) if query.__module__ == estimates.__name__]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_odd_rows_give_whole_answers_and_empty_tables_none(spark, tmp_path_factory, query):
-    answers = query(spark, str(write_tables(tmp_path_factory.mktemp("odd"), odd_rows()))).toArrow().to_pandas()
+def test_odd_rows_give_whole_answers_and_empty_tables_none(spread_spark, data_dirs, query):
+    answers = query(spread_spark, data_dirs["odd"]).toArrow().to_pandas()
     assert len(answers) and answers.notna().all(axis=None)
-    assert query(spark, str(write_tables(tmp_path_factory.mktemp("empty"), {}))).isEmpty()
+    assert query(spread_spark, data_dirs["empty"]).isEmpty()
 
 
 def test_segments_explain_most_of_the_spread(spark, data_root):
@@ -34,6 +34,26 @@ def test_segments_explain_most_of_the_spread(spark, data_root):
     assert distances[np.arange(len(hosts)), hosts.segment].sum() <= 0.5 * ((points - points.mean()) ** 2).sum().sum()
 
 
+def test_planted_kinds_of_hosts_get_segments_of_their_own(spark):
+    # Made-up behaviour: requests, distinct paths, kind of path and status.
+    kinds = {
+        "casual": (2, 2, ".png", 200),
+        "heavy": (90, 60, ".png", 200),
+        "crawler": (90, 90, ".html", 200),
+        "monitor": (90, 1, ".html", 200),
+        "scanner": (9, 9, ".php", 404),
+    }
+    records = [
+        record(f"{kind}-{extra}", path=f"/{number % paths}{ending}", status=status)
+        for kind, (requests, paths, ending, status) in kinds.items()
+        for extra in range(3)
+        for number in range(requests + extra)
+    ]
+    hosts = host_segments.segment_hosts(access_records(spark, records))
+    pairs = set(rows_of(hosts.select(F.substring_index("host", "-", 1), "segment")))
+    assert sorted(segment for _, segment in pairs) == [0, 1, 2, 3, 4]
+
+
 def test_fewer_kinds_of_hosts_than_segments(spark):
     records = access_records(spark, [record("a"), record("b"), record("c", path="/x", status=404), record("c")])
     expected = [("a", 0.0, 0.0, 0.0, 1.0, 0), ("b", 0.0, 0.0, 0.0, 1.0, 0), ("c", np.log(2), np.log(2), 0.5, 0.5, 1)]
@@ -47,6 +67,16 @@ def test_the_forecast_beats_the_median(spark, data_root):
     assert (hours.predicted_requests - actual).abs().mean() <= 0.8 * (actual - actual.median()).abs().mean()
 
 
+def test_a_weekly_rhythm_is_forecast_despite_a_freak_day_and_odd_dates(spark):
+    def volume(day: int) -> int:
+        return 50 if day == 9 else 1 + day % 7
+
+    records = [record(second=day * DAY + hour * 3600) for day in range(42) for hour in (8, 9, 9) * volume(day)]
+    records += [record(log_date="2023-06-31"), record(log_date="2023-07-99"), record(log_hour=99)]
+    for _, _, actual, predicted in rows_of(forecast.backtest(access_records(spark, records))):
+        assert predicted == pytest.approx(actual)
+
+
 def test_held_out_counts_do_not_influence_the_forecast(spark):
     days = [record(second=day * DAY + 3600 * (day % 2)) for day in range(12)]
     busier = days + [record(second=11 * DAY + 7200)] * 30

@@ -1,9 +1,5 @@
 """Every query whose result SQL can state, compared with that statement as DuckDB computes it."""
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-
-import pyarrow as pa
 import pytest
 
 from logweir.plans import (
@@ -27,7 +23,6 @@ from logweir.plans import (
     visitors_sql,
 )
 from tests.compare import assert_matches_sql, database_over
-from tests.odd_tables import odd_rows, write_tables
 
 STATEMENTS = {
     etl.etl_run_stored: etl_sql.REPORTS_THROUGH_STORE,
@@ -110,25 +105,9 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def outcomes(request, spark, spread_spark, data_root, tmp_path_factory) -> Iterator[tuple]:
-    """A database over one set of tables and the queries' results, which are computed side by side."""
-    if request.param == "sample":
-        data_dir = data_root / "sf0.001"
-    else:
-        data_dir = write_tables(tmp_path_factory.mktemp("tables"), odd_rows() if request.param == "odd" else {})
-    session = spread_spark if request.param == "odd" else spark
-
-    def compute(query) -> pa.Table:
-        return query(session, str(data_dir)).toArrow()
-
-    pool = ThreadPoolExecutor(6)
-    results = {query: pool.submit(compute, query) for query in STATEMENTS}
-    yield database_over(data_dir), results
-    pool.shutdown(cancel_futures=True)
-
-
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_gives_what_its_sql_states(outcomes, query):
-    database, results = outcomes
-    assert_matches_sql(results[query].result(), database, STATEMENTS[query])
+def test_query_gives_what_its_sql_states(spark, spread_spark, data_dirs, query, tables):
+    rows = query(spread_spark if tables == "odd" else spark, data_dirs[tables])
+    assert_matches_sql(rows, database_over(data_dirs[tables]), STATEMENTS[query])

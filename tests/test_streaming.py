@@ -1,5 +1,8 @@
-from itertools import count
+import os
+from functools import partial
+from pathlib import Path
 from random import Random
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +12,7 @@ from logweir.plans import streams_sql
 from logweir.streaming import ingest, reports, sessions
 from tests.builders import arrow_table, line, record
 from tests.compare import assert_matches_sql, assert_same_rows, database_over, rows_of, utc
-from tests.odd_tables import odd_rows, write_tables
+from tests.odd_tables import odd_rows
 
 JOBS = {
     ingest.LineIngest: ("log_lines", streams_sql.INGESTED_LINES_BY_FILE),
@@ -23,24 +26,25 @@ JOBS = {
 }
 
 
-@pytest.fixture
-def deliver(folder, tmp_path):
-    """Puts rows in the inbox and lets a newly made job catch up, as after a restart."""
-    (tmp_path / "inbox").mkdir()
-    numbers = count()
+def deliver_in(folder, job_class, rows=None):
+    """Puts rows in the folder's inbox and lets a newly made job catch up, as after a restart."""
+    inbox = Path(folder.uri) / "inbox"
+    inbox.mkdir(parents=True, exist_ok=True)
+    if rows is not None:
+        pq.write_table(arrow_table(rows, job_class.input.schema), inbox / f"{uuid4()}.parquet")
+    job = job_class(folder / "job")
+    job.catch_up(folder / "inbox", state_partitions=2)
+    return job
 
-    def deliver_to(job_class, rows=None):
-        if rows is not None:
-            pq.write_table(arrow_table(rows, job_class.input.schema), tmp_path / "inbox" / f"{next(numbers)}.parquet")
-        job = job_class(folder / "job")
-        job.catch_up(folder / "inbox", state_partitions=2)
-        return job
 
-    return deliver_to
+@pytest.fixture
+def deliver(folder):
+    return partial(deliver_in, folder)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job_class", JOBS, ids=lambda job_class: job_class.__name__)
-def test_disorder_and_a_replayed_delivery_do_not_change_the_result(job_class, deliver, tmp_path):
+def test_disorder_and_a_replayed_delivery_do_not_change_the_result(folder, data_dirs, job_class):
     class StopsAfterWriting(job_class):
         def store(self, changes, delivery):
             super().store(changes, delivery)
@@ -49,11 +53,12 @@ def test_disorder_and_a_replayed_delivery_do_not_change_the_result(job_class, de
     table, statement = JOBS[job_class]
     rows = odd_rows()[table]
     Random(5).shuffle(rows)
+    deliver = partial(deliver_in, folder / job_class.__name__)
     deliver(job_class, rows[:300])
     with pytest.raises(StreamingQueryException, match="stopped"):
         deliver(StopsAfterWriting, rows[300:500])
     result = deliver(job_class, rows[500:]).result()
-    assert_matches_sql(result.toArrow(), database_over(write_tables(tmp_path, {table: rows})), statement)
+    assert_matches_sql(result, database_over(data_dirs["odd"]), statement)
 
 
 def test_a_restart_without_new_input_adds_nothing(deliver):
@@ -61,6 +66,14 @@ def test_a_restart_without_new_input_adds_nothing(deliver):
     assert rows_of(deliver(ingest.LineIngest).result()) == [(1, 2, 200, 1)]
 
 
+def test_a_file_with_an_old_modification_time_is_taken_in(deliver, tmp_path):
+    deliver(ingest.DistinctRecords, [record()])
+    late = tmp_path / "inbox" / "late.parquet"
+    pq.write_table(arrow_table([record(second=1)], ingest.DistinctRecords.input.schema), late)
+    os.utime(late, (1e9, 1e9))
+    assert deliver(ingest.DistinctRecords).result().count() == 2
+
+
 def test_each_delivery_gets_a_progress_row(deliver):
     deliver(ingest.IngestProgress, [(1, "a.log", 1, line()), (1, "a.log", 2, "")])
     progress = deliver(ingest.IngestProgress, [(2, "b.log", 1, line())]).sink.read()
