@@ -21,6 +21,7 @@ from logweir.storage.files import SharedPath
 from logweir.storage.result_store import ResultStore
 from logweir.storage.warehouse import Warehouse
 from logweir.streaming import ingest, reports, sessions
+from logweir.streaming.inbox import Inbox
 
 STREAM_JOBS = {
     "ingest": ingest.LineIngest,
@@ -146,9 +147,9 @@ def _compact(spark: SparkSession, options: Options) -> None:
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
-    """Keep a result current from the Parquet files that arrive in a folder."""
+    """Keep a result current from the files that arrive in a folder."""
     job = STREAM_JOBS[options.job](_warehouse(spark, options).path / "streams" / options.job)
-    inbox = SharedPath(spark, options.inbox)
+    inbox = Inbox(SharedPath(spark, options.inbox), options.log_files, options.max_files)
     if options.once:
         job.catch_up(inbox)
         job.result().show(options.rows, truncate=False)
@@ -249,6 +250,8 @@ def _parser() -> argparse.ArgumentParser:
     stream, query = command(_stream), command(_query, needs_warehouse=False)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("inbox")
+    stream.add_argument("--log-files", action="store_true", help="the inbox gets log files, not Parquet")
+    stream.add_argument("--max-files", type=int, help="the most files to take in at a time")
     stream.add_argument("--every", default="1 minute", help="how often to look for new files")
     stream.add_argument("--once", action="store_true", help="take in what has arrived, then stop")
     query.add_argument("name")

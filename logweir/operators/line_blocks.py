@@ -1,7 +1,7 @@
 """Counting records in input order, which is by file and then by line.
 
 Every file is cut into blocks of consecutive line numbers. A block becomes one row, which lists its
-record lines, and only the blocks' counts are put in global order. No line is ever shuffled or sorted on
+record lines, and only the blocks' counts are put in global order. No line is shuffled as a row of
 its own, a huge file is no different from many small ones, and how the lines are stored does not matter.
 """
 

@@ -24,6 +24,12 @@ from logweir.storage.scratch import ScratchTable, materialize
 HOME_PAGE = "/"
 LINKS_PER_BLOCK = 1_000_000
 
+_PACKED_BLOCK = (
+    "block bigint, pages array<string>, sources array<int>, targets array<int>, shares array<double>, "
+    "is_inner array<boolean>"
+)
+_ARRIVAL = "page string, received double, unsent double"
+
 
 class _Block(NamedTuple):
     """One block's links, over pages numbered from 0."""
@@ -35,6 +41,9 @@ class _Block(NamedTuple):
     """Whether all of a page's links are in this block, so that it can pass on what it receives at once."""
 
 
+_Carry = Callable[[_Block, np.ndarray], np.ndarray]
+
+
 class _BlockedGraph:
     def __init__(self, links: DataFrame, links_per_block: int):
         numbered = number_rows(links.withColumnRenamed("from_page", "page"), ["page", "to_page"], "number")
@@ -45,47 +54,46 @@ class _BlockedGraph:
         self.senders = materialize(parts.withColumns(whole).drop("moves"))
         self.pages = self.links.select(F.explode(F.array("page", "to_page")).alias("page")).distinct()
 
-    def settle(
-        self, start: DataFrame, carry: Callable[[_Block, np.ndarray], np.ndarray], value: Column, pending: Column
-    ) -> DataFrame:
+    def settle(self, start: DataFrame, carry: _Carry, value: Column, pending: Column) -> DataFrame:
         """Runs passes over (``page``, ``value``, ``pending``) until no page has anything left to pass on.
 
         ``carry`` turns the pending amounts of a block's pages into what each page receives, NaN standing
         for nothing. The aggregates ``value`` and ``pending`` merge a page's old ``value`` with all that
         it ``received``, of which the ``unsent`` part could not be passed on in the same block.
         """
-        state, kernel = ScratchTable(start), _over_numbered_pages(carry)
-        # The links are shuffled once for all passes. Blocks lost with an executor are read again from storage.
-        links = self.links.select("block", "page", "to_page", "transition_count").repartition("block").persist()
+        packed = self.links.groupBy("block").cogroup(self.senders.groupBy("block")).applyInArrow(_pack, _PACKED_BLOCK)
+        # The blocks stay in place for all passes. One that is lost with its executor is packed again.
+        blocks, state = packed.repartition("block").persist(), ScratchTable(start)
         try:
-            while True:
-                senders = self.senders.join(state.rows.select("page", "pending"), "page", "left")
-                busy = senders.where(F.isnotnull("pending")).select("block").distinct().collect()
-                if not busy:
-                    return state.rows.select("page", "value")
-                is_busy = F.col("block").isin([row.block for row in busy])
-                blocks = links.where(is_busy).groupBy("block").cogroup(senders.where(is_busy).groupBy("block"))
-                arrivals = blocks.applyInArrow(kernel, "page string, received double, unsent double")
+            while not (active := self.senders.join(state.rows.dropna(subset="pending"), "page")).isEmpty():
+                paired = blocks.groupBy("block").cogroup(active.select("block", "page", "pending").groupBy("block"))
+                arrivals = paired.applyInArrow(lambda block, senders: _pass_on(block, senders, carry), _ARRIVAL)
                 with state as before:
                     merged = before.select("page", "value").unionByName(arrivals, allowMissingColumns=True)
                     state = ScratchTable(merged.groupBy("page").agg(value.alias("value"), pending.alias("pending")))
         finally:
-            links.unpersist()
+            blocks.unpersist()
+        return state.rows.select("page", "value")
 
 
 @runs_in_tasks
-def _over_numbered_pages(carry: Callable[[_Block, np.ndarray], np.ndarray]) -> Callable:
-    def kernel(links: pa.Table, senders: pa.Table) -> pa.Table:
-        pages = pc.unique(pa.chunked_array(senders["page"].chunks + links["to_page"].chunks))
-        sources, targets = (pc.index_in(links[end], pages).to_numpy() for end in ("page", "to_page"))
-        others = (0, len(pages) - len(senders))
-        shares = links["transition_count"].to_numpy() / senders["departures"].to_numpy()[sources]
-        block = _Block(sources, targets, shares, np.pad(senders["is_inner"].to_numpy(), others))
-        received = carry(block, np.pad(senders["pending"].to_numpy(), others, constant_values=np.nan))
-        arrivals = pa.table({"page": pages, "received": received, "unsent": pa.array(received, mask=block.is_inner)})
-        return arrivals.filter(~np.isnan(received))
+def _pack(links: pa.Table, senders: pa.Table) -> pa.Table:
+    """A block as one row of arrays, so that its pages are numbered once and not in every pass."""
+    pages = pc.unique(pa.chunked_array(senders["page"].chunks + links["to_page"].chunks))
+    sources, targets = (pc.index_in(links[end], pages).to_numpy() for end in ("page", "to_page"))
+    shares = links["transition_count"].to_numpy() / senders["departures"].to_numpy()[sources]
+    is_inner = np.pad(senders["is_inner"].to_numpy(), (0, len(pages) - len(senders)))
+    arrays = {name: [array] for name, array in _Block(sources, targets, shares, is_inner)._asdict().items()}
+    return pa.table({"block": links["block"][:1], "pages": pa.ListArray.from_arrays([0, len(pages)], pages), **arrays})
 
-    return kernel
+
+@runs_in_tasks
+def _pass_on(packed: pa.Table, senders: pa.Table, carry: _Carry) -> pa.Table:
+    pages = packed["pages"][0].values
+    block = _Block(*(np.asarray(packed[name][0].values) for name in _Block._fields))
+    received = carry(block, senders["pending"].take(pc.index_in(pages, senders["page"])).to_numpy())
+    arrivals = pa.table({"page": pages, "received": received, "unsent": pa.array(received, mask=block.is_inner)})
+    return arrivals.filter(~np.isnan(received))
 
 
 def page_importance(
@@ -94,8 +102,8 @@ def page_importance(
     """PageRank, with links weighted by ``transition_count``.
 
     Every page starts with one unit and passes the share ``damping`` of all that it gets along its links,
-    until no page has more than ``tolerance`` left to pass on. What the pages got in all is proportional
-    to their PageRank, also when pages without links spread their value evenly.
+    until none has more than the share ``tolerance`` left to pass on. What the pages got in all is
+    proportional to their PageRank, also when pages without links spread their value evenly.
     """
 
     def carry(block: _Block, pending: np.ndarray) -> np.ndarray:
@@ -108,8 +116,8 @@ def page_importance(
 
     graph = _BlockedGraph(links, links_per_block)
     start = graph.pages.withColumns({"value": F.lit(1.0), "pending": F.lit(1.0)})
-    unsent = F.sum("unsent")
-    totals = graph.settle(start, carry, F.sum(F.coalesce("value", "received")), F.when(unsent > tolerance, unsent))
+    value, unsent = F.sum(F.coalesce("value", "received")), F.sum("unsent")
+    totals = graph.settle(start, carry, value, F.when(unsent > tolerance * value, unsent))
     return totals.select("page", (F.col("value") / totals.agg(F.sum("value")).scalar()).alias("importance"))
 
 

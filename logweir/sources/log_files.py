@@ -65,8 +65,12 @@ class LogFiles:
 
 def unpack_uploads(uploads: DataFrame) -> LogFiles:
     """Reads files held in a table (``upload_id``, ``file_name``, ``file_bytes``). The id orders them."""
-    files = uploads.select(F.col("upload_id").alias("file_id"), "file_name", "file_bytes")
-    return LogFiles(materialize(files.mapInArrow(_unpack, _PIECE_COLUMNS)))
+    return LogFiles(materialize(pieces_of(uploads)))
+
+
+def pieces_of(uploads: DataFrame) -> DataFrame:
+    """Unpacks a table or a stream of uploads each time that the result is read."""
+    return uploads.select("upload_id", "file_name", "file_bytes").mapInArrow(_unpack, _PIECE_COLUMNS)
 
 
 def check_uploads(uploads: DataFrame) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.schemas import ACCESS_RECORDS, LOG_LINES
-from logweir.session import child_session
+from logweir.session import temporary_settings
 from logweir.storage.files import SharedPath
 from logweir.storage.keyed_table import KeyedTable
 from logweir.storage.table import Table
+from logweir.streaming.inbox import Inbox
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,7 +40,7 @@ RECORDS = Input(ACCESS_RECORDS, "record_id")
 
 
 class StreamJob(ABC):
-    """Keeps the table ``sink``, below ``folder``, current from the Parquet files that arrive in an inbox.
+    """Keeps the table ``sink``, below ``folder``, current from the files that arrive in an inbox.
 
     The checkpoint lives in the same folder, since it only makes sense together with the job's tables.
     """
@@ -63,27 +64,22 @@ class StreamJob(ABC):
         """The current result, from the stored tables."""
         return self.sink.read()
 
-    def start(
-        self, inbox: SharedPath, max_files: int | None = None, state_partitions: int | None = None, **trigger
-    ) -> StreamingQuery:
+    def start(self, inbox: Inbox, state_partitions: int | None = None, **trigger) -> StreamingQuery:
         """Starts or resumes the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
 
         ``state_partitions`` counts only at the very first start and defaults to the shuffle partitions.
         """
-        sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        reader = child_session(inbox.spark, {**_STATE_SETTINGS, **sizing}).readStream.schema(self.input.schema)
-        # By default Spark ignores a file whose modification time is a week older than the newest one's.
-        reader = reader.option("maxFileAge", "36500d")
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        writer = self.transform(reader.parquet(inbox.uri, recursiveFileLookup=True)).writeStream
+        writer = self.transform(inbox.stream(self.input.schema)).writeStream
         writer = writer.outputMode(self.output_mode).foreachBatch(self._store_batch)
-        writer = writer.trigger(**trigger) if trigger else writer
-        return writer.start(checkpointLocation=(self.folder / "checkpoint").uri)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with temporary_settings(inbox.folder.spark, {**_STATE_SETTINGS, **sizing}):
+            return writer.start(checkpointLocation=(self.folder / "checkpoint").uri)
 
-    def catch_up(self, inbox: SharedPath, max_files: int | None = None, state_partitions: int | None = None) -> None:
+    def catch_up(self, inbox: Inbox, state_partitions: int | None = None) -> None:
         """Takes in all files that have arrived since the last time, then stops."""
-        self.start(inbox, max_files, state_partitions, availableNow=True).awaitTermination()
+        self.start(inbox, state_partitions, availableNow=True).awaitTermination()
 
     def _store_batch(self, changes: DataFrame, batch_id: int) -> None:
         delivery = batch_id + 1

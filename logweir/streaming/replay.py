@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.storage.files import OwnedPath, SharedPath
+from logweir.storage.files import OwnedPath
+from logweir.streaming.inbox import Inbox
 from logweir.streaming.job import StreamJob
 
 _ROWS_PER_STATE_PARTITION = 250_000
@@ -20,26 +21,26 @@ def replay(table: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
     if not rows:
         return job.result()
     cuts = (first + (last - first) * part // deliveries for part in range(1, deliveries))
-    number = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
+    delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
     most_partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     work = job.folder.new_folder("replay")
     try:
-        table.withColumn("delivery", number).write.partitionBy("delivery").parquet((work / "waiting").uri)
+        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet((work / "waiting").uri)
         waiting = (work.part(f"waiting/delivery={number}") for number in range(deliveries))
         partitions = min(rows // _ROWS_PER_STATE_PARTITION + 2, most_partitions)
-        _deliver([folder for folder in waiting if folder.exists()], work / "inbox", job, partitions)
+        _deliver([folder for folder in waiting if folder.exists()], Inbox(work / "inbox"), job, partitions)
     finally:
         work.remove()
     return job.result()
 
 
-def _deliver(deliveries: list[OwnedPath], inbox: SharedPath, job: StreamJob, state_partitions: int) -> None:
-    deliveries[0].move_to(inbox / "0")
-    job.catch_up(inbox, state_partitions=state_partitions)
-    query = job.start(inbox, state_partitions=state_partitions)
+def _deliver(deliveries: list[OwnedPath], inbox: Inbox, job: StreamJob, state_partitions: int) -> None:
+    deliveries[0].move_to(inbox.folder / "0")
+    job.catch_up(inbox, state_partitions)
+    query = job.start(inbox, state_partitions)
     try:
         for number, delivery in enumerate(deliveries[1:], start=1):
-            delivery.move_to(inbox / str(number))
+            delivery.move_to(inbox.folder / str(number))
             query.processAllAvailable()
     finally:
         query.stop()

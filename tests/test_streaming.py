@@ -1,3 +1,4 @@
+import gzip
 import os
 from functools import partial
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from logweir.plans import streams_sql
 from logweir.streaming import ingest, reports, sessions
+from logweir.streaming.inbox import Inbox
 from tests.builders import arrow_table, line, record
 from tests.compare import assert_matches_sql, assert_same_rows, database_over, rows_of, utc
 from tests.odd_tables import odd_rows
@@ -33,7 +35,7 @@ def deliver_in(folder, job_class, rows=None):
     if rows is not None:
         pq.write_table(arrow_table(rows, job_class.input.schema), inbox / f"{uuid4()}.parquet")
     job = job_class(folder / "job")
-    job.catch_up(folder / "inbox", state_partitions=2)
+    job.catch_up(Inbox(folder / "inbox"), state_partitions=2)
     return job
 
 
@@ -66,6 +68,32 @@ def test_a_restart_without_new_input_adds_nothing(deliver):
     assert rows_of(deliver(ingest.LineIngest).result()) == [(1, 2, 200, 1)]
 
 
+def test_plain_and_gzip_log_files_can_be_streamed(folder, tmp_path):
+    packed = gzip.compress(f"{line()}\r\n{line(status=404)}".encode())
+    (tmp_path / "logs").mkdir()
+    # The cut-off file is made up for the test.
+    for name, content in {"a.log": f"junk\n{line()}\n".encode(), "b.gz": packed, "cut.gz": packed[:-3]}.items():
+        (tmp_path / "logs" / name).write_bytes(content)
+    inbox = Inbox(folder / "logs", has_log_files=True, max_files=2)
+
+    stored, traffic = ingest.LineIngest(folder / "ingest"), reports.DailyTraffic(folder / "traffic")
+    stored.catch_up(inbox)
+    query = traffic.start(inbox, availableNow=True)
+    query.awaitTermination()
+
+    assert_same_rows(stored.result().drop("file_id"), [(1, 100, 1), (2, 200, 0)])
+    assert_same_rows(traffic.result(), [("2023-05-01", 200, 2, 200), ("2023-05-01", 404, 1, 100)])
+    assert sorted(step.observedMetrics["log_files"].corrupt for step in query.recentProgress) == [[], ["cut.gz"]]
+    with pytest.raises(ValueError, match="parsed records"):
+        reports.TopResources(folder / "top").start(inbox)
+
+
+def test_starting_a_job_leaves_the_session_settings_as_they_were(spark, deliver):
+    before = spark.conf.getAll
+    deliver(reports.DailyTraffic)
+    assert spark.conf.getAll == before
+
+
 def test_a_file_with_an_old_modification_time_is_taken_in(deliver, tmp_path):
     deliver(ingest.DistinctRecords, [record()])
     late = tmp_path / "inbox" / "late.parquet"
