@@ -15,6 +15,7 @@ from logweir.operators.batches import DEFAULT_BATCH_SIZE, AdaptiveBatches, Fixed
 from logweir.report_kinds import select_reports
 from logweir.session import build_session
 from logweir.sources.csv_export import CsvExport
+from logweir.sources.database import JdbcDatabase, publish_runs
 from logweir.sources.log_paths import read_log_paths
 from logweir.sources.tables import read_run_tables
 from logweir.storage.files import SharedPath
@@ -38,7 +39,7 @@ Options = argparse.Namespace
 
 
 class CheckFailed(Exception):
-    pass
+    """A command did its work and found something wrong."""
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -105,6 +106,12 @@ def _export(spark: SparkSession, options: Options) -> None:
     _write_csv(spark, options.folder, _run_tables(spark, options))
 
 
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Copy the finished runs that it lacks into a relational database."""
+    for table, count in publish_runs(_run_tables(spark, options), JdbcDatabase(spark, options.jdbc_url)).items():
+        print(f"{table}: {count} rows inserted")
+
+
 def _init(spark: SparkSession, options: Options) -> None:
     """Create the run tables that are absent, and optionally import earlier runs."""
     store = _warehouse(spark, options).results
@@ -238,6 +245,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_compare).add_argument("backends", nargs="+")
     command(_export).add_argument("folder")
+    command(_publish).add_argument("jdbc_url")
     command(_init).add_argument("--history", metavar="FOLDER", help="Parquet run tables to import")
     command(_validate)
     command(_audit)

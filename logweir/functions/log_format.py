@@ -76,10 +76,12 @@ def _is_size(text: Column) -> Column:
 
 
 def parts_of(line: Column) -> Column:
+    """A trimmed line cut at every space."""
     return F.split(line, " ")
 
 
 def host_of(line: Column) -> Column:
+    """The host of a trimmed line, for filtering before the line is parsed."""
     return F.substring_index(line, " ", 1)
 
 

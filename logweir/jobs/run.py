@@ -18,6 +18,8 @@ from logweir.storage.result_store import ResultStore
 
 @dataclass(frozen=True)
 class RunSummary:
+    """What a finished run tells its caller."""
+
     run_id: str
     backend: str
     runtime_seconds: float

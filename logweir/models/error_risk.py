@@ -1,89 +1,74 @@
 """The chance that a request fails, from what is known before it is answered.
 
-A logistic regression over hashed traits of the request. The model has a fixed size however many hosts
-and paths there are, so scoring needs no join. A path or host that was never seen is still judged by
-its folder, extension, network and so on.
+A naive Bayes model over three traits: the path, the host, and the method with its protocol. Learning is
+one count of requests and errors per trait value. Each value's error rate is pulled towards a prior, the
+more the rarer the value is. For paths that prior is the rate of paths that were asked for only once,
+since a path never seen before is most often a typo or a probe.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.http import bare_path, is_error
+from logweir.functions.http import is_error
 from logweir.functions.numbers import total
 from logweir.models.holdout import split_latest_dates
-from logweir.operators.parsing import with_real_date
-from logweir.session import child_session
-from logweir.storage.scratch import ScratchTable
+from logweir.operators.skew import salted_join
+from logweir.storage.scratch import materialize
 
-_REQUEST = ("host", "http_method", "resource_path", "protocol_version")
-_FEWEST_WEIGHTS, _MOST_WEIGHTS = 2**12, 2**20
-_ITERATIONS = 25
+# How many requests the prior counts for. A path tends to fail always or never, so it needs little proof.
+_PATH_PRIOR_WEIGHT = 1
+_OTHER_PRIOR_WEIGHT = 50
 
 
-def _traits() -> Column:
-    path, host = bare_path(), F.col("host")
-    name = F.substring_index(path, "/", -1)
-    is_address = host.rlike(r"\A[0-9.]+\z")
+def _each_trait() -> Column:
     traits = {
-        "path": path,
-        "folder": F.left(path, F.length(path) - F.length(name)),
-        "section": F.substring_index(path, "/", 2),
-        "name": name,
-        "extension": F.when(name.contains("."), F.substring_index(name, ".", -1)),
-        "host": host,
-        "network": F.when(is_address, F.substring_index(host, ".", 3)).otherwise(F.substring_index(host, ".", -3)),
-        "method": F.col("http_method"),
-        "protocol": F.col("protocol_version"),
+        "path": F.col("resource_path"),
+        "host": F.col("host"),
+        "form": F.concat_ws(" ", "http_method", "protocol_version"),
     }
-    return F.array(*(F.concat_ws("=", F.lit(trait), value) for trait, value in traits.items()))
+    pairs = (F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in traits.items())
+    return F.explode(F.array(*pairs)).alias("trait")
 
 
-def _with_features(requests: DataFrame, size: int) -> DataFrame:
-    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=size)
-    return hasher.transform(requests.withColumn("traits", _traits()))
+def _log_odds(chance: Column) -> Column:
+    return F.log(chance / (1 - chance))
 
 
 @dataclass(frozen=True)
 class ErrorRisk:
-    """``regression`` is None if the past had only errors or none; every request then gets the ``base_rate``."""
+    """``counts`` has the ``requests`` and ``errors`` of every ``trait`` that was seen."""
 
+    counts: DataFrame
     base_rate: float
-    regression: LogisticRegressionModel | None
+    new_path_rate: float
 
     @classmethod
     def fit(cls, records: DataFrame) -> "ErrorRisk":
-        alike = records.groupBy(*_REQUEST, is_error().cast("int").alias("label"))
-        with ScratchTable(alike.agg(F.count("*").alias("weight"))) as examples:
-            totals = F.count("*"), total("weight"), total(F.col("weight") * F.col("label"))
-            kinds, requests, errors = examples.agg(*totals).first()
-            base_rate = (errors + 1) / (requests + 2)
-            if errors in (0, requests):
-                return cls(base_rate, None)
-            size = min(max(2 ** kinds.bit_length(), _FEWEST_WEIGHTS), _MOST_WEIGHTS)
-            vectors = ScratchTable(_with_features(examples, size).select("features", "label", "weight"))
-        # Without standardization the penalty is a unit normal prior, so rare traits stay near zero.
-        learner = LogisticRegression(
-            weightCol="weight", regParam=1 / requests, standardization=False, maxIter=_ITERATIONS, rawPredictionCol=""
-        )
-        with vectors:
-            # A fitted model carries its session into tasks, and Spark 4.1 cannot serialize a session
-            # that has used an Observation.
-            return cls(base_rate, learner.fit(vectors.read(child_session(records.sparkSession, {}))))
-
-    def score(self, requests: DataFrame) -> DataFrame:
-        """Adds ``error_probability``, which depends only on host, method, path and protocol."""
-        if self.regression is None:
-            return requests.withColumn("error_probability", F.lit(self.base_rate))
-        scored = self.regression.transform(_with_features(requests, self.regression.numFeatures))
-        return scored.select(*requests.columns, vector_to_array("probability")[1].alias("error_probability"))
+        per_trait = records.select(_each_trait(), "status_code").groupBy("trait")
+        counts = materialize(per_trait.agg(F.count("*").alias("requests"), F.count_if(is_error()).alias("errors")))
+        paths, once = counts.where(F.col("trait.kind") == "path"), F.col("requests") == 1
+        base_rate = (total("errors") + 1) / (total("requests") + 2)
+        new_path_rate = (total(F.when(once, F.col("errors"))) + base_rate) / (F.count_if(once) + 1)
+        return cls(counts, *paths.agg(base_rate, new_path_rate).first())
+
+    def score(self, requests: DataFrame, *keys: Column | str) -> DataFrame:
+        """The ``keys``, which must tell the requests apart, and each request's ``error_probability``."""
+        is_path, usual = F.col("trait.kind") == "path", _log_odds(F.lit(self.base_rate))
+        prior = F.when(is_path, self.new_path_rate).otherwise(self.base_rate)
+        weight = F.when(is_path, _PATH_PRIOR_WEIGHT).otherwise(_OTHER_PRIOR_WEIGHT)
+        failures = F.zeroifnull("errors") + weight * prior
+        successes = F.zeroifnull(F.col("requests") - F.col("errors")) + weight * (1 - prior)
+        # Decimals add up to the same in any order, so equal requests get exactly equal scores.
+        log_odds = usual + F.sum((F.log(failures / successes) - usual).cast("decimal(18,12)"))
+
+        traits = requests.select(*keys, _each_trait())
+        per_request = salted_join(traits, self.counts, "trait", "left").groupBy(*traits.drop("trait").columns)
+        return per_request.agg((1 / (1 + F.exp(-log_odds))).alias("error_probability"))
 
 
 def backtest(records: DataFrame) -> DataFrame:
     """The latest week's records, each with its outcome and its risk as learned from the days before."""
-    earlier, latest = split_latest_dates(with_real_date(records))
-    return ErrorRisk.fit(earlier).score(latest).select("record_id", is_error().alias("is_error"), "error_probability")
+    earlier, latest = split_latest_dates(records)
+    return ErrorRisk.fit(earlier).score(latest, "record_id", is_error().alias("is_error"))

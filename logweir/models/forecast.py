@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.models.holdout import split_latest_dates
-from logweir.operators.parsing import with_real_date
 from logweir.operators.reports import DAY_AND_HOUR, hourly_totals
 from logweir.storage.scratch import materialize
 
@@ -23,6 +22,8 @@ _FULL_WEIGHT = 1000
 
 @dataclass(frozen=True)
 class TrafficForecast:
+    """Requests per day from Monday to Sunday, and the share of a day that falls into each hour."""
+
     weekday_levels: list[float]
     hour_shares: list[float]
 
@@ -49,7 +50,7 @@ class TrafficForecast:
 
 def backtest(records: DataFrame) -> DataFrame:
     """The latest week's hours with their true counts and a forecast made from the days before."""
-    earlier, latest = split_latest_dates(materialize(with_real_date(hourly_totals(records))))
+    earlier, latest = split_latest_dates(materialize(hourly_totals(records)))
     forecast = TrafficForecast.fit(earlier).predict(latest.select("log_date").distinct())
     actual = F.zeroifnull("total_requests").alias("actual_requests")
     return forecast.join(latest, list(DAY_AND_HOUR), "left").select(*DAY_AND_HOUR, actual, "predicted_requests")

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.operators.parsing import with_real_date
+
 HELD_OUT_DATES = 7
 
 
 def split_latest_dates(rows: DataFrame, dates: int = HELD_OUT_DATES) -> tuple[DataFrame, DataFrame]:
-    """The rows before the latest ``dates`` values of ``log_date``, a date column, and the rows on them."""
-    day = F.unix_date("log_date")
-    latest = rows.select(day.alias("day")).distinct().orderBy(F.desc("day")).limit(dates).collect()
-    is_held_out = day.isin([row.day for row in latest])
-    return rows.where(~is_held_out), rows.where(is_held_out)
+    """The rows before the latest ``dates`` real dates and the rows on them, with ``log_date`` as a date."""
+    text = F.col("log_date")
+    calendar = with_real_date(rows.select(text).distinct())
+    latest = [row.log_date.isoformat() for row in calendar.orderBy(text.desc()).limit(dates).collect()]
+    return with_real_date(rows.where(~text.isin(latest))), with_real_date(rows.where(text.isin(latest)))

@@ -20,6 +20,7 @@ _SETTLED_MOVE = 0.005
 
 
 def host_features(records: DataFrame) -> DataFrame:
+    """Per host: the logarithms of its requests and distinct resources, and its shares of errors and pages."""
     return records.groupBy("host").agg(
         F.log(F.count("*")).alias("log_requests"),
         F.log(F.count_distinct("resource_path")).alias("log_resources"),

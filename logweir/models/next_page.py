@@ -18,6 +18,8 @@ from logweir.storage.scratch import materialize
 
 @dataclass(frozen=True)
 class NextPage:
+    """The ``count`` commonest successors of each page, and the commonest destinations of all."""
+
     successors: DataFrame
     favourites: list[str]
     count: int

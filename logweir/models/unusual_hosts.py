@@ -42,6 +42,8 @@ def host_days(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class NormalBehaviour:
+    """The mean and the inverse covariance of the features, on a logarithmic scale."""
+
     mean: np.ndarray
     precision: np.ndarray
 

@@ -29,6 +29,8 @@ RECORD_OVERHEAD_BYTES = 64
 
 
 class Batching(Protocol):
+    """A rule for where batches end."""
+
     @property
     def configured_size(self) -> int:
         """The batch size that is saved with a run."""
@@ -182,6 +184,7 @@ def _block_stretches(log: CheckedLog, length: int) -> DataFrame:
 
 
 def batch_sizes(spans: DataFrame) -> DataFrame:
+    """The ``record_count`` of each batch."""
     return spans.groupBy("batch_id").agg(F.sum("record_count").alias("record_count"))
 
 
@@ -193,6 +196,7 @@ def with_span_column(records: DataFrame, spans: DataFrame, column: str) -> DataF
 
 
 def with_batch_id(records: DataFrame, spans: DataFrame) -> DataFrame:
+    """The records that lie in the spans, each with its batch."""
     return with_span_column(records, spans, "batch_id")
 
 

@@ -18,6 +18,7 @@ class LineCounts(NamedTuple):
 
 
 def count_lines(lines: DataFrame, malformed: DataFrame) -> LineCounts:
+    """Counts a log, given its lines and those of them that are malformed."""
     rejected = malformed.count()
     return LineCounts(lines.count() - rejected, rejected)
 

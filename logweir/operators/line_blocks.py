@@ -19,6 +19,7 @@ _BLOCK_BITS = 14
 
 
 def with_line_block(lines: DataFrame) -> DataFrame:
+    """Adds the number of the block, within its file, that each line lies in."""
     return lines.withColumn("line_block", F.shiftright("line_number", _BLOCK_BITS))
 
 

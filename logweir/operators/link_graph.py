@@ -45,6 +45,8 @@ _Carry = Callable[[_Block, np.ndarray], np.ndarray]
 
 
 class _BlockedGraph:
+    """``senders`` has a row for each page and each block that holds some of its links."""
+
     def __init__(self, links: DataFrame, links_per_block: int):
         numbered = number_rows(links.withColumnRenamed("from_page", "page"), ["page", "to_page"], "number")
         self.links = numbered.withColumn("block", whole_quotient(F.col("number") - 1, links_per_block))

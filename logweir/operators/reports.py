@@ -1,7 +1,7 @@
 """The three reports of a run: daily traffic, top resources and hourly errors.
 
-Each is one pass of hash aggregation. Distinct hosts are exact: Spark first groups by key and host,
-which spreads a busy key over all tasks, and then counts. Text always compares exactly.
+All are hash aggregates that combine rows before the shuffle. Distinct hosts are exact: Spark first groups
+by key and host, which spreads a busy key over all tasks, and then counts. Text always compares exactly.
 """
 
 from collections.abc import Sequence
@@ -49,8 +49,14 @@ def most_requested(totals: DataFrame, item: str, count: int = TOP_COUNT) -> Data
 
 
 def top_resources(records: DataFrame, count: int = TOP_COUNT) -> DataFrame:
-    """The most requested resources."""
-    return most_requested(resource_totals(records), "resource_path", count)
+    """The most requested resources.
+
+    Counting requests needs hardly any shuffle. Counting hosts does, so it is done for the winners alone.
+    """
+    requested = records.groupBy("resource_path").agg(*volume())
+    winners = requested.orderBy(F.desc("request_count"), "resource_path").limit(count)
+    theirs = records.join(F.broadcast(winners), "resource_path").groupBy(*winners.columns)
+    return most_requested(theirs.agg(F.count_distinct("host").alias("distinct_host_count")), "resource_path", count)
 
 
 def hourly_errors(records: DataFrame, include_error_free: bool = False) -> DataFrame:

@@ -43,10 +43,12 @@ def find_runs(runs: DataFrame, run_id: str | None = None, backend: str | None =
 
 
 def latest_run(runs: DataFrame) -> DataFrame:
+    """The newest run, if there is any."""
     return runs.orderBy(*newest_first()).limit(1)
 
 
 def latest_run_per_backend(runs: DataFrame) -> DataFrame:
+    """The newest run of each back end. Names are compared exactly."""
     newest = F.max_by(F.struct(*runs.drop("backend").columns), F.struct("started_at", "run_id"))
     return runs.groupBy("backend").agg(newest.alias("run")).select("backend", "run.*")
 
@@ -73,6 +75,7 @@ def compare_latest_runs(runs: DataFrame, backends: Sequence[str]) -> DataFrame:
 
 
 def batch_strategy() -> Column:
+    """How a run was batched, as far as its ``batch_size`` tells."""
     return F.when(F.col("batch_size").isin(*FILE_BATCH_SIZES), "file-per-batch").otherwise("fixed-size")
 
 

@@ -49,6 +49,7 @@ def merge_spans(spans: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
 
 
 def with_timestamps(sessions: DataFrame) -> DataFrame:
+    """Turns the start and end of sessions from epoch seconds into timestamps."""
     return sessions.withColumns({edge: F.timestamp_seconds(edge) for edge in ("session_start", "session_end")})
 
 

@@ -1,4 +1,8 @@
-"""Traffic over time: roll-ups, the daily audience, outages and error spikes."""
+"""Traffic over time: roll-ups, the daily audience, outages and error spikes.
+
+On a busy site very many records share a date or a timestamp, so they are grouped by that text before it
+is parsed.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,7 +84,8 @@ def traffic_gaps(records: DataFrame, longer_than: int = HOUR) -> DataFrame:
 
     No such gap fits inside a slot of that length, so only each slot's first and last time matter.
     """
-    slots = with_instant(records).groupBy(slot_start(F.col("second"), longer_than).alias("slot"))
+    instants = with_instant(records.select("log_timestamp").distinct())
+    slots = instants.groupBy(slot_start(F.col("second"), longer_than).alias("slot"))
     edges = slots.agg(F.min("second").alias("first"), F.max("second").alias("last"))
     gaps = with_preceding(edges, ["slot"], MAXIMUM, {"previous": "last"}).select(
         F.timestamp_seconds("previous").alias("gap_start"),
@@ -94,9 +99,10 @@ def error_rate_spikes(
     records: DataFrame, baseline_hours: int = 24, factor: int = 3, min_errors: int = 5
 ) -> DataFrame:
     """UTC hours whose share of errors is more than ``factor`` times that of the hours before."""
-    per_hour = with_instant(records).groupBy(slot_start(F.col("second"), HOUR).alias("hour"))
-    hours = materialize(per_hour.agg(F.count_if(is_error()).alias("errors"), F.count("*").alias("requests")))
-    hour, errors, requests = F.col("hour"), F.col("errors"), F.col("requests")
+    stamps = records.groupBy("log_timestamp").agg(F.count_if(is_error()).alias("errors"), *volume())
+    per_hour = with_instant(stamps).groupBy(slot_start(F.col("second"), HOUR).alias("hour"))
+    hours = materialize(per_hour.agg(*summed("errors", "request_count")))
+    hour, errors, requests = F.col("hour"), F.col("errors"), F.col("request_count")
     following = F.sequence(hour + HOUR, hour + baseline_hours * HOUR, F.lit(HOUR))
     contributions = hours.withColumn("hour", F.explode(following)).groupBy("hour")
     baselines = contributions.agg(F.sum(errors).alias("past_errors"), F.sum(requests).alias("past_requests"))

@@ -33,6 +33,8 @@ _COMMON_NAME = {
 
 @dataclass(frozen=True)
 class Report:
+    """``name`` is saved as ``query_name``. The first ``key_length`` of the ``table_columns`` identify a row."""
+
     name: str
     title: str
     table_columns: tuple[str, ...]
@@ -79,6 +81,7 @@ def select_reports(names: Iterable[str] = ()) -> tuple[Report, ...]:
 
 
 def with_common_names(rows: DataFrame) -> DataFrame:
+    """Renames the columns that a report or a run table has other names for."""
     return rows.withColumnsRenamed(_COMMON_NAME)
 
 

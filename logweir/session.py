@@ -35,16 +35,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session on the same cluster with some SQL settings changed; the caller's stay as they are."""
-    child = spark.newSession()
-    inherited = child.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
-            child.conf.set(key, value)
-    return child
-
-
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Changes SQL settings for a moment, for example while a stream starts and takes its copy of them."""

@@ -11,6 +11,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed records of an earlier load."""
     return read_table(spark, data_dir, "access_records")
 
 

@@ -16,6 +16,8 @@ _ENTRY = "file string, line_number bigint, batch_id bigint, reason string, raw_l
 
 
 class Quarantine:
+    """Entries keep the key ``batch_id``, which is null because a malformed line belongs to no batch."""
+
     def __init__(self, path: SharedPath):
         self.table = Table(path, _ENTRY, "json", {"ignoreNullFields": "false"})
 

@@ -29,6 +29,8 @@ _COMPACTED_COMMITS = "_compacted_commits"
 
 
 class Table:
+    """Rows are cast to the declared schema by column name; other columns are left out."""
+
     def __init__(
         self,
         path: SharedPath,

@@ -9,6 +9,8 @@ from logweir.storage.result_store import ResultStore
 
 
 class Warehouse:
+    """Nothing is created until something is written."""
+
     def __init__(self, path: SharedPath):
         self.path = path
         self.results = ResultStore(path / "results")

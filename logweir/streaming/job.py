@@ -31,6 +31,8 @@ _STATE_SETTINGS = {
 
 
 class Input(NamedTuple):
+    """The rows that a job takes, and the column that orders a stored table of them by arrival."""
+
     schema: T.StructType
     arrival_column: str
 
@@ -90,6 +92,7 @@ class StreamJob(ABC):
 
 
 def commit_name(delivery: int) -> str:
+    """The name under which a delivery's rows are written, once, to each table."""
     return f"delivery-{delivery:06d}"
 
 

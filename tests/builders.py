@@ -78,3 +78,12 @@ def log_lines(spark: SparkSession, *files: Sequence[str]) -> DataFrame:
 
 def access_records(spark: SparkSession, records: Iterable[dict]) -> DataFrame:
     return frame(spark, ({"record_id": number, **row} for number, row in enumerate(records)), "access_records")
+
+
+def child_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like ``spark`` with some SQL settings changed."""
+    child = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items():
+        if child.conf.isModifiable(key):
+            child.conf.set(key, value)
+    return child

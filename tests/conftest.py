@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from logweir.session import build_session, child_session
+from logweir.session import build_session
 from logweir.storage.files import SharedPath
 from logweir.storage.warehouse import Warehouse
+from tests.builders import child_session
 from tests.odd_tables import odd_rows, write_tables
 
 pytest.register_assert_rewrite("tests.compare")

@@ -6,8 +6,7 @@ import pytest
 from logweir.operators import link_graph
 from logweir.operators.components import connected_components
 from logweir.plans import visitors, visitors_sql
-from logweir.session import child_session
-from tests.builders import frame
+from tests.builders import child_session, frame
 from tests.compare import assert_same_rows, database_over
 
 LINK_COLUMNS = "from_page string, to_page string, transition_count bigint"

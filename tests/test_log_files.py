@@ -9,9 +9,8 @@ import pytest
 from logweir.plans import etl, lines, shared_sql
 from logweir.plans.etl_sql import saved_reports_of
 from logweir.schemas import LOG_LINES
-from logweir.session import child_session
 from logweir.sources.log_paths import LARGEST_WHOLE_FILE, read_log_paths
-from tests.builders import arrow_table
+from tests.builders import arrow_table, child_session
 from tests.compare import assert_matches_sql, assert_same_rows, database_over, rows_of
 from tests.odd_tables import odd_rows
 

@@ -32,7 +32,6 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     ("query", "columns"),
     [
         (traffic.daily_traffic, "log_date status_code bytes_transferred"),
-        (traffic.top_resources, "host resource_path bytes_transferred"),
         (traffic.hourly_errors, "host log_date log_hour status_code"),
         (traffic.traffic_rollup, "host log_date log_hour status_code bytes_transferred"),
         (lines.malformed_top_reasons, "raw_line"),
@@ -43,6 +42,13 @@ def test_a_report_scans_its_columns_once(spark, data_dir, query, columns):
     assert re.findall(r"(\w+):", schema) == columns.split()
 
 
+def test_hosts_are_counted_only_for_the_top_resources(spark, data_dir):
+    plan = plan_of(traffic.top_resources(spark, data_dir))
+    scans = sorted(re.findall(r"(\w+):", schema) for schema in re.findall("ReadSchema: (.*)", plan))
+    assert scans == [["host", "resource_path"], ["resource_path", "bytes_transferred"]]
+    assert "BroadcastHashJoin" in plan
+
+
 def test_the_error_filter_reaches_the_scan(spark, data_dir):
     assert "GreaterThanOrEqual(status_code,400)" in plan_of(traffic.hourly_error_hosts(spark, data_dir))
 
