@@ -1,12 +1,13 @@
 """A seasonal forecast of hourly requests: the level of the weekday times the share of the hour.
 
-Levels are medians of daily totals, so that outages and one-off busy days do not move them. Each day
-counts half as much as one four weeks later, which lets the forecast follow a growing or shrinking site.
+Levels are medians of daily totals and shares are averaged day by day, so that an outage or a flood of
+requests hardly moves either. Each day counts half as much as one four weeks later, which lets the
+forecast follow a growing or shrinking site.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.models.holdout import split_latest_dates
@@ -37,9 +38,11 @@ class TrafficForecast:
         days = weighted.groupBy("log_date", "weight").agg(F.sum("total_requests").alias("requests"))
         weekdays = days.withColumn("weekday", F.weekday("log_date")).rollup("weekday")
         levels = dict(weekdays.agg(F.percentile("requests", 0.5, F.col("weight"))).collect())
-        volumes = dict(weighted.groupBy("log_hour").agg(F.sum(F.col("weight") * F.col("total_requests"))).collect())
-        any_day, all_hours = levels.get(None, 0.0), sum(volumes.values()) or 1
-        return cls([levels.get(day, any_day) for day in WEEKDAYS], [volumes.get(hour, 0) / all_hours for hour in HOURS])
+        share_of_day = F.col("total_requests") / F.sum("total_requests").over(Window.partitionBy("log_date"))
+        per_hour = weighted.withColumn("share", share_of_day * F.col("weight")).groupBy("log_hour")
+        shares = dict(per_hour.sum("share").collect())
+        any_day, all_hours = levels.get(None, 0.0), sum(shares.values()) or 1
+        return cls([levels.get(day, any_day) for day in WEEKDAYS], [shares.get(hour, 0) / all_hours for hour in HOURS])
 
     def predict(self, dates: DataFrame) -> DataFrame:
         """``predicted_requests`` for the 24 hours of each ``log_date``."""

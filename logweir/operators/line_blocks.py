@@ -57,7 +57,7 @@ class LineIndex:
 
         ``overlaps`` pairs rows of ``blocks`` with a ``batch_id`` and that batch's ``first_record_number``
         and ``record_count``. The result has the ``record_count``, ``first_line`` and ``last_line`` of the
-        records that both share, and all the ``malformed_before`` that first line.
+        records that both share, the records ``earlier_in_batch``, and all lines ``malformed_before`` them.
         """
         offset = F.col("first_record_number") - 1 - F.col("records_before")
         start, end = F.greatest(offset, F.lit(0)), F.least(offset + F.col("record_count"), "block_records")
@@ -67,6 +67,7 @@ class LineIndex:
             *BLOCK,
             "batch_id",
             (end - start).alias("record_count"),
+            (start - offset).alias("earlier_in_batch"),
             first_line.alias("first_line"),
             last_line.alias("last_line"),
             (F.col("malformed_before") + rejected_here).alias("malformed_before"),

@@ -4,7 +4,7 @@ A proxy host, the home page or one huge file can each account for a third of a t
 keys are salted, so all other rows are shuffled once and nothing else is replicated.
 """
 
-import math
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from logweir.storage.scratch import materialize
 
 ROWS_PER_SALT = 20_000
-MAX_SALTS = 4096
 
-# A key that is not among the most frequent 256 has less than 1/256 of the rows.
-MAX_HOT_KEYS = 256
+# A hot key is spread over the first of these numbers of salts that is enough for it, or else the last.
+SALT_COUNTS = (8, 64, 512, 4096, 32768)
+
+# A key that is not among the most frequent 10,000 has less than 0.01% of the rows.
+MAX_HOT_KEYS = 10_000
 
 
 def salted_join(
@@ -34,11 +36,13 @@ def salted_join(
     """
     sizes = lookup.select(key, F.col(row_count).alias("count")) if row_count else rows.groupBy(key).count()
     hottest = sizes.where(F.col("count") > rows_per_salt).select(F.xxhash64(key), "count")
-    hot = dict(hottest.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+    hot = hottest.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
     if not hot:
         return rows.join(lookup, key, how)
-    salt_counts = [min(math.ceil(count / rows_per_salt), MAX_SALTS) for count in hot.values()]
-    salts = F.coalesce(F.map_from_arrays(F.lit(list(hot)), F.lit(salt_counts))[F.xxhash64(key)], F.lit(1))
+    tiers = defaultdict(list)
+    for key_hash, count in hot:
+        tiers[next((tier for tier in SALT_COUNTS if tier * rows_per_salt >= count), SALT_COUNTS[-1])].append(key_hash)
+    salts = F.coalesce(*(F.when(F.xxhash64(key).isin(hashes), tier) for tier, hashes in tiers.items()), F.lit(1))
     # The salt is a function of the row, so a task that is run again sends every row the same way.
     spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

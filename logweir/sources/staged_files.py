@@ -1,11 +1,10 @@
 """Staged batches: UTF-8 files of tab-separated records without a header."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import whole_quotient
 from logweir.operators.batches import with_span_column
-from logweir.operators.line_blocks import BLOCK
 from logweir.operators.parsing import INPUT_ORDER
 from logweir.operators.staged import staged_line
 from logweir.storage.files import SharedPath
@@ -22,8 +21,7 @@ def write_batch_files(
     A batch of more than about ``lines_per_file`` lines goes on in ``batch_000001.000001`` and so on, so
     that the batch of one huge log file is not the work of one task.
     """
-    lines_before = F.sum("record_count").over(Window.partitionBy("batch_id").orderBy(*BLOCK)) - F.col("record_count")
-    sequel = whole_quotient(lines_before, lines_per_file)
+    sequel = whole_quotient(F.col("earlier_in_batch"), lines_per_file)
     suffix = F.when(sequel > 0, F.format_string(".%06d", sequel)).otherwise("")
     with ScratchTable(spans.withColumn("batch", F.format_string("batch_%06d%s", "batch_id", suffix))) as named:
         lines = with_span_column(records.select(*INPUT_ORDER, staged_line().alias("line_text")), named, "batch")

@@ -77,6 +77,12 @@ def test_a_weekly_rhythm_is_forecast_despite_a_freak_day_and_odd_dates(spark):
         assert predicted == pytest.approx(actual)
 
 
+def test_a_flood_in_one_past_hour_hardly_moves_the_forecast(spark):
+    steady = [record(second=day * DAY + hour * 3600) for day in range(56) for hour in (8, 9) * 10]
+    hours = rows_of(forecast.backtest(access_records(spark, steady + [record(second=30 * DAY)] * 3000)))
+    assert max(abs(predicted - actual) for _, _, actual, predicted in hours) < 1
+
+
 def test_held_out_counts_do_not_influence_the_forecast(spark):
     days = [record(second=day * DAY + 3600 * (day % 2)) for day in range(12)]
     busier = days + [record(second=11 * DAY + 7200)] * 30

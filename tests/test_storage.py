@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweir.operators.parsing import malformed_lines
+from logweir.storage.files import SharedPath
 from logweir.storage.keyed_table import KeyedTable
 from logweir.storage.quarantine import Quarantine
 from logweir.storage.scratch import CHECKPOINT_SETTING, ScratchTable, scratch_folder
@@ -19,6 +20,21 @@ def failing_rows(spark):
     return spark.range(8, numPartitions=4).withColumn("id", fails_at_the_end)
 
 
+def test_a_small_file_is_replaced_even_where_a_plain_rename_refuses(folder, monkeypatch):
+    class NeverRenames:
+        def __init__(self, system):
+            self._system = system
+
+        def __getattr__(self, name):
+            return (lambda *paths: False) if name == "rename" else getattr(self._system, name)
+
+    (folder / "note").write_text("first")
+    hadoop = SharedPath._hadoop
+    monkeypatch.setattr(SharedPath, "_hadoop", lambda path: (NeverRenames(hadoop(path)[0]), hadoop(path)[1]))
+    (folder / "note").write_text("s\xe9cond")
+    assert folder.names() == ["note"] and (folder / "note").read_text() == "s\xe9cond"
+
+
 def test_a_named_append_happens_once(spark, folder):
     table = Table(folder, "id bigint")
     assert [table.append(spark.range(2), name) for name in ("a/b c", "a/b c", "other")] == [2, 0, 2]
@@ -60,6 +76,15 @@ def test_files_of_earlier_writers_are_never_removed(spark, folder, tmp_path):
     assert [version.name for version in table.superseded()] == ["v000001", "v000002", "v000003"]
 
 
+def test_compaction_merges_files_and_remembers_the_appends(spark, folder):
+    table = Table(folder, "id bigint")
+    for name in "abc":
+        table.append(spark.range(4), name)
+    table.compact_if_fragmented(most_folders=2)
+    assert len(table.read().inputFiles()) == 1 and table.read().count() == 12
+    assert table.append(spark.range(4), "b") == 0
+
+
 def test_upserts_and_their_names_survive_compaction(spark, folder):
     columns = "key string, value int"
     table = KeyedTable(folder, columns, ["key"], compact_after=2)
