@@ -23,12 +23,10 @@ def save_report_rows(store: ResultStore, rows: DataFrame) -> DataFrame:
     with ScratchTable(rows.withColumn("error_rate", F.col("written_rate"))) as offered:
         offers = materialize(_judge(store, offered))
         accepted = offers.where(F.col("outcome") == "saved")
-        # A report that was refused whole has no saved rows, but must not be set aside twice.
-        fresh = accepted.join(store.set_aside.read(), _REPORT, "left_anti")
 
         def save(report: Report) -> None:
             is_this = F.col("query_name") == report.name
-            runs = fresh.where(is_this).select("run_id", "backend", "offered_rows")
+            runs = accepted.where(is_this).select("run_id", "backend", "offered_rows")
             store.save_report(report, salted_join(offered.where(is_this), runs, "run_id", row_count="offered_rows"))
 
         concurrently(rows.sparkSession, *(partial(save, report) for report in REPORTS))

@@ -83,21 +83,20 @@ class ResultStore:
     def save_report(self, report: Report, rows: DataFrame, name: str | None = None) -> int:
         """Adds report rows that have a ``run_id`` and a ``backend``, and returns how many fitted the table.
 
-        The others are set aside with the reason.
+        The others are set aside with the reason, once for each run's report.
         """
         with ScratchTable(fit_to_table(rows, report)) as fitted:
-            refused = F.isnotnull("refusal")
-            if count := self.set_aside.append(fitted.where(refused), name and f"{name}-{report.name}"):
+            fits = F.isnull("refusal")
+            refused = fitted.where(~fits).join(self.set_aside.read(), ["run_id", "query_name"], "left_anti")
+            if count := self.set_aside.append(refused):
                 logger.warning("set aside %d rows that %s cannot hold", count, report.table)
-            return self.append(report.table, fitted.where(~refused), name)
+            return self.append(report.table, fitted.where(fits), name)
 
-    def require_new_run(self, run_id: str) -> None:
+    def save_run(self, run_id: str, row: DataFrame) -> None:
+        """Adds a run's row to ``etl_runs``, and refuses a run id that is there already."""
         if not find_runs(self.read("etl_runs"), run_id).isEmpty():
             raise ValueError(f"run {run_id} is saved already")
-
-    def save_run(self, run_id: str, row: DataFrame) -> None:
-        self.require_new_run(run_id)
-        self.tables["etl_runs"].append(row, run_id)
+        self.tables["etl_runs"].append(row)
 
     def delete_runs(self, runs: DataFrame) -> None:
         """Removes the runs with the given ``run_id`` values and all their rows.

@@ -28,6 +28,10 @@ def store(spark, folder) -> ResultStore:
     return filled
 
 
+def stop(*arguments, **options):
+    raise OSError("stopped")
+
+
 def run_ids(store: ResultStore, table: str) -> list[str]:
     return sorted(run_id for (run_id,) in rows_of(store.read(table).select("run_id")))
 
@@ -49,9 +53,6 @@ def test_validation_looks_at_the_stored_columns(spark, folder, store):
 
 
 def test_a_stopped_deletion_is_finished_by_repeating_it(store, monkeypatch):
-    def stop(*arguments, **options):
-        raise OSError("stopped")
-
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(store.tables["etl_runs"], "replace", stop)
         store.delete_runs_older_than(90)
@@ -113,6 +114,17 @@ def test_a_second_offer_of_report_lines_changes_no_table(spark, store):
     assert offer() == first
 
 
+def test_an_offer_that_stopped_after_setting_rows_aside_can_be_finished(spark, store, monkeypatch):
+    texts = ["2022-01-01\t0\t1\t1\t1.0\t1", "2022-13-01\t0\t1\t1\t1.0\t1"]
+    lines = frame(spark, [("new", "q3", number, text) for number, text in enumerate(texts)], "result_lines")
+    rows = fitting_rows(parse_report_lines(lines))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(store.tables["run_hourly_errors"], "append", stop)
+        save_report_rows(store, rows)
+    assert rows_of(save_report_rows(store, rows)) == [("new", "q3", "saved", 2, 1, 1, Decimal(1))]
+    assert store.set_aside.read().count() == 1
+
+
 def test_appended_rows_get_new_ids(spark, store):
     store.append("run_daily_traffic", store.read("run_daily_traffic").repartition(3))
     assert store.read("run_daily_traffic").select("id").distinct().count() == 8
