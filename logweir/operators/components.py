@@ -67,10 +67,16 @@ def _collapse_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for edges in batches:
         nodes = pc.unique(pa.concat_arrays(edges.columns)).sort()
         high, low = (pc.index_in(end, nodes).to_numpy() for end in edges.columns)
-        lowest = np.arange(len(nodes))
-        while (lowest[high] != lowest[low]).any():
-            np.minimum.at(lowest, np.maximum(lowest[high], lowest[low]), np.minimum(lowest[high], lowest[low]))
-            while (lowest[lowest] != lowest).any():
-                lowest = lowest[lowest]
+        lowest = lowest_connected(len(nodes), high, low)
         stars = pa.record_batch({"high": nodes, "low": nodes.take(lowest)})
         yield stars.filter(lowest != np.arange(len(nodes)))
+
+
+def lowest_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For nodes 0 to ``count - 1`` and the edges that one task holds: the lowest node that each is connected to."""
+    lowest = np.arange(count)
+    while (lowest[one] != lowest[other]).any():
+        np.minimum.at(lowest, np.maximum(lowest[one], lowest[other]), np.minimum(lowest[one], lowest[other]))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+    return lowest

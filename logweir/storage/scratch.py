@@ -1,11 +1,16 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table, unlike a cached one, outlives any executor, ends the lineage of iterative jobs and
-tells the optimizer its true size. Scratch folders are removed when the application ends.
+tells the optimizer its true size. A scratch folder is removed when the ``scratch_scope`` around it
+ends, or else when the application does.
 """
 
 import tempfile
-from functools import cache
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +19,14 @@ from logweir.storage.files import OwnedPath, SharedPath
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Small row groups let the output of one large task be read by many.
-_ROW_GROUP_BYTES = 8 * 1024 * 1024
+_WRITE_OPTIONS = {"parquet.block.size": str(8 * 1024 * 1024)}
 
+_DROP_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITERS: Counter[SparkSession] = Counter()
+_SETTING_BEFORE: dict[SparkSession, str] = {}
+_WRITERS_LOCK = threading.Lock()
 
-@cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="logweir-")
+_SCOPE: ContextVar[list[OwnedPath] | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -28,24 +35,73 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return _local_root()
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession) -> OwnedPath:
-    """A new empty folder that lasts until the application ends."""
+    """A new empty folder that lasts until the enclosing scope or the application ends."""
     folder = SharedPath(spark, _shared_root(spark)).new_folder("logweir")
     folder.remove_at_exit()
+    if (made := _SCOPE.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Removes, on leaving, every scratch table made inside. For jobs that store all their results."""
+    made: list[OwnedPath] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Once a table is written, nothing reads the shuffles behind it, so Spark may drop their files at once."""
+    with _WRITERS_LOCK:
+        if not _WRITERS[spark]:
+            _SETTING_BEFORE[spark] = spark.conf.get(_DROP_SHUFFLES_SETTING)
+            spark.conf.set(_DROP_SHUFFLES_SETTING, "true")
+        _WRITERS[spark] += 1
+    try:
+        yield
+    finally:
+        with _WRITERS_LOCK:
+            _WRITERS[spark] -= 1
+            if not _WRITERS[spark]:
+                del _WRITERS[spark]
+                spark.conf.set(_DROP_SHUFFLES_SETTING, _SETTING_BEFORE.pop(spark))
+
+
 class ScratchTable:
-    """The rows of a DataFrame, computed once. As a context manager it removes them afterwards."""
+    """The rows of a DataFrame, computed once. As a context manager it removes them afterwards.
+
+    With ``bucket_by``, later joins and groupings on that column do not shuffle ``rows``. Each task
+    writes a file for every bucket that it meets, so the rows should arrive clustered by the column.
+    """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, bucket_by: str | None = None, options: Mapping[str, str] | None = None):
+        spark = rows.sparkSession
         self._schema = rows.schema
-        self._folder = scratch_folder(rows.sparkSession)
-        rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._folder.uri)
-        self.rows = self.read(rows.sparkSession)
+        self._folder = scratch_folder(spark)
+        writer = rows.write.mode("append").format("parquet").options(**{**_WRITE_OPTIONS, **(options or {})})
+        if bucket_by is None:
+            with _dropping_shuffles(spark):
+                writer.save(self._folder.uri)
+            self.rows = self.read(spark)
+            return
+        # Only the catalog can describe buckets. The table is external, so dropping its name keeps the files.
+        name = self._folder.name.replace("-", "_")
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        with _dropping_shuffles(spark):
+            writer.bucketBy(buckets, bucket_by).saveAsTable(name, path=self._folder.qualified())
+        self.rows = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as a DataFrame of any session of the application."""
