@@ -4,29 +4,32 @@ import argparse
 import importlib
 import logging
 import sys
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.jobs.etl import ROUTES, EtlJob
-from logweir.jobs.resumable_load import ResumableLoad
+from logweir.jobs.etl import ROUTES, EtlJob, backend_of
+from logweir.jobs.expiry import RETAINED_DATES, TrafficArchive, expire_records
+from logweir.jobs.progress import Progress, ProgressLines
+from logweir.jobs.resumable_load import ResumableLoad, Waves
 from logweir.operators import run_audit, run_display, run_history
-from logweir.operators.batches import DEFAULT_BATCH_SIZE, AdaptiveBatches, FixedBatches, batching_for
+from logweir.operators.batches import DEFAULT_BATCH_SIZE, AdaptiveBatches, batching_for
 from logweir.report_kinds import select_reports
+from logweir.schemas import RUN_TABLES
 from logweir.session import build_session
 from logweir.sources.csv_export import CsvExport
 from logweir.sources.database import JdbcDatabase, publish_runs
-from logweir.sources.log_paths import read_log_paths
+from logweir.sources.log_input import ListedFiles
 from logweir.sources.tables import read_run_tables
 from logweir.storage.files import SharedPath
-from logweir.storage.result_store import ResultStore
 from logweir.storage.warehouse import Warehouse
 from logweir.streaming import ingest, reports, sessions
 from logweir.streaming.inbox import Inbox
 
 STREAM_JOBS = {
     "ingest": ingest.LineIngest,
-    "progress": ingest.IngestProgress,
+    "watch": ingest.FileIngest,
     "distinct-records": ingest.DistinctRecords,
     "daily-traffic": reports.DailyTraffic,
     "top-resources": reports.TopResources,
@@ -56,27 +59,39 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _run(spark: SparkSession, options: Options) -> None:
-    """Run reports over plain and gzip log files and save the run."""
+    """Run reports over plain and gzip log files and save the run; repeat it with its id to resume."""
     if options.report_only:
-        return _report(spark, options)
+        backend = options.backend or (options.route and backend_of(options.route))
+        return _report(spark, Options(**{**vars(options), "backend": backend}))
     if not options.files:
         raise ValueError("name at least one log file")
     if options.max_batch_bytes:
         batching = AdaptiveBatches(options.max_batch_bytes, options.batch_size)
     else:
         batching = batching_for(options.batch_size)
-    job = EtlJob(_warehouse(spark, options), options.route, batching, select_reports(options.query), options.keep)
-    summary = job.run_files(options.files)
+    chosen, run_id = select_reports(options.query), options.run_id or str(uuid.uuid4())
+    waves, progress = _waves_and_progress(options)
+    job = EtlJob(_warehouse(spark, options), options.route or "stored", batching, chosen, options.keep, waves, progress)
+    if options.progress:
+        print(f"if this run stops, resume it with --run-id {run_id}", file=sys.stderr)
+    summary = job.run_files(options.files, run_id)
     for name, value in vars(summary).items():
         print(f"{name}: {value}")
     if options.report:
-        _report(spark, Options(**{**vars(options), "run_id": summary.run_id}))
+        _report(spark, Options(**{**vars(options), "run_id": run_id, "backend": None}))
 
 
 def _load(spark: SparkSession, options: Options) -> None:
     """Replace the record store with the records of log files; repeat the command to resume."""
-    lines = read_log_paths(spark, options.files).name_corrupt_files().lines()
-    ResumableLoad(_warehouse(spark, options), options.run_id, FixedBatches(options.batch_size)).attempt(lines)
+    files, batching = ListedFiles(spark, options.files), batching_for(options.batch_size)
+    ResumableLoad(_warehouse(spark, options), options.run_id, files, batching, *_waves_and_progress(options)).run()
+
+
+def _expire(spark: SparkSession, options: Options) -> None:
+    """Archive the daily totals of old dates, drop their records, and list the folders that are no longer read."""
+    warehouse = _warehouse(spark, options)
+    expire_records(warehouse.record_store(), TrafficArchive(warehouse.archive), options.keep_dates)
+    _list_superseded(warehouse)
 
 
 def _report(spark: SparkSession, options: Options) -> None:
@@ -85,7 +100,7 @@ def _report(spark: SparkSession, options: Options) -> None:
     sections = run_display.whole_report(tables, options.run_id, options.backend)
     for title, rows in sections.items():
         print(title)
-        _show(rows if title == "Run" else rows.drop("id", "run_id"), vertical="position" not in rows.columns)
+        _show(rows if title == "Run" else rows.drop("id", "run_id"), options.rows, vertical="position" not in rows.columns)
     if options.csv:
         _write_csv(spark, options.csv, {**tables, "etl_runs": sections["Run"]})
 
@@ -98,7 +113,8 @@ def _runs(spark: SparkSession, options: Options) -> None:
 
 def _compare(spark: SparkSession, options: Options) -> None:
     """Put the newest runs of some back ends side by side."""
-    _show(run_history.compare_latest_runs(_run_tables(spark, options)["etl_runs"], options.backends))
+    runs = _run_tables(spark, options)["etl_runs"]
+    _show(run_history.compare_latest_runs(runs, options.backends), len(options.backends))
 
 
 def _export(spark: SparkSession, options: Options) -> None:
@@ -143,14 +159,14 @@ def _delete(spark: SparkSession, options: Options) -> None:
         store.delete_run(options.run_id)
     else:
         store.delete_runs_older_than(options.older_than)
-    _list_superseded(store)
+    _list_superseded(_warehouse(spark, options))
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
     """Merge the small files of the run tables, and list the folders that are no longer read."""
-    store = _warehouse(spark, options).results
-    store.compact()
-    _list_superseded(store)
+    warehouse = _warehouse(spark, options)
+    warehouse.results.compact()
+    _list_superseded(warehouse)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -161,7 +177,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
         job.catch_up(inbox)
         job.result().show(options.rows, truncate=False)
     else:
-        job.start(inbox, processingTime=options.every).awaitTermination()
+        job.follow(inbox, options.every)
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -186,22 +202,25 @@ def _run_tables(spark: SparkSession, options: Options) -> dict[str, DataFrame]:
     return _warehouse(spark, options).results.read_all()
 
 
-def _show(rows: DataFrame, vertical: bool = False) -> None:
-    count = rows.count()
-    if count:
-        rows.show(count, truncate=False, vertical=vertical)
-    else:
+def _waves_and_progress(options: Options) -> tuple[Waves, Progress]:
+    return Waves(options.wave_lines), ProgressLines(options.progress_every) if options.progress else Progress()
+
+
+def _show(rows: DataFrame, most: int, vertical: bool = False) -> None:
+    if rows.isEmpty():
         print("(no rows)\n")
+    else:
+        rows.show(most, truncate=False, vertical=vertical)
 
 
-def _list_superseded(store: ResultStore) -> None:
-    for table in store.every_table():
+def _list_superseded(warehouse: Warehouse) -> None:
+    for table in (*warehouse.results.every_table(), warehouse.record_store(), TrafficArchive(warehouse.archive).table):
         for folder in table.superseded():
             print(f"superseded: {folder}")
 
 
 def _require_passed(checks: DataFrame) -> None:
-    _show(checks)
+    _show(checks, len(RUN_TABLES))
     failed = [row.table_name for row in checks.where("not passed").collect()]
     if failed:
         raise CheckFailed(f"these tables did not pass: {', '.join(failed)}")
@@ -210,7 +229,7 @@ def _require_passed(checks: DataFrame) -> None:
 def _write_csv(spark: SparkSession, folder: str, tables: run_history.RunTables) -> None:
     export = CsvExport(SharedPath(spark, folder))
     for report, count in export.write(tables).items():
-        print(f"{count} rows in {export.tables[report].location()}")
+        print(f"{count} rows in {export.folders[report].path}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -227,7 +246,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run, load, report, runs = map(command, (_run, _load, _report, _runs))
     run.add_argument("files", nargs="*", help="log files, in the order in which they count")
-    run.add_argument("--route", choices=ROUTES, default="stored")
+    run.add_argument("--route", choices=ROUTES, help="stored by default; with --report-only, whose run to show")
     run.add_argument("--batch-size", "-b", type=int, default=DEFAULT_BATCH_SIZE, help="0 or -1: one per file")
     run.add_argument("--max-batch-bytes", type=int, help="also end a batch at this estimated size")
     run.add_argument("--query", "-q", action="append", default=[], help="q1, q2, q3 or all; may be repeated")
@@ -237,9 +256,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("files", nargs="+")
     load.add_argument("--run-id", required=True, help="the name under which the load can be resumed")
     load.add_argument("--batch-size", "-b", type=int, default=DEFAULT_BATCH_SIZE)
+    for loading in (run, load):
+        loading.add_argument("--wave-lines", type=int, help="save progress about every so many lines")
+        loading.add_argument("--progress-every", type=int, default=10, metavar="BATCHES")
+        loading.add_argument("--no-progress", dest="progress", action="store_false", help="show no progress")
     for reporting in (run, report):
         reporting.add_argument("--csv", metavar="FOLDER", help="also export the report that is shown")
-    for choosing in (report, runs):
+        reporting.add_argument("--rows", type=int, default=10_000, help="the most rows to print of each report")
+    for choosing in (run, report, runs):
         choosing.add_argument("--run-id")
         choosing.add_argument("--backend")
 
@@ -250,6 +274,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_validate)
     command(_audit)
     command(_compact)
+    command(_expire).add_argument("--keep-dates", type=int, default=RETAINED_DATES, help="how many dates stay")
     doomed = command(_delete).add_mutually_exclusive_group(required=True)
     doomed.add_argument("--run-id")
     doomed.add_argument("--older-than", type=int, metavar="DAYS", help="counted back from the newest run")
@@ -260,7 +285,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox")
     stream.add_argument("--log-files", action="store_true", help="the inbox gets log files, not Parquet")
     stream.add_argument("--max-files", type=int, help="the most files to take in at a time")
-    stream.add_argument("--every", default="1 minute", help="how often to look for new files")
+    stream.add_argument("--every", type=float, default=60, metavar="SECONDS", help="how often to look for new files")
     stream.add_argument("--once", action="store_true", help="take in what has arrived, then stop")
     query.add_argument("name")
     query.add_argument("data_dir")

@@ -1,34 +1,42 @@
 """The ETL run: parse a log, compute the chosen reports and save them with the run's metadata.
 
-A run can take one of three routes from lines to reports:
+A run can take one of three routes from lines to reports. Each parses the log once.
 
 ``stored``
-    loads the records into the record store and reports from there.
+    loads the records into the record store, in one shuffle, and reports from there.
 ``direct``
-    reports straight from the lines, through report files, and also lists hours without errors.
+    keeps only the fields that reports read, shuffles no record, and also lists hours without errors.
 ``staged``
-    writes tab-separated batch files and reports from those, through report files.
+    writes tab-separated batch files, in one shuffle, and reports from those.
+
+The last two pass their reports through report files. A run that fails is finished by running it again under its
+id: nothing is saved twice, and the ``stored`` route does not load again what it has stored.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from logweir.jobs.run import Run, RunSummary
+from logweir.jobs.checkpoint import CheckpointFile
+from logweir.jobs.progress import Progress
+from logweir.jobs.resumable_load import ResumableLoad, Waves
+from logweir.jobs.run import BatchTiming, Run, RunSummary, time_batches
 from logweir.operators import reports, staged
-from logweir.operators.batches import Batching, FixedBatches, batch_sizes, with_batch_id
-from logweir.operators.checked_log import CheckedLog
+from logweir.operators.batches import Batching, FixedBatches
+from logweir.operators.checked_log import ParsedLog
 from logweir.report_kinds import DAILY_TRAFFIC, HOURLY_ERRORS, REPORTS, TOP_RESOURCES, Report
+from logweir.schemas import RECORD_FIELDS
 from logweir.session import concurrently
-from logweir.sources.log_files import LogFiles, unpack_uploads
-from logweir.sources.log_paths import read_log_paths
+from logweir.sources.log_input import LineTable, ListedFiles, LogInput, Uploads
 from logweir.sources.report_files import ReportFiles
-from logweir.sources.staged_files import read_batch_files, write_batch_files
+from logweir.sources.staged_files import read_batch_lines, write_batch_files
 from logweir.storage.files import SharedPath
-from logweir.storage.scratch import ScratchTable
+from logweir.storage.scratch import materialize, scratch_scope
 from logweir.storage.warehouse import Warehouse
 
 Computations = Mapping[Report, Callable[[DataFrame], DataFrame]]
@@ -46,99 +54,118 @@ FROM_STAGED_ROWS: Computations = {
 ROUTES = ("stored", "direct", "staged")
 
 
+def backend_of(route: str) -> str:
+    """The back end under which runs of a route are saved."""
+    return f"spark-{route}"
+
+
 @dataclass(frozen=True)
 class EtlJob:
-    """``keep`` keeps what the route wrote on the way: the record store, or the staged and report files."""
+    """``keep`` keeps what the route wrote on the way: the record store, or the staged and report files.
+
+    Without a ``run_id`` a run gets a new one.
+    """
 
     warehouse: Warehouse
     route: str = "stored"
     batching: Batching = FixedBatches()
     reports: Sequence[Report] = REPORTS
     keep: bool = False
+    waves: Waves = Waves()
+    progress: Progress = Progress()
 
     def __post_init__(self):
         if self.route not in ROUTES:
             raise ValueError(f"unknown route: {self.route}")
 
-    def run(self, lines: DataFrame) -> RunSummary:
+    def run(self, lines: DataFrame, run_id: str | None = None) -> RunSummary:
         """Runs over a table of lines (``file_id``, ``file_name``, ``line_number``, ``raw_line``)."""
-        return self._complete(self._begin(), lines)
+        return self._attempt(partial(LineTable, lines), run_id)
 
-    def run_files(self, paths: Sequence[str]) -> RunSummary:
+    def run_files(self, paths: Sequence[str], run_id: str | None = None) -> RunSummary:
         """Runs over plain and gzip files in the order listed. A missing file is refused before any write."""
-        return self._complete_files(self._begin(), read_log_paths(self.warehouse.path.spark, paths))
+        return self._attempt(partial(ListedFiles, self.warehouse.path.spark, paths), run_id)
 
-    def run_uploads(self, uploads: DataFrame) -> RunSummary:
+    def run_uploads(self, uploads: DataFrame, run_id: str | None = None) -> RunSummary:
         """Runs over files held in a table (``upload_id``, ``file_name``, ``file_bytes``)."""
-        return self._complete_files(self._begin(), unpack_uploads(uploads))
-
-    def _begin(self) -> Run:
-        return Run(self.warehouse.results, f"spark-{self.route}")
-
-    def _complete_files(self, run: Run, files: LogFiles) -> RunSummary:
-        return self._complete(run, files.name_corrupt_files().lines())
+        return self._attempt(partial(Uploads, uploads), run_id)
 
-    def _complete(self, run: Run, lines: DataFrame) -> RunSummary:
-        spark = lines.sparkSession
+    def _attempt(self, open_input: Callable[[], LogInput], run_id: str | None) -> RunSummary:
+        run = Run(self.warehouse.results, backend_of(self.route), run_id)
+        if run_id is not None and not CheckpointFile(self.warehouse.checkpoints, run_id).read():
+            self.warehouse.results.refuse_known_run(run_id)
         route = {"stored": self._through_store, "direct": self._direct, "staged": self._through_batch_files}
-        fields = reports.REPORT_FIELDS if self.route == "direct" else ()
-        log, _ = concurrently(spark, partial(CheckedLog, lines, fields), self.warehouse.results.create)
-        with log:
-            batch_count, counts, *_ = concurrently(
-                spark,
-                lambda: route[self.route](run, log),
-                lambda: log.counts,
-                lambda: run.save_malformed(log.malformed),
-                lambda: self.warehouse.quarantine.flush(log.malformed, run.run_id),
-            )
-        return run.finish(counts, batch_count, self.batching.configured_size)
-
-    def _through_store(self, run: Run, log: CheckedLog) -> int:
-        store = self.warehouse.record_store()
-        try:
-            with ScratchTable(self.batching.spans(log)) as spans:
-                store.replace(with_batch_id(log.records(), spans))
-                return self._save(run, batch_sizes(spans), store.read(), FROM_RECORDS)
-        finally:
-            if not self.keep:
-                store.remove_own_writes()
-
-    def _direct(self, run: Run, log: CheckedLog) -> int:
+        settings = " ".join([self.route, *(report.name for report in self.reports)])
+        with scratch_scope():
+            source = open_input()
+            load = ResumableLoad(self.warehouse, run.run_id, source, self.batching, self.waves, self.progress, settings)
+            run.began_no_later_than(datetime.fromisoformat(load.checkpoint.created_at))
+            summary = route[self.route](run, load)
+        load.finish()
+        if self.route == "stored" and not self.keep:
+            load.store.drop_rows()
+        return summary
+
+    def _through_store(self, run: Run, load: ResumableLoad) -> RunSummary:
+        log = load.into_store()
+        if self.keep:
+            load.store.save_spans(self.batching.spans(log))
+        return self._save(run, load, log, log.records(), FROM_RECORDS)
+
+    def _direct(self, run: Run, load: ResumableLoad) -> RunSummary:
+        log = load.into_scratch(reports.REPORT_FIELDS)
         compute = {**FROM_RECORDS, HOURLY_ERRORS: partial(reports.hourly_errors, include_error_free=True)}
         with self._work_folder(run) as folder:
-            return self._save(run, self.batching.batches(log), log.stored_fields, compute, folder)
+            return self._save(run, load, log, log.records(), compute, folder)
 
-    def _through_batch_files(self, run: Run, log: CheckedLog) -> int:
-        with self._work_folder(run) as folder, ScratchTable(self.batching.spans(log)) as spans:
-            write_batch_files(log.records(), spans, folder / "batches")
-            typed = staged.with_staged_fields(read_batch_files(folder / "batches"))
+    def _through_batch_files(self, run: Run, load: ResumableLoad) -> RunSummary:
+        log = load.into_scratch(RECORD_FIELDS)
+        with self._work_folder(run) as folder:
+            write_batch_files(log.records(), self.batching.spans(log), folder / "batches")
+            typed = staged.with_staged_fields(read_batch_lines(folder / "batches"))
             # The check and each report would otherwise split the same text again.
-            with ScratchTable(typed.select("batch_file_id", "field_count", *reports.REPORT_FIELDS)) as rows:
-                staged.warn_if_unusable(staged.file_faults(rows))
-                return self._save(run, batch_sizes(spans), rows, FROM_STAGED_ROWS, folder)
+            rows = materialize(typed.select("batch_file_id", "field_count", *reports.REPORT_FIELDS))
+            staged.warn_if_unusable(staged.file_faults(rows))
+            return self._save(run, load, log, rows, FROM_STAGED_ROWS, folder)
 
     def _save(
         self,
         run: Run,
-        batches: DataFrame,
+        load: ResumableLoad,
+        log: ParsedLog,
         rows: DataFrame,
         compute: Computations,
         report_folder: SharedPath | None = None,
-    ) -> int:
-        """Saves the batches and the chosen reports side by side, and returns the number of batches."""
+    ) -> RunSummary:
+        """Saves the reports and all metadata side by side, and then the run's row."""
 
-        def save(report: Report) -> None:
+        def save_report(report: Report) -> None:
+            self.progress.saving(report.table)
             result = compute[report](rows)
-            if report_folder:
-                result = ReportFiles(report_folder, report).write(result).read()
-            run.save_report(report, result)
-
-        save_batches = partial(run.save_batches, batches, self.batching.configured_size)
-        return concurrently(rows.sparkSession, save_batches, *(partial(save, report) for report in self.reports))[0]
+            run.save_report(report, ReportFiles(report_folder, report).write(result).read() if report_folder else result)
+
+        def save_malformed() -> None:
+            self.progress.saving("run_malformed")
+            run.save_malformed(log.malformed)
+
+        def save_batches() -> BatchTiming:
+            batches = self.batching.batches(log)
+            timing = time_batches(batches, load.waves)
+            load.report_batches(timing.batches)
+            self.progress.saving("run_batches")
+            run.save_batches(batches, self.batching.configured_size)
+            return timing
+
+        quarantine = partial(self.warehouse.quarantine.flush, log.malformed, run.run_id)
+        save_reports = (partial(save_report, report) for report in self.reports)
+        *_, timing = concurrently(rows.sparkSession, *save_reports, save_malformed, quarantine, save_batches)
+        self.progress.saving("etl_runs")
+        runtime = run.finish(log.counts, timing.batches, self.batching.configured_size)
+        return RunSummary.of(run, runtime, log.counts, timing)
 
     @contextmanager
     def _work_folder(self, run: Run) -> Iterator[SharedPath]:
-        folder = self.warehouse.work.new_folder(run.run_id)
+        folder = self.warehouse.work.new_folder(quote(run.run_id, safe=""))
         try:
             yield folder
         finally:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logweir.operators.reports import DAY_AND_STATUS, daily_traffic, summed, volume
 from logweir.operators.skew import salted_join
 from logweir.storage.files import SharedPath
-from logweir.storage.keyed_table import KeyedTable
+from logweir.storage.keyed_table import KeyedTable, month_part
 from logweir.storage.scratch import ScratchTable
 from logweir.storage.table import Table
 
@@ -21,7 +21,7 @@ class DailyTrafficTotals:
             "log_date string, status_code int, request_count bigint, total_bytes bigint, "
             "last_load string, was_stored boolean"
         )
-        self._table = KeyedTable(path, columns, DAY_AND_STATUS)
+        self._table = KeyedTable(path, columns, DAY_AND_STATUS, month_part())
 
     def merge(self, load_id: str, records: DataFrame) -> bool:
         """Adds a load unless one with this id was added before; returns whether it did."""

@@ -1,127 +1,164 @@
-"""Loading the record store so that a stopped load goes on where it ended."""
+"""Loading a log in waves, so that it can be watched and a stopped load goes on where it ended."""
 
 import json
-import logging
-import math
-from dataclasses import asdict, dataclass, replace
+import time
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from urllib.parse import quote
+from functools import cached_property
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.operators.batches import FixedBatches, batches_after, with_batch_id
-from logweir.operators.checked_log import CheckedLog, count_lines
-from logweir.storage.files import OwnedPath
-from logweir.storage.scratch import ScratchTable
+from logweir.jobs.checkpoint import Checkpoint, CheckpointFile, Wave
+from logweir.jobs.progress import Progress
+from logweir.operators.batches import Batching, FixedBatches, batch_sizes
+from logweir.operators.checked_log import CheckedLog, LineCounts, ParsedLog
+from logweir.operators.ordering import number_rows
+from logweir.sources.log_input import END, START, LogInput, Position, between
+from logweir.storage.scratch import materialize, scratch_scope
 from logweir.storage.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
+# About a minute's work for a core.
+WAVE_LINES_PER_CORE = 5_000_000
 
 
 @dataclass(frozen=True)
-class Checkpoint:
-    """How far a load has come. ``store_version`` is the version of the record store that it fills."""
-
-    run_id: str
-    store_version: str
-    batch_size: int
-    created_at: str
-    updated_at: str
-    attempts: int = 0
-    last_batch_id: int = 0
-    last_file_id: int | None = None
-    last_line_number: int | None = None
-    total_parsed: int = 0
-    total_malformed: int = 0
-
-    def lies_ahead(self) -> Column:
-        """Whether a line comes after the last stored record. A scan can skip files and row groups by it."""
-        if self.last_file_id is None:
-            return F.lit(True)
-        later_in_file = (F.col("file_id") == self.last_file_id) & (F.col("line_number") > self.last_line_number)
-        return (F.col("file_id") > self.last_file_id) | later_in_file
+class Waves:
+    """Where a load saves its progress: about every so many ``lines``, and at the positions ``also_at``.
+
+    By default a wave grows with the cluster. A file that is listed or uploaded is never divided between waves.
+    """
+
+    lines: int | None = None
+    also_at: Sequence[Position] = ()
+
+    def __post_init__(self):
+        if self.lines is not None and self.lines < 1:
+            raise ValueError(f"a wave needs at least 1 line, not {self.lines}")
+
+    def ends(self, source: LogInput, cores: int) -> list[Position]:
+        return sorted({*source.cuts(self.lines or cores * WAVE_LINES_PER_CORE), *self.also_at, END})
 
 
 class ResumableLoad:
-    """Stores batches in waves, each one parallel write that is published whole, followed by a checkpoint.
+    """One attempt to load ``source`` under a run id. Making it refuses input that differs from earlier attempts'.
 
-    If the load stops between a wave and its checkpoint, the next attempt finds those batches in the store
-    and does not store them again.
+    Each wave is one parallel write that is published whole, with a receipt, and is followed by a checkpoint. A
+    wave that was stored just before a stop is known by its receipt and is not stored again.
     """
 
     def __init__(
         self,
         warehouse: Warehouse,
         run_id: str,
-        batching: FixedBatches = FixedBatches(),
-        batches_per_wave: int = 100_000,
+        source: LogInput,
+        batching: Batching = FixedBatches(),
+        waves: Waves = Waves(),
+        progress: Progress = Progress(),
+        settings: str = "",
     ):
-        self._run_id = run_id
+        began = datetime.now(UTC)
+        self._warehouse = warehouse
+        self._source = source
         self._batching = batching
-        self._batches_per_wave = batches_per_wave
-        self._store = warehouse.record_store()
-        self.checkpoint_path = warehouse.checkpoints / f"{quote(run_id, safe='')}.json"
-
-    def checkpoint(self) -> Checkpoint | None:
-        """The last checkpoint, or None if there is none that can be read."""
-        if not self.checkpoint_path.exists():
-            return None
-        try:
-            return Checkpoint(**json.loads(self.checkpoint_path.read_text()))
-        except (ValueError, TypeError, Py4JJavaError) as error:
-            logger.warning("cannot read the checkpoint %s: %s", self.checkpoint_path, error)
-            return None
-
-    def attempt(self, lines: DataFrame, up_to_share: float = 1.0) -> bool:
-        """Stores what is left of the log and returns whether the load is complete.
-
-        With ``up_to_share`` it pauses once that share of all batches is stored. Every attempt must be
-        given the same lines. Those before the checkpoint are not read again.
-        """
-        progress = self._starting_point()
-        saved = self._save(progress)
-        stored_batches = self._last_stored_batch(progress)
-        with CheckedLog(lines.where(progress.lies_ahead())) as log:
-            final_batch = progress.last_batch_id + self._batching.count(log.counts.parsed)
-            goal = math.ceil(final_batch * min(up_to_share, 1))
-            batch_id = F.col("batch_id") + progress.last_batch_id
-            with ScratchTable(self._batching.spans(log).withColumn("batch_id", batch_id)) as spans:
-                unstored = with_batch_id(log.records(), batches_after(spans, stored_batches))
-                records = unstored.withColumn("attempt", F.lit(progress.attempts))
-                while progress.last_batch_id < goal:
-                    last_batch = min(progress.last_batch_id + self._batches_per_wave, goal)
-                    reached = _checkpoint_after(last_batch, progress, log, spans)
-                    self._store.append(records.where(progress.lies_ahead() & ~reached.lies_ahead()))
-                    progress, saved = reached, self._save(reached)
-        complete = progress.last_batch_id == final_batch
-        if complete:
-            saved.remove()
-        return complete
-
-    def _starting_point(self) -> Checkpoint:
-        known = self.checkpoint()
-        if not known or (known.store_version, known.batch_size) != (self._store.location().name, self._batching.size):
-            self._store.clear()
-            known = Checkpoint(self._run_id, self._store.location().name, self._batching.size, _now(), _now())
-        return replace(known, attempts=known.attempts + 1)
-
-    def _last_stored_batch(self, checkpoint: Checkpoint) -> int:
-        unrecorded = batches_after(self._store.read(), checkpoint.last_batch_id)
-        return unrecorded.agg(F.max("batch_id")).first()[0] or checkpoint.last_batch_id
-
-    def _save(self, checkpoint: Checkpoint) -> OwnedPath:
-        return self.checkpoint_path.write_text(json.dumps(asdict(replace(checkpoint, updated_at=_now()))))
-
-
-def _now() -> str:
-    return datetime.now(UTC).isoformat(timespec="seconds")
-
-
-def _checkpoint_after(batch_id: int, before: Checkpoint, log: CheckedLog, spans: DataFrame) -> Checkpoint:
-    end = spans.where(F.col("batch_id") == batch_id).orderBy(F.desc("file_id"), F.desc("last_line")).first()
-    after = replace(before, last_batch_id=batch_id, last_file_id=end.file_id, last_line_number=end.last_line)
-    between = before.lies_ahead() & ~after.lies_ahead()
-    parsed, malformed = count_lines(log.lines.where(between), log.malformed.where(between))
-    return replace(after, total_parsed=before.total_parsed + parsed, total_malformed=before.total_malformed + malformed)
+        self._plan = waves
+        self._progress = progress
+        self._file = CheckpointFile(warehouse.checkpoints, run_id)
+        self.checkpoint = self._file.begin_attempt(f"{source.signature} {batching} {settings}", began)
+        self.store = warehouse.record_store()
+        self.waves: list[Wave] = []
+
+    def run(self) -> LineCounts:
+        """Replaces the record store with the log's records and batches, and quarantines its malformed lines."""
+        with scratch_scope():
+            log = self.into_store()
+            spans = materialize(self._batching.spans(log))
+            self.store.save_spans(spans)
+            self._warehouse.quarantine.flush(log.malformed, self.checkpoint.run_id)
+            self.report_batches(batch_sizes(spans).count())
+        self.finish()
+        return log.counts
+
+    def into_store(self) -> ParsedLog:
+        """Stores what is left of the log and returns all of it. What is stored already is not read again."""
+        if self.checkpoint.store_version != self.store.location().name:
+            version = self.store.begin_version().name
+            self.checkpoint = self._file.save(replace(self._at_start(), attempts=1, store_version=version))
+        self.checkpoint = self._at_start()
+        while self.store.has_commit(self._next_wave()):
+            self._advance(Wave(*json.loads(self.store.receipt(self._next_wave()))))
+        for end in self._plan.ends(self._source, self.store.path.spark.sparkContext.defaultParallelism):
+            if end > self.checkpoint.position:
+                self._store_wave(self.checkpoint.position, end)
+        return self.store.log(self.checkpoint.counts)
+
+    def into_scratch(self, fields: Sequence[str]) -> ParsedLog:
+        """Loads the log as one wave of which only ``fields`` are kept, and only for this attempt."""
+        self.checkpoint = self._at_start()
+        self._report_started(START, END)
+        began = time.monotonic()
+        log = CheckedLog(self._source.lines(), fields)
+        self._completed(Wave(*END, *log.counts, time.monotonic() - began), START, log.records())
+        return log
+
+    def report_batches(self, count: int) -> None:
+        """Tells of the batches that could only be counted once the whole log was loaded."""
+        first, self.checkpoint = self.checkpoint.last_batch_id + 1, replace(self.checkpoint, last_batch_id=count)
+        self._progress.batches_loaded(range(first, count + 1), self.checkpoint.counts, self.waves[-1].speed)
+
+    def finish(self) -> None:
+        """Ends the run: it can no longer be resumed."""
+        self._file.remove()
+        self._progress.finished(self.checkpoint.last_batch_id, self.checkpoint.counts)
+
+    def _store_wave(self, after: Position, end: Position) -> None:
+        self._report_started(after, end)
+        began, name = time.monotonic(), self._next_wave()
+        with scratch_scope():
+            lines = self._source.lines(after, end).withColumn("attempt", F.lit(self.checkpoint.attempts))
+            self.store.append_lines(lines, name, lambda counts: json.dumps([*end, *counts, time.monotonic() - began]))
+        self._completed(Wave(*json.loads(self.store.receipt(name))), after)
+
+    def _completed(self, wave: Wave, after: Position, records: DataFrame | None = None) -> None:
+        first_batch = self.checkpoint.last_batch_id + 1
+        self._advance(wave)
+        reached = self.checkpoint = self._file.save(self.checkpoint)
+        if self._progress.watches_files:
+            self._report_finished(after, reached.position, self.store.read() if records is None else records)
+        self._progress.batches_loaded(range(first_batch, reached.last_batch_id + 1), reached.counts, wave.speed)
+
+    def _advance(self, wave: Wave) -> None:
+        self.waves.append(wave)
+        parsed = self.checkpoint.total_parsed + wave.parsed
+        self.checkpoint = replace(
+            self.checkpoint,
+            last_batch_id=self._batching.surely_complete(parsed),
+            last_file_id=wave.file_id,
+            last_line_number=wave.line_number,
+            total_parsed=parsed,
+            total_malformed=self.checkpoint.total_malformed + wave.malformed,
+        )
+
+    def _at_start(self) -> Checkpoint:
+        known = self.checkpoint
+        return Checkpoint(known.run_id, known.signature, known.created_at, "", known.attempts, known.store_version)
+
+    def _next_wave(self) -> str:
+        return f"wave-{len(self.waves) + 1:06d}"
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        files = number_rows(self._source.files(), ["file_id"], "place")
+        return files.withColumn("files", F.lit(files.count()))
+
+    def _report_started(self, after: Position, end: Position) -> None:
+        if self._progress.watches_files:
+            first_lines = self._files.withColumn("line_number", F.lit(START.line_number))
+            for file in between(first_lines, after, end).orderBy("place").toLocalIterator():
+                self._progress.file_started(file.place, file.files, file.file_name)
+
+    def _report_finished(self, after: Position, end: Position, records: DataFrame) -> None:
+        counts = records.where(F.col("file_id").between(after.file_id, end.file_id)).groupBy("file_id").count()
+        for file in between(self._files, after, end).join(counts, "file_id", "left").orderBy("place").toLocalIterator():
+            self._progress.file_finished(file.place, file.files, file.file_name, file["count"] or 0)

@@ -2,12 +2,17 @@
 
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from fractions import Fraction
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.jobs.checkpoint import Wave
 from logweir.operators.batches import average_batch_size
 from logweir.operators.checked_log import LineCounts
 from logweir.operators.log_quality import malformed_summary
@@ -16,29 +21,71 @@ from logweir.report_kinds import Report
 from logweir.storage.result_store import ResultStore
 
 
+class BatchTiming(NamedTuple):
+    """A batch has the speed of the wave that completed it. All four are 0 without batches."""
+
+    batches: int
+    total_wall_seconds: float
+    peak_records_per_second: float
+    slowest_batch_id: int
+
+
+def time_batches(batches: DataFrame, waves: Sequence[Wave]) -> BatchTiming:
+    """Sums up batches (``batch_id``, ``first_record_number``, ``record_count``) that were loaded in these waves."""
+    last_record = F.col("first_record_number") + F.col("record_count") - 1
+    wave_ends = F.array(*(F.lit(end).cast("long") for end in accumulate(wave.parsed for wave in waves)))
+    per_wave = batches.groupBy(F.size(F.filter(wave_ends, lambda end: end < last_record)).alias("wave"))
+    found = per_wave.agg(F.min("batch_id").alias("first"), F.count("*").alias("batches")).collect()
+    if not found:
+        return BatchTiming(0, 0.0, 0.0, 0)
+    speeds = sorted((waves[row.wave].speed, row["first"]) for row in found)
+    seconds = sum(wave.seconds for wave in waves)
+    return BatchTiming(sum(row.batches for row in found), round(seconds, 4), round(speeds[-1][0], 2), speeds[0][1])
+
+
 @dataclass(frozen=True)
 class RunSummary:
-    """What a finished run tells its caller."""
+    """What a finished run tells its caller. All times are measured; see ``BatchTiming`` for the last three."""
 
     run_id: str
     backend: str
-    runtime_seconds: float
+    total_lines: int
     parsed: int
     malformed: int
+    parse_rate: float
     batches: int
     avg_batch_size: float
+    runtime_seconds: float
+    total_wall_seconds: float
+    peak_records_per_second: float
+    slowest_batch_id: int
+
+    @classmethod
+    def of(cls, run: "Run", runtime: float, counts: LineCounts, timing: BatchTiming) -> "RunSummary":
+        def quotient(divisor: int, places: int) -> float:
+            return float(round(Fraction(counts.parsed, divisor or 1), places))
+
+        lines, (batches, *speeds) = sum(counts), timing
+        sizes = (lines, *counts, quotient(lines, 6), batches, quotient(batches, 2))
+        return cls(run.run_id, run.backend, *sizes, round(runtime, 3), *speeds)
 
 
 class Run:
     """The clock starts when the run is made. Each kind of result can be saved once; repeats add nothing."""
 
-    def __init__(self, store: ResultStore, backend: str = "spark"):
-        self.run_id = str(uuid.uuid4())
+    def __init__(self, store: ResultStore, backend: str = "spark", run_id: str | None = None):
+        self.run_id = run_id or str(uuid.uuid4())
         self.backend = backend
         self._store = store
         self._started_at = datetime.now(UTC)
         self._clock = time.monotonic()
 
+    def began_no_later_than(self, moment: datetime) -> None:
+        """Sets the clock back to the start of an earlier attempt."""
+        if moment < self._started_at:
+            self._clock -= (self._started_at - moment).total_seconds()
+            self._started_at = moment
+
     def saved(self, table: str) -> DataFrame:
         """This run's rows in a run table."""
         return find_runs(self._store.read(table), self.run_id)
@@ -61,8 +108,8 @@ class Run:
         summary = malformed_summary(malformed).withColumn("sample_lines", F.to_json("sample_lines"))
         self._store.append("run_malformed", self._tagged(summary), self.run_id)
 
-    def finish(self, counts: LineCounts, batch_count: int, configured_size: int) -> RunSummary:
-        """Stops the clock and saves the run's row, which makes the run visible to reports."""
+    def finish(self, counts: LineCounts, batch_count: int, configured_size: int) -> float:
+        """Saves the run's row, which makes the run visible to reports, and returns its runtime in seconds."""
         runtime = max(time.monotonic() - self._clock, 0.001)
         columns = {
             "batch_size": F.lit(configured_size),
@@ -74,10 +121,10 @@ class Run:
             "started_at": _whole_seconds(self._started_at),
             "completed_at": _whole_seconds(max(datetime.now(UTC), self._started_at)),
         }
-        one_row = self.saved("etl_runs").sparkSession.range(1, numPartitions=1)
-        self._store.save_run(self.run_id, self._tagged(one_row.withColumns(columns)))
-        average = round(counts.parsed / batch_count, 2) if batch_count else 0.0
-        return RunSummary(self.run_id, self.backend, round(runtime, 3), *counts, batch_count, average)
+        one_row = self._store.spark.range(1, numPartitions=1)
+        self._store.save_run(self.run_id, self._tagged(one_row.withColumns(columns)), self.run_id)
+        self._store.create()
+        return runtime
 
     def _tagged(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({"run_id": F.lit(self.run_id), "backend": F.lit(self.backend)})

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import rate, rounded_quotient, total, whole_quotient
-from logweir.operators.checked_log import CheckedLog, LineCounts
+from logweir.operators.checked_log import LineCounts, ParsedLog
 from logweir.operators.greedy_cuts import greedy_batches, pack_sizes
 from logweir.operators.line_blocks import BLOCK, with_line_block
 from logweir.operators.ordering import SUM, with_preceding
@@ -27,6 +27,8 @@ FILE_BATCH_SIZES = (0, -1)
 # What a record is reckoned to take in memory beyond the characters of its host and path.
 RECORD_OVERHEAD_BYTES = 64
 
+_BATCHES_PER_TASK = 1_000_000
+
 
 class Batching(Protocol):
     """A rule for where batches end."""
@@ -35,10 +37,13 @@ class Batching(Protocol):
     def configured_size(self) -> int:
         """The batch size that is saved with a run."""
 
-    def batches(self, log: CheckedLog) -> DataFrame:
-        """One row per batch, with at least ``batch_id`` and ``record_count``."""
+    def surely_complete(self, records: int) -> int:
+        """How many batches the first ``records`` records fill at least, whatever they are."""
+
+    def batches(self, log: ParsedLog) -> DataFrame:
+        """One row per batch, with at least ``batch_id``, ``first_record_number`` and ``record_count``."""
 
-    def spans(self, log: CheckedLog) -> DataFrame:
+    def spans(self, log: ParsedLog) -> DataFrame:
         """One row per batch and block: see ``LineIndex.spans``."""
 
 
@@ -56,17 +61,21 @@ class FixedBatches:
     def configured_size(self) -> int:
         return self.size
 
+    def surely_complete(self, records: int) -> int:
+        return records // self.size
+
     def count(self, records: int) -> int:
         return -(-records // self.size)
 
-    def batches(self, log: CheckedLog) -> DataFrame:
-        records, index = log.counts.parsed, F.col("id")
-        return log.lines.sparkSession.range(self.count(records)).select(
+    def batches(self, log: ParsedLog) -> DataFrame:
+        records, count, index = log.counts.parsed, self.count(log.counts.parsed), F.col("id")
+        return log.lines.sparkSession.range(0, count, numPartitions=count // _BATCHES_PER_TASK + 1).select(
             (index + 1).alias("batch_id"),
+            (index * self.size + 1).alias("first_record_number"),
             F.least(F.lit(self.size), records - index * self.size).alias("record_count"),
         )
 
-    def spans(self, log: CheckedLog) -> DataFrame:
+    def spans(self, log: ParsedLog) -> DataFrame:
         stretch = F.col("stretch")
         batch = {
             "batch_id": stretch + 1,
@@ -75,12 +84,12 @@ class FixedBatches:
         }
         return log.index.spans(_block_stretches(log, self.size).withColumns(batch))
 
-    def places(self, log: CheckedLog) -> DataFrame:
+    def places(self, log: ParsedLog) -> DataFrame:
         """The number and the batch of every record."""
         batch_id = whole_quotient(F.col("record_number") - 1, self.size) + 1
         return log.index.record_numbers().withColumn("batch_id", batch_id)
 
-    def progress(self, log: CheckedLog) -> DataFrame:
+    def progress(self, log: ParsedLog) -> DataFrame:
         """Each batch with the totals of the load at the moment when the next batch begins."""
         spans, batch_id = materialize(self.spans(log)), F.col("batch_id")
         batches = spans.groupBy(batch_id).agg(
@@ -103,10 +112,13 @@ class FileBatches:
 
     configured_size: int = -1
 
-    def batches(self, log: CheckedLog) -> DataFrame:
+    def surely_complete(self, records: int) -> int:
+        return 0
+
+    def batches(self, log: ParsedLog) -> DataFrame:
         return self.of(log.index.record_numbers())
 
-    def spans(self, log: CheckedLog) -> DataFrame:
+    def spans(self, log: ParsedLog) -> DataFrame:
         return log.index.spans(salted_join(log.index.blocks, self.batches(log), "file_id"))
 
     @staticmethod
@@ -148,10 +160,13 @@ class AdaptiveBatches:
     def _longest(self) -> int:
         return min(self.max_records, -(-self.max_bytes // RECORD_OVERHEAD_BYTES))
 
-    def batches(self, log: CheckedLog) -> DataFrame:
+    def surely_complete(self, records: int) -> int:
+        return records // self._longest
+
+    def batches(self, log: ParsedLog) -> DataFrame:
         return self.cut(self.measure(log.records()))
 
-    def spans(self, log: CheckedLog) -> DataFrame:
+    def spans(self, log: ParsedLog) -> DataFrame:
         # A stretch is as long as the longest batch, so each batch touches at most two.
         stretches = _stretches(F.col("first_record_number") - 1, F.col("record_count"), self._longest)
         batches = self.batches(log).withColumn("stretch", stretches)
@@ -179,7 +194,7 @@ def _stretches(records_before: Column, record_count: Column, length: int) -> Col
     return F.explode(F.sequence(whole_quotient(records_before, length), whole_quotient(last, length)))
 
 
-def _block_stretches(log: CheckedLog, length: int) -> DataFrame:
+def _block_stretches(log: ParsedLog, length: int) -> DataFrame:
     return log.index.blocks.withColumn("stretch", _stretches(F.col("records_before"), F.col("block_records"), length))
 
 
@@ -188,11 +203,12 @@ def batch_sizes(spans: DataFrame) -> DataFrame:
     return spans.groupBy("batch_id").agg(F.sum("record_count").alias("record_count"))
 
 
-def with_span_column(records: DataFrame, spans: DataFrame, column: str) -> DataFrame:
-    """The records that lie in the spans, each with a column of its span."""
-    paired = with_line_block(records).join(spans, BLOCK)
-    inside = F.col("line_number").between(F.col("first_line"), F.col("last_line"))
-    return paired.where(inside).select(*records.columns, column)
+def with_span_column(records: DataFrame, spans: DataFrame, column: str, how: str = "inner") -> DataFrame:
+    """The records that lie in the spans, or with ``how="left"`` all, each with a column of its span."""
+    renamed = spans.select(*BLOCK, "first_line", "last_line", column).toDF("_file", "_block", "_first", "_last", column)
+    same_block = (F.col("file_id") == F.col("_file")) & (F.col("line_block") == F.col("_block"))
+    inside = F.col("line_number").between(F.col("_first"), F.col("_last"))
+    return with_line_block(records).join(renamed, same_block & inside, how).select(*records.columns, column)
 
 
 def with_batch_id(records: DataFrame, spans: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logweir.operators import parsing
@@ -17,39 +17,54 @@ class LineCounts(NamedTuple):
     malformed: int
 
 
-def count_lines(lines: DataFrame, malformed: DataFrame) -> LineCounts:
-    """Counts a log, given its lines and those of them that are malformed."""
-    rejected = malformed.count()
-    return LineCounts(lines.count() - rejected, rejected)
+def line_counters() -> list[Column]:
+    """The aggregates that give ``LineCounts`` from lines that have ``is_record``."""
+    return [F.count_if("is_record").alias("parsed"), F.count_if(~F.col("is_record")).alias("malformed")]
 
 
-class CheckedLog:
-    """Reads the text once and stores the ``malformed`` lines, and the chosen ``fields`` of the records.
+def count_lines(lines: DataFrame) -> LineCounts:
+    """Counts a log in one pass."""
+    return LineCounts(*parsing.match_lines(lines).agg(*line_counters()).first())
 
-    Counts, batches and the quarantine all follow from that. Only whole records take a second pass over
-    the text, which costs less than storing them twice. As a context manager it cleans up afterwards.
+
+class ParsedLog:
+    """The places of all ``lines`` of a log, its records, its ``malformed`` lines and their ``counts``."""
+
+    def __init__(self, lines: DataFrame, records: DataFrame, malformed: DataFrame, counts: LineCounts):
+        self.lines = lines
+        self.malformed = malformed
+        self.counts = counts
+        self._records = records
+
+    @cached_property
+    def index(self) -> LineIndex:
+        return LineIndex(self.lines, self.malformed)
+
+    def records(self) -> DataFrame:
+        return self._records
+
+
+class CheckedLog(ParsedLog):
+    """Reads the text once, counting on the way, and stores the malformed lines and chosen ``fields`` of the records.
+
+    Without fields only the malformed lines are stored, and records would take a second pass over the text.
+    As a context manager it cleans up afterwards.
     """
 
     def __init__(self, lines: DataFrame, fields: Sequence[str] = ()):
-        self.lines = lines
-        checked, rejected = parsing.check_lines(lines, fields), ~F.col("is_record")
+        counted, rejected = Observation(), ~F.col("is_record")
+        checked = parsing.check_lines(lines, fields).observe(counted, *line_counters())
         self._stored = ScratchTable(checked if fields else checked.where(rejected))
-        self.malformed = self._stored.rows.where(rejected).select(*lines.columns, "reason")
-        self.stored_fields = self._stored.rows.where("is_record").select(*fields)
+        stored = self._stored.rows
+        super().__init__(
+            stored if fields else lines,
+            stored.where("is_record").select(*parsing.INPUT_ORDER, *fields) if fields else parsing.parse_records(lines),
+            stored.where(rejected).select(*lines.columns, "reason"),
+            LineCounts(**counted.get),
+        )
 
     def __enter__(self) -> "CheckedLog":
         return self
 
     def __exit__(self, *failure) -> None:
         self._stored.remove()
-
-    @cached_property
-    def counts(self) -> LineCounts:
-        return count_lines(self.lines, self.malformed)
-
-    @cached_property
-    def index(self) -> LineIndex:
-        return LineIndex(self.lines, self.malformed)
-
-    def records(self) -> DataFrame:
-        return parsing.parse_records(self.lines)

@@ -4,6 +4,7 @@ A pair can only be frequent if both its pages are, which rules out the long tail
 for the remaining pages are the sparse product of the host-by-page matrix with itself. Every task
 multiplies its own hosts and sends on one summed row of the product per page (the "stripes" of Lin
 and Dyer), so the shuffle grows with the number of tasks and not with the number of hosts.
+A crawler's basket is shared by many tasks, each of which counts the pairs of some first pages only.
 """
 
 import math
@@ -22,10 +23,18 @@ from logweir.operators.skew import salted_join
 from logweir.session import runs_in_tasks
 from logweir.storage.scratch import materialize
 
+LARGEST_WHOLE_BASKET = 512
+
+_LANES = 64
 _VIEWS_PER_PRODUCT = 4_000_000
 
 
-def page_cooccurrence(records: DataFrame, min_hosts: int = 3, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
+def page_cooccurrence(
+    records: DataFrame,
+    min_hosts: int = 3,
+    min_share: Fraction = Fraction(1, 1000),
+    largest_whole_basket: int = LARGEST_WHOLE_BASKET,
+) -> DataFrame:
     """Page pairs that at least ``min_hosts`` hosts and ``min_share`` of all viewers share, with their lift."""
     viewed = records.where(is_page_view()).select("host", F.col("resource_path").alias("page"))
     views = materialize(viewed.distinct())
@@ -35,7 +44,7 @@ def page_cooccurrence(records: DataFrame, min_hosts: int = 3, min_share: Fractio
     audiences = views.groupBy("page").agg(F.count("*").alias("hosts")).where(F.col("hosts") >= support)
     # Rare pages get the low numbers. A pair belongs to its rarer page, so popular pages have short stripes.
     frequent = number_rows(audiences, ["hosts", "page"], "number")
-    pairs = _count_pairs(salted_join(views, frequent, "page", row_count="hosts"))
+    pairs = _count_pairs(dealt_baskets(salted_join(views, frequent, "page", row_count="hosts"), largest_whole_basket))
     pairs = pairs.where(F.col("shared_hosts") >= support)
     for side in ("first", "second"):
         pairs = pairs.join(frequent.select("number", F.struct("page", "hosts")).toDF(side, f"{side}_page"), side)
@@ -50,12 +59,26 @@ def page_cooccurrence(records: DataFrame, min_hosts: int = 3, min_share: Fractio
     )
 
 
-def _count_pairs(views: DataFrame) -> DataFrame:
-    """The ``shared_hosts`` of each ``first`` and higher ``second`` page number."""
+def dealt_baskets(views: DataFrame, largest_whole: int) -> DataFrame:
+    """Each host's sorted page ``number`` values as ``pages``. A large basket comes once for each ``lane``.
+
+    A lane takes the pairs whose first page has its remainder. The same lanes of all crawlers meet in a few tasks,
+    where their pairs are summed before any is shuffled.
+    """
     # There are at most (pages per viewer) / min_share frequent pages, and no basket can be larger.
-    baskets = views.groupBy("host").agg(F.sort_array(F.collect_list("number")).alias("pages")).select("pages")
-    with_pairs = baskets.where(F.size("pages") > 1)
-    stripes = with_pairs.mapInArrow(_stripes, "first bigint, seconds array<bigint>, counts array<bigint>")
+    baskets = views.groupBy("host").agg(F.sort_array(F.collect_list("number")).alias("pages"))
+    whole = baskets.where(F.size("pages").between(2, largest_whole)).select("pages", F.lit(-1).alias("lane"))
+    lane = F.explode(F.array_distinct(F.transform("pages", lambda page: (page % _LANES).cast("int"))))
+    # Baskets are small in bytes but not in work, so Spark must not merge their partitions by size.
+    partitions = int(views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = baskets.where(F.size("pages") > largest_whole).withColumn("lane", lane)
+    dealt = shared.repartition(partitions, "lane", F.pmod(F.hash("host"), F.lit(partitions // _LANES + 1)))
+    return whole.union(dealt.select(whole.columns))
+
+
+def _count_pairs(baskets: DataFrame) -> DataFrame:
+    """The ``shared_hosts`` of each ``first`` and higher ``second`` page number."""
+    stripes = baskets.mapInArrow(_stripes, "first bigint, seconds array<bigint>, counts array<bigint>")
     cell = F.inline(F.arrays_zip("seconds", "counts")).alias("second", "hosts")
     cells = stripes.repartition("first").select("first", cell)
     return cells.groupBy("first", "second").agg(F.sum("hosts").alias("shared_hosts"))
@@ -65,22 +88,24 @@ def _count_pairs(views: DataFrame) -> DataFrame:
 def _stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, views = [], 0
     for batch in batches:
-        held.append(batch["pages"])
+        held.append(batch)
         views += len(batch["pages"].values)
         if views >= _VIEWS_PER_PRODUCT:
-            yield from _upper_product(pa.concat_arrays(held))
+            yield from _upper_product(pa.concat_batches(held))
             held, views = [], 0
     if views:
-        yield from _upper_product(pa.concat_arrays(held))
+        yield from _upper_product(pa.concat_batches(held))
 
 
 @runs_in_tasks
-def _upper_product(baskets: pa.ListArray) -> Iterator[pa.RecordBatch]:
+def _upper_product(dealt: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """For each page of the sorted baskets, how often every higher page shares a basket with it."""
-    pages = baskets.flatten().to_numpy()
-    lengths = pc.list_value_length(baskets).to_numpy()
+    pages = dealt["pages"].flatten().to_numpy()
+    lengths = pc.list_value_length(dealt["pages"]).to_numpy()
     basket_ends = np.repeat(np.cumsum(lengths), lengths)
-    by_page = np.argsort(pages, kind="stable")
+    lanes = np.repeat(dealt["lane"].to_numpy(), lengths)
+    firsts = np.flatnonzero((lanes < 0) | (pages % _LANES == lanes))
+    by_page = firsts[np.argsort(pages[firsts], kind="stable")]
     for places in np.split(by_page, np.flatnonzero(np.diff(pages[by_page])) + 1):
         tails = basket_ends[places] - places - 1
         behind = np.repeat(basket_ends[places] - np.cumsum(tails), tails) + np.arange(tails.sum())

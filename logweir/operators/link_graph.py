@@ -1,146 +1,167 @@
 """Iterative analyses of the navigation graph: PageRank and click depth.
 
-Navigation is full of long chains, such as the pages of a manual, and a join per hop would need over
-a hundred shuffles. Instead the links are sorted by page and cut into blocks of equal, bounded size,
-which keeps the pages of a folder together. In each pass, every block carries new values as far as its
-own links reach, and only what leaves a block is shuffled. The links of a very busy page simply fill
-several blocks.
+The links are partitioned once and stay in place. A pass shuffles only what pages pass on, and the state is
+written to shared storage every few passes, so a lost executor costs little. Neither limits its passes.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import whole_quotient
 from logweir.operators.ordering import number_rows
+from logweir.operators.skew import salted_join, with_group_totals
 from logweir.session import runs_in_tasks
 from logweir.storage.scratch import ScratchTable, materialize
 
 HOME_PAGE = "/"
-LINKS_PER_BLOCK = 1_000_000
-
-_PACKED_BLOCK = (
-    "block bigint, pages array<string>, sources array<int>, targets array<int>, shares array<double>, "
-    "is_inner array<boolean>"
-)
-_ARRIVAL = "page string, received double, unsent double"
-
-
-class _Block(NamedTuple):
-    """One block's links, over pages numbered from 0."""
-
-    sources: np.ndarray
-    targets: np.ndarray
-    shares: np.ndarray
-    is_inner: np.ndarray
-    """Whether all of a page's links are in this block, so that it can pass on what it receives at once."""
-
-
-_Carry = Callable[[_Block, np.ndarray], np.ndarray]
-
-
-class _BlockedGraph:
-    """``senders`` has a row for each page and each block that holds some of its links."""
-
-    def __init__(self, links: DataFrame, links_per_block: int):
-        numbered = number_rows(links.withColumnRenamed("from_page", "page"), ["page", "to_page"], "number")
-        self.links = numbered.withColumn("block", whole_quotient(F.col("number") - 1, links_per_block))
-        parts = self.links.groupBy("page", "block").agg(F.sum("transition_count").alias("moves"))
-        page = Window.partitionBy("page")
-        whole = {"departures": F.sum("moves").over(page), "is_inner": F.count("*").over(page) == 1}
-        self.senders = materialize(parts.withColumns(whole).drop("moves"))
-        self.pages = self.links.select(F.explode(F.array("page", "to_page")).alias("page")).distinct()
-
-    def settle(self, start: DataFrame, carry: _Carry, value: Column, pending: Column) -> DataFrame:
-        """Runs passes over (``page``, ``value``, ``pending``) until no page has anything left to pass on.
-
-        ``carry`` turns the pending amounts of a block's pages into what each page receives, NaN standing
-        for nothing. The aggregates ``value`` and ``pending`` merge a page's old ``value`` with all that
-        it ``received``, of which the ``unsent`` part could not be passed on in the same block.
-        """
-        packed = self.links.groupBy("block").cogroup(self.senders.groupBy("block")).applyInArrow(_pack, _PACKED_BLOCK)
-        # The blocks stay in place for all passes. One that is lost with its executor is packed again.
-        blocks, state = packed.repartition("block").persist(), ScratchTable(start)
-        try:
-            while not (active := self.senders.join(state.rows.dropna(subset="pending"), "page")).isEmpty():
-                paired = blocks.groupBy("block").cogroup(active.select("block", "page", "pending").groupBy("block"))
-                arrivals = paired.applyInArrow(lambda block, senders: _pass_on(block, senders, carry), _ARRIVAL)
-                with state as before:
-                    merged = before.select("page", "value").unionByName(arrivals, allowMissingColumns=True)
-                    state = ScratchTable(merged.groupBy("page").agg(value.alias("value"), pending.alias("pending")))
-        finally:
-            blocks.unpersist()
-        return state.rows.select("page", "value")
+LINKS_PER_PARTITION = 1_000_000
 
+_FEWEST_PARTITIONS = 4
+_PASSES_PER_ROUND = 20
+_UNREACHED = 2**31 - 1
 
-@runs_in_tasks
-def _pack(links: pa.Table, senders: pa.Table) -> pa.Table:
-    """A block as one row of arrays, so that its pages are numbered once and not in every pass."""
-    pages = pc.unique(pa.chunked_array(senders["page"].chunks + links["to_page"].chunks))
-    sources, targets = (pc.index_in(links[end], pages).to_numpy() for end in ("page", "to_page"))
-    shares = links["transition_count"].to_numpy() / senders["departures"].to_numpy()[sources]
-    is_inner = np.pad(senders["is_inner"].to_numpy(), (0, len(pages) - len(senders)))
-    arrays = {name: [array] for name, array in _Block(sources, targets, shares, is_inner)._asdict().items()}
-    return pa.table({"block": links["block"][:1], "pages": pa.ListArray.from_arrays([0, len(pages)], pages), **arrays})
-
-
-@runs_in_tasks
-def _pass_on(packed: pa.Table, senders: pa.Table, carry: _Carry) -> pa.Table:
-    pages = packed["pages"][0].values
-    block = _Block(*(np.asarray(packed[name][0].values) for name in _Block._fields))
-    received = carry(block, senders["pending"].take(pc.index_in(pages, senders["page"])).to_numpy())
-    arrivals = pa.table({"page": pages, "received": received, "unsent": pa.array(received, mask=block.is_inner)})
-    return arrivals.filter(~np.isnan(received))
+_PACKED_BLOCK = "block bigint, pages array<string>, sources array<int>, targets array<int>, is_inner array<boolean>"
+_REACHED = "page string, clicks int, is_inner boolean"
 
 
 def page_importance(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, links_per_block: int = LINKS_PER_BLOCK
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, links_per_partition: int = LINKS_PER_PARTITION
 ) -> DataFrame:
     """PageRank, with links weighted by ``transition_count``.
 
-    Every page starts with one unit and passes the share ``damping`` of all that it gets along its links,
-    until none has more than the share ``tolerance`` left to pass on. What the pages got in all is
-    proportional to their PageRank, also when pages without links spread their value evenly.
+    A page is worth one unit and all that it receives, and passes the share ``damping`` of its worth along its links.
+    That is repeated until a round of passes changes no worth by more than the share ``tolerance``. The worths are
+    then proportional to PageRank, also when pages without links spread their value evenly.
+    The links of a hub are salted, so that they fill several partitions.
     """
+    links, worth = materialize(links.select("from_page", "to_page", "transition_count")), F.col("worth")
+    salts = F.ceil(F.count("*") * _FEWEST_PARTITIONS / links_per_partition).cast("int")
+    weighed = with_group_totals(links, "from_page", {"departures": F.sum("transition_count"), "salts": salts})
+    hubs = materialize(weighed.where(F.col("salts") > 1).select("from_page", "salts").distinct().toDF("to_page", "copies"))
+    has_hubs = not hubs.isEmpty()
+    shares = ScratchTable(
+        salted_join(weighed, hubs, "to_page", "left").select(
+            F.col("from_page").alias("page"),
+            F.pmod(F.hash("to_page"), "salts").alias("salt"),
+            "to_page",
+            F.coalesce("copies", F.lit(1)).alias("copies"),
+            (damping * F.col("transition_count") / F.col("departures")).alias("share"),
+        )
+    )
+    key = ["page", "salt"] if has_hubs else ["page"]
+
+    def one_pass(placed: DataFrame, state: DataFrame) -> DataFrame:
+        if has_hubs:
+            state = state.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        # A page that no link leads to has no state, and is worth its one unit.
+        flows = placed.join(state.select(*key, worth).hint("shuffle_hash"), key, "left").groupBy("to_page")
+        received = F.sum(F.col("share") * F.coalesce(worth, F.lit(1.0)))
+        return flows.agg(F.max("copies"), 1 + received).toDF("page", "copies", "worth")
+
+    session = _session_for_passes(links.sparkSession, math.ceil(links.count() / links_per_partition))
+    with _kept_in_place(shares.read(session), *key) as placed:
+        state = ScratchTable(placed.select("page", "copies", F.lit(1.0).alias("worth")).limit(0))
+        has_changed = True
+        while has_changed:
+            with state as before:
+                after = before
+                for _ in range(_PASSES_PER_ROUND):
+                    after = one_pass(placed.toDF(*placed.columns), after)
+                state = ScratchTable(after)
+                compared = state.rows.join(before.select("page", worth.alias("before")), "page", "left")
+                has_changed = compared.where(worth - F.zeroifnull("before") > tolerance * worth).count() > 0
+    worths = _pages(links).join(state.read(links.sparkSession), "page", "left").fillna({"worth": 1.0})
+    return worths.select("page", (worth / worths.agg(F.sum(worth)).scalar()).alias("importance"))
+
+
+def click_depth(links: DataFrame, home: str = HOME_PAGE, links_per_partition: int = LINKS_PER_PARTITION) -> DataFrame:
+    """The fewest clicks from ``home`` to each page and the lowest page one click before; null if unreached.
+
+    A frontier of pages that were just reached is expanded until it is empty. Navigation is full of long chains,
+    such as the pages of a manual. The links are therefore sorted by page and cut into blocks, which keeps a folder
+    together, and a pass follows each block's own links to their end. A hub simply fills several blocks.
+    """
+    page, clicks = F.col("page"), F.col("clicks")
+    numbered = number_rows(links.select(F.col("from_page").alias("page"), "to_page"), ["page", "to_page"], "number")
+    count = numbered.count()
+    block_size = max(min(links_per_partition, math.ceil(count / _FEWEST_PARTITIONS)), 1)
+    blocked = ScratchTable(numbered.withColumn("block", whole_quotient(F.col("number") - 1, block_size)))
+    is_inner = (F.count("*").over(Window.partitionBy("page")) == 1).alias("is_inner")
+    senders = ScratchTable(blocked.rows.select("page", "block").distinct().select("*", is_inner))
+
+    session = _session_for_passes(links.sparkSession, math.ceil(count / LINKS_PER_PARTITION))
+    block_links, block_senders = (table.read(session).groupBy("block") for table in (blocked, senders))
+    packed = block_links.cogroup(block_senders).applyInArrow(_pack, _PACKED_BLOCK)
+    state = ScratchTable(_pages(numbered).where(page == home).withColumns({"clicks": F.lit(0), "is_new": F.lit(True)}))
+    with _kept_in_place(packed, "block") as blocks, _kept_in_place(senders.read(session), "page") as placed:
+        while (frontier := state.read(session).where("is_new")).count():
+            starts = placed.join(frontier.hint("shuffle_hash"), "page").select("block", page, clicks).groupBy("block")
+            reached = blocks.groupBy("block").cogroup(starts).applyInArrow(_follow_links, _REACHED)
+            known = state.read(session).select(page, clicks.alias("known"))
+            is_new = F.min(F.when(~F.col("is_inner"), clicks)) < F.coalesce(F.min("known"), F.lit(_UNREACHED))
+            merged = known.unionByName(reached, allowMissingColumns=True).groupBy("page")
+            with state:
+                state = ScratchTable(merged.agg(F.min(F.coalesce("known", clicks)).alias("clicks"), is_new.alias("is_new")))
+
+    depths = state.read(links.sparkSession).select(page, clicks)
+    ways_in = blocked.rows.where(F.col("to_page") != home).join(senders.rows.join(depths, "page"), ["page", "block"])
+    previous = ways_in.groupBy("to_page").agg(F.min(F.struct(clicks, page))["page"]).toDF("page", "previous_page")
+    found = _pages(numbered).join(depths, "page", "left").join(previous, "page", "left")
+    return found.select(page, clicks.alias("min_clicks"), "previous_page")
+
+
+def _pages(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array(*links.columns[:2])).alias("page")).distinct()
+
+
+def _session_for_passes(spark: SparkSession, partitions: int) -> SparkSession:
+    """Every pass has the same known partitioning, which planning anew after each shuffle could only break."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", max(partitions, _FEWEST_PARTITIONS))
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.constraintPropagation.enabled", False)
+    return session
+
+
+@contextmanager
+def _kept_in_place(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """Partitions stored rows once. A partition that is lost with its executor is computed again."""
+    placed = rows.repartition(*keys).persist()
+    try:
+        yield placed
+    finally:
+        placed.unpersist()
+
+
+@runs_in_tasks
+def _pack(links: pa.Table, senders: pa.Table) -> pa.Table:
+    """A block as one row of arrays, so that its pages are numbered once and not in every pass.
+
+    A page is *inner* if all its links are in this block, so that no other block has to hear of it.
+    """
+    pages = pc.unique(pa.chunked_array(senders["page"].chunks + links["to_page"].chunks))
+    sources, targets = (pc.index_in(links[end], pages).to_numpy() for end in ("page", "to_page"))
+    is_inner = np.pad(senders["is_inner"].to_numpy(), (0, len(pages) - len(senders)))
+    arrays = {"sources": [sources], "targets": [targets], "is_inner": [is_inner]}
+    return pa.table({"block": links["block"][:1], "pages": pa.ListArray.from_arrays([0, len(pages)], pages), **arrays})
+
 
-    def carry(block: _Block, pending: np.ndarray) -> np.ndarray:
-        moving, received = np.nan_to_num(pending), np.zeros(len(pending))
-        while moving.max() > tolerance:
-            arriving = np.bincount(block.targets, damping * block.shares * moving[block.sources], len(pending))
-            received += arriving
-            moving = arriving * block.is_inner
-        return np.where(received > 0, received, np.nan)
-
-    graph = _BlockedGraph(links, links_per_block)
-    start = graph.pages.withColumns({"value": F.lit(1.0), "pending": F.lit(1.0)})
-    value, unsent = F.sum(F.coalesce("value", "received")), F.sum("unsent")
-    totals = graph.settle(start, carry, value, F.when(unsent > tolerance * value, unsent))
-    return totals.select("page", (F.col("value") / totals.agg(F.sum("value")).scalar()).alias("importance"))
-
-
-def click_depth(links: DataFrame, home: str = HOME_PAGE, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
-    """The fewest clicks from ``home`` to each page and the lowest page one click before; null if unreached."""
-
-    def carry(block: _Block, pending: np.ndarray) -> np.ndarray:
-        moving = np.nan_to_num(pending, nan=np.inf)
-        received = np.full(len(pending), np.inf)
-        while (followed := np.isfinite(moving)[block.sources]).any():
-            before = received.copy()
-            np.minimum.at(received, block.targets[followed], moving[block.sources[followed]] + 1)
-            moving = np.where(block.is_inner & (received < before), received, np.inf)
-        return np.where(np.isfinite(received), received, np.nan)
-
-    graph, page = _BlockedGraph(links, links_per_block), F.col("page")
-    start = graph.pages.where(page == home).withColumns({"value": F.lit(0.0), "pending": F.lit(0.0)})
-    is_nearer = F.min("unsent") < F.coalesce(F.min("value"), F.lit(np.inf))
-    clicks = graph.settle(start, carry, F.min(F.coalesce("value", "received")), F.when(is_nearer, F.min("unsent")))
-
-    ways_in = graph.links.where(F.col("to_page") != home).join(graph.senders.join(clicks, "page"), ["page", "block"])
-    previous = ways_in.groupBy("to_page").agg(F.min(F.struct("value", page))["page"]).toDF("page", "previous_page")
-    depths = graph.pages.join(clicks, "page", "left").join(previous, "page", "left")
-    return depths.select(page, F.col("value").cast("int").alias("min_clicks"), "previous_page")
+def _follow_links(block: pa.Table, starts: pa.Table) -> pa.Table:
+    """The pages that a block's own links lead to from the starts, with the fewest clicks that way."""
+    pages = block["pages"][0].values
+    sources, targets, is_inner = (np.asarray(block[name][0].values) for name in ("sources", "targets", "is_inner"))
+    moving = starts["clicks"].take(pc.index_in(pages, starts["page"])).fill_null(_UNREACHED).to_numpy()
+    reached = np.full(len(pages), _UNREACHED, np.int32)
+    while (followed := (moving < _UNREACHED)[sources]).any():
+        before = reached.copy()
+        np.minimum.at(reached, targets[followed], moving[sources[followed]] + 1)
+        moving = np.where(is_inner & (reached < before), reached, _UNREACHED)
+    return pa.table({"page": pages, "clicks": reached, "is_inner": is_inner}).filter(reached < _UNREACHED)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.clock import slot_start
-from logweir.functions.http import is_page_view
+from logweir.functions.http import is_not_found, is_page_view
+from logweir.operators.ordering import MAXIMUM, with_preceding
 from logweir.operators.parsing import with_instant
 from logweir.operators.sessions import SESSION_GAP
 from logweir.operators.skew import with_group_totals
@@ -62,3 +63,26 @@ def page_transitions(records: DataFrame) -> DataFrame:
     links = per_link.agg(F.count("*").alias("transition_count"), F.count_distinct("host").alias("distinct_hosts"))
     counted = with_group_totals(materialize(links), "from_page", {"departures": F.sum("transition_count")})
     return counted.select(*links.columns, (F.col("transition_count") / F.col("departures")).alias("probability"))
+
+
+def dead_link_sources(records: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Per missing path and the page that its visitors saw last, at most ``gap`` seconds before; null if none.
+
+    The last view is a running maximum over sorted ranges, so a busy host spans many tasks. Only views in the
+    time slot of one of the host's 404s, or in the slot before, take part in that sort.
+    """
+    second, slot = F.col("second"), slot_start(F.col("second"), gap)
+    columns = ("host", "second", "record_id", "resource_path", is_not_found().alias("is_missing"))
+    views, misses = (with_instant(records.where(kind)).select(*columns) for kind in (is_page_view(), is_not_found()))
+    slots = misses.select("host", F.explode(F.array(slot, slot - gap)).alias("slot")).distinct()
+    near = views.withColumn("slot", slot).join(slots, ["host", "slot"], "left_semi").select(views.columns)
+    view = F.when(~F.col("is_missing"), F.struct(second, "record_id", "resource_path"))
+    timeline = materialize(near.union(misses)).withColumn("view", view)
+    traced = with_preceding(timeline, ["second", "record_id"], MAXIMUM, {"last_view": "view"}, ["host"])
+    source = F.when(second - F.col("last_view.second") <= gap, F.col("last_view.resource_path"))
+    pairs = traced.where("is_missing").groupBy(F.col("resource_path").alias("missing_path"), source.alias("source_page"))
+    return pairs.agg(
+        F.count("*").alias("not_found_count"),
+        F.count_distinct("host").alias("distinct_hosts"),
+        F.timestamp_seconds(F.max(second)).alias("last_seen"),
+    )

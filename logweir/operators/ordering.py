@@ -77,7 +77,8 @@ def with_preceding(
 ) -> DataFrame:
     """Adds, for each ``name: column``, the fold of that column over all earlier rows of the group.
 
-    Before the first row a sum is 0 and a maximum is null. The columns must not be null.
+    Before the first row a sum is 0 and a maximum is null. The grouping columns must not be null, and without
+    any, neither may the folded ones. Within groups, a maximum also takes other types and skips nulls.
     """
     ranged = _sorted_into_ranges(rows, [*groups, *order])
     pieces = ranged.groupBy(_RANGE, *groups).agg(

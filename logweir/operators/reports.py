@@ -86,6 +86,14 @@ def join_hourly_errors(error_counts: DataFrame, totals: DataFrame) -> DataFrame:
     return with_error_rate(hours.withColumn("total_requests", F.coalesce("total_requests", "error_count")))
 
 
+def hourly_errors_from_parts(records: DataFrame) -> DataFrame:
+    """The hourly error report as the inner join of three aggregates: errors, all requests and failing hosts."""
+    errors, hour = records.where(is_error()), list(DAY_AND_HOUR)
+    counts = errors.groupBy(*hour).agg(F.count("*").alias("error_count"))
+    hosts = errors.select(*hour, "host").distinct().groupBy(*hour).agg(F.count("host").alias("distinct_error_hosts"))
+    return with_error_rate(counts.join(hourly_totals(records), hour).join(hosts, hour))
+
+
 def with_error_rate(hours: DataFrame) -> DataFrame:
     """Hourly counts in the layout of the hourly error report."""
     error_rate = rate(F.col("error_count"), F.col("total_requests")).alias("error_rate")

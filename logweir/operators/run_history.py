@@ -17,6 +17,9 @@ logger = logging.getLogger(__name__)
 
 RunTables = Mapping[str, DataFrame]
 
+# Up to so many ids are handed to the scans, which then skip the files and row groups of all other runs.
+_MOST_PUSHED_RUN_IDS = 1000
+
 
 def newest_first() -> list[Column]:
     """Runs by their start; of those that start in the same second, the greater id counts as newer."""
@@ -103,11 +106,14 @@ def with_report_totals(runs: DataFrame, tables: RunTables) -> DataFrame:
 
 def latest_runs_report(tables: RunTables) -> DataFrame:
     """The newest run of each back end with the totals of its reports; the newest of all is marked."""
-    latest = materialize(latest_run_per_backend(tables["etl_runs"]))
-    newest = [row.run_id for row in latest_run(latest).collect()]
+    latest = latest_run_per_backend(tables["etl_runs"])
+    run_ids = [row.run_id for row in latest.orderBy(*newest_first()).limit(_MOST_PUSHED_RUN_IDS + 1).collect()]
+    if len(run_ids) <= _MOST_PUSHED_RUN_IDS:
+        tables = {name: rows.where(F.col("run_id").isin(run_ids)) for name, rows in tables.items()}
+        latest = latest_run_per_backend(tables["etl_runs"])
     report = with_report_totals(latest, tables)
     shown = ("started_at", "runtime_seconds", "total_records", "num_batches")
-    is_newest = F.col("run_id").isin(newest).alias("is_newest")
+    is_newest = F.col("run_id").isin(run_ids[:1]).alias("is_newest")
     return report.select("backend", "run_id", is_newest, *shown, *report.drop(*latest.columns).columns)
 
 

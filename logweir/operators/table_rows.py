@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweir.functions.clock import real_date
-from logweir.report_kinds import Report, with_common_names
+from logweir.report_kinds import COMMON_COLUMNS, Report, with_common_names
 from logweir.schemas import MAX_STORED_PATH, RUN_TABLES
 
 
@@ -32,6 +32,19 @@ def fit_to_table(rows: DataFrame, report: Report, keep: Sequence[str] = ("run_id
     )
 
 
+def offered_rows(refused: DataFrame) -> DataFrame:
+    """Refused rows of ``fit_to_table`` in the common layout of reports, with a short ``reason``."""
+    column = F.substring_index("refusal", " ", 1)
+    reason = (
+        F.when(column == "log_date", "bad_date")
+        .when(column == "status_code", "status_out_of_range")
+        .when(column == "resource_path", "path_too_long")
+        .otherwise(F.concat(column, F.lit("_out_of_range")))
+    )
+    row = F.from_json("offered_row", ", ".join(f"{name} {kind}" for name, kind in COMMON_COLUMNS.items()))
+    return refused.select("query_name", row.alias("row"), reason.alias("reason")).select("query_name", "row.*", "reason")
+
+
 def _stored_value(value: Column, kind: T.DataType) -> Column:
     """The value in the table's type, or null if that type cannot hold it."""
     if isinstance(kind, T.DateType):

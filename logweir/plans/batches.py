@@ -9,7 +9,7 @@ from logweir.jobs.run import Run
 from logweir.operators import batches
 from logweir.operators.batches import AdaptiveBatches, FileBatches, FixedBatches
 from logweir.operators.checked_log import CheckedLog, count_lines
-from logweir.operators.parsing import malformed_lines, match_lines, parse_records
+from logweir.operators.parsing import match_lines, parse_records
 from logweir.session import concurrently
 from logweir.sources.tables import read_table
 from logweir.storage.result_store import ResultStore
@@ -52,8 +52,7 @@ def batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures a load, saves its run row and returns that row."""
     run, batching = Run(ResultStore(scratch_folder(spark))), FixedBatches()
-    lines = read_table(spark, data_dir, "log_lines")
-    counts = count_lines(lines, malformed_lines(lines))
+    counts = count_lines(read_table(spark, data_dir, "log_lines"))
     run.finish(counts, batching.count(counts.parsed), batching.size)
     return run.saved("etl_runs").drop("backend")
 

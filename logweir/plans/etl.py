@@ -1,17 +1,35 @@
 """Whole ETL runs and loads, each into a new warehouse."""
 
+import logging
+from contextlib import suppress
+from dataclasses import astuple, replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.functions.numbers import total
+from logweir.jobs.drill import Stopped, StopsAfterFirstWave, StopsWhileSaving, waves_of_half_the_batches
 from logweir.jobs.etl import EtlJob
+from logweir.jobs.progress import ProgressLines
 from logweir.jobs.resumable_load import ResumableLoad
 from logweir.jobs.run import RunSummary
 from logweir.operators.run_history import find_runs
 from logweir.report_kinds import select_reports, stack_reports
+from logweir.session import literal_rows
+from logweir.sources.log_input import LineTable
 from logweir.sources.tables import read_table
 from logweir.storage.scratch import scratch_folder
 from logweir.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
+_SUMMARY_COLUMNS = (
+    "run_id string, backend string, total_lines bigint, parsed_ok bigint, malformed bigint, parse_rate double, "
+    "total_batches bigint, avg_batch_size double, runtime_seconds double, total_wall_seconds double, "
+    "peak_records_per_second double, slowest_batch_id bigint"
+)
+
 
 def etl_run_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: loads the lines into a record store, reports from it and returns the saved reports."""
@@ -37,9 +55,11 @@ def etl_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads half of the batches, resumes from the checkpoint, and lists the batches that are then stored."""
     warehouse, lines = Warehouse(scratch_folder(spark)), read_table(spark, data_dir, "log_lines")
-    if not ResumableLoad(warehouse, "log_lines").attempt(lines, up_to_share=0.5):
-        ResumableLoad(warehouse, "log_lines").attempt(lines)
-    per_file = warehouse.record_store().read().groupBy("batch_id", "attempt", "file_id")
+    waves = waves_of_half_the_batches(lines)
+    with suppress(Stopped):
+        ResumableLoad(warehouse, "drill", LineTable(lines), waves=waves, progress=StopsAfterFirstWave()).run()
+    ResumableLoad(warehouse, "drill", LineTable(lines)).run()
+    per_file = warehouse.record_store().read_with_batches().groupBy("batch_id", "attempt", "file_id")
     parts = per_file.agg(
         F.count("*").alias("records"), F.sum("bytes_transferred").alias("bytes"), F.max("line_number").alias("last")
     )
@@ -51,6 +71,45 @@ def etl_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def etl_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A run that fails while loading and again while saving, and is finished: the rows and a total of each output."""
+    warehouse, lines = Warehouse(scratch_folder(spark)), read_table(spark, data_dir, "log_lines")
+    job = EtlJob(warehouse, keep=True)
+    with suppress(Stopped):
+        replace(job, waves=waves_of_half_the_batches(lines), progress=StopsAfterFirstWave()).run(lines, "drill")
+    with suppress(Stopped):
+        replace(job, progress=StopsWhileSaving("run_top_resources", "run_batches")).run(lines, "drill")
+    job.run(lines, "drill")
+    stored = {"record_store": warehouse.record_store().read(), "quarantine": warehouse.quarantine.read()}
+    measures = {
+        "record_store": "bytes_transferred",
+        "quarantine": F.length("raw_line"),
+        "etl_runs": "total_records",
+        "run_batches": "records_in_batch",
+        "run_daily_traffic": "request_count",
+        "run_top_resources": "request_count",
+        "run_hourly_errors": "error_request_count",
+        "run_malformed": "total_malformed",
+    }
+    totals = (
+        rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"), total(measures[name]).alias("total"))
+        for name, rows in (stored | warehouse.results.read_all()).items()
+    )
+    return reduce(DataFrame.union, totals)
+
+
+def etl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job, logging its progress, and its summary with measured times and throughput as one row."""
+    job = EtlJob(Warehouse(scratch_folder(spark)), progress=ProgressLines(show=logger.info))
+    return literal_rows(spark, [astuple(job.run(read_table(spark, data_dir, "log_lines")))], _SUMMARY_COLUMNS)
+
+
+def set_aside_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report rows of the main job that the run tables cannot hold, each with the reason."""
+    warehouse = Warehouse(scratch_folder(spark))
+    return warehouse.results.set_aside_rows(EtlJob(warehouse).run(read_table(spark, data_dir, "log_lines")).run_id)
+
+
 def load_record_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces a store of the earlier records with a load of the lines, and sums up each stored date."""
     store = Warehouse(scratch_folder(spark)).record_store()

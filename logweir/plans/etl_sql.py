@@ -39,3 +39,38 @@ STORED_DATES = f"""
 SELECT log_date, count(*) AS record_count, sum(bytes_transferred)::BIGINT AS total_bytes,
     count(DISTINCT host) AS distinct_hosts
 FROM {sql.PARSED_RECORDS} GROUP BY log_date"""
+
+_OUTPUT_TOTALS = {
+    "record_store": (sql.PARSED_RECORDS, "bytes_transferred"),
+    "quarantine": ("malformed", "length(raw_line)"),
+    "etl_runs": ("(SELECT count(*) AS lines FROM log_lines)", "lines"),
+    "run_batches": (f"({RESUMED_BATCHES})", "record_count"),
+    "run_daily_traffic": ("reports WHERE query_name = 'q1'", "request_count"),
+    "run_top_resources": ("reports WHERE query_name = 'q2'", "request_count"),
+    "run_hourly_errors": ("reports WHERE query_name = 'q3'", "error_count"),
+    "run_malformed": ("(SELECT count(*) AS lines FROM malformed)", "lines"),
+}
+
+RECOVERED_OUTPUTS = f"""
+WITH reports AS MATERIALIZED ({REPORTS_THROUGH_STORE}),
+malformed AS MATERIALIZED (FROM log_lines ANTI JOIN {sql.PARSED_RECORDS} USING (file_id, line_number))
+""" + " UNION ALL ".join(
+    f"SELECT '{name}' AS output_name, count(*) AS row_count, coalesce(sum({value}), 0)::BIGINT AS total FROM {rows}"
+    for name, (rows, value) in _OUTPUT_TOTALS.items()
+)
+
+SET_ASIDE_ROWS = f"""
+WITH source AS MATERIALIZED (FROM {sql.PARSED_RECORDS})
+SELECT query_name, log_date, log_hour, status_code, resource_path, request_count, total_bytes, error_count,
+    error_rate, host_count,
+    CASE WHEN query_name <> 'q2' AND {sql.real_date("log_date")} IS NULL THEN 'bad_date'
+        WHEN status_code NOT BETWEEN -32768 AND 32767 THEN 'status_out_of_range'
+        WHEN length(resource_path) > 2048 THEN 'path_too_long' END AS reason
+FROM (
+    SELECT 'q1' AS query_name, * FROM ({sql.daily_traffic_of("source")})
+    UNION ALL BY NAME
+    SELECT 'q2' AS query_name, *, distinct_host_count AS host_count FROM ({sql.top_resources_of("source")})
+    UNION ALL BY NAME
+    SELECT 'q3' AS query_name, *, total_requests AS request_count, distinct_error_hosts AS host_count
+    FROM ({sql.hourly_errors_of("source")}))
+WHERE reason IS NOT NULL"""

@@ -8,18 +8,19 @@ from logweir.operators.batches import FixedBatches
 from logweir.operators.checked_log import CheckedLog
 from logweir.operators.report_lines import fitting_rows, parse_report_lines
 from logweir.report_kinds import DAILY_TRAFFIC, HOURLY_ERRORS, TOP_RESOURCES, Report
+from logweir.schemas import RECORD_FIELDS
 from logweir.sources.report_files import ReportFiles
-from logweir.sources.staged_files import read_batch_files, write_batch_files
+from logweir.sources.staged_files import read_batch_lines, write_batch_files
 from logweir.sources.tables import read_table
-from logweir.storage.scratch import materialize, scratch_folder
+from logweir.storage.scratch import materialize, scratch_folder, scratch_scope
 
 
 def stage_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the records as batch files of 50,000 lines and returns the lines that the files hold."""
     folder = scratch_folder(spark) / "batches"
-    with CheckedLog(read_table(spark, data_dir, "log_lines")) as log:
+    with scratch_scope(), CheckedLog(read_table(spark, data_dir, "log_lines"), RECORD_FIELDS) as log:
         write_batch_files(log.records(), FixedBatches().spans(log), folder)
-    return read_batch_files(folder).withColumnRenamed("batch_file_id", "batch_id")
+    return read_batch_lines(folder).withColumnRenamed("batch_file_id", "batch_id")
 
 
 def read_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,15 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running counts of parsed lines and of each reason for rejection."""
-    return replay(read_table(spark, data_dir, "log_lines"), ingest.IngestProgress(scratch_folder(spark)))
+    """What an ingest's own progress rows say at the end: the parsed lines, and those rejected for each reason."""
+    job = ingest.LineIngest(scratch_folder(spark))
+    replay(read_table(spark, data_dir, "log_lines"), job)
+    return job.outcomes()
+
+
+def watch_log_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads delivered files as they arrive, each set of copies once, and accounts for every set."""
+    return replay(read_table(spark, data_dir, "log_uploads"), ingest.FileIngest(scratch_folder(spark)))
 
 
 def stream_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

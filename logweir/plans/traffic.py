@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.operators import reports, resources, traffic
+from logweir.operators import caching, reports, resources, traffic
 from logweir.sources.tables import read_records
 
 
@@ -21,6 +21,18 @@ def hourly_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_errors(read_records(spark, data_dir)).orderBy(*reports.DAY_AND_HOUR)
 
 
+def hourly_errors_joined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly error report joined from three separate aggregates, as a cross-check of the single pass."""
+    return reports.hourly_errors_from_parts(read_records(spark, data_dir)).orderBy(*reports.DAY_AND_HOUR)
+
+
+def hourly_errors_by_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly error report from the errors alone, with each hour's total looked up; only errors need hosts."""
+    records = read_records(spark, data_dir)
+    hours = reports.join_hourly_errors(reports.hourly_error_counts(records), reports.hourly_totals(records))
+    return hours.orderBy(*reports.DAY_AND_HOUR)
+
+
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly error report for every hour with a request, so that its totals cover all traffic."""
     hours = reports.hourly_errors(read_records(spark, data_dir), include_error_free=True)
@@ -70,3 +82,8 @@ def traffic_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC hours whose error rate is more than three times that of the 24 hours before."""
     return traffic.error_rate_spikes(read_records(spark, data_dir))
+
+
+def cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests and bytes of each resource that a cache with a lifetime of a minute, hour or day would save."""
+    return caching.cache_savings(read_records(spark, data_dir))

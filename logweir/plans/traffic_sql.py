@@ -74,3 +74,23 @@ SELECT {sql.instant("hour * 3600")} AS hour_start, errors AS error_count, reques
     errors / requests AS error_rate, sum(errors) OVER past / sum(requests) OVER past AS baseline_rate
 FROM hours WINDOW past AS (ORDER BY hour RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING)
 QUALIFY errors >= 5 AND errors * sum(requests) OVER past > 3 * requests * sum(errors) OVER past"""
+
+CACHE_SAVINGS = f"""
+WITH RECURSIVE requests AS MATERIALIZED (
+    SELECT resource_path, t, record_id, bytes_transferred, unnest([60, 3600, 86400]) AS ttl_seconds
+    FROM {sql.timed("access_records")} WHERE http_method = 'GET' AND status_code = 200),
+linked AS MATERIALIZED (
+    SELECT resource_path, ttl_seconds, t, arg_min(bytes_transferred, record_id) AS first_bytes,
+        min(t) OVER (PARTITION BY resource_path, ttl_seconds ORDER BY t
+            RANGE BETWEEN ttl_seconds FOLLOWING AND UNBOUNDED FOLLOWING) AS next_miss
+    FROM requests GROUP BY resource_path, ttl_seconds, t),
+misses(resource_path, ttl_seconds, t) AS (
+    SELECT resource_path, ttl_seconds, min(t) FROM linked GROUP BY ALL
+    UNION ALL
+    SELECT resource_path, ttl_seconds, next_miss FROM misses NATURAL JOIN linked WHERE next_miss IS NOT NULL)
+SELECT resource_path, ttl_seconds, request_count, request_count - missed AS hit_count, total_bytes,
+    (total_bytes - fetched)::BIGINT AS saved_bytes
+FROM (SELECT resource_path, ttl_seconds, {sql.VOLUME} FROM requests GROUP BY ALL)
+NATURAL JOIN (
+    SELECT resource_path, ttl_seconds, count(*) AS missed, sum(first_bytes) AS fetched
+    FROM misses NATURAL JOIN linked GROUP BY ALL)"""

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.functions.numbers import total
+from logweir.jobs.expiry import TrafficArchive, expire_records
 from logweir.jobs.finish_runs import save_report_rows
 from logweir.jobs.incremental import CurrentDailyTraffic, DailyTrafficTotals, ResourceTotals
 from logweir.operators.parsing import parse_records
@@ -16,6 +18,7 @@ from logweir.sources.csv_export import CsvExport
 from logweir.sources.tables import read_records, read_run_tables, read_table
 from logweir.storage.result_store import ResultStore
 from logweir.storage.scratch import scratch_folder
+from logweir.storage.warehouse import Warehouse
 
 RETENTION_DAYS = 90
 
@@ -37,6 +40,24 @@ def delete_runs_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(table_sizes(store.read_all()).toDF("table_name", "rows_after", "runs_after"), "table_name")
 
 
+def expire_old_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fills a record store in two appends, expires it twice, and sums up each date in the store and the archive."""
+    warehouse, records = Warehouse(scratch_folder(spark)), read_records(spark, data_dir)
+    store, archive = warehouse.record_store(), TrafficArchive(warehouse.archive)
+    is_earlier = F.col("record_id") <= (records.agg(F.avg("record_id")).first()[0] or 0)
+    for delivery in (is_earlier, ~is_earlier):
+        store.append(records.where(delivery))
+    expire_records(store, archive)
+    expire_records(store, archive)
+    per_date = store.read().unionByName(archive.read(), allowMissingColumns=True).groupBy("log_date")
+    return per_date.agg(
+        F.count("bytes_transferred").alias("stored_records"),
+        total("bytes_transferred").alias("stored_bytes"),
+        total("request_count").alias("archived_requests"),
+        total("total_bytes").alias("archived_bytes"),
+    )
+
+
 def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the reports of all finished runs as CSV and returns what the files hold."""
     export = CsvExport(scratch_folder(spark))

@@ -82,3 +82,10 @@ MERGED_RESOURCE_STATISTICS = f"""
 SELECT resource_path, {sql.VOLUME}, count(DISTINCT host) AS distinct_host_count,
     count(DISTINCT host) - count(DISTINCT host) FILTER (NOT is_new) AS new_host_count
 FROM {_BOTH_LOADS} GROUP BY resource_path"""
+
+DATES_AFTER_EXPIRY = f"""
+SELECT log_date, if(expired, 0, request_count) AS stored_records, if(expired, 0, total_bytes) AS stored_bytes,
+    if(expired, request_count, 0) AS archived_requests, if(expired, total_bytes, 0) AS archived_bytes
+FROM (
+    SELECT *, day IS NOT NULL AND row_number() OVER (ORDER BY day DESC NULLS LAST) > 30 AS expired
+    FROM (SELECT log_date, {sql.real_date("log_date")} AS day, {sql.VOLUME} FROM access_records GROUP BY log_date))"""

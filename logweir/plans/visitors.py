@@ -49,3 +49,8 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clicks each page lies from the home page along observed navigation."""
     return link_graph.click_depth(navigation.page_links(read_records(spark, data_dir)))
+
+
+def dead_link_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that probably hold dead links, from what each visitor viewed just before a 404."""
+    return navigation.dead_link_sources(read_records(spark, data_dir))

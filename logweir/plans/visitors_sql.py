@@ -80,3 +80,12 @@ reached(page, min_clicks, previous_page) USING KEY (page) AS (
     SELECT to_page, min(min_clicks) + 1, min(from_page) FROM reached JOIN links ON from_page = page
     WHERE to_page NOT IN (SELECT page FROM recurring.reached) GROUP BY to_page)
 FROM pages LEFT JOIN reached USING (page)"""
+
+DEAD_LINK_SOURCES = f"""
+SELECT resource_path AS missing_path, if(t - seen.t <= 1800, seen.page, NULL) AS source_page,
+    count(*) AS not_found_count, count(DISTINCT host) AS distinct_hosts, {sql.instant("max(t)")} AS last_seen
+FROM (
+    SELECT *, last_value(if({sql.IS_PAGE_VIEW}, {{'t': t, 'page': resource_path}}, NULL) IGNORE NULLS)
+        OVER (PARTITION BY host ORDER BY t, record_id) AS seen
+    FROM {_TIMED})
+WHERE status_code = 404 GROUP BY missing_path, source_page"""

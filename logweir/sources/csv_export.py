@@ -9,7 +9,7 @@ from logweir.report_kinds import REPORTS, Report
 from logweir.schemas import RUN_TABLES
 from logweir.session import concurrently
 from logweir.storage.files import SharedPath
-from logweir.storage.table import Table
+from logweir.storage.output_folder import OutputFolder
 
 # RFC 4180 quoting with nothing trimmed. Values may span lines, which keeps a file from being split
 # for reading, so files are kept short.
@@ -28,22 +28,21 @@ _CSV_OPTIONS = {
 
 
 class CsvExport:
-    """A folder with the CSV files of each report in a folder of its own."""
+    """A folder with the CSV files of each report in a folder of its own, which holds only the latest export."""
 
     def __init__(self, folder: SharedPath):
-        self.tables = {
-            report: Table(folder / report.title, RUN_TABLES[report.table], "csv", _CSV_OPTIONS) for report in REPORTS
-        }
+        self.folders = {report: OutputFolder(folder, report.title, "csv", _CSV_OPTIONS) for report in REPORTS}
 
     def write(self, saved: RunTables) -> dict[Report, int]:
         """Replaces the last export with the reports of the runs in ``etl_runs``; returns the row counts."""
         runs = saved["etl_runs"]
 
         def export(report: Report) -> int:
-            return self.tables[report].replace(of_known_runs(saved[report.table], runs))
+            rows = of_known_runs(saved[report.table], runs)
+            return self.folders[report].replace(rows.select(*RUN_TABLES[report.table].names))
 
         return dict(zip(REPORTS, concurrently(runs.sparkSession, *(partial(export, report) for report in REPORTS))))
 
     def read(self) -> dict[Report, DataFrame]:
         """The exported rows. Spark reads an empty field as null, which no saved text ever is."""
-        return {report: table.read().fillna("") for report, table in self.tables.items()}
+        return {report: folder.read(RUN_TABLES[report.table]).fillna("") for report, folder in self.folders.items()}

@@ -7,37 +7,34 @@ A gzip file cannot be split, so files are unpacked once into a scratch table of
 All later passes read that table, which splits evenly however unequal the files are.
 """
 
-import gzip
 import io
 import logging
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import batched
+from functools import partial
+from typing import BinaryIO
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.log_format import is_record
 from logweir.operators.ordering import SUM, with_preceding
 from logweir.operators.skew import salted_join, with_group_totals
-from logweir.session import runs_in_tasks
+from logweir.sources.unpacking import PIECE_COLUMNS, unpack_ranges
 from logweir.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-_PIECE_CHARACTERS = 64 * 1024
-_PIECES_PER_BATCH = 64
 _PIECES_PER_SALT = 1000
-_PIECE_COLUMNS = "file_id bigint, file_name string, corrupt boolean, first_line bigint, line_count bigint, text string"
+_MOST_BROADCAST_RANGES = 2_000_000
 
 
 @dataclass(frozen=True)
 class LogFiles:
-    """Unpacked files. Each has at least one of the ``pieces``, which is a run of whole lines or empty."""
+    """Unpacked files: ``pieces`` of whole lines, and a row for each of the byte ``ranges`` that were read."""
 
     pieces: DataFrame
+    ranges: DataFrame
 
     def lines(self) -> DataFrame:
         """``file_id``, ``file_name``, ``line_number`` from 1 in each file, and ``raw_line``."""
@@ -45,45 +42,77 @@ class LogFiles:
 
     def positioned_lines(self) -> DataFrame:
         """The lines with their ``input_position`` among the lines of all files."""
-        before = with_preceding(self.files(), ["file_id"], SUM, {"lines_before": "line_count"})
-        offsets = materialize(before.select("file_id", "lines_before", "pieces"))
-        placed = salted_join(self.pieces, offsets, "file_id", row_count="pieces", rows_per_salt=_PIECES_PER_SALT)
+        before = with_preceding(self.files().drop("digest"), ["file_id"], SUM, {"lines_before": "line_count"})
+        placed = self._pieces_of(materialize(before.select("file_id", "lines_before", "pieces")))
         position = (F.col("lines_before") + F.col("line_number")).alias("input_position")
         return _split_into_lines(placed).select("file_id", "line_number", "file_name", position, "raw_line")
 
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The lines of some rows of ``files``."""
+        return LogFiles(self._pieces_of(files.select("file_id", "pieces")), self.ranges).lines()
+
     def files(self) -> DataFrame:
-        per_file = self.pieces.groupBy("file_id", "file_name", "corrupt")
-        return per_file.agg(F.sum("line_count").alias("line_count"), F.count("*").alias("pieces"))
+        """Per file: its ``line_count``, its ``pieces``, a ``digest`` of its bytes, and its ``file_state``."""
+        digests = F.sort_array(F.collect_list(F.struct("range_start", "digest")))["digest"]
+        lines = F.sum("line_count")
+        return self.ranges.groupBy("file_id", "file_name").agg(
+            F.when(F.bool_or("corrupt"), "corrupt").when(lines == 0, "empty").otherwise("ok").alias("file_state"),
+            lines.alias("line_count"),
+            F.sum("pieces").alias("pieces"),
+            F.sha2(F.array_join(digests, ""), 256).alias("digest"),
+        )
 
     def name_corrupt_files(self) -> "LogFiles":
-        """Logs a warning for each corrupt file."""
-        corrupt = self.pieces.where("corrupt").select("file_id", "file_name").orderBy("file_id")
-        for file_id, name in corrupt.toLocalIterator():
+        """Logs a warning for each corrupt file. The names arrive one partition at a time."""
+        corrupt = self.ranges.where("corrupt").select("file_id", "file_name").hint("rebalance")
+        for file_id, name in corrupt.sortWithinPartitions("file_id").toLocalIterator():
             logger.warning("file %d, %s, is corrupt and gives no lines", file_id, name)
         return self
 
+    def _pieces_of(self, files: DataFrame) -> DataFrame:
+        return salted_join(self.pieces, files, "file_id", row_count="pieces", rows_per_salt=_PIECES_PER_SALT)
+
 
 def unpack_uploads(uploads: DataFrame) -> LogFiles:
     """Reads files held in a table (``upload_id``, ``file_name``, ``file_bytes``). The id orders them."""
-    return LogFiles(materialize(pieces_of(uploads)))
-
-
-def pieces_of(uploads: DataFrame) -> DataFrame:
-    """Unpacks a table or a stream of uploads each time that the result is read."""
-    return uploads.select("upload_id", "file_name", "file_bytes").mapInArrow(_unpack, _PIECE_COLUMNS)
+    files = uploads.withColumnRenamed("upload_id", "file_id")
+    return unpack(files, F.col("file_bytes"), io.BytesIO, F.lit(0), F.length("file_bytes"))
+
+
+def unpack(
+    files: DataFrame, source: Column, open_source: Callable[..., BinaryIO], start: Column, end: Column
+) -> LogFiles:
+    """Reads, in one job, the lines that begin from byte ``start`` to before ``end`` of each row's ``source``.
+
+    ``files`` has ``file_id`` and ``file_name``. The ranges of a file must cover it, and a gzip file is one range.
+    """
+    wanted = files.select("file_id", "file_name", source, start.cast("long"), end.cast("long"))
+    closes_range, counted = F.isnull("text"), Observation()
+    needs_correction = F.col("corrupt") | (F.col("range_start") > 0)
+    unpacked = wanted.mapInArrow(partial(unpack_ranges, open_source), PIECE_COLUMNS)
+    stored = materialize(unpacked.observe(counted, F.count_if(closes_range & needs_correction).alias("ranges")))
+    ranges = stored.where(F.isnotnull("digest")).drop("text", "first_line")
+    pieces = stored.where(~closes_range).select("file_id", "file_name", "range_start", "first_line", "text")
+    if not counted.get["ranges"]:
+        return LogFiles(pieces, ranges)
+
+    # Only now is it known how many lines precede a range, and which files turned out to be corrupt.
+    earlier = Window.partitionBy("file_id").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+    shifted = ranges.withColumn("shift", F.sum("line_count").over(earlier))
+    corrections = shifted.where(needs_correction).select("file_id", "range_start", "corrupt", "shift")
+    if counted.get["ranges"] <= _MOST_BROADCAST_RANGES:
+        corrections = F.broadcast(corrections)
+    intact = pieces.join(corrections, ["file_id", "range_start"], "left").where(~F.col("corrupt").eqNullSafe(True))
+    numbered = intact.withColumn("first_line", F.col("first_line") + F.zeroifnull("shift"))
+    return LogFiles(numbered.select(*pieces.columns), ranges)
 
 
 def check_uploads(uploads: DataFrame) -> DataFrame:
     """Per delivered file: whether it is ok, empty or corrupt, what it holds, and which earlier file it repeats."""
     unpacked = unpack_uploads(uploads)
     records = unpacked.lines().groupBy("file_id").agg(F.count_if(is_record(F.col("raw_line"))).alias("records"))
-    contents = uploads.select(
-        F.col("upload_id").alias("file_id"),
-        F.length("file_bytes").cast("long").alias("size_bytes"),
-        F.sha2("file_bytes", 256).alias("digest"),
-    )
-    state = F.when(F.col("corrupt"), "corrupt").when(F.col("line_count") == 0, "empty").otherwise("ok")
-    files = unpacked.files().join(contents, "file_id").join(records, "file_id", "left").withColumn("file_state", state)
+    sizes = uploads.select(F.col("upload_id").alias("file_id"), F.length("file_bytes").cast("long").alias("size_bytes"))
+    files = unpacked.files().join(sizes, "file_id").join(records, "file_id", "left")
     is_ok, file_id = F.col("file_state") == "ok", F.col("file_id")
     compared = with_group_totals(materialize(files), "digest", {"original": F.min(F.when(is_ok, file_id))})
     return compared.select(
@@ -100,39 +129,3 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
 def _split_into_lines(pieces: DataFrame) -> DataFrame:
     lines = pieces.select(*pieces.drop("text").columns, F.posexplode(F.split("text", "\n")).alias("index", "raw_line"))
     return lines.withColumn("line_number", F.col("first_line") + F.col("index"))
-
-
-@runs_in_tasks
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = (pa.int64(), pa.string(), pa.bool_(), pa.int64(), pa.int64(), pa.string())
-    names = [column.split()[0] for column in _PIECE_COLUMNS.split(",")]
-    files = (values for batch in batches for values in zip(*batch.columns))
-    pieces = (piece for values in files for piece in _pieces(*(value.as_py() for value in values)))
-    for group in batched(pieces, _PIECES_PER_BATCH):
-        yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*group), kinds)], names)
-
-
-@runs_in_tasks
-def _pieces(file_id: int, name: str, content: bytes) -> Iterator[tuple]:
-    packed = name.endswith(".gz")
-    corrupt = packed and not _unpacks_to_end(content)
-    next_line = 1
-    if not corrupt:
-        stream = gzip.open(io.BytesIO(content)) if packed else io.BytesIO(content)
-        reader = io.TextIOWrapper(stream, encoding="latin-1", newline=None)
-        while text := reader.read(_PIECE_CHARACTERS):
-            text = (text + reader.readline()).removesuffix("\n")
-            line_count = text.count("\n") + 1
-            yield file_id, name, False, next_line, line_count, text
-            next_line += line_count
-    if next_line == 1:
-        yield file_id, name, corrupt, 1, 0, None
-
-
-@runs_in_tasks
-def _unpacks_to_end(content: bytes) -> bool:
-    try:
-        gzip.open(io.BytesIO(content)).seek(0, io.SEEK_END)
-    except (gzip.BadGzipFile, EOFError, zlib.error):
-        return False
-    return True

@@ -1,133 +1,123 @@
-"""An ordered list of log files on a shared file system.
+"""Log files on a shared file system, of any name and size.
 
-Small files are read whole and unpacked like uploads. Large ones are streamed by Spark's text reader,
-which splits a plain file over many tasks.
+Tasks open the files themselves, through Arrow's file systems. Spark's own readers would skip names that
+begin with ``_`` or ``.``, drop a byte order mark, and unpack by extensions other than ``.gz``.
+A plain file is split into byte ranges; a gzip file is streamed by one task.
 """
 
+import math
 import re
-from collections.abc import Sequence
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from io import BufferedReader
+from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.session import concurrently
-from logweir.sources.log_files import LogFiles, unpack_uploads
+from logweir.session import runs_in_tasks
+from logweir.sources.log_files import LogFiles, unpack
 from logweir.storage.files import SharedPath
 from logweir.storage.scratch import materialize
 
-LARGEST_WHOLE_FILE = 128 * 1024 * 1024
+RANGE_BYTES = 64 * 1024 * 1024
 
-# How Hadoop's gzip codecs describe damaged input.
-_DAMAGED_GZIP = re.compile(
-    "Unexpected end of input stream|not a gzip file|gzip stream CRC failure|stored gzip size|"
-    "incorrect (header|data|length) check|invalid (block|code|distance|literal|stored|bit)|unknown compression"
-)
+FILE_COLUMNS = "file_id bigint, path string, file_name string, size bigint, modified bigint"
 
+_MISSING_FILES_SHOWN = 10
+_PATHS_PER_TASK = 1000
+_READ_AHEAD_BYTES = 4 * 1024 * 1024
+_QUALIFIED = re.compile(r"([A-Za-z][\w+.-]*):(?://([^/]*))?(/.*)", re.DOTALL)
 
-class _File(NamedTuple):
-    file_id: int
-    file_name: str
-    path: str
-    size: int | None
+# What Arrow calls the file systems that Hadoop knows under other names.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-    @property
-    def pattern(self) -> str:
-        """The path with everything escaped that Spark would take for a wildcard."""
-        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
 
-
-def read_log_paths(spark: SparkSession, paths: Sequence[str], largest_whole: int = LARGEST_WHOLE_FILE) -> LogFiles:
+def read_log_paths(spark: SparkSession, paths: Sequence[str], range_bytes: int = RANGE_BYTES) -> LogFiles:
     """Reads files in the order listed, with ``file_id`` from 1. A path listed twice is read twice."""
-    files = _look_up(spark, paths)
-    whole = [file for file in files if 0 < file.size <= largest_whole]
-    large = [file for file in files if file.size > largest_whole]
-    intact = concurrently(spark, *(partial(_streams_to_end, spark, file) for file in large))
-    streamed = [file for file, is_intact in zip(large, intact) if is_intact]
-
-    pieces = _lineless_pieces(spark, sorted(set(files) - {*whole, *streamed}))
-    if whole:
-        pieces = pieces.unionByName(_whole_file_pieces(spark, whole))
-    if streamed:
-        pieces = pieces.unionByName(_streamed_pieces(spark, streamed))
-    return LogFiles(pieces)
-
-
-def _look_up(spark: SparkSession, paths: Sequence[str]) -> list[_File]:
-    def describe(file_id: int, path: str) -> _File:
-        file = SharedPath(spark, str(path))
-        return _File(file_id, file.name, file.qualified(), file.file_size())
-
-    files = concurrently(spark, *(partial(describe, *listed) for listed in enumerate(paths, start=1)))
-    if missing := [file.path for file in files if file.size is None]:
-        raise FileNotFoundError(f"no such log file: {', '.join(missing)}")
-    if hidden := [file.path for file in files if file.file_name.startswith(("_", "."))]:
-        raise ValueError(f"Spark skips files whose names begin with '_' or '.': {', '.join(hidden)}")
+    return read_files(look_up(spark, paths), range_bytes)
+
+
+def look_up(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``FILE_COLUMNS`` of the listed paths. Refuses a path that is no file."""
+    root, here = (SharedPath(spark, start).qualified().rstrip("/") for start in ("/", "."))
+    qualified = [
+        path if _QUALIFIED.fullmatch(path) else root + path if path.startswith("/") else f"{here}/{path}"
+        for path in map(str, paths)
+    ]
+    listed = {"file_id": pa.array(range(1, len(paths) + 1), pa.int64()), "path": pa.array(qualified, pa.string())}
+    dealt = spark.createDataFrame(pa.table(listed)).repartition(len(paths) // _PATHS_PER_TASK + 1)
+    files = materialize(dealt.mapInArrow(_describe, FILE_COLUMNS))
+    if missing := files.where(F.isnull("size")).orderBy("file_id").limit(_MISSING_FILES_SHOWN).collect():
+        raise FileNotFoundError(f"no such log file: {', '.join(file.path for file in missing)}")
     return files
 
 
-def _listing(spark: SparkSession, files: Sequence[_File]) -> DataFrame:
-    schema = pa.schema(zip(_File._fields, (pa.int64(), pa.string(), pa.string(), pa.int64())))
-    return spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in files], schema))
-
-
-def _scanned_path() -> Column:
-    """The path of the file being read, without the percent-encoding that Spark reports it in."""
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path")
-
-
-def _lineless_pieces(spark: SparkSession, files: Sequence[_File]) -> DataFrame:
-    """One piece without text for each file that is empty, or that has bytes but could not be read."""
-    return _listing(spark, files).select(
-        "file_id",
-        "file_name",
-        (F.col("size") > 0).alias("corrupt"),
-        F.lit(1).cast("long").alias("first_line"),
-        F.lit(0).cast("long").alias("line_count"),
-        F.lit(None).cast("string").alias("text"),
+def files_below(folder: SharedPath) -> DataFrame:
+    """The ``FILE_COLUMNS`` of all files in a folder and its subfolders, without a ``file_id``."""
+    one_row = folder.spark.range(1, numPartitions=1).select(F.lit(folder.qualified()).alias("path"))
+    return one_row.mapInArrow(_list_folders, FILE_COLUMNS)
+
+
+def read_files(files: DataFrame, range_bytes: int = RANGE_BYTES) -> LogFiles:
+    """Reads the files that rows of ``FILE_COLUMNS`` describe."""
+    size, start = F.col("size"), F.col("start")
+    last_byte = F.when(F.col("file_name").endswith(".gz") | (size == 0), 0).otherwise(size - 1)
+    ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(range_bytes))))
+    end = F.least(start + range_bytes, size)
+    count, total = ranges.agg(F.count("*"), F.sum(end - start)).first()
+    tasks = max(math.ceil((total or 0) / RANGE_BYTES), min(count, files.sparkSession.sparkContext.defaultParallelism), 1)
+    return unpack(ranges.repartition(tasks), F.col("path"), _FileSystems().open, start, end)
+
+
+@runs_in_tasks
+class _FileSystems:
+    """Connects to each file system once per task."""
+
+    def __init__(self):
+        self._connected: dict[tuple[str, str | None], tuple[fs.FileSystem, str]] = {}
+
+    def locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        scheme, authority, rest = _QUALIFIED.fullmatch(path).groups()
+        if (scheme, authority) not in self._connected:
+            uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
+            self._connected[scheme, authority] = fs.FileSystem.from_uri(uri)
+        system, root = self._connected[scheme, authority]
+        return system, root.rstrip("/") + rest
+
+    def open(self, path: str) -> BinaryIO:
+        system, inner = self.locate(path)
+        return BufferedReader(system.open_input_file(inner), _READ_AHEAD_BYTES)
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    systems = _FileSystems()
+    for batch in batches:
+        paths = batch["path"].to_pylist()
+        found = [system.get_file_info(inner) for system, inner in map(systems.locate, paths)]
+        yield _file_rows(batch["file_id"], paths, found)
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        system, inner = _FileSystems().locate(folder)
+        files = [info for info in system.get_file_info(fs.FileSelector(inner, recursive=True)) if info.is_file]
+        # Hadoop keeps the checksums of a local file beside it.
+        checksums = {f"{info.path.removesuffix(info.base_name)}.{info.base_name}.crc" for info in files}
+        for found in batched((info for info in files if info.path not in checksums), _PATHS_PER_TASK):
+            paths = [folder + info.path.removeprefix(inner) for info in found]
+            yield _file_rows(pa.nulls(len(found), pa.int64()), paths, found)
+
+
+def _file_rows(file_ids: pa.Array, paths: Sequence[str], found: Sequence[fs.FileInfo]) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "file_id": file_ids,
+            "path": paths,
+            "file_name": [info.base_name for info in found],
+            "size": pa.array([info.size if info.is_file else None for info in found], pa.int64()),
+            "modified": pa.array([info.mtime_ns for info in found], pa.int64()),
+        }
     )
-
-
-def _whole_file_pieces(spark: SparkSession, files: Sequence[_File]) -> DataFrame:
-    scanned = spark.read.format("binaryFile").load(sorted({file.pattern for file in files}))
-    contents = scanned.select(_scanned_path(), F.col("content").alias("file_bytes"))
-    uploads = contents.join(_listing(spark, files), "path").withColumnRenamed("file_id", "upload_id")
-    return unpack_uploads(uploads).pieces
-
-
-def _streamed_pieces(spark: SparkSession, files: Sequence[_File]) -> DataFrame:
-    """One piece per line. Lines are counted within each split of a file, and the splits' counts added up."""
-    scanned = spark.read.text(sorted({file.pattern for file in files})).select(
-        _scanned_path(),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-        F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("text"),
-    )
-    lines = materialize(scanned)
-    splits = lines.groupBy("path", "split").agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-    last_line = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
-    shifts = splits.withColumn("shift", last_line - F.col("last_row")).join(_listing(spark, files), "path")
-    return lines.join(materialize(shifts), ["path", "split"]).select(
-        "file_id",
-        "file_name",
-        F.lit(False).alias("corrupt"),
-        (F.col("row") + F.col("shift")).alias("first_line"),
-        F.lit(1).cast("long").alias("line_count"),
-        "text",
-    )
-
-
-def _streams_to_end(spark: SparkSession, file: _File) -> bool:
-    if not file.file_name.endswith(".gz"):
-        return True
-    try:
-        spark.read.option("ignoreCorruptFiles", False).text(file.pattern).count()
-    except (PySparkException, Py4JJavaError) as error:
-        if not _DAMAGED_GZIP.search(str(error)):
-            raise
-        return False
-    return True

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logweir.operators.report_lines import fitting_rows, format_report, parse_report_lines
 from logweir.report_kinds import Report
 from logweir.storage.files import SharedPath
-from logweir.storage.table import Table
+from logweir.storage.output_folder import OutputFolder
 
 logger = logging.getLogger(__name__)
 
@@ -18,17 +18,17 @@ class ReportFiles:
 
     def __init__(self, folder: SharedPath, report: Report):
         self._report = report
-        self.table = Table(folder / report.title, "line_text string", "text")
+        self.folder = OutputFolder(folder, report.title, "text")
 
     def write(self, rows: DataFrame) -> "ReportFiles":
         """Replaces earlier output with the rows in report order."""
-        self.table.replace(format_report(rows, self._report))
+        self.folder.replace(format_report(rows, self._report))
         return self
 
     def read(self) -> DataFrame:
         """The rows whose fields and numbers are sound, under the common column names."""
-        if not self.table.exists():
-            logger.warning("the %s report has no files in %s", self._report.title, self.table.path)
-        lines = self.table.read().withColumn("query_name", F.lit(self._report.name))
+        if not self.folder.files():
+            logger.warning("the %s report has no files in %s", self._report.title, self.folder.path)
+        lines = self.folder.read("line_text string").withColumn("query_name", F.lit(self._report.name))
         parsed = parse_report_lines(lines, [self._report], tabs_in_text=True)
         return fitting_rows(parsed, [self._report]).select(*self._report.columns)

@@ -1,42 +1,92 @@
 """Staged batches: UTF-8 files of tab-separated records without a header."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import whole_quotient
 from logweir.operators.batches import with_span_column
+from logweir.operators.line_blocks import BLOCK
+from logweir.operators.ordering import SUM, number_rows, with_preceding
 from logweir.operators.parsing import INPUT_ORDER
 from logweir.operators.staged import staged_line
+from logweir.sources.log_input import END, START, Position, between
 from logweir.storage.files import SharedPath
-from logweir.storage.scratch import ScratchTable
+from logweir.storage.scratch import ScratchTable, materialize
 
 LINES_PER_FILE = 1_000_000
+SPANS_PER_PASS = 500_000
 
 
 def write_batch_files(
-    records: DataFrame, spans: DataFrame, folder: SharedPath, lines_per_file: int = LINES_PER_FILE
+    records: DataFrame,
+    spans: DataFrame,
+    folder: SharedPath,
+    lines_per_file: int = LINES_PER_FILE,
+    spans_per_pass: int = SPANS_PER_PASS,
 ) -> None:
-    """Writes each batch in input order, as one file in ``batch=batch_000001`` and so on, to a new folder.
+    """Writes each batch in input order to a folder of its own, ``batch=batch_000001`` and so on, in a new folder.
 
-    A batch of more than about ``lines_per_file`` lines goes on in ``batch_000001.000001`` and so on, so
-    that the batch of one huge log file is not the work of one task.
+    There ``part=000000``, ``part=000001`` and so on each hold a file of about ``lines_per_file`` lines, so the
+    batch of one huge log file is not the work of one task. Records are shuffled once, to their files. The spans
+    that name those files are broadcast, a bounded number per pass.
     """
-    sequel = whole_quotient(F.col("earlier_in_batch"), lines_per_file)
-    suffix = F.when(sequel > 0, F.format_string(".%06d", sequel)).otherwise("")
-    with ScratchTable(spans.withColumn("batch", F.format_string("batch_%06d%s", "batch_id", suffix))) as named:
-        lines = with_span_column(records.select(*INPUT_ORDER, staged_line().alias("line_text")), named, "batch")
-        ordered = lines.repartition("batch").sortWithinPartitions("batch", *INPUT_ORDER)
-        ordered.select("batch", "line_text").write.partitionBy("batch").text(folder.uri)
+    if folder.exists():
+        raise FileExistsError(folder.uri)
+    file = F.struct("batch_id", whole_quotient(F.col("earlier_in_batch"), lines_per_file).alias("part")).alias("file")
+    names = {"batch": F.format_string("batch_%06d", "file.batch_id"), "part": F.format_string("%06d", "file.part")}
+    with ScratchTable(spans.select(*BLOCK, "first_line", "last_line", file)) as named:
+        cuts = _pass_ends(named, spans_per_pass)
+        for after, through in zip([START, *cuts], [*cuts, END]):
+            lines = between(records, after, through).select(*INPUT_ORDER, staged_line().alias("line_text"))
+            own = between(named.withColumn("line_number", F.col("last_line")), after, through).drop("line_number")
+            filed = with_span_column(lines, F.broadcast(own), "file").withColumns(names)
+            ordered = filed.repartition(*names).sortWithinPartitions(*names, *INPUT_ORDER)
+            ordered.select(*names, "line_text").write.mode("append").partitionBy(*names).text(folder.uri)
+
+
+def _pass_ends(spans: DataFrame, spans_per_pass: int) -> list[Position]:
+    """Ends of files, about ``spans_per_pass`` spans apart."""
+    if spans.count() <= spans_per_pass:
+        return []
+    files = spans.groupBy("file").agg(F.count("*").alias("spans"), F.max(F.struct("file_id", "last_line")).alias("end"))
+    before, after = (whole_quotient(F.col("before") + more, spans_per_pass) for more in (0, F.col("spans")))
+    last_files = with_preceding(files, ["file"], SUM, {"before": "spans"}).where(before < after)
+    return sorted(map(Position._make, last_files.select("end.*").collect()))
+
+
+def read_batch_lines(folder: SharedPath) -> DataFrame:
+    """``batch_file_id`` and ``line_text`` of what ``write_batch_files`` wrote, without the work of numbering lines."""
+    batch_file_id = _batch_number(F.col("_metadata.file_path")).alias("batch_file_id")
+    return _scan(folder).select(batch_file_id, F.col("value").alias("line_text"))
 
 
 def read_batch_files(folder: SharedPath) -> DataFrame:
-    """The ``line_text`` of all files below a folder.
+    """``batch_file_id``, ``line_number`` and ``line_text`` of all files below a folder.
 
-    ``batch_file_id`` is the number in the last ``batch_<number>`` of the file's path, or null.
+    Files with ``batch_<number>`` in their path below the folder have that id, and those of one batch are numbered
+    through in the order of their paths. Every other file gets an id of its own, above all of those.
     """
-    after_prefix = F.substring_index("_metadata.file_path", "batch_", -1)
-    number = F.substring_index(F.substring_index(after_prefix, "/", 1), ".", 1).try_cast("long")
-    return folder.spark.read.text(folder.uri, recursiveFileLookup=True).select(
-        F.when(F.col("_metadata.file_path").contains("batch_"), number).alias("batch_file_id"),
-        F.col("value").alias("line_text"),
-    )
+    split, row = ("path", "split_start"), F.monotonically_increasing_id().alias("row")
+    scanned = _scan(folder).select("_metadata.file_path", "_metadata.file_block_start", row, "value")
+    lines = materialize(scanned.toDF(*split, "row", "line_text"))
+    depth = folder.qualified().rstrip("/").replace(":///", ":/").count("/") + 1
+    below_folder = F.element_at(F.split(F.replace("path", F.lit(":///"), F.lit(":/")), "/", depth + 1), -1)
+    counted = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
+    splits = materialize(counted.withColumn("batch", _batch_number(below_folder)))
+
+    others = number_rows(splits.where(F.isnull("batch")).select("path").distinct(), ["path"], "place")
+    own_id = F.col("place") + F.zeroifnull(splits.agg(F.max("batch")).scalar())
+    identified = splits.join(others, "path", "left").withColumn("batch_file_id", F.coalesce("batch", own_id))
+    placed = materialize(with_preceding(identified, split, SUM, {"before": "lines"}, ["batch_file_id"]))
+    line_number = (F.col("before") + F.col("row") - F.col("first_row") + 1).alias("line_number")
+    return lines.join(placed, list(split)).select("batch_file_id", line_number, "line_text")
+
+
+def _scan(folder: SharedPath) -> DataFrame:
+    return folder.spark.read.text(folder.uri, recursiveFileLookup=True)
+
+
+def _batch_number(path: Column) -> Column:
+    """The number in the last ``batch_<number>`` of a path, or null."""
+    number = F.substring_index(F.substring_index(F.substring_index(path, "batch_", -1), "/", 1), ".", 1)
+    return F.when(path.contains("batch_"), number.try_cast("long"))

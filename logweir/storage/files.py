@@ -7,6 +7,7 @@ the library from ever deleting what was there before it ran.
 import uuid
 from contextlib import suppress
 from dataclasses import dataclass
+from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -40,11 +41,6 @@ class SharedPath:
         system, path = self._hadoop()
         return system.exists(path)
 
-    def file_size(self) -> int | None:
-        """The length in bytes, or None if this is not a file."""
-        system, path = self._hadoop()
-        return system.getFileStatus(path).getLen() if system.isFile(path) else None
-
     def qualified(self) -> str:
         """The absolute form, with the file system's scheme, by which Spark's readers name this path."""
         system, path = self._hadoop()
@@ -65,6 +61,17 @@ class SharedPath:
             raise OSError(f"cannot create {folder}")
         return folder
 
+    def move_to(self, target: "SharedPath") -> Self:
+        """Renames this path in one step. The target must not exist."""
+        system, path = self._hadoop()
+        if target.exists():
+            raise FileExistsError(target.uri)
+        destination = target._hadoop()[1]
+        system.mkdirs(destination.getParent())
+        if not system.rename(path, destination):
+            raise OSError(f"cannot move {self} to {target}")
+        return type(self)(self.spark, target.uri)
+
     def read_text(self) -> str:
         system, path = self._hadoop()
         stream = system.open(path)
@@ -105,17 +112,6 @@ class OwnedPath(SharedPath):
         """Something that this process wrote into this folder."""
         return OwnedPath(self.spark, (self / name).uri)
 
-    def move_to(self, target: SharedPath) -> "OwnedPath":
-        """Renames this path in one step. The target must not exist."""
-        system, path = self._hadoop()
-        if target.exists():
-            raise FileExistsError(target.uri)
-        destination = target._hadoop()[1]
-        system.mkdirs(destination.getParent())
-        if not system.rename(path, destination):
-            raise OSError(f"cannot move {self} to {target}")
-        return OwnedPath(self.spark, target.uri)
-
     def remove(self) -> None:
         system, path = self._hadoop()
         system.delete(path, True)

@@ -1,40 +1,71 @@
-"""A table with one current row per key."""
+"""A table with one current row per key, whose upserts cost what they change and not what the table holds.
 
-from collections.abc import Sequence
+    <table>/commit=<name>/part=<number>/part-...
+    <table>/_parts.json
+
+An upsert writes only the changed rows, and reading picks each key's latest change. Keys are divided into parts.
+``_parts.json`` lists the commits that hold each part, so that only the parts concerned are read or compacted.
+"""
+
+import json
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from logweir.session import literal_rows
+from logweir.storage.files import OwnedPath, SharedPath
+from logweir.storage.table import MOST_COMMIT_FOLDERS, commit_folder
+
+KEY_BUCKETS = 16
+
 
-from logweir.storage.files import SharedPath
-from logweir.storage.table import MOST_COMMIT_FOLDERS, Table
+def month_part(date: str = "log_date") -> Column:
+    """A part for each month of ``yyyy-MM-dd`` text."""
+    return F.hash(F.substring(date, 1, 7))
 
 
 class KeyedTable:
-    """Upserts write only the changed rows; reading picks each key's latest change.
+    """``part`` is an integer that depends only on the keys; by default it is a bucket of their hash.
 
-    The table is rewritten after ``compact_after`` upserts, so a key never has more changes than that.
+    A part is rewritten when it has more than ``compact_after`` commits, so no key has more changes than that.
     """
 
     def __init__(
-        self, path: SharedPath, columns: str, keys: Sequence[str], compact_after: int = MOST_COMMIT_FOLDERS
+        self,
+        path: SharedPath,
+        columns: str,
+        keys: Sequence[str],
+        part: Column | None = None,
+        compact_after: int = MOST_COMMIT_FOLDERS,
     ):
-        self._changes = Table(path, f"{columns}, change_number bigint, is_deleted boolean")
+        self._path = path
+        self._schema = T.StructType.fromDDL(f"{columns}, change_number bigint, is_deleted boolean")
         self._keys = list(keys)
+        self._part = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)) if part is None else part
         self._compact_after = compact_after
+        self._written: dict[tuple[str, str], OwnedPath] = {}
 
     def has_commit(self, name: str) -> bool:
         """Whether an upsert of this name was made."""
-        return self._changes.has_commit(name)
+        return (self._path / commit_folder(name)).exists()
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, only those that match one of its rows in some key columns."""
-        changes = self._changes.read()
-        if among is not None:
+    def read(self, among: DataFrame | None = None, parts: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``among``, only those that match one of its rows in some key columns.
+
+        Unless ``among`` has all that determines the part, the one column of ``parts`` must say where to look.
+        """
+        if among is None:
+            changes = self._changes(self._state()["commits"])
+        else:
+            numbers = (among.select(self._part) if parts is None else parts).distinct().collect()
+            changes = self._changes({f"part={number}" for (number,) in numbers})
             changes = changes.join(among, among.columns, "left_semi").select(*changes.columns)
         return self._latest(changes).drop("change_number", "is_deleted")
 
     def added_to_stored(self, rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-        """``rows``, which are read twice, with their key's stored ``measures`` added in, and ``was_stored``."""
+        """``rows``, which are read thrice, with their key's stored ``measures`` added in, and ``was_stored``."""
         stored = self.read(among=rows.select(*self._keys)).select(*self._keys, F.struct(*measures).alias("_stored"))
         sums = {measure: F.col(measure) + F.zeroifnull(F.col("_stored")[measure]) for measure in measures}
         paired = rows.join(stored, self._keys, "left")
@@ -45,12 +76,48 @@ class KeyedTable:
 
         The rows and the name are published together, so repeating a name changes nothing.
         """
-        marks = {
-            "change_number": F.lit(self._changes.commit_count() + 1),
-            "is_deleted": F.lit(False) if delete is None else delete,
-        }
-        self._changes.append(rows.withColumns(marks), name)
-        self._changes.compact_if_fragmented(self._latest, self._compact_after)
+        if self.has_commit(name):
+            return
+        self._commit(rows.withColumn("is_deleted", F.lit(False) if delete is None else delete), name)
+        commits = self._state()["commits"]
+        if fragmented := [part for part, folders in commits.items() if len(folders) > self._compact_after]:
+            self._commit(self._latest(self._changes(fragmented)), None, replacing=fragmented)
+            # What this compaction replaced stays for queries that are still reading it.
+            for folder, part in list(self._written):
+                if part in fragmented and folder not in commits[part] + self._state()["commits"].get(part, []):
+                    self._written.pop((folder, part)).remove()
+
+    def _commit(self, rows: DataFrame, name: str | None, replacing: Collection[str] = ()) -> None:
+        """The new listing is written first, but counts only once the folder of its commit exists."""
+        before, folder, draft = self._state(), commit_folder(name), self._path.new_folder("_draft")
+        numbered = rows.withColumn("change_number", F.lit(before["number"] + 1))
+        typed = numbered.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+        try:
+            parted = typed.withColumn("part", self._part).hint("rebalance", "part")
+            parted.write.mode("append").partitionBy("part").parquet(draft.uri)
+            parts = [part for part in draft.names() if part.startswith("part=")]
+            commits = {part: folders for part, folders in before["commits"].items() if part not in replacing}
+            commits |= {part: [*commits.get(part, []), folder] for part in parts}
+            after = {"number": before["number"] + 1, "commits": commits}
+            (self._path / "_parts.json").write_text(json.dumps({"commit": folder, "before": before, "after": after}))
+            published = draft.move_to(self._path / folder)
+        finally:
+            draft.remove()
+        self._written |= {(folder, part): published.part(part) for part in parts}
+
+    def _state(self) -> dict:
+        listing = self._path / "_parts.json"
+        if not listing.exists():
+            return {"number": 0, "commits": {}}
+        last = json.loads(listing.read_text())
+        return last["after" if (self._path / last["commit"]).exists() else "before"]
+
+    def _changes(self, parts: Collection[str]) -> DataFrame:
+        commits = self._state()["commits"]
+        folders = [(self._path / folder / part).uri for part in parts for folder in commits.get(part, [])]
+        if not folders:
+            return literal_rows(self._path.spark, [], self._schema).limit(0)
+        return self._path.spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("change_number"))

@@ -1,20 +1,30 @@
-"""Parsed records in Parquet, partitioned by date so that queries on a few days read only those."""
+"""Parsed records in Parquet, partitioned by date so that queries on a few days read only those.
+
+A log is parsed once and shuffled once on its way in. What else belongs to a load lies in ``_side`` folders,
+which readers of the records skip: its malformed lines, a receipt, and the spans that give records their batch.
+"""
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweir.operators.checked_log import LineCounts
-from logweir.operators.parsing import parse_records
-from logweir.schemas import RECORD, optional
+from logweir.operators.batches import with_span_column
+from logweir.operators.checked_log import LineCounts, ParsedLog, line_counters
+from logweir.operators.parsing import INPUT_ORDER, check_lines, parse_records
+from logweir.schemas import RECORD, RECORD_FIELDS, optional
+from logweir.session import literal_rows
 from logweir.storage.files import SharedPath
-from logweir.storage.table import Table
+from logweir.storage.table import Table, commit_folder
 
 logger = logging.getLogger(__name__)
 
-_ORIGIN = optional(file_id=T.LongType(), line_number=T.LongType(), batch_id=T.LongType(), attempt=T.IntegerType())
+_ORIGIN = optional(record_id=T.LongType(), file_id=T.LongType(), line_number=T.LongType(), attempt=T.IntegerType())
+_MALFORMED = "file_id bigint, file_name string, line_number bigint, raw_line string, reason string"
+_SPANS = "file_id bigint, line_block bigint, first_line bigint, last_line bigint, batch_id bigint"
+_WITHOUT_DATE = "log_date=__HIVE_DEFAULT_PARTITION__"
 
 
 class RecordStore(Table):
@@ -30,7 +40,56 @@ class RecordStore(Table):
         logger.info("stored %d records and left out %d malformed lines", *counts)
         return counts
 
-    def _write(self, rows: DataFrame, folder: SharedPath) -> int:
+    def append_lines(self, lines: DataFrame, name: str, receipt: Callable[[LineCounts], str]) -> None:
+        """Stores the records and the malformed lines of a log, together with a receipt that is made afterwards.
+
+        All three are published at once, and only once per ``name``.
+        """
+        if self.has_commit(name):
+            return
+        counted = Observation()
+        checked = _by_date(check_lines(lines, RECORD_FIELDS)).observe(counted, *line_counters())
+        with self.appending(name) as draft:
+            checked.write.mode("append").partitionBy("log_date").parquet(draft.uri)
+            if (draft / _WITHOUT_DATE).exists():
+                draft.part(_WITHOUT_DATE).move_to(draft / "_side/malformed")
+            (draft / "_side/receipt").write_text(receipt(LineCounts(**counted.get)))
+
+    def receipt(self, name: str) -> str:
+        """What was noted with an ``append_lines``."""
+        return (self.location() / commit_folder(name) / "_side/receipt").read_text()
+
+    def malformed(self, name: str | None = None) -> DataFrame:
+        """The malformed lines of one ``append_lines``, or of all, each with its ``reason``."""
+        return self._side("malformed", _MALFORMED, [commit_folder(name)] if name else self.commit_folders())
+
+    def log(self, counts: LineCounts) -> ParsedLog:
+        """All that ``append_lines`` has stored."""
+        records, malformed = self.read(), self.malformed()
+        return ParsedLog(records.select(*INPUT_ORDER).union(malformed.select(*INPUT_ORDER)), records, malformed, counts)
+
+    def save_spans(self, spans: DataFrame) -> None:
+        """Notes which lines each batch holds. That is far less to write than a batch with every record."""
+        if not self.has_commit("batches"):
+            with self.appending("batches") as draft:
+                spans.to(T.StructType.fromDDL(_SPANS)).write.parquet((draft / "_side/spans").uri)
+
+    def read_with_batches(self) -> DataFrame:
+        """The records with their ``batch_id``. It is null for those of no saved span, and after a rewrite."""
+        return with_span_column(self.read(), self._side("spans", _SPANS, [commit_folder("batches")]), "batch_id", "left")
+
+    def _side(self, kind: str, columns: str, commits: list[str]) -> DataFrame:
+        location = self.location()
+        folders = [folder.uri for commit in commits if (folder := location / commit / "_side" / kind).exists()]
+        if not folders:
+            return literal_rows(self.path.spark, [], columns).limit(0)
+        return self.path.spark.read.schema(columns).parquet(*folders, recursiveFileLookup=True)
+
+    def write(self, rows: DataFrame, folder: SharedPath) -> int:
         unknown = {field.name: F.lit(None) for field in _ORIGIN if field.name not in rows.columns}
-        # Rebalancing gives each date files of a good size, and splits a busy date over many tasks.
-        return super()._write(rows.withColumns(unknown).hint("rebalance", "log_date"), folder)
+        return super().write(_by_date(rows.withColumns(unknown)), folder)
+
+
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Rebalancing gives each date files of a good size, and splits a busy date over many tasks."""
+    return rows.hint("rebalance", "log_date")

@@ -5,12 +5,12 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logweir.operators.run_history import RunTables, find_runs
 from logweir.operators.skew import salted_join
-from logweir.operators.table_rows import fit_to_table
+from logweir.operators.table_rows import fit_to_table, offered_rows
 from logweir.report_kinds import Report
 from logweir.schemas import RUN_TABLES
 from logweir.session import concurrently, literal_rows
@@ -21,13 +21,14 @@ from logweir.storage.table import Table
 logger = logging.getLogger(__name__)
 
 _SET_ASIDE_COLUMNS = "run_id string, query_name string, refusal string, offered_row string"
+_HIGHEST_ID = "_highest_id"
 
 
 class ResultStore:
     """A run's row in ``etl_runs`` is written last and marks the run as finished."""
 
     def __init__(self, path: SharedPath):
-        self._spark = path.spark
+        self.spark = path.spark
         self.tables = {name: Table(path / name, schema) for name, schema in RUN_TABLES.items()}
         self.set_aside = Table(path / "set_aside", _SET_ASIDE_COLUMNS)
 
@@ -51,7 +52,7 @@ class ResultStore:
                 logger.error("could not create %s: %s", name, error)
                 return "failed"
 
-        outcomes = dict(zip(self.tables, concurrently(self._spark, *(partial(attempt, name) for name in self.tables))))
+        outcomes = dict(zip(self.tables, concurrently(self.spark, *(partial(attempt, name) for name in self.tables))))
         logger.info("run tables: %s", outcomes)
         return outcomes
 
@@ -62,41 +63,58 @@ class ResultStore:
             table = self.tables[name]
             if not table.exists():
                 return name, False, [], False
-            stored = {column.lower() for column in self._spark.read.parquet(table.location().uri).columns}
+            stored = {column.lower() for column in self.spark.read.parquet(table.location().uri).columns}
             missing = sorted(set(table.schema.fieldNames()) - stored)
             return name, True, missing, not missing
 
-        checks = concurrently(self._spark, *(partial(check, name) for name in self.tables))
+        checks = concurrently(self.spark, *(partial(check, name) for name in self.tables))
         columns = "table_name string, table_exists boolean, missing_columns array<string>, passed boolean"
-        return literal_rows(self._spark, checks, columns)
+        return literal_rows(self.spark, checks, columns)
 
     def import_history(self, history: RunTables, name: str = "history") -> None:
         """Adds the rows of other run tables as they are, once per ``name``."""
-        concurrently(self._spark, *(partial(self.tables[table].append, rows, name) for table, rows in history.items()))
+
+        def add(table: str, rows: DataFrame) -> None:
+            if "id" in RUN_TABLES[table].names:
+                self._append_with_ids(table, rows, name)
+            else:
+                self.tables[table].append(rows, name)
+
+        concurrently(self.spark, *(partial(add, table, rows) for table, rows in history.items()))
 
     def append(self, table: str, rows: DataFrame, name: str | None = None) -> int:
         """Adds rows under new ids, which are higher than all before but not consecutive."""
-        highest = self.read(table).select("id").orderBy(F.desc("id")).first()
-        new_id = F.monotonically_increasing_id() + (highest.id if highest else 0) + 1
-        return self.tables[table].append(rows.withColumn("id", new_id), name)
+        new_id = F.monotonically_increasing_id() + self._highest_id(table) + 1
+        return self._append_with_ids(table, rows.withColumn("id", new_id), name)
 
     def save_report(self, report: Report, rows: DataFrame, name: str | None = None) -> int:
         """Adds report rows that have a ``run_id`` and a ``backend``, and returns how many fitted the table.
 
         The others are set aside with the reason, once for each run's report.
         """
-        with ScratchTable(fit_to_table(rows, report)) as fitted:
-            fits = F.isnull("refusal")
-            refused = fitted.where(~fits).join(self.set_aside.read(), ["run_id", "query_name"], "left_anti")
-            if count := self.set_aside.append(refused):
-                logger.warning("set aside %d rows that %s cannot hold", count, report.table)
+        if name and self.tables[report.table].has_commit(name):
+            return 0
+        fits, counted = F.isnull("refusal"), Observation()
+        with ScratchTable(fit_to_table(rows, report).observe(counted, F.count_if(~fits).alias("refused"))) as fitted:
+            if counted.get["refused"]:
+                self._set_aside(fitted.where(~fits), report, name)
             return self.append(report.table, fitted.where(fits), name)
 
-    def save_run(self, run_id: str, row: DataFrame) -> None:
-        """Adds a run's row to ``etl_runs``, and refuses a run id that is there already."""
-        if not find_runs(self.read("etl_runs"), run_id).isEmpty():
+    def set_aside_rows(self, run_id: str) -> DataFrame:
+        """A run's report rows that the tables cannot hold, as they were offered, each with its ``reason``."""
+        return offered_rows(find_runs(self.set_aside.read(), run_id))
+
+    def save_run(self, run_id: str, row: DataFrame, name: str | None = None) -> None:
+        """Adds a run's row to ``etl_runs``, once per ``name``. Otherwise it refuses a run id that is there already."""
+        if not (name and self.tables["etl_runs"].has_commit(name)):
+            self.refuse_known_run(run_id)
+            self.tables["etl_runs"].append(row, name)
+
+    def refuse_known_run(self, run_id: str) -> None:
+        """Raises an error if a run of this id was saved, even if it has been deleted since."""
+        runs = self.tables["etl_runs"]
+        if runs.has_commit(run_id) or (runs.exists() and not find_runs(runs.read(), run_id).isEmpty()):
             raise ValueError(f"run {run_id} is saved already")
-        self.tables["etl_runs"].append(row)
 
     def delete_runs(self, runs: DataFrame) -> None:
         """Removes the runs with the given ``run_id`` values and all their rows.
@@ -112,11 +130,11 @@ class ResultStore:
 
         last, *dependent = self.every_table()
         with ScratchTable(runs.select("run_id")) as doomed:
-            concurrently(self._spark, *(partial(remove_from, table) for table in dependent))
+            concurrently(self.spark, *(partial(remove_from, table) for table in dependent))
             remove_from(last)
 
     def delete_run(self, run_id: str) -> None:
-        self.delete_runs(literal_rows(self._spark, [(run_id,)], "run_id string"))
+        self.delete_runs(literal_rows(self.spark, [(run_id,)], "run_id string"))
 
     def delete_runs_older_than(self, days: int) -> None:
         """Removes the runs that started more than ``days`` times 24 hours before the latest one did."""
@@ -131,4 +149,29 @@ class ResultStore:
 
     def compact(self) -> None:
         """Merges the small files that many runs leave."""
-        concurrently(self._spark, *(table.compact_if_fragmented for table in self.every_table()))
+        concurrently(self.spark, *(table.compact_if_fragmented for table in self.every_table()))
+
+    def _set_aside(self, refused: DataFrame, report: Report, name: str | None) -> None:
+        if not name:
+            refused = refused.join(self.set_aside.read(), ["run_id", "query_name"], "left_anti")
+        if count := self.set_aside.append(refused, name and f"{name}-{report.name}"):
+            logger.warning("set aside %d rows that %s cannot hold", count, report.table)
+
+    def _highest_id(self, table: str) -> int:
+        """Kept beside the table, so that an append need not read the rows before it."""
+        note = self.tables[table].path / _HIGHEST_ID
+        if note.exists():
+            return int(note.read_text())
+        return self.tables[table].exists() and self.read(table).agg(F.max("id")).first()[0] or 0
+
+    def _append_with_ids(self, table: str, rows: DataFrame, name: str | None) -> int:
+        """The highest id is noted before the rows are published, so a stop between the two only leaves a gap."""
+        target, observed = self.tables[table], Observation()
+        if name and target.has_commit(name):
+            return 0
+        with target.appending(name) as draft:
+            if count := target.write(rows.observe(observed, F.max("id").alias("id")), draft):
+                (target.path / _HIGHEST_ID).write_text(str(max(self._highest_id(table), observed.get["id"] or 0)))
+            else:
+                draft.remove()
+        return count

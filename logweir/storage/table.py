@@ -29,7 +29,11 @@ _COMPACTED_COMMITS = "_compacted_commits"
 
 
 class Table:
-    """Rows are cast to the declared schema by column name; other columns are left out."""
+    """Rows are cast to the declared schema by column name; other columns are left out.
+
+    If appends are named in rising order and only the latest can be repeated, ``names_kept`` bounds how many
+    names a rewrite remembers.
+    """
 
     def __init__(
         self,
@@ -38,12 +42,14 @@ class Table:
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
+        names_kept: int | None = None,
     ):
         self.path = path
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._format = file_format
         self._options = dict(options or {})
         self._partition_by = list(partition_by)
+        self._names_kept = names_kept
         self._written: dict[OwnedPath, int] = {}
 
     def exists(self) -> bool:
@@ -73,34 +79,50 @@ class Table:
 
     def has_commit(self, name: str) -> bool:
         """Whether the current rows include an append of this name."""
-        folder = _commit_folder(name)
+        folder = commit_folder(name)
         return (self.location() / folder).exists() or folder in self._compacted_commits()
 
-    def commit_count(self) -> int:
-        """The number of writes that made the current rows. Compaction does not lower it."""
-        return len(self._compacted_commits()) + len(self._commit_folders())
+    def commit_folders(self) -> list[str]:
+        """The names of the folders that hold the current rows."""
+        return [name for name in self.location().names() if name.startswith(_COMMIT)]
 
     def append(self, rows: DataFrame, name: str | None = None) -> int:
         """Adds rows and returns their number. Repeating a named append, or an empty one, writes nothing."""
         if name and self.has_commit(name):
             return 0
+        with self.appending(name) as draft:
+            if not (count := self.write(rows, draft)):
+                draft.remove()
+        return count
+
+    @contextmanager
+    def appending(self, name: str | None) -> Iterator[OwnedPath]:
+        """An empty folder that becomes a commit, unless the block fails or removes it."""
         with self._draft() as draft:
-            count = self._write(rows, draft)
-            if count:
+            yield draft
+            if draft.exists():
                 version = max(self._version(), 1)
-                self._written[draft.move_to(self._folder(version) / _commit_folder(name))] = version
-        return count
+                self._written[draft.move_to(self._folder(version) / commit_folder(name))] = version
+
+    def write(self, rows: DataFrame, folder: SharedPath) -> int:
+        """Writes rows in the table's format to a draft, and returns their number."""
+        counted = Observation()
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        writer = typed.observe(counted, F.count("*").alias("rows")).write.mode("append")
+        writer.format(self._format).options(**self._options).partitionBy(self._partition_by).save(folder.uri)
+        return counted.get["rows"]
 
     def replace(self, rows: DataFrame, keep_commit_names: bool = False) -> int:
         """Makes ``rows`` the table's only rows and returns their number.
 
         With ``keep_commit_names``, appends that were made before still count as made.
         """
-        version, commit = self._version() + 1, _commit_folder(None)
+        version, commit = self._version() + 1, commit_folder(None)
         with self._draft() as draft:
-            count = self._write(rows, draft / commit)
+            count = self.write(rows, draft / commit)
             if keep_commit_names:
-                (draft / _COMPACTED_COMMITS).write_text("\n".join(self._compacted_commits() + self._commit_folders()))
+                names = sorted({*self._compacted_commits(), *self.commit_folders()}, reverse=True)
+                (draft / _COMPACTED_COMMITS).write_text("\n".join(names[: self._names_kept]))
             published = draft.move_to(self._folder(version))
         self._written[published.part(commit)] = version
         # The version just replaced stays for queries that are still reading it.
@@ -111,7 +133,7 @@ class Table:
         self, condense: Callable[[DataFrame], DataFrame] | None = None, most_folders: int = MOST_COMMIT_FOLDERS
     ) -> None:
         """Rewrites the table into files of a good size once many appends have piled up."""
-        if len(self._commit_folders()) > most_folders:
+        if len(self.commit_folders()) > most_folders:
             rows = condense(self.read()) if condense else self.read().hint("rebalance")
             self.replace(rows, keep_commit_names=True)
 
@@ -119,10 +141,25 @@ class Table:
         """Empties the table and keeps its schema."""
         self.replace(self._no_rows())
 
+    def begin_version(self) -> SharedPath:
+        """Empties the table without writing a file, and returns its new location."""
+        with self._draft() as draft:
+            return draft.move_to(self._folder(self._version() + 1))
+
+    def drop_rows(self) -> None:
+        """Empties the table, and removes the files that were written through this object."""
+        self.remove_own_writes()
+        if self.commit_folders():
+            self.begin_version()
+
     def remove_own_writes(self) -> None:
         """Removes the files written through this object. Rows that they replaced do not come back."""
         self._remove_written(before_version=self._version() + 1)
 
+    def remove_own_superseded(self) -> None:
+        """Removes those of the files written through this object that no longer hold current rows."""
+        self._remove_written(before_version=self._version())
+
     def _remove_written(self, before_version: int) -> None:
         for folder in [folder for folder, version in self._written.items() if version < before_version]:
             folder.remove()
@@ -132,9 +169,6 @@ class Table:
         listing = self.location() / _COMPACTED_COMMITS
         return listing.read_text().split() if listing.exists() else []
 
-    def _commit_folders(self) -> list[str]:
-        return [name for name in self.location().names() if name.startswith(_COMMIT)]
-
     def _versions(self) -> list[int]:
         return sorted(int(found[1]) for found in map(_VERSION.fullmatch, self.path.names()) if found)
 
@@ -155,13 +189,7 @@ class Table:
         finally:
             draft.remove()
 
-    def _write(self, rows: DataFrame, folder: SharedPath) -> int:
-        counted = Observation()
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        writer = typed.observe(counted, F.count("*").alias("rows")).write.mode("append")
-        writer.format(self._format).options(**self._options).partitionBy(self._partition_by).save(folder.uri)
-        return counted.get["rows"]
-
 
-def _commit_folder(name: str | None) -> str:
-    return _COMMIT + quote(name or uuid.uuid4().hex, safe="")
+def commit_folder(name: str | None) -> str:
+    """The folder of a named commit, or a new one, which sorts first, for a commit without a name."""
+    return _COMMIT + quote(name or f"0{uuid.uuid4().hex}", safe="")

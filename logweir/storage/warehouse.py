@@ -15,6 +15,7 @@ class Warehouse:
         self.path = path
         self.results = ResultStore(path / "results")
         self.quarantine = Quarantine(path / "quarantine")
+        self.archive = path / "archive"
         self.work = path / "work"
         self.checkpoints = path / "checkpoints"
 

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweir.schemas import LOG_LINES
-from logweir.sources.log_files import LogFiles, pieces_of
+from logweir.sources.log_paths import FILE_COLUMNS, files_below
 from logweir.storage.files import SharedPath
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+from logweir.storage.table import Table
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """Holds Parquet files or, with ``has_log_files``, plain and gzip log files that each fit in memory.
+    """Holds Parquet files or, with ``has_log_files``, plain and gzip log files of any name and size.
 
     Files must be moved in whole. ``max_files`` limits how many make up one delivery.
     """
@@ -24,24 +22,34 @@ class Inbox:
     has_log_files: bool = False
     max_files: int | None = None
 
-    def stream(self, schema: T.StructType) -> DataFrame:
+    def stream(self, schema: T.StructType | str) -> DataFrame:
+        """The rows of the folder's Parquet files."""
         # By default Spark ignores a file whose modification time is a week older than the newest one's.
         reader = self.folder.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        if not self.has_log_files:
-            return reader.schema(schema).parquet(self.folder.uri)
-        if schema != LOG_LINES:
-            raise ValueError("this job takes parsed records, not log files")
-        return _lines_of(reader.format("binaryFile").schema(_BINARY_FILE).load(self.folder.uri))
-
-
-def _lines_of(files: DataFrame) -> DataFrame:
-    """A file's id is the hash of its path. Corrupt files are named in the query's observed metrics."""
-    uploads = files.select(
-        F.xxhash64("path").alias("upload_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").alias("file_bytes"),
-    )
-    corrupt = F.collect_list(F.when(F.col("corrupt"), F.col("file_name"))).alias("corrupt")
-    return LogFiles(pieces_of(uploads).observe("log_files", corrupt)).lines()
+        return reader.schema(schema).parquet(self.folder.uri)
+
+
+class Arrivals:
+    """The log files that have appeared in an inbox, as a table that a stream can follow.
+
+    Spark's file source would skip names that begin with ``_`` or ``.`` and hold each file in memory. Here the
+    stream carries only the descriptions of files, and a delivery is read like any list of files.
+    A file's id is the hash of its path and, with ``again_if_replaced``, of its size and time.
+    """
+
+    def __init__(self, inbox: Inbox, path: SharedPath, again_if_replaced: bool):
+        self._inbox = inbox
+        self._identity = ("path", "size", "modified") if again_if_replaced else ("path",)
+        self._table = Table(path, FILE_COLUMNS, options={"maxRecordsPerFile": str(inbox.max_files or 0)})
+
+    def announce(self) -> None:
+        """Adds the files that are new."""
+        present = files_below(self._inbox.folder).withColumn("file_id", F.xxhash64(*self._identity))
+        self._table.append(present.join(self._table.read(), "file_id", "left_anti").orderBy("modified", "path"))
+
+    def stream(self) -> DataFrame:
+        if not self._table.exists():
+            self._table.begin_version()
+        return Inbox(self._table.location(), max_files=self._inbox.max_files and 1).stream(FILE_COLUMNS)

@@ -1,29 +1,39 @@
-"""Streaming ingest: storing lines as they arrive, watching that, and dropping copies."""
+"""Streaming ingest: storing lines and files as they arrive, watching that, and dropping copies."""
 
 import logging
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logweir.functions.log_format import REASONS
 from logweir.functions.numbers import total
 from logweir.operators.log_quality import zero_filled
-from logweir.operators.parsing import check_lines, malformed_lines, parse_records
+from logweir.operators.parsing import check_lines
+from logweir.operators.reports import summed
 from logweir.schemas import RECORD, RECORD_FIELDS
 from logweir.session import concurrently, literal_rows
 from logweir.storage.files import SharedPath
+from logweir.storage.scratch import ScratchTable
 from logweir.storage.table import Table
 from logweir.storage.warehouse import Warehouse
-from logweir.streaming.job import LINES, RECORDS, StreamJob, commit_name, running_totals
+from logweir.streaming.job import LINES, RECORDS, UPLOADS, StreamJob, commit_name, running_totals
 
 logger = logging.getLogger(__name__)
 
 OUTCOMES = ("parsed", *REASONS)
 
+_PROGRESS_COLUMNS = (
+    "delivery bigint, total_parsed bigint, total_malformed bigint, records_per_second double, line_counts array<bigint>"
+)
+
 
 class LineIngest(StreamJob):
-    """Records go to the record store and malformed lines to the quarantine, each exactly once."""
+    """Records go to the record store and malformed lines to the quarantine, each exactly once.
+
+    A delivery is parsed once, and ends with a row in ``progress``. Its ``line_counts`` are the totals so far
+    of each of ``OUTCOMES``.
+    """
 
     input = LINES
     output_mode = "append"
@@ -32,13 +42,20 @@ class LineIngest(StreamJob):
         warehouse = Warehouse(folder)
         super().__init__(folder, warehouse.record_store())
         self.quarantine = warehouse.quarantine
+        self.progress = Table(folder / "progress", _PROGRESS_COLUMNS, names_kept=1)
 
     def store(self, changes: DataFrame, delivery: int) -> None:
-        concurrently(
-            changes.sparkSession,
-            lambda: self.sink.append(parse_records(changes), commit_name(delivery)),
-            lambda: self.quarantine.append(malformed_lines(changes), commit_name(delivery)),
-        )
+        began, name, counted = time.monotonic(), commit_name(delivery), Observation()
+        outcome = F.coalesce("reason", F.lit("parsed"))
+        counters = (F.count_if(outcome == kind).alias(kind) for kind in OUTCOMES)
+        with ScratchTable(check_lines(changes, RECORD_FIELDS).observe(counted, *counters)) as checked:
+            concurrently(
+                changes.sparkSession,
+                lambda: self.sink.append(checked.where("is_record"), name),
+                lambda: self.quarantine.append(checked.where("not is_record"), name),
+            )
+        counts = [counted.get[kind] for kind in OUTCOMES]
+        self._note_progress(delivery, counts, counts[0] / (time.monotonic() - began))
 
     def result(self) -> DataFrame:
         """Per file: its stored records, their bytes, and its quarantined lines."""
@@ -51,45 +68,41 @@ class LineIngest(StreamJob):
             F.count("reason").alias("quarantined_lines"),
         )
 
+    def outcomes(self) -> DataFrame:
+        """One row per outcome with its count so far and its share of all lines."""
+        outcomes = F.map_from_arrays(F.lit(list(OUTCOMES)), "line_counts")
+        latest = _latest(self.progress.read()).select(F.explode(outcomes).alias("outcome", "line_count"))
+        share = F.zeroifnull(F.try_divide("line_count", "all_lines")).alias("line_share")
+        return zero_filled(latest, "outcome", OUTCOMES).select("outcome", "line_count", share)
 
-class IngestProgress(StreamJob):
-    """Appends a progress row per delivery. Its ``line_counts`` are the totals so far of each of ``OUTCOMES``."""
+    def _note_progress(self, delivery: int, counts: list[int], records_per_second: float) -> None:
+        if earlier := _latest(self.progress.read().where(F.col("delivery") < delivery)).first():
+            counts = [before + new for before, new in zip(earlier.line_counts, counts)]
+        progress = (delivery, counts[0], sum(counts[1:]), records_per_second)
+        logger.info("delivery %d: %d parsed and %d malformed so far, %.0f records/s", *progress)
+        row = literal_rows(self.folder.spark, [(*progress, counts)], self.progress.schema)
+        self.progress.append(row, commit_name(delivery))
+        self.progress.compact_if_fragmented()
 
-    input = LINES
-    output_mode = "complete"
 
-    def __init__(self, folder: SharedPath):
-        columns = (
-            "delivery bigint, total_parsed bigint, total_malformed bigint, records_per_second double, "
-            "line_counts array<bigint>"
-        )
-        super().__init__(folder, Table(folder / "progress", columns))
+def _latest(progress: DataFrame) -> DataFrame:
+    return progress.orderBy(F.desc("delivery")).limit(1)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return check_lines(stream).groupBy(F.coalesce("reason", F.lit("parsed"))).count()
 
-    def store(self, changes: DataFrame, delivery: int) -> None:
-        began = time.monotonic()
-        totals = dict(changes.collect())
-        seconds = time.monotonic() - began
-        parsed, *malformed = counts = [totals.get(outcome, 0) for outcome in OUTCOMES]
-        earlier = self._latest(self.sink.read().where(F.col("delivery") < delivery)).first()
-        progress = (delivery, parsed, sum(malformed), (parsed - (earlier.total_parsed if earlier else 0)) / seconds)
-        logger.info("delivery %d: %d parsed and %d malformed so far, %.0f records/s", *progress)
-        row = literal_rows(self.folder.spark, [(*progress, counts)], self.sink.schema)
-        self.sink.append(row, commit_name(delivery))
-        self.sink.compact_if_fragmented()
+class FileIngest(LineIngest):
+    """An ingest of whole files that loads a file which is sent again, under whatever name, only once."""
 
-    def result(self) -> DataFrame:
-        """One row per outcome with its latest count and its share of all lines."""
-        outcomes = F.map_from_arrays(F.lit(list(OUTCOMES)), "line_counts")
-        latest = self._latest(self.sink.read()).select(F.explode(outcomes).alias("outcome", "line_count"))
-        share = F.zeroifnull(F.try_divide("line_count", "all_lines")).alias("line_share")
-        return zero_filled(latest, "outcome", OUTCOMES).select("outcome", "line_count", share)
+    input = UPLOADS
+    skips_copies = True
 
-    @staticmethod
-    def _latest(progress: DataFrame) -> DataFrame:
-        return progress.orderBy(F.desc("delivery")).limit(1)
+    def result(self) -> DataFrame:
+        """Per set of copies: its lowest id, its size and state, and what was stored of it."""
+        stored = super().result()
+        files = self.ledger.table.read().join(stored, "file_id", "left")
+        sets = files.groupBy("content", "file_state").agg(
+            F.min("file_id").alias("upload_id"), F.count("*").alias("delivered_files"), *summed(*stored.columns[1:])
+        )
+        return sets.select("upload_id", "delivered_files", "file_state", *stored.columns[1:])
 
 
 class DistinctRecords(StreamJob):
@@ -98,7 +111,7 @@ class DistinctRecords(StreamJob):
     input = RECORDS
 
     def __init__(self, folder: SharedPath):
-        super().__init__(folder, Table(folder / "distinct_records", RECORD))
+        super().__init__(folder, Table(folder / "distinct_records", RECORD, names_kept=1))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return running_totals(stream, RECORD_FIELDS).where("is_new")

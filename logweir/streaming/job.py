@@ -6,7 +6,8 @@ after its delivery, which makes a delivery that is replayed after a stop change
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.schemas import ACCESS_RECORDS, LOG_LINES
+from logweir.schemas import ACCESS_RECORDS, LOG_LINES, TABLES
 from logweir.session import temporary_settings
+from logweir.sources.log_files import LogFiles, unpack_uploads
+from logweir.sources.log_paths import read_files
 from logweir.storage.files import SharedPath
 from logweir.storage.keyed_table import KeyedTable
-from logweir.storage.table import Table
-from logweir.streaming.inbox import Inbox
+from logweir.storage.scratch import scratch_scope
+from logweir.storage.table import MOST_COMMIT_FOLDERS, Table
+from logweir.streaming.inbox import Arrivals, Inbox
+from logweir.streaming.ledger import FileLedger
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,28 +36,32 @@ _STATE_SETTINGS = {
 
 
 class Input(NamedTuple):
-    """The rows that a job takes, and the column that orders a stored table of them by arrival."""
+    """The rows that a job takes, and the columns that order a stored table of them by arrival."""
 
     schema: T.StructType
-    arrival_column: str
+    arrival_order: Sequence[str]
 
 
-LINES = Input(LOG_LINES, "file_id")
-RECORDS = Input(ACCESS_RECORDS, "record_id")
+LINES = Input(LOG_LINES, ("file_id", "line_number"))
+RECORDS = Input(ACCESS_RECORDS, ("record_id",))
+UPLOADS = Input(TABLES["log_uploads"], ("upload_id",))
 
 
 class StreamJob(ABC):
     """Keeps the table ``sink``, below ``folder``, current from the files that arrive in an inbox.
 
     The checkpoint lives in the same folder, since it only makes sense together with the job's tables.
+    So does the ``ledger`` of a job that is given whole files. Such a job stores their lines and keeps no state.
     """
 
     input: ClassVar[Input]
     output_mode: ClassVar[str] = "update"
+    skips_copies: ClassVar[bool] = False
 
     def __init__(self, folder: SharedPath, sink: Table | KeyedTable):
         self.folder = folder
         self.sink = sink
+        self.ledger = FileLedger(folder / "ledger", self.skips_copies)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job for which Spark keeps state."""
@@ -70,9 +79,15 @@ class StreamJob(ABC):
         """Starts or resumes the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
 
         ``state_partitions`` counts only at the very first start and defaults to the shuffle partitions.
+        Log files that arrive later are only found by ``follow``.
         """
-        writer = self.transform(inbox.stream(self.input.schema)).writeStream
-        writer = writer.outputMode(self.output_mode).foreachBatch(self._store_batch)
+        if inbox.has_log_files:
+            self._arrivals(inbox).announce()
+            stream, unpack = self._arrivals(inbox).stream(), read_files
+        else:
+            stream, unpack = inbox.stream(self.input.schema), unpack_uploads if self.input is UPLOADS else None
+        writer = self.transform(stream).writeStream
+        writer = writer.outputMode(self.output_mode).foreachBatch(partial(self._store_batch, unpack))
         if trigger:
             writer = writer.trigger(**trigger)
         sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
@@ -83,12 +98,34 @@ class StreamJob(ABC):
         """Takes in all files that have arrived since the last time, then stops."""
         self.start(inbox, state_partitions, availableNow=True).awaitTermination()
 
-    def _store_batch(self, changes: DataFrame, batch_id: int) -> None:
+    def follow(self, inbox: Inbox, every_seconds: float) -> None:
+        """Takes in files as they arrive, until the job's query is stopped or fails."""
+        query = self.start(inbox, processingTime=f"{every_seconds} seconds")
+        try:
+            while not query.awaitTermination(every_seconds):
+                if inbox.has_log_files:
+                    self._arrivals(inbox).announce()
+        finally:
+            query.stop()
+
+    def _arrivals(self, inbox: Inbox) -> Arrivals:
+        if self.input is RECORDS:
+            raise ValueError("this job takes parsed records, not log files")
+        return Arrivals(inbox, self.folder / "arrivals", again_if_replaced=self.skips_copies)
+
+    def _store_batch(self, unpack: Callable[[DataFrame], LogFiles] | None, changes: DataFrame, batch_id: int) -> None:
         delivery = batch_id + 1
-        if self.sink.has_commit(commit_name(delivery)):
-            # The write will be skipped, but Spark's state advances only if the batch is computed.
-            changes.write.format("noop").mode("append").save()
-        self.store(changes, delivery)
+        with scratch_scope():
+            if unpack:
+                files = unpack(changes)
+                changes = files.lines_of(self.ledger.enter(files.files(), commit_name(delivery)))
+            elif self.sink.has_commit(commit_name(delivery)):
+                # The write will be skipped, but Spark's state advances only if the batch is computed.
+                changes.write.format("noop").mode("append").save()
+            self.store(changes, delivery)
+        if isinstance(self.sink, Table):
+            # Waiting longer as the table grows keeps all rewrites together within a multiple of its size.
+            self.sink.compact_if_fragmented(most_folders=max(MOST_COMMIT_FOLDERS, delivery // 4))
 
 
 def commit_name(delivery: int) -> str:

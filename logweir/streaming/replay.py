@@ -1,6 +1,6 @@
 """Backfilling a streaming job from a stored table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logweir.storage.files import OwnedPath
@@ -9,6 +9,9 @@ from logweir.streaming.job import StreamJob
 
 _ROWS_PER_STATE_PARTITION = 250_000
 
+# So many rows, chosen by hash, decide where deliveries end. That affects only how equal they are in size.
+_ROWS_FOR_CUTS = 300
+
 
 def replay(table: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
     """Feeds all rows of a table to a job, in their order of arrival, and returns the job's result.
@@ -16,18 +19,20 @@ def replay(table: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
     The job is stopped after the first delivery and takes in the others from its checkpoint, so a
     backfill also shows that the job can resume.
     """
-    arrival = F.col(job.input.arrival_column)
-    rows, first, last = table.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
-    if not rows:
+    order = job.input.arrival_order
+    chosen = sorted(table.select(*order).orderBy(F.xxhash64(*order)).limit(_ROWS_FOR_CUTS).collect())
+    if not chosen:
         return job.result()
-    cuts = (first + (last - first) * part // deliveries for part in range(1, deliveries))
-    delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
+    starts = (chosen[len(chosen) * part // deliveries] for part in range(1, deliveries))
+    cuts = (F.struct(*(F.lit(value).cast("long").alias(name) for name, value in zip(order, row))) for row in starts)
+    delivery, counted = sum(((F.struct(*order) >= cut).cast("int") for cut in cuts), F.lit(0)), Observation()
     most_partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     work = job.folder.new_folder("replay")
     try:
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet((work / "waiting").uri)
+        numbered = table.withColumn("delivery", delivery).observe(counted, F.count("*").alias("rows"))
+        numbered.write.partitionBy("delivery").parquet((work / "waiting").uri)
         waiting = (work.part(f"waiting/delivery={number}") for number in range(deliveries))
-        partitions = min(rows // _ROWS_PER_STATE_PARTITION + 2, most_partitions)
+        partitions = min(counted.get["rows"] // _ROWS_PER_STATE_PARTITION + 2, most_partitions)
         _deliver([folder for folder in waiting if folder.exists()], Inbox(work / "inbox"), job, partitions)
     finally:
         work.remove()

@@ -5,30 +5,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.clock import DAY
 from logweir.functions.http import is_error
 from logweir.operators import reports
 from logweir.operators.parsing import parse_records, with_instant
 from logweir.operators.reports import DAY_AND_HOUR, DAY_AND_STATUS
 from logweir.storage.files import SharedPath
-from logweir.storage.keyed_table import KeyedTable
+from logweir.storage.keyed_table import KeyedTable, month_part
 from logweir.storage.scratch import ScratchTable
+from logweir.storage.table import Table
 from logweir.streaming.job import LINES, RECORDS, StreamJob, commit_name, running_totals
 
 
 class DailyTraffic(StreamJob):
-    """Requests and bytes per date and status, from raw lines."""
+    """Requests and bytes per date and status, from raw lines.
+
+    Sums can be added up, so a delivery only appends its own and reads nothing of what came before.
+    """
 
     input = LINES
+    output_mode = "append"
 
     def __init__(self, folder: SharedPath):
         columns = "log_date string, status_code int, request_count bigint, total_bytes bigint"
-        super().__init__(folder, KeyedTable(folder / "daily_traffic", columns, DAY_AND_STATUS))
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return reports.daily_traffic(parse_records(stream))
+        super().__init__(folder, Table(folder / "daily_traffic", columns, names_kept=1))
 
     def store(self, changes: DataFrame, delivery: int) -> None:
-        self.sink.upsert(changes, commit_name(delivery))
+        self.sink.append(reports.daily_traffic(parse_records(changes)), commit_name(delivery))
+        self.sink.compact_if_fragmented(self._added_up)
+
+    def result(self) -> DataFrame:
+        return self._added_up(self.sink.read())
+
+    @staticmethod
+    def _added_up(sums: DataFrame) -> DataFrame:
+        return sums.groupBy(*DAY_AND_STATUS).agg(*reports.summed("request_count", "total_bytes"))
 
 
 def _totals_and_hosts(stream: DataFrame, keys: Sequence[str], host: Column, *measures: Column) -> DataFrame:
@@ -57,7 +68,7 @@ class TopResources(StreamJob):
         totals = KeyedTable(folder / "resource_totals", f"resource_path string, {measures}", ["resource_path"])
         super().__init__(folder, totals)
         listed = f"resource_path string, position int, {measures}"
-        self._top = KeyedTable(folder / "top_resources", listed, ["position"])
+        self._top = KeyedTable(folder / "top_resources", listed, ["position"], part=F.lit(0))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return _totals_and_hosts(stream, ["resource_path"], F.col("host"), *reports.volume())
@@ -66,8 +77,9 @@ class TopResources(StreamJob):
         with ScratchTable(_changed_groups(changes, ["resource_path"], "distinct_host_count")) as changed:
             self.sink.upsert(self.sink.added_to_stored(changed, ["distinct_host_count"]), commit_name(delivery))
             # Counts only grow, so the new list is among the old one and the resources that changed.
-            contenders = changed.select("resource_path").union(self._top.read().select("resource_path"))
-            top = reports.most_requested(self.sink.read(among=contenders), "resource_path")
+            unchanged = self._top.read().drop("position").join(changed, "resource_path", "left_anti")
+            contenders = self.sink.read(among=changed.select("resource_path")).unionByName(unchanged)
+            top = reports.most_requested(contenders, "resource_path")
             self._top.upsert(top, commit_name(delivery))
 
     def result(self) -> DataFrame:
@@ -84,7 +96,7 @@ class HourlyErrors(StreamJob):
             "log_date string, log_hour int, error_count bigint, total_requests bigint, error_rate double, "
             "distinct_error_hosts bigint"
         )
-        super().__init__(folder, KeyedTable(folder / "hourly_errors", columns, DAY_AND_HOUR))
+        super().__init__(folder, KeyedTable(folder / "hourly_errors", columns, DAY_AND_HOUR, month_part()))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         errors, requests = F.count_if(is_error()).alias("error_count"), F.count("*").alias("total_requests")
@@ -107,7 +119,8 @@ class ErrorAlerts(StreamJob):
 
     def __init__(self, folder: SharedPath, min_errors: int = 5, one_in: int = 5):
         columns = "window_start timestamp, error_count bigint, total_requests bigint, error_rate double"
-        super().__init__(folder, KeyedTable(folder / "error_alerts", columns, ["window_start"]))
+        month = F.floor(F.unix_seconds("window_start") / (30 * DAY))
+        super().__init__(folder, KeyedTable(folder / "error_alerts", columns, ["window_start"], month))
         self._min_errors, self._one_in = min_errors, one_in
 
     def transform(self, stream: DataFrame) -> DataFrame:

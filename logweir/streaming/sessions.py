@@ -1,21 +1,26 @@
 """Visitor sessions kept current from a stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.functions.clock import DAY
 from logweir.operators import sessions
 from logweir.storage.files import SharedPath
 from logweir.storage.keyed_table import KeyedTable
 from logweir.storage.scratch import ScratchTable
 from logweir.streaming.job import RECORDS, StreamJob, commit_name
 
+# The part for sessions that go on beyond the day after their start. No day has this number.
+_LONG_SESSIONS = -(10**9)
+
 
 class VisitorSessions(StreamJob):
     """The session table is itself the state.
 
     Spark's session windows need a watermark, or else emit every session after every delivery. Here a
     delivery is merged with the stored sessions of its own hosts, and only sessions that it opens,
-    extends or joins are written.
+    extends or joins are written. Sessions are kept by the day of their start, so a delivery reads only
+    the days around its own records.
     """
 
     input = RECORDS
@@ -26,17 +31,26 @@ class VisitorSessions(StreamJob):
             "host string, session_start bigint, session_end bigint, request_count bigint, "
             "total_bytes bigint, error_count bigint"
         )
-        super().__init__(folder, KeyedTable(folder / "sessions", columns, ["host", "session_start"]))
+        first_day, last_day = _day(F.col("session_start")), _day(F.col("session_end"))
+        part = F.when(last_day - first_day <= 1, first_day).otherwise(_LONG_SESSIONS)
+        keys = ["host", "session_start", "session_end"]
+        super().__init__(folder, KeyedTable(folder / "sessions", columns, keys, part))
         self._gap = gap
 
     def store(self, changes: DataFrame, delivery: int) -> None:
-        is_old = F.col("is_old")
+        is_old, start, end = F.col("is_old"), F.col("session_start"), F.col("session_end")
         with ScratchTable(sessions.activity_spans(changes, self._gap)) as new:
-            old = self.sink.read(among=new.select("host")).withColumn("is_old", F.lit(True))
+            days = F.array_append(F.sequence(_day(start - self._gap) - 1, _day(end + self._gap)), _LONG_SESSIONS)
+            old = self.sink.read(new.select("host"), new.select(F.explode(days))).withColumn("is_old", F.lit(True))
             spans = sessions.with_session(old.unionByName(new.withColumn("is_old", F.lit(False))), self._gap)
             touched = sessions.merge_spans(spans, [F.bool_and(is_old).alias("is_old")]).where(~is_old)
-            absorbed = spans.where(is_old & (F.col("session_start") != F.col("session"))).drop("session")
+            has_grown = (start != F.col("session")) | (end != F.max(end).over(Window.partitionBy("host", "session")))
+            absorbed = spans.withColumn("has_grown", has_grown).where(is_old & F.col("has_grown")).select(touched.columns)
             self.sink.upsert(touched.unionByName(absorbed), commit_name(delivery), delete=is_old)
 
     def result(self) -> DataFrame:
         return sessions.with_timestamps(self.sink.read())
+
+
+def _day(second: Column) -> Column:
+    return F.floor(second / DAY)

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from logweir.cli import main
+from logweir.jobs.progress import ProgressLines
 from logweir.schemas import LOG_LINES
 from tests.builders import arrow_table, line
 
@@ -32,11 +33,15 @@ def test_a_run_can_be_reported_listed_compared_and_deleted(logweir, log_files, t
     options = ("-q", "Q3", "-q", "q1", "-b", "-1", "--report", "--csv", tmp_path / "csv")
     status, output = logweir("run", *log_files, *options)
     run_id = re.search("run_id: (.*)", output)[1]
-    assert status == 0 and list(tmp_path.glob("csv/daily_traffic/*/*/*.csv"))
+    assert status == 0 and list(tmp_path.glob("csv/daily_traffic/*.csv"))
     for text in ("parsed: 2", "malformed: 1", "batches: 2", "file-per-batch", "1.2 KB", "50.00%"):
         assert text in output
     assert "Top resources\n(no rows)" in output
+    for text in ("parse_rate: 0.666667", "slowest_batch_id: 1", "file 2 of 2: b.log.gz gave 1 records", "done: 2 batches"):
+        assert text in output
+    assert all(float(re.search(f"{name}: (.*)", output)[1]) > 0 for name in ("wall_seconds", "peak_records_per_second"))
     assert run_id in logweir("run", "--report-only")[1]
+    assert logweir("run", "--report-only", "--route", "direct") == (1, "error: there is no finished run for spark-direct\n")
     assert run_id in logweir("runs", "--backend", "spark-stored")[1]
     assert run_id in logweir("compare", "absent", "spark-stored")[1] and "'absent' has no runs" in caplog.text
     assert logweir("audit")[0] == logweir("delete", "--run-id", run_id)[0] == 0
@@ -58,8 +63,23 @@ def test_validation_fails_until_the_store_is_created(logweir, data_root, tmp_pat
 
 
 def test_loading_files_fills_the_record_store(logweir, log_files, warehouse):
-    assert logweir("load", *log_files, "--run-id", "nightly")[0] == 0
-    assert warehouse.record_store().read().count() == 2
+    assert logweir("load", *log_files, "--run-id", "nightly", "--no-progress") == (0, "")
+    assert re.search("superseded: .*records/v000001", logweir("expire", "--keep-dates", "1")[1])
+    assert warehouse.record_store().read().count() == 2 and warehouse.quarantine.read().count() == 1
+
+
+def test_a_run_that_an_error_stopped_is_finished_under_its_id(logweir, log_files, warehouse, monkeypatch, capsys):
+    def fail(*arguments):
+        raise OSError("the disk is gone")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ProgressLines, "file_finished", fail)
+        logweir("run", *log_files, "--wave-lines", "1")
+    run_id = re.search("resume it with --run-id (.*)", capsys.readouterr().err)[1]
+    assert "other input" in logweir("run", log_files[0], "--run-id", run_id)[1]
+    status, output = logweir("run", *log_files, "--run-id", run_id)
+    assert status == 0 and "parsed: 2" in output and "reading b.log.gz" in output and "reading a.log" not in output
+    assert warehouse.quarantine.read().count() == 1 and warehouse.record_store().read().isEmpty()
 
 
 def test_a_stream_can_catch_up_once(logweir, tmp_path):

@@ -3,12 +3,17 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 
-from logweir.operators.cooccurrence import page_cooccurrence
+import pytest
+from pyspark.sql import functions as F
+
+from logweir.operators.cooccurrence import dealt_baskets, page_cooccurrence
 from tests.builders import access_records, record
 from tests.compare import assert_same_rows
 
 
-def test_pairs_equal_brute_force_with_crawlers_and_a_share_of_viewers(spread_spark):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("largest_whole_basket", [512, 4])
+def test_pairs_equal_brute_force_with_crawlers_and_a_share_of_viewers(spread_spark, largest_whole_basket):
     random, pages = Random(6), [f"/{number}.html" for number in range(60)]
     popularity = [1 / (rank + 1) for rank in range(len(pages))]
     baskets = [pages] * 3 + [random.choices(pages, popularity, k=random.randrange(1, 7)) for _ in range(498)]
@@ -23,4 +28,11 @@ def test_pairs_equal_brute_force_with_crawlers_and_a_share_of_viewers(spread_spa
         if count * 100 >= len(baskets)
     ]
     assert 0 < len(expected) < len(shared)
-    assert_same_rows(page_cooccurrence(access_records(spread_spark, records), min_share=Fraction(1, 100)), expected)
+    pairs = page_cooccurrence(access_records(spread_spark, records), 3, Fraction(1, 100), largest_whole_basket)
+    assert_same_rows(pairs, expected)
+
+
+def test_a_crawlers_basket_is_shared_by_all_tasks(spark):
+    views = spark.range(600).select(F.lit("crawler").alias("host"), F.col("id").alias("number"))
+    tasks = [task for (task,) in dealt_baskets(views, 512).select(F.spark_partition_id()).collect()]
+    assert len(tasks) == 64 and len(set(tasks)) == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -6,15 +7,21 @@ from uuid import UUID
 
 import pytest
 
+from logweir.jobs.checkpoint import Wave
 from logweir.jobs.etl import ROUTES, EtlJob
-from logweir.jobs.run import Run
+from logweir.jobs.progress import ProgressLines
+from logweir.jobs.resumable_load import Waves
+from logweir.jobs.run import Run, time_batches
 from logweir.operators import run_display
 from logweir.operators.batches import AdaptiveBatches, FileBatches, FixedBatches
 from logweir.operators.run_audit import audit_constraints, reconcile_totals
-from logweir.plans import batches, shared_sql
+from logweir.plans import batches, etl, shared_sql
+from logweir.sources.tables import read_table
+from logweir.storage import scratch
 from logweir.storage.warehouse import Warehouse
-from tests.builders import line, log_lines
+from tests.builders import frame, line, log_lines
 from tests.compare import assert_same_rows, database_over, rows_of
+from tests.executions import executed_plans
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +61,7 @@ def test_a_run_saves_consistent_tables_and_cleans_up(folder, lines, route, batch
 def test_what_is_kept_survives_later_runs(warehouse, lines):
     for route in ROUTES:
         EtlJob(warehouse, route, FixedBatches(3), keep=True).run(lines)
-    assert_same_rows(warehouse.record_store().read().groupBy("batch_id").count(), [(1, 3), (2, 2)])
+    assert_same_rows(warehouse.record_store().read_with_batches().groupBy("batch_id").count(), [(1, 3), (2, 2)])
     kept = data_files(warehouse.work) + data_files(warehouse.record_store().path)
     assert {"batch=batch_000002", "daily_traffic", "hourly_errors"} <= {part for file in kept for part in file.parts}
 
@@ -78,6 +85,53 @@ def test_a_run_that_stopped_halfway_is_not_reported(warehouse, lines, monkeypatc
         run_display.whole_report(tables)
 
 
+@pytest.mark.parametrize(("route", "shuffles"), [("stored", 1), ("direct", 0), ("staged", 1)])
+def test_a_run_parses_once_shuffles_records_at_most_once_and_leaves_no_scratch(
+    spread_spark, data_root, tmp_path, monkeypatch, route, shuffles
+):
+    monkeypatch.setattr(scratch, "_shared_root", lambda spark: str(tmp_path / "scratch"))
+    lines = read_table(spread_spark, str(data_root / "sf0.001"), "log_lines")
+    with executed_plans(spread_spark) as plans:
+        EtlJob(Warehouse.at(spread_spark, tmp_path / "warehouse"), route, FixedBatches(1000), keep=True).run(lines)
+    assert sum(bool(re.search(r"log_lines.parquet]\n(Pushed.*\n)?ReadSchema: .*raw_line", plan)) for plan in plans) == 1
+    shuffled = {columns for plan in plans for columns in re.findall(r"\) Exchange\nInput.*?: (.*)", plan)}
+    assert sum("http_method" in columns or "line_text" in columns for columns in shuffled) == shuffles
+    assert not list((tmp_path / "scratch").iterdir())
+
+
+def test_progress_tells_of_files_and_batches_wave_by_wave(warehouse, lines):
+    shown = []
+    EtlJob(warehouse, batching=FixedBatches(1), waves=Waves(3), progress=ProgressLines(2, shown.append)).run(lines)
+    assert [re.sub(r"[\d,]+ records/s", "some speed", text) for text in shown] == [
+        "file 1 of 2: reading 1.log",
+        "file 1 of 2: 1.log gave 2 records",
+        "batch 2 is loaded: 2 parsed and 1 malformed so far, some speed",
+        "file 2 of 2: reading 2.log",
+        "file 2 of 2: 2.log gave 3 records",
+        "batch 4 is loaded: 5 parsed and 1 malformed so far, some speed",
+        "done: 5 batches, 5 records, 1 malformed lines",
+    ]
+
+
+def test_batches_share_the_speed_of_the_wave_that_completes_them(spark):
+    waves = [Wave(0, 0, parsed, 0, seconds) for parsed, seconds in ((20, 0.5), (9, 0.001), (21, 2.1), (10, 1.0))]
+    rows = [(number + 1, 10 * number + 1, 10) for number in range(6)]
+    batch_rows = frame(spark, rows, "batch_id bigint, first_record_number bigint, record_count bigint")
+    assert time_batches(batch_rows, waves) == (6, 3.601, 40.0, 3)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("tables", ["sample", "empty"])
+def test_the_summary_has_exact_counts_and_measured_times(spark, data_dirs, tables):
+    (row,) = etl.etl_run_summary(spark, data_dirs[tables]).collect()
+    counts = f"SELECT (SELECT count(*) FROM log_lines), count(*) FROM {shared_sql.PARSED_RECORDS}"
+    total, parsed = database_over(data_dirs[tables]).sql(counts).fetchall()[0]
+    assert row[1:8] == ("spark-stored", total, parsed, total - parsed, round(parsed / (total or 1), 6), parsed > 0, parsed)
+    assert row.runtime_seconds > row.total_wall_seconds and (row.total_wall_seconds > 0) == (parsed > 0)
+    assert row.peak_records_per_second * row.total_wall_seconds == pytest.approx(parsed, rel=0.001)
+    assert row.slowest_batch_id == (parsed > 0)
+
+
 def test_an_unknown_route_is_refused(warehouse):
     with pytest.raises(ValueError, match="route"):
         EtlJob(warehouse, "scenic")

@@ -1,3 +1,4 @@
+import re
 from random import Random
 
 import numpy as np
@@ -8,6 +9,7 @@ from logweir.operators.components import connected_components
 from logweir.plans import visitors, visitors_sql
 from tests.builders import child_session, frame
 from tests.compare import assert_same_rows, database_over
+from tests.executions import executed_plans
 
 LINK_COLUMNS = "from_page string, to_page string, transition_count bigint"
 
@@ -42,9 +44,19 @@ def test_page_importance_solves_the_page_rank_equations(spark, data_root, data_d
     assert_same_rows(visitors.page_importance(spark, str(data_dir)), solved_page_rank(links))
 
 
-def test_page_rank_is_the_same_when_a_hub_spans_blocks(spread_spark):
-    ranks = link_graph.page_importance(frame(spread_spark, LINKS, LINK_COLUMNS), damping=0.4, links_per_block=4)
-    assert_same_rows(ranks, solved_page_rank(LINKS, damping=0.4))
+def test_page_rank_is_the_same_when_a_hub_is_salted(spread_spark):
+    ranks = link_graph.page_importance(frame(spread_spark, LINKS, LINK_COLUMNS), links_per_partition=4)
+    assert_same_rows(ranks, solved_page_rank(LINKS))
+
+
+def test_even_a_small_graph_is_spread_over_tasks(spark):
+    links = frame(spark, LINKS, LINK_COLUMNS)
+    with executed_plans(spark) as plans:
+        link_graph.page_importance(links, tolerance=1)
+    assert re.search(r"hashpartitioning\(page#\d+, 4\)", plans[-2]) and "Arrow" not in "".join(plans)
+    with executed_plans(spark) as plans:
+        link_graph.click_depth(links)
+    assert sum("_follow_links" in plan for plan in plans) > 1
 
 
 def test_an_empty_graph_has_no_ranks(spark):
@@ -52,8 +64,8 @@ def test_an_empty_graph_has_no_ranks(spark):
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize("links_per_block", [1, 4, 100])
-def test_click_depth_finds_the_shortest_ways(spread_spark, links_per_block):
+@pytest.mark.parametrize("links_per_partition", [1, 4, 100])
+def test_click_depth_finds_the_shortest_ways(spread_spark, links_per_partition):
     expected = [
         ("/", 0, None),
         *((page, 1, "/") for page in ["/chain0", *(f"/leaf{number}" for number in range(6))]),
@@ -63,7 +75,7 @@ def test_click_depth_finds_the_shortest_ways(spread_spark, links_per_block):
         ("/y", None, None),
     ]
     links = frame(spread_spark, LINKS, LINK_COLUMNS)
-    assert_same_rows(link_graph.click_depth(links, links_per_block=links_per_block), expected)
+    assert_same_rows(link_graph.click_depth(links, links_per_partition=links_per_partition), expected)
 
 
 def test_click_depth_has_no_limit_and_needs_a_home(spark):

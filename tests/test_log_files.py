@@ -1,16 +1,17 @@
 """Reading delivered files. Their contents, the corrupt ones too, are made up for the tests."""
 
+import bz2
 import gzip
 import zlib
 
 import pyarrow.parquet as pq
 import pytest
 
-from logweir.plans import etl, lines, shared_sql
+from logweir.plans import etl, lines, shared_sql, streams
 from logweir.plans.etl_sql import saved_reports_of
 from logweir.schemas import LOG_LINES
-from logweir.sources.log_paths import LARGEST_WHOLE_FILE, read_log_paths
-from tests.builders import arrow_table, child_session
+from logweir.sources.log_paths import RANGE_BYTES, read_log_paths
+from tests.builders import arrow_table
 from tests.compare import assert_matches_sql, assert_same_rows, database_over, rows_of
 from tests.odd_tables import odd_rows
 
@@ -73,27 +74,57 @@ def test_a_run_over_uploads_saves_only_the_chosen_reports(spark, data_dirs, tabl
     assert_matches_sql(etl.etl_run_from_files(spark, data_dirs[tables]), database, statement)
 
 
-@pytest.mark.parametrize("largest_whole", [LARGEST_WHOLE_FILE, 0], ids=["held whole", "streamed in splits"])
-def test_paths_are_read_in_the_order_listed(spark, tmp_path, caplog, largest_whole):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_a_watched_folder_loads_each_set_of_copies_once(spark, data_dirs, tables):
+    uploads, database = delivery_in(data_dirs[tables])
+    per_file = f"SELECT file_id, count(*), sum(bytes_transferred) FROM {shared_sql.records_of('upload_lines')} GROUP BY 1"
+    stored, sets = {row[0]: row[1:] for row in database.sql(per_file).fetchall()}, {}
+    for upload_id, name, content in uploads:
+        sets.setdefault((".gz" * name.endswith(".gz"), content), []).append(upload_id)
+    expected = []
+    for file, ids in sets.items():
+        texts, (records, size) = lines_by_hand(*file), stored.get(ids[0], (0, 0))
+        state = "corrupt" if texts is None else "ok" if texts else "empty"
+        expected.append((ids[0], len(ids), state, records, size, len(texts or []) - records))
+    assert_same_rows(streams.watch_log_folder(spark, data_dirs[tables]), expected)
+
+
+@pytest.mark.parametrize("range_bytes", [RANGE_BYTES, 70_001], ids=["in one range", "in several"])
+def test_files_of_any_name_and_size_are_read_by_the_same_rules_in_the_order_listed(spark, tmp_path, caplog, range_bytes):
     endings = [b"\n", b"\r\n", b"\r"]
-    long = b"".join(b"line %d \xe9\x85\x0c%s" % (number, endings[number % 3]) for number in range(30_000))
-    files = {name: content for _, name, content in odd_rows()["log_uploads"] if name != "upper.GZ"}
-    files |= {"z long+%41[1]*.log": long, "long.gz": gzip.compress(long)}
-    files["bad sum.gz"] = gzip.compress(b"a")[:-8] + bytes(8)
+    long = b"".join(b"line %d \xe9\x85\x0c%s" % (number, endings[number % 3]) for number in range(15_000))
+    files = {name: content for _, name, content in odd_rows()["log_uploads"]} | {
+        "z long+%41[1]*.log": long,
+        "long.gz": gzip.compress(long),
+        "padded.gz": gzip.compress(b"padded") + bytes(80_000),
+        "marked.log": b"\xef\xbb\xbf" + long[:80_000],
+        "x.bz2": bz2.compress(long) * 9,
+        "plain.deflate": long[:80_000],
+        "_hidden.log": b"underscore",
+        ".hidden.log": b"dot",
+        "bad sum.gz": gzip.compress(long)[:-8] + bytes(8),
+    }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     names = [*reversed(files), "a.log"]
-    session = child_session(spark, {"spark.sql.files.maxPartitionBytes": "100k"})
 
-    read = read_log_paths(session, [tmp_path / name for name in names], largest_whole).name_corrupt_files()
+    read = read_log_paths(spark, [tmp_path / name for name in names], range_bytes).name_corrupt_files()
 
     assert_same_rows(read.lines(), numbered_by_hand([(n, name, files[name]) for n, name in enumerate(names, start=1)]))
     assert {name for name in files if f"{name}, is corrupt" in caplog.text} == {"cut.gz", "plain.gz", "bad sum.gz"}
+    assert (read.ranges.count() > len(names)) == (range_bytes < len(long))
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("range_bytes", [1, 2, 5])
+def test_ranges_may_end_anywhere_in_a_line_or_its_ending(spark, tmp_path, range_bytes):
+    content, path = b"\r\na\r\r\n\n\rbb\r\na line longer than a range\n\r\nend", tmp_path / f"{range_bytes}.log"
+    path.write_bytes(content)
+    read = read_log_paths(spark, [f"file://{path}"], range_bytes)
+    assert_same_rows(read.lines(), numbered_by_hand([(1, path.name, content)]))
 
 
-def test_missing_and_hidden_files_are_refused(spark, tmp_path):
-    (tmp_path / "_hidden.log").write_text("x")
-    with pytest.raises(FileNotFoundError, match="absent.log"):
-        read_log_paths(spark, [tmp_path / "absent.log"])
-    with pytest.raises(ValueError, match="_hidden.log"):
-        read_log_paths(spark, [tmp_path / "_hidden.log"])
+def test_missing_files_and_folders_are_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match=f"absent.log, .*{tmp_path.name}$"):
+        read_log_paths(spark, [tmp_path / "absent.log", tmp_path])

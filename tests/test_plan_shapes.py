@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from logweir.operators.parsing import check_lines
-from logweir.plans import lines, staging, traffic, visitors
+from logweir.plans import history, lines, staging, traffic, visitors
 from logweir.schemas import RECORD_FIELDS
 from logweir.sources.tables import read_table
 from tests.builders import access_records, record
@@ -53,6 +53,11 @@ def test_the_error_filter_reaches_the_scan(spark, data_dir):
     assert "GreaterThanOrEqual(status_code,400)" in plan_of(traffic.hourly_error_hosts(spark, data_dir))
 
 
+def test_a_run_report_hands_its_run_ids_to_every_scan(spark, data_dir):
+    filters = re.findall("PushedFilters: (.*)", plan_of(history.run_report(spark, data_dir)))
+    assert len(filters) == 5 and all("In(run_id" in pushed for pushed in filters)
+
+
 def test_a_date_filter_prunes_the_record_store(spark, warehouse):
     store = warehouse.record_store()
     store.replace(access_records(spark, [record()]))

@@ -29,6 +29,8 @@ STATEMENTS = {
     etl.etl_run_direct: etl_sql.REPORTS_WITH_ERROR_FREE_HOURS,
     etl.etl_run_staged: etl_sql.REPORTS_THROUGH_BATCH_FILES,
     etl.etl_run_resume: etl_sql.RESUMED_BATCHES,
+    etl.etl_run_recovery: etl_sql.RECOVERED_OUTPUTS,
+    etl.set_aside_report_rows: etl_sql.SET_ASIDE_ROWS,
     etl.load_record_store: etl_sql.STORED_DATES,
     lines.parse_access_log: lines_sql.PARSED_RECORDS,
     lines.classify_malformed_lines: lines_sql.REJECTION_REASONS,
@@ -56,6 +58,8 @@ STATEMENTS = {
     traffic.daily_traffic: traffic_sql.DAILY_TRAFFIC,
     traffic.top_resources: traffic_sql.TOP_RESOURCES,
     traffic.hourly_errors: traffic_sql.HOURLY_ERRORS,
+    traffic.hourly_errors_joined: traffic_sql.HOURLY_ERRORS,
+    traffic.hourly_errors_by_lookup: traffic_sql.HOURLY_ERRORS,
     traffic.hourly_traffic: traffic_sql.HOURLY_TRAFFIC,
     traffic.hourly_error_hosts: traffic_sql.HOURLY_ERROR_HOSTS,
     traffic.resource_statistics: traffic_sql.RESOURCE_STATISTICS,
@@ -66,6 +70,7 @@ STATEMENTS = {
     traffic.daily_host_activity: traffic_sql.DAILY_HOST_ACTIVITY,
     traffic.traffic_gaps: traffic_sql.TRAFFIC_GAPS,
     traffic.error_rate_spikes: traffic_sql.ERROR_RATE_SPIKES,
+    traffic.cache_savings: traffic_sql.CACHE_SAVINGS,
     visitors.top_hosts: visitors_sql.TOP_HOSTS,
     visitors.host_request_bursts: visitors_sql.HOST_REQUEST_BURSTS,
     visitors.host_resource_tfidf: visitors_sql.HOST_RESOURCE_TFIDF,
@@ -74,6 +79,7 @@ STATEMENTS = {
     visitors.page_transitions: visitors_sql.PAGE_TRANSITIONS,
     visitors.page_cooccurrence: visitors_sql.PAGE_COOCCURRENCE,
     visitors.click_depth: visitors_sql.CLICK_DEPTH,
+    visitors.dead_link_sources: visitors_sql.DEAD_LINK_SOURCES,
     history.run_report: history_sql.LATEST_RUNS_REPORT,
     history.compare_latest_runs: history_sql.LATEST_RUNS_COMPARED,
     history.list_runs: history_sql.RUN_LIST,
@@ -89,6 +95,7 @@ STATEMENTS = {
     history.compare_backend_results: history_sql.DIFFERENCES_FROM_BASELINES,
     upkeep.init_result_store: upkeep_sql.TABLE_SIZES,
     upkeep.delete_runs_cascade: upkeep_sql.TABLE_SIZES_AFTER_DELETION,
+    upkeep.expire_old_records: upkeep_sql.DATES_AFTER_EXPIRY,
     upkeep.export_report_csv: upkeep_sql.EXPORTED_REPORTS,
     upkeep.save_result_rows: upkeep_sql.SAVE_OUTCOMES,
     upkeep.upsert_current_daily_traffic: upkeep_sql.CURRENT_DAILY_TRAFFIC,

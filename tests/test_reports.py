@@ -29,6 +29,9 @@ def test_hourly_errors_leave_out_error_free_hours_unless_asked(spark):
     records = access_records(spark, [*first_hour, record(second=3600)])
     with_errors, without = ("2023-05-01", 0, 2, 4, 0.5, 1), ("2023-05-01", 1, 0, 1, 0.0, 0)
     assert_same_rows(reports.hourly_errors(records), [with_errors])
+    assert_same_rows(reports.hourly_errors_from_parts(records), [with_errors])
+    errors, totals = reports.hourly_error_counts(records), reports.hourly_totals(records)
+    assert_same_rows(reports.join_hourly_errors(errors, totals), [with_errors])
     assert_same_rows(reports.hourly_errors(records, include_error_free=True), [with_errors, without])
 
 

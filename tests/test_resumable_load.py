@@ -1,68 +1,145 @@
+import gzip
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from logweir.jobs.resumable_load import ResumableLoad
+from logweir.jobs.checkpoint import CheckpointFile
+from logweir.jobs.drill import Stopped, StopsAfterFirstWave, StopsWhileSaving, waves_of_half_the_batches
+from logweir.jobs.etl import EtlJob
+from logweir.jobs.resumable_load import ResumableLoad, Waves
 from logweir.operators.batches import FixedBatches
+from logweir.sources import log_input
+from logweir.sources.log_input import LineTable, ListedFiles, Position
+from logweir.storage.warehouse import Warehouse
 from tests.builders import line, log_lines
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
+
+AFTER_SECOND_BATCH = Waves(also_at=[Position(2, 2)])
 
 
 @pytest.fixture(scope="module")
 def lines(spark):
     """Seven records whose sizes are their numbers."""
-    records = [line(size=number) for number in range(1, 8)]
+    records = [line(size=number, status=404 if number < 7 else 40400) for number in range(1, 8)]
     return log_lines(spark, ["junk", *records[:3]], ["", records[3], "", *records[4:], ""])
 
 
-def load_into(warehouse, batches_per_wave: int = 100) -> ResumableLoad:
-    return ResumableLoad(warehouse, "run/1", FixedBatches(2), batches_per_wave)
+def load_into(warehouse, lines, **options) -> ResumableLoad:
+    return ResumableLoad(warehouse, "run/1", LineTable(lines), FixedBatches(2), **options)
+
+
+def load_half(warehouse, lines) -> CheckpointFile:
+    with pytest.raises(Stopped):
+        load_into(warehouse, lines, waves=AFTER_SECOND_BATCH, progress=StopsAfterFirstWave()).run()
+    return CheckpointFile(warehouse.checkpoints, "run/1")
 
 
 def assert_stored_once(warehouse, attempts: list[int]) -> None:
-    stored = warehouse.record_store().read().select("bytes_transferred", "batch_id", "attempt")
+    stored = warehouse.record_store().read_with_batches().select("bytes_transferred", "batch_id", "attempt")
     assert_same_rows(stored, ((number, (number + 1) // 2, attempts[(number - 1) // 2]) for number in range(1, 8)))
+    assert warehouse.quarantine.read().count() == 4
+
+
+def all_files(warehouse) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(warehouse.path.uri).rglob("*") if path.is_file()}
 
 
 def test_a_second_attempt_stores_only_the_later_batches(warehouse, lines):
-    load = load_into(warehouse, batches_per_wave=1)
-    assert not load.attempt(lines, up_to_share=0.5)
-    saved = load.checkpoint()
+    assert waves_of_half_the_batches(lines, FixedBatches(2)).also_at == AFTER_SECOND_BATCH.also_at
+    saved = load_half(warehouse, lines).read()
     assert (saved.last_batch_id, saved.last_file_id, saved.last_line_number) == (2, 2, 2)
     assert (saved.total_parsed, saved.total_malformed) == (4, 2)
 
-    assert load_into(warehouse).attempt(lines)
+    assert load_into(warehouse, lines).run() == (7, 4)
     assert_stored_once(warehouse, [1, 1, 2, 2])
     assert not warehouse.checkpoints.names()
 
 
 def test_batches_stored_just_before_a_stop_are_not_stored_again(warehouse, lines, monkeypatch):
-    save = ResumableLoad._save
+    save = CheckpointFile.save
 
-    def stop_before_saving_progress(load, checkpoint):
+    def stop_before_saving_progress(file, checkpoint):
         if checkpoint.last_batch_id:
             raise OSError("stopped")
-        return save(load, checkpoint)
+        return save(file, checkpoint)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(ResumableLoad, "_save", stop_before_saving_progress)
-        load_into(warehouse, batches_per_wave=3).attempt(lines)
-    assert load_into(warehouse, batches_per_wave=2).attempt(lines)
+        patch.setattr(CheckpointFile, "save", stop_before_saving_progress)
+        load_into(warehouse, lines, waves=Waves(also_at=[Position(2, 5)])).run()
+    load_into(warehouse, lines, waves=Waves(3)).run()
     assert_stored_once(warehouse, [1, 1, 1, 2])
 
 
 def test_an_unreadable_checkpoint_starts_the_load_afresh(warehouse, lines, caplog):
-    load = load_into(warehouse)
-    load.attempt(lines, up_to_share=0.5)
     # A checkpoint that is cut off, made up for the test.
-    Path(load.checkpoint_path.uri).write_text('{"run_id": ')
-    assert load_into(warehouse).attempt(lines)
+    Path(load_half(warehouse, lines).path.uri).write_text('{"run_id": ')
+    load_into(warehouse, lines).run()
     assert_stored_once(warehouse, [1, 1, 1, 1])
     assert "cannot read the checkpoint" in caplog.text
 
 
 def test_a_store_that_was_replaced_meanwhile_starts_the_load_afresh(spark, warehouse, lines):
-    load_into(warehouse).attempt(lines, up_to_share=0.5)
+    load_half(warehouse, lines)
     warehouse.record_store().load(log_lines(spark, [line(size=99)]))
-    assert load_into(warehouse).attempt(lines)
+    load_into(warehouse, lines).run()
     assert_stored_once(warehouse, [1, 1, 1, 1])
+
+
+def test_a_changed_table_is_refused_before_anything_is_written(spark, warehouse, lines, tmp_path):
+    changed = lines.replace("junk", "bunk")
+    load_half(warehouse, lines)
+    before = all_files(warehouse)
+    with pytest.raises(ValueError, match="other input"):
+        load_into(warehouse, changed)
+    assert all_files(warehouse) == before
+
+    signatures = []
+    for table in (lines, changed):
+        table.write.mode("overwrite").parquet(str(tmp_path / "lines"))
+        signatures += [LineTable(spark.read.parquet(str(tmp_path / "lines"))).signature for _ in range(2)]
+    assert signatures[0] == signatures[1] != signatures[2]
+
+
+def test_finished_files_are_not_read_again_and_other_files_are_refused(spark, warehouse, tmp_path, monkeypatch):
+    first, second, third = (tmp_path / name for name in ("a.gz", "b.log", "c.log"))
+    first.write_bytes(gzip.compress(f"{line(size=1)}\njunk".encode()))
+    second.write_text(line(size=2))
+    third.write_text(line(size=3))
+    with pytest.raises(Stopped):
+        files = ListedFiles(spark, [first, second])
+        ResumableLoad(warehouse, "r", files, waves=Waves(1), progress=StopsAfterFirstWave()).run()
+    for other in ([first, third], [second, first], [first, second, third]):
+        with pytest.raises(ValueError, match="other input"):
+            ResumableLoad(warehouse, "r", ListedFiles(spark, other))
+
+    names, read_files = [], log_input.read_files
+
+    def watched(files):
+        names.extend(file.file_name for file in files.collect())
+        return read_files(files)
+
+    monkeypatch.setattr(log_input, "read_files", watched)
+    assert ResumableLoad(warehouse, "r", ListedFiles(spark, [first, second])).run() == (2, 1)
+    assert names == ["b.log"] and warehouse.quarantine.read().count() == 1
+
+
+def test_a_run_that_fails_again_and_again_stores_what_a_clean_run_does(folder, lines):
+    def everything(warehouse):
+        tables = [table.read() for table in warehouse.results.every_table()]
+        outputs = (*tables, warehouse.record_store().read_with_batches(), warehouse.quarantine.read())
+        varying = ("id", "attempt", "runtime_seconds", "started_at", "completed_at")
+        return [sorted(rows_of(rows.drop(*varying))) for rows in outputs]
+
+    clean, job = (EtlJob(Warehouse(folder / name), batching=FixedBatches(2), keep=True) for name in ("clean", "failed"))
+    clean.run(lines, "r")
+    for failure in (StopsAfterFirstWave(), StopsWhileSaving("run_hourly_errors"), StopsWhileSaving("etl_runs")):
+        with pytest.raises(Stopped):
+            replace(job, waves=Waves(4), progress=failure).run(lines, "r")
+        assert job.warehouse.results.read("etl_runs").isEmpty()
+    summary = job.run(lines, "r")
+
+    assert everything(job.warehouse) == everything(clean.warehouse)
+    assert 0 < summary.total_wall_seconds < summary.runtime_seconds and not job.warehouse.checkpoints.names()
+    with pytest.raises(ValueError, match="saved already"):
+        job.run(lines, "r")

@@ -87,13 +87,29 @@ def test_compaction_merges_files_and_remembers_the_appends(spark, folder):
 
 def test_upserts_and_their_names_survive_compaction(spark, folder):
     columns = "key string, value int"
-    table = KeyedTable(folder, columns, ["key"], compact_after=2)
+    table = KeyedTable(folder, columns, ["key"], F.lit(0), compact_after=2)
     changes = [[("a", 1), ("b", 1)], [("a", 2), ("c", 2)], [("b", None)], [("c", None), ("b", 4)]]
     for number in (0, 1, 2, 3, 0):
         table.upsert(frame(spark, changes[number], columns), str(number), delete=F.isnull("value"))
     assert_same_rows(table.read(), [("a", 2), ("b", 4)])
     assert_same_rows(table.read(among=frame(spark, [("b",), ("b",), ("c",)], "key string")), [("b", 4)])
-    assert "v000002" in folder.names()
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_only_the_parts_that_change_are_read_and_compacted(spark, folder, monkeypatch):
+    columns = "key int, value int"
+    table = KeyedTable(folder, columns, ["key"], F.col("key") % 10, compact_after=2)
+    table.upsert(frame(spark, [(key, 0) for key in range(30)], columns), "history")
+    untouched = {file for file in table.read().inputFiles() if "part=1" not in file}
+    for value in (1, 2):
+        table.upsert(frame(spark, [(11, value)], columns), str(value))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(SharedPath, "move_to", lambda *paths: 1 / 0)
+        table.upsert(frame(spark, [(11, 3)], columns), "stopped")
+
+    chosen = table.read(among=frame(spark, [(11,)], "key int"))
+    assert rows_of(chosen) == [(11, 2)] and len(chosen.inputFiles()) == 1
+    assert set(table.read().inputFiles()) == untouched | set(chosen.inputFiles()) and table.read().count() == 30
 
 
 def test_a_load_replaces_all_dates_and_can_be_read_by_date(spark, warehouse):

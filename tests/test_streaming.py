@@ -1,5 +1,8 @@
 import gzip
 import os
+import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -12,13 +15,20 @@ from pyspark.errors import StreamingQueryException
 from logweir.plans import streams_sql
 from logweir.streaming import ingest, reports, sessions
 from logweir.streaming.inbox import Inbox
-from tests.builders import arrow_table, line, record
+from logweir.streaming.replay import replay
+from tests.builders import arrow_table, line, log_lines, record
 from tests.compare import assert_matches_sql, assert_same_rows, database_over, rows_of, utc
+from tests.executions import executed_plans
 from tests.odd_tables import odd_rows
 
+
+class IngestOutcomes(ingest.LineIngest):
+    result = ingest.LineIngest.outcomes
+
+
 JOBS = {
     ingest.LineIngest: ("log_lines", streams_sql.INGESTED_LINES_BY_FILE),
-    ingest.IngestProgress: ("log_lines", streams_sql.LINE_OUTCOMES),
+    IngestOutcomes: ("log_lines", streams_sql.LINE_OUTCOMES),
     ingest.DistinctRecords: ("access_records", streams_sql.DISTINCT_RECORDS),
     reports.DailyTraffic: ("log_lines", streams_sql.DAILY_TRAFFIC_OF_LINES),
     reports.TopResources: ("access_records", streams_sql.TOP_RESOURCES),
@@ -68,26 +78,55 @@ def test_a_restart_without_new_input_adds_nothing(deliver):
     assert rows_of(deliver(ingest.LineIngest).result()) == [(1, 2, 200, 1)]
 
 
-def test_plain_and_gzip_log_files_can_be_streamed(folder, tmp_path):
+def test_log_files_of_any_name_are_streamed_and_skipped_ones_are_accounted_for(folder, tmp_path, caplog):
     packed = gzip.compress(f"{line()}\r\n{line(status=404)}".encode())
     (tmp_path / "logs").mkdir()
     # The cut-off file is made up for the test.
-    for name, content in {"a.log": f"junk\n{line()}\n".encode(), "b.gz": packed, "cut.gz": packed[:-3]}.items():
+    for name, content in {"_a.log": f"junk\n{line()}\n".encode(), "b.gz": packed, "cut.gz": packed[:-3]}.items():
         (tmp_path / "logs" / name).write_bytes(content)
     inbox = Inbox(folder / "logs", has_log_files=True, max_files=2)
 
     stored, traffic = ingest.LineIngest(folder / "ingest"), reports.DailyTraffic(folder / "traffic")
-    stored.catch_up(inbox)
-    query = traffic.start(inbox, availableNow=True)
-    query.awaitTermination()
+    for job in (stored, traffic):
+        job.catch_up(inbox)
+        entries = job.ledger.table.read().select("file_name", "outcome")
+        assert_same_rows(entries, [("_a.log", "loaded"), ("b.gz", "loaded"), ("cut.gz", "corrupt")])
 
     assert_same_rows(stored.result().drop("file_id"), [(1, 100, 1), (2, 200, 0)])
     assert_same_rows(traffic.result(), [("2023-05-01", 200, 2, 200), ("2023-05-01", 404, 1, 100)])
-    assert sorted(step.observedMetrics["log_files"].corrupt for step in query.recentProgress) == [[], ["cut.gz"]]
+    assert caplog.messages.count("skipped cut.gz: corrupt") == stored.progress.read().count() == 2
     with pytest.raises(ValueError, match="parsed records"):
         reports.TopResources(folder / "top").start(inbox)
 
 
+def test_a_followed_folder_loads_a_file_that_is_sent_again_only_once(spark, folder, tmp_path, caplog):
+    job, logs = ingest.FileIngest(folder / "job"), tmp_path / "logs"
+    logs.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(job.follow, Inbox(folder / "logs", has_log_files=True), 1)
+        try:
+            for delivery, (name, size) in enumerate([("a.log", 1), ("again.log", 1), ("a.log", 20)], start=1):
+                (tmp_path / name).write_text(line(size=size))
+                (tmp_path / name).rename(logs / name)
+                deadline = time.monotonic() + 120
+                while len(job.progress.commit_folders()) < delivery:
+                    assert time.monotonic() < deadline and not following.done()
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(job.result().drop("upload_id"), [(2, "ok", 1, 1, 0), (1, "ok", 1, 20, 0)])
+    assert "skipped again.log: copy" in caplog.text
+
+
+def test_a_log_of_one_file_is_replayed_in_several_deliveries_that_are_each_parsed_once(spark, folder):
+    job = ingest.LineIngest(folder)
+    with executed_plans(spark) as plans:
+        replay(log_lines(spark, [line()] * 9), job)
+    assert_same_rows(job.progress.read().select("delivery", "total_parsed"), [(1, 3), (2, 6), (3, 9)])
+    assert sum("RLIKE" in plan for plan in plans) == 3
+
+
 def test_starting_a_job_leaves_the_session_settings_as_they_were(spark, deliver):
     before = spark.conf.getAll
     deliver(reports.DailyTraffic)
@@ -103,8 +142,8 @@ def test_a_file_with_an_old_modification_time_is_taken_in(deliver, tmp_path):
 
 
 def test_each_delivery_gets_a_progress_row(deliver):
-    deliver(ingest.IngestProgress, [(1, "a.log", 1, line()), (1, "a.log", 2, "")])
-    progress = deliver(ingest.IngestProgress, [(2, "b.log", 1, line())]).sink.read()
+    deliver(ingest.LineIngest, [(1, "a.log", 1, line()), (1, "a.log", 2, "")])
+    progress = deliver(ingest.LineIngest, [(2, "b.log", 1, line())]).progress.read()
     shown = progress.selectExpr("delivery", "total_parsed", "total_malformed", "records_per_second > 0")
     assert_same_rows(shown, [(1, 1, 1, True), (2, 2, 1, True)])
 
@@ -120,3 +159,12 @@ def test_a_late_record_joins_two_sessions(deliver):
     assert deliver(sessions.VisitorSessions, [record(second=0), record(second=3600)]).result().count() == 2
     merged = deliver(sessions.VisitorSessions, [record(second=1800, status=404)]).result()
     assert rows_of(merged) == [("a.example", utc("2023-05-01 00:00"), utc("2023-05-01 01:00"), 3, 300, 1)]
+
+
+def test_a_delivery_reads_only_the_sessions_of_nearby_days_and_long_ones(spark, deliver):
+    monitor = [record("monitor", second) for second in range(0, 9 * 86_400, 1800)]
+    deliver(sessions.VisitorSessions, [*monitor, *(record(second=day * 86_400) for day in range(9))])
+    with executed_plans(spark) as plans:
+        job = deliver(sessions.VisitorSessions, [record("monitor", 9 * 86_400)])
+    assert set(re.findall(r"/sessions/commit.*?, \.\.\. (\d+) entries", "".join(plans))) == {"2"}
+    assert_same_rows(job.result().select("host", "request_count"), [("monitor", 433), *[("a.example", 1)] * 9])

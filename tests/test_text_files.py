@@ -12,7 +12,8 @@ from logweir.schemas import RUN_TABLES
 from logweir.sources.csv_export import CsvExport
 from logweir.sources.report_files import ReportFiles
 from logweir.sources.staged_files import read_batch_files, write_batch_files
-from tests.builders import frame, line, log_lines, run
+from logweir.storage.files import SharedPath
+from tests.builders import child_session, frame, line, log_lines, run
 from tests.compare import assert_same_rows
 from tests.odd_tables import AWKWARD_TEXT
 
@@ -24,24 +25,35 @@ def text_below(folder, pattern: str) -> str:
 def test_a_batch_is_one_utf8_file_in_input_order(spark, folder, tmp_path):
     log = CheckedLog(log_lines(spark, [line("\xe9", size=size) for size in range(50)]).repartition(4))
     write_batch_files(log.records(), FixedBatches(30).spans(log), folder / "staged")
-    (second,) = tmp_path.glob("staged/batch=batch_000002/*.txt")
+    (second,) = tmp_path.glob("staged/batch=batch_000002/*/*.txt")
     expected = [f"\xe9\t2023-05-01\t0\tGET\t/\tHTTP/1.0\t200\t{size}" for size in range(30, 50)]
     assert second.read_text("utf-8").splitlines() == expected
 
 
-def test_a_huge_batch_goes_on_in_further_files(spark, folder):
+def test_a_huge_batch_stays_in_one_folder_of_ordered_parts(spark, folder):
     log = CheckedLog(frame(spark, [(1, "a.log", size * 9000, line(size=size)) for size in range(12)], "log_lines"))
-    write_batch_files(log.records(), FileBatches().spans(log), folder / "staged", lines_per_file=4)
-    assert "batch=batch_000001.000002" in (folder / "staged").names()
-    assert [int(text.split()[-1]) for text in text_below(folder, "staged/*/*.txt").splitlines()] == list(range(12))
-    assert_same_rows(read_batch_files(folder / "staged").groupBy("batch_file_id").count(), [(1, 12)])
-
-
-def test_any_folder_of_tab_separated_files_can_be_read(folder, tmp_path):
-    (tmp_path / "batch_000007.tsv").write_text('"\xe9\t2023-05-01\tx\tGET\t\t\t200\t+5\textra\n', "utf-8")
-    (tmp_path / "other.tsv").write_text("h\n")
-    rows = staged.with_staged_fields(read_batch_files(folder)).drop("line_text", "field_count")
-    assert_same_rows(rows, [(7, '"\xe9', "2023-05-01", None, "GET", None, None, 200, 5), (None, "h", *[None] * 7)])
+    write_batch_files(log.records(), FileBatches().spans(log), folder / "staged", lines_per_file=4, spans_per_pass=3)
+    assert (folder / "staged/batch=batch_000001").names() == ["part=000000", "part=000001", "part=000002"]
+    assert [int(text.split()[-1]) for text in text_below(folder, "staged/*/*/*.txt").splitlines()] == list(range(12))
+    rows = staged.with_staged_fields(read_batch_files(folder / "staged"))
+    assert_same_rows(rows.select("batch_file_id", "line_number", "bytes_transferred"), [(1, n + 1, n) for n in range(12)])
+
+
+def test_any_folder_of_tab_separated_files_passes_through_the_whole_input_check(spark, tmp_path):
+    odd, inputs = '"\xe9\t2023-05-01\tx\tGET\t\t\t200\t+5\textra', tmp_path / "batch_99"
+    inputs.mkdir()
+    (inputs / "batch_000007.tsv").write_text(f"{odd}\n", "utf-8")
+    (inputs / "other.tsv").write_text("".join(f"h{number}\n" for number in range(1, 101)))
+    (inputs / "third.tsv").write_text(f" \n{odd}", "utf-8")
+    session = child_session(spark, {"spark.sql.files.maxPartitionBytes": "150"})
+    lines = read_batch_files(SharedPath(session, str(inputs)))
+    rows, fields = staged.with_staged_fields(lines), ('"\xe9', "2023-05-01", None, "GET", None, None, 200, 5)
+    hosts_only = [(8, number, f"h{number}", *[None] * 7) for number in range(1, 101)]
+    expected = [(7, 1, *fields), *hosts_only, (9, 1, " ", *[None] * 7), (9, 2, *fields)]
+    assert_same_rows(rows.drop("line_text", "field_count"), expected)
+    checked = staged.with_sample_lines(staged.file_faults(rows), lines)
+    expected = [(7, 1, [odd]), (8, 0, ["h1", "h2"]), (9, 1, [odd])]
+    assert_same_rows(checked.select("batch_file_id", "usable_rows", "sample_lines"), expected)
 
 
 def test_unusable_and_empty_staged_input_is_warned_about(spark, caplog):
@@ -56,7 +68,7 @@ def test_report_files_are_sorted_and_replace_earlier_output(spark, folder):
     rows = [("", 1, 0, 1), ("\ta\t1\t", 9, -5, 2), ('"b\\', 1, 7, 1)]
     files = ReportFiles(folder, TOP_RESOURCES).write(frame(spark, [("/old", 1, 1, 1)], columns))
     assert_same_rows(files.write(frame(spark, rows, columns)).read(), rows)
-    assert text_below(files.table.location(), "*/*.txt") == '\ta\t1\t\t9\t-5\t2\n\t1\t0\t1\n"b\\\t1\t7\t1\n'
+    assert text_below(folder, "**/*.txt") == '\ta\t1\t\t9\t-5\t2\n\t1\t0\t1\n"b\\\t1\t7\t1\n'
 
 
 def test_dropped_lines_and_missing_reports_are_warned_about(spark, folder, caplog):
@@ -68,15 +80,18 @@ def test_dropped_lines_and_missing_reports_are_warned_about(spark, folder, caplo
         assert warning in caplog.text
 
 
-def test_another_csv_reader_gets_the_same_values_from_the_latest_export(spark, folder):
+def test_another_csv_reader_gets_the_same_values_from_the_latest_export(spark, folder, tmp_path):
     texts = [*AWKWARD_TEXT, "a\rb", '""', "null"]
     paths = [(number, "r", "b", "q2", path, 1, 2, 3) for number, path in enumerate(texts)]
     history = {name: frame(spark, [], name) for name in RUN_TABLES} | {"etl_runs": frame(spark, [run("r")], "etl_runs")}
+    (tmp_path / "top_resources").mkdir()
+    (tmp_path / "top_resources/notes.txt").write_text("keep")
     for rows in (paths[:2], paths):
         export = CsvExport(folder)
         export.write(history | {"run_top_resources": frame(spark, rows, "run_top_resources").coalesce(1)})
     assert_same_rows(export.read()[TOP_RESOURCES], paths)
-    (file,) = Path(export.tables[TOP_RESOURCES].location().uri).glob("*/*.csv")
+    assert (tmp_path / "top_resources/notes.txt").read_text() == "keep"
+    (file,) = (tmp_path / "top_resources").rglob("*.csv")
     with file.open(encoding="utf-8", newline="") as text:
         header, *rows = csv.reader(text)
     assert header == RUN_TABLES["run_top_resources"].names and rows == [list(map(str, row)) for row in paths]
