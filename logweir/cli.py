@@ -100,7 +100,8 @@ def _report(spark: SparkSession, options: Options) -> None:
     sections = run_display.whole_report(tables, options.run_id, options.backend)
     for title, rows in sections.items():
         print(title)
-        _show(rows if title == "Run" else rows.drop("id", "run_id"), options.rows, vertical="position" not in rows.columns)
+        shown = rows if title == "Run" else rows.drop("id", "run_id")
+        _show(shown, options.rows, vertical="position" not in rows.columns)
     if options.csv:
         _write_csv(spark, options.csv, {**tables, "etl_runs": sections["Run"]})
 

@@ -142,7 +142,9 @@ class EtlJob:
         def save_report(report: Report) -> None:
             self.progress.saving(report.table)
             result = compute[report](rows)
-            run.save_report(report, ReportFiles(report_folder, report).write(result).read() if report_folder else result)
+            if report_folder:
+                result = ReportFiles(report_folder, report).write(result).read()
+            run.save_report(report, result)
 
         def save_malformed() -> None:
             self.progress.saving("run_malformed")

@@ -44,7 +44,8 @@ def page_importance(
     links, worth = materialize(links.select("from_page", "to_page", "transition_count")), F.col("worth")
     salts = F.ceil(F.count("*") * _FEWEST_PARTITIONS / links_per_partition).cast("int")
     weighed = with_group_totals(links, "from_page", {"departures": F.sum("transition_count"), "salts": salts})
-    hubs = materialize(weighed.where(F.col("salts") > 1).select("from_page", "salts").distinct().toDF("to_page", "copies"))
+    salted = weighed.where(F.col("salts") > 1).select("from_page", "salts").distinct()
+    hubs = materialize(salted.toDF("to_page", "copies"))
     has_hubs = not hubs.isEmpty()
     shares = ScratchTable(
         salted_join(weighed, hubs, "to_page", "left").select(
@@ -107,8 +108,9 @@ def click_depth(links: DataFrame, home: str = HOME_PAGE, links_per_partition: in
             known = state.read(session).select(page, clicks.alias("known"))
             is_new = F.min(F.when(~F.col("is_inner"), clicks)) < F.coalesce(F.min("known"), F.lit(_UNREACHED))
             merged = known.unionByName(reached, allowMissingColumns=True).groupBy("page")
+            fewest = F.min(F.coalesce("known", clicks))
             with state:
-                state = ScratchTable(merged.agg(F.min(F.coalesce("known", clicks)).alias("clicks"), is_new.alias("is_new")))
+                state = ScratchTable(merged.agg(fewest.alias("clicks"), is_new.alias("is_new")))
 
     depths = state.read(links.sparkSession).select(page, clicks)
     ways_in = blocked.rows.where(F.col("to_page") != home).join(senders.rows.join(depths, "page"), ["page", "block"])

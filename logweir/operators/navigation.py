@@ -80,8 +80,9 @@ def dead_link_sources(records: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     timeline = materialize(near.union(misses)).withColumn("view", view)
     traced = with_preceding(timeline, ["second", "record_id"], MAXIMUM, {"last_view": "view"}, ["host"])
     source = F.when(second - F.col("last_view.second") <= gap, F.col("last_view.resource_path"))
-    pairs = traced.where("is_missing").groupBy(F.col("resource_path").alias("missing_path"), source.alias("source_page"))
-    return pairs.agg(
+    pair = (F.col("resource_path").alias("missing_path"), source.alias("source_page"))
+    per_pair = traced.where("is_missing").groupBy(*pair)
+    return per_pair.agg(
         F.count("*").alias("not_found_count"),
         F.count_distinct("host").alias("distinct_hosts"),
         F.timestamp_seconds(F.max(second)).alias("last_seen"),

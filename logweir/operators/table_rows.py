@@ -42,7 +42,7 @@ def offered_rows(refused: DataFrame) -> DataFrame:
         .otherwise(F.concat(column, F.lit("_out_of_range")))
     )
     row = F.from_json("offered_row", ", ".join(f"{name} {kind}" for name, kind in COMMON_COLUMNS.items()))
-    return refused.select("query_name", row.alias("row"), reason.alias("reason")).select("query_name", "row.*", "reason")
+    return refused.withColumn("row", row).select("query_name", "row.*", reason.alias("reason"))
 
 
 def _stored_value(value: Column, kind: T.DataType) -> Column:

@@ -92,7 +92,7 @@ def etl_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_malformed": "total_malformed",
     }
     totals = (
-        rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"), total(measures[name]).alias("total"))
+        rows.agg(F.lit(name), F.count("*"), total(measures[name])).toDF("output_name", "row_count", "total")
         for name, rows in (stored | warehouse.results.read_all()).items()
     )
     return reduce(DataFrame.union, totals)

@@ -78,7 +78,8 @@ class LogInput(ABC):
         units = with_preceding(self._units(), INPUT_ORDER, SUM, {"before": "lines"})
         before, after = F.col("before"), F.col("before") + F.col("lines")
         fills_stretch = whole_quotient(before, lines_apart) < whole_quotient(after, lines_apart)
-        return sorted(map(Position._make, units.where(fills_stretch & (after < all_lines)).select(*INPUT_ORDER).collect()))
+        ends = units.where(fills_stretch & (after < all_lines)).select(*INPUT_ORDER)
+        return sorted(map(Position._make, ends.collect()))
 
     @cached_property
     def _survey(self) -> tuple[str, int]:

@@ -68,7 +68,8 @@ def read_files(files: DataFrame, range_bytes: int = RANGE_BYTES) -> LogFiles:
     ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(range_bytes))))
     end = F.least(start + range_bytes, size)
     count, total = ranges.agg(F.count("*"), F.sum(end - start)).first()
-    tasks = max(math.ceil((total or 0) / RANGE_BYTES), min(count, files.sparkSession.sparkContext.defaultParallelism), 1)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil((total or 0) / RANGE_BYTES), min(count, cores), 1)
     return unpack(ranges.repartition(tasks), F.col("path"), _FileSystems().open, start, end)
 
 

@@ -30,8 +30,8 @@ _WITHOUT_DATE = "log_date=__HIVE_DEFAULT_PARTITION__"
 class RecordStore(Table):
     """The nine fields of each record and, as far as the load knows it, where the record came from."""
 
-    def __init__(self, path: SharedPath):
-        super().__init__(path, T.StructType(_ORIGIN + RECORD.fields), partition_by=["log_date"])
+    def __init__(self, path: SharedPath, names_kept: int | None = None):
+        super().__init__(path, T.StructType(_ORIGIN + RECORD.fields), partition_by=["log_date"], names_kept=names_kept)
 
     def load(self, lines: DataFrame) -> LineCounts:
         """Replaces all stored records with those of a log. Malformed lines are counted and left out."""
@@ -59,13 +59,9 @@ class RecordStore(Table):
         """What was noted with an ``append_lines``."""
         return (self.location() / commit_folder(name) / "_side/receipt").read_text()
 
-    def malformed(self, name: str | None = None) -> DataFrame:
-        """The malformed lines of one ``append_lines``, or of all, each with its ``reason``."""
-        return self._side("malformed", _MALFORMED, [commit_folder(name)] if name else self.commit_folders())
-
     def log(self, counts: LineCounts) -> ParsedLog:
         """All that ``append_lines`` has stored."""
-        records, malformed = self.read(), self.malformed()
+        records, malformed = self.read(), self._side("malformed", _MALFORMED, self.commit_folders())
         return ParsedLog(records.select(*INPUT_ORDER).union(malformed.select(*INPUT_ORDER)), records, malformed, counts)
 
     def save_spans(self, spans: DataFrame) -> None:
@@ -76,7 +72,8 @@ class RecordStore(Table):
 
     def read_with_batches(self) -> DataFrame:
         """The records with their ``batch_id``. It is null for those of no saved span, and after a rewrite."""
-        return with_span_column(self.read(), self._side("spans", _SPANS, [commit_folder("batches")]), "batch_id", "left")
+        spans = self._side("spans", _SPANS, [commit_folder("batches")])
+        return with_span_column(self.read(), spans, "batch_id", "left")
 
     def _side(self, kind: str, columns: str, commits: list[str]) -> DataFrame:
         location = self.location()

@@ -23,6 +23,6 @@ class Warehouse:
     def at(cls, spark: SparkSession, folder: str) -> "Warehouse":
         return cls(SharedPath(spark, str(folder)))
 
-    def record_store(self) -> RecordStore:
+    def record_store(self, names_kept: int | None = None) -> RecordStore:
         """A new handle each time, so that a job which drops its own load cannot drop another's."""
-        return RecordStore(self.path / "records")
+        return RecordStore(self.path / "records", names_kept)

@@ -40,7 +40,7 @@ class LineIngest(StreamJob):
 
     def __init__(self, folder: SharedPath):
         warehouse = Warehouse(folder)
-        super().__init__(folder, warehouse.record_store())
+        super().__init__(folder, warehouse.record_store(names_kept=1))
         self.quarantine = warehouse.quarantine
         self.progress = Table(folder / "progress", _PROGRESS_COLUMNS, names_kept=1)
 

@@ -42,4 +42,5 @@ class FileLedger:
             return files.withColumn("outcome", outcome.otherwise("loaded"))
         firsts = files.groupBy("content").agg(F.min("file_id").alias("first"))
         paired = salted_join(files, firsts.join(self.table.read(), "content", "left_anti"), "content", "left")
-        return paired.withColumn("outcome", outcome.when(F.col("file_id") == F.col("first"), "loaded").otherwise("copy"))
+        is_first = F.col("file_id") == F.col("first")
+        return paired.withColumn("outcome", outcome.when(is_first, "loaded").otherwise("copy"))

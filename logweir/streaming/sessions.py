@@ -45,7 +45,7 @@ class VisitorSessions(StreamJob):
             spans = sessions.with_session(old.unionByName(new.withColumn("is_old", F.lit(False))), self._gap)
             touched = sessions.merge_spans(spans, [F.bool_and(is_old).alias("is_old")]).where(~is_old)
             has_grown = (start != F.col("session")) | (end != F.max(end).over(Window.partitionBy("host", "session")))
-            absorbed = spans.withColumn("has_grown", has_grown).where(is_old & F.col("has_grown")).select(touched.columns)
+            absorbed = spans.withColumn("has_grown", has_grown).where("is_old and has_grown").select(touched.columns)
             self.sink.upsert(touched.unionByName(absorbed), commit_name(delivery), delete=is_old)
 
     def result(self) -> DataFrame:

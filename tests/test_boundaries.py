@@ -95,9 +95,10 @@ def test_a_repeated_line_is_new_only_in_the_first_file_that_has_it(spark):
 
 def test_runs_over_one_log_are_compared_with_the_earliest(spark):
     runs = [run("late", 1), run("b", 0), run("a", 0), run("other log", 2, total_records=13)]
-    reports = {"a": {200: 5, 304: 5, 404: 5}, "b": {200: 5, 304: 6, 500: 5, 503: 5}, "late": {200: 5}, "other log": {1: 1}}
+    reports = {"a": {200: 5, 304: 5, 404: 5}, "b": {200: 5, 304: 6, 500: 5, 503: 5}}
+    reports |= {"late": {200: 5}, "other log": {200: 1}}
     rows = [(run_id, status, count) for run_id, counts in reports.items() for status, count in counts.items()]
-    saved = [(n, run_id, "spark", "q1", START.date(), status, count, 0) for n, (run_id, status, count) in enumerate(rows)]
+    saved = [(n, run_id, "spark", "q1", START.date(), *counted, 0) for n, (run_id, *counted) in enumerate(rows)]
     filled = {"etl_runs": runs, "run_daily_traffic": saved}
     tables = {name: frame(spark, filled.get(name, []), name) for name in RUN_TABLES}
     assert_same_rows(run_audit.compare_results(tables), [("b", "q1", "a", 1, 1, 1, 2), ("late", "q1", "a", 1, 0, 2, 0)])

@@ -126,7 +126,8 @@ def test_the_summary_has_exact_counts_and_measured_times(spark, data_dirs, table
     (row,) = etl.etl_run_summary(spark, data_dirs[tables]).collect()
     counts = f"SELECT (SELECT count(*) FROM log_lines), count(*) FROM {shared_sql.PARSED_RECORDS}"
     total, parsed = database_over(data_dirs[tables]).sql(counts).fetchall()[0]
-    assert row[1:8] == ("spark-stored", total, parsed, total - parsed, round(parsed / (total or 1), 6), parsed > 0, parsed)
+    assert row[1:6] == ("spark-stored", total, parsed, total - parsed, round(parsed / (total or 1), 6))
+    assert (row.total_batches, row.avg_batch_size) == (parsed > 0, parsed)
     assert row.runtime_seconds > row.total_wall_seconds and (row.total_wall_seconds > 0) == (parsed > 0)
     assert row.peak_records_per_second * row.total_wall_seconds == pytest.approx(parsed, rel=0.001)
     assert row.slowest_batch_id == (parsed > 0)

@@ -78,7 +78,8 @@ def test_a_run_over_uploads_saves_only_the_chosen_reports(spark, data_dirs, tabl
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 def test_a_watched_folder_loads_each_set_of_copies_once(spark, data_dirs, tables):
     uploads, database = delivery_in(data_dirs[tables])
-    per_file = f"SELECT file_id, count(*), sum(bytes_transferred) FROM {shared_sql.records_of('upload_lines')} GROUP BY 1"
+    parsed = shared_sql.records_of("upload_lines")
+    per_file = f"SELECT file_id, count(*), sum(bytes_transferred) FROM {parsed} GROUP BY file_id"
     stored, sets = {row[0]: row[1:] for row in database.sql(per_file).fetchall()}, {}
     for upload_id, name, content in uploads:
         sets.setdefault((".gz" * name.endswith(".gz"), content), []).append(upload_id)
@@ -91,7 +92,7 @@ def test_a_watched_folder_loads_each_set_of_copies_once(spark, data_dirs, tables
 
 
 @pytest.mark.parametrize("range_bytes", [RANGE_BYTES, 70_001], ids=["in one range", "in several"])
-def test_files_of_any_name_and_size_are_read_by_the_same_rules_in_the_order_listed(spark, tmp_path, caplog, range_bytes):
+def test_files_of_any_name_and_size_are_read_alike_and_in_the_order_listed(spark, tmp_path, caplog, range_bytes):
     endings = [b"\n", b"\r\n", b"\r"]
     long = b"".join(b"line %d \xe9\x85\x0c%s" % (number, endings[number % 3]) for number in range(15_000))
     files = {name: content for _, name, content in odd_rows()["log_uploads"]} | {

@@ -36,7 +36,8 @@ def test_a_huge_batch_stays_in_one_folder_of_ordered_parts(spark, folder):
     assert (folder / "staged/batch=batch_000001").names() == ["part=000000", "part=000001", "part=000002"]
     assert [int(text.split()[-1]) for text in text_below(folder, "staged/*/*/*.txt").splitlines()] == list(range(12))
     rows = staged.with_staged_fields(read_batch_files(folder / "staged"))
-    assert_same_rows(rows.select("batch_file_id", "line_number", "bytes_transferred"), [(1, n + 1, n) for n in range(12)])
+    expected = [(1, size + 1, size) for size in range(12)]
+    assert_same_rows(rows.select("batch_file_id", "line_number", "bytes_transferred"), expected)
 
 
 def test_any_folder_of_tab_separated_files_passes_through_the_whole_input_check(spark, tmp_path):
