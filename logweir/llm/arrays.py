@@ -89,8 +89,8 @@ def cut_texts(data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray) -> pa.L
 
 def lowercase_words(texts: ArrowColumn) -> pa.ListArray:
     """The words of each text, with A-Z in lower case. Spaces and the bytes 9 to 13 separate words."""
-    data, offsets = flat_bytes(texts)
-    words, word_offsets = flat_lists(pc.ascii_split_whitespace(pc.ascii_lower(binary_array(data, offsets).view("utf8"))))
+    lowered = pc.ascii_lower(binary_array(*flat_bytes(texts)).view("utf8"))
+    words, word_offsets = flat_lists(pc.ascii_split_whitespace(lowered))
     # White space at either end of a text leaves an empty word there.
     is_empty = byte_lengths(words) == 0
     dropped = np.searchsorted(np.flatnonzero(is_empty), word_offsets)

@@ -56,7 +56,8 @@ def top_k(
         raise ValueError("k and the block size must be at least 1")
     spark = candidates.sparkSession
     queries, candidates = _usable(queries), _usable(candidates)
-    query_size, candidate_size = (rows.agg(F.sum(F.size("vector") + 1)).first()[0] or 1 for rows in (queries, candidates))
+    components = F.sum(F.size("vector") + 1)
+    query_size, candidate_size = (rows.agg(components).first()[0] or 1 for rows in (queries, candidates))
     batches = math.ceil(query_size * 8 / components_per_shard)
     shards = max(math.ceil(candidate_size / components_per_shard), spark.sparkContext.defaultParallelism // batches)
 

@@ -79,9 +79,8 @@ def sequences(packed: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     grouped = packed.where(F.isnotnull("sequence_id")).groupBy("sequence_id").agg(in_order)
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
-    return grouped.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    )
+    assembled = grouped.select("sequence_id", ids, "pieces.doc_id", "pieces.offset")
+    return assembled.toDF("sequence_id", "ids", "doc_ids", "offsets")
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -66,6 +66,11 @@ class _Search(NamedTuple):
     def windows(self, text_lengths: np.ndarray) -> np.ndarray:
         return np.maximum(text_lengths - self.length + 1, 0)
 
+    def bounds(self, segments: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Where the bytes of each segment start and stop."""
+        starts = segments["start"].to_numpy()
+        return starts, starts + segments["windows"].to_numpy() + self.length - 1
+
 
 class _Findings(NamedTuple):
     """Parts with ``texts`` and the ``rare`` and ``crowded`` segments that they sent, and the answers to both."""
@@ -177,8 +182,7 @@ def _with_candidates(parts: Parts, search: _Search) -> Parts:
         size = overall["segments"].to_numpy() * (search.length + search.choices)
         is_crowded = (size > search.crowd_bytes) & (search.choices > 1)
         rare, crowded = (segments.drop_columns("copies").filter(recurs & some) for some in (~is_crowded, is_crowded))
-        starts = crowded["start"].to_numpy()
-        contents = _hashes(flat_bytes(texts["text"])[0], starts, starts + crowded["windows"].to_numpy() + search.length - 1)
+        contents = _hashes(flat_bytes(texts["text"])[0], *search.bounds(crowded))
         return {"rare": rare, "crowded": crowded.drop_columns("core").append_column("core", [contents])}
 
     asked = parts.send(["segments"], tally, {"core": pa.int64(), **tallies}, to=counters)
@@ -248,10 +252,12 @@ def _hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarr
     return np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)
 
 
-def _distinct_segments(search: _Search, data: np.ndarray, segments: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+def _distinct_segments(
+    search: _Search, data: np.ndarray, segments: pa.Table
+) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The distinct contents of segments, their cores, and the place of each segment among them."""
-    starts, whole, seen = segments["start"].to_numpy(), data.tobytes(), {}
-    bounds = zip(starts.tolist(), (starts + segments["windows"].to_numpy() + search.length - 1).tolist())
+    whole, seen = data.tobytes(), {}
+    bounds = zip(*(ends.tolist() for ends in search.bounds(segments)))
     places = np.fromiter((seen.setdefault(whole[start:stop], len(seen)) for start, stop in bounds), np.int64)
     cores = np.empty(len(seen), np.int64)
     cores[places] = segments["core"].to_numpy()
@@ -262,8 +268,8 @@ def _questions(search: _Search, receivers: int, texts: pa.Table, segments: pa.Ta
     data, offsets = flat_bytes(texts["text"])
     contents, cores, places = _distinct_segments(search, data, segments)
     owners = np.searchsorted(offsets, segments["start"].to_numpy(), "right") - 1
-    copies = totals(places, texts["copies"].to_numpy()[owners])
-    return {"target": spread(receivers, cores), "core": cores, "text": pa.array(contents, pa.binary()), "copies": copies}
+    text, copies = pa.array(contents, pa.binary()), totals(places, texts["copies"].to_numpy()[owners])
+    return {"target": spread(receivers, cores), "core": cores, "text": text, "copies": copies}
 
 
 def _search_shard(search: _Search, asked: pa.Table) -> Columns:

@@ -147,7 +147,8 @@ def _judged(revisits: DataFrame) -> DataFrame:
             for alias, name in (("tag", "etag"), ("time", "last-modified"))
         }
     )
-    fresh_tag, stored_tag, fresh_time, stored_time = map(F.col, ("fresh_tag", "stored_tag", "fresh_time", "stored_time"))
+    fresh_tag, fresh_time = F.col("fresh_tag"), F.col("fresh_time")
+    stored_tag, stored_time = F.col("stored_tag"), F.col("stored_time")
     # A weak tag also matches the strong tag of the same value, but a strong tag matches only itself.
     same_tag = (fresh_tag == stored_tag) | (fresh_tag == F.concat(F.lit("W/"), stored_tag))
     same_time = fresh_time == stored_time

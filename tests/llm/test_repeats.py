@@ -78,7 +78,7 @@ def test_spans_equal_brute_force(spread_spark, length, crowd_bytes):
 
 def test_removal_keeps_whole_characters_and_all_columns(spark):
     # The bytes of é and © end alike, and those of è and ê start alike.
-    texts = ["1é a shared passage è2", "3© a shared passage ê4", "untouched", None, "the same row twice", "the same row twice"]
+    texts = ["1é a shared passage è2", "3© a shared passage ê4", "untouched", None, *["the same row twice"] * 2]
     extras = {name: F.lit(name) for name in ("spans", "kept", "others", "row", "key", "a.b")}
     docs = documents(spark, texts, [1, None, 3, 4, 5, 5]).withColumns(extras)
     cleaned = repeats.remove_repeats(docs, 10)

@@ -89,6 +89,7 @@ def test_empty_tables_and_refused_distances(spark):
 
 
 def test_groups_of_the_sample_equal_brute_force(spark, sample_dir):
-    prints = {doc.doc_id: plain_simhash(doc.text) for doc in queries.read_table(spark, sample_dir, "documents").collect()}
+    docs = queries.read_table(spark, sample_dir, "documents").collect()
+    prints = {doc.doc_id: plain_simhash(doc.text) for doc in docs}
     expected = [(doc_id, f"{prints[doc_id]:016x}", lowest) for doc_id, lowest in plain_components(prints, 2).items()]
     assert sorted(queries.simhash_groups(spark, sample_dir).collect()) == sorted(expected)
