@@ -1,33 +1,49 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of ``(spark, docs, sf_dir)``. It gets all that the stage before it kept, and all stages
-but the last return the columns of the documents.
+but the last return the columns of the documents. Any further column is carried along unchanged, and no rows give
+no rows. To run it: ``spark-submit corpus_pipeline.py TABLE_FOLDER OUTPUT_FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.llm import queries, repeats, simhash
+from logweir.session import build_session
 from logweir.storage.scratch import scratch_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that a classifier, trained on the folder's ``labels``, rejects."""
+    """Drops the documents that a classifier, trained on the folder's ``labels``, rejects.
+
+    Only the whole text is judged, with null as empty, so repeated rows stay or go together.
+    """
     return queries.quality_model(docs, queries.read_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the lowest id of each group whose 3-word SimHash fingerprints are linked by at most 2 bits."""
+    """Keeps the lowest id of each group whose 3-word SimHash fingerprints are linked by at most 2 bits.
+
+    Null ids come last, one of repeated rows stays, and all texts without words form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out every string of 400 bytes that occurs again, and counts the characters that are left."""
+    """Cuts out every string of 400 bytes that occurs again, and counts the characters that are left.
+
+    Every row stays. A null text stays null, and the text of a repeated row is a repeat like any other.
+    """
     return repeats.remove_repeats(docs, min_length=400).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the documents into sequences of 2,048 tokens; one row per piece."""
+    """Packs the documents into sequences of 2,048 tokens; one row per piece.
+
+    Every row is packed, whatever its id. A null or empty text is its end token alone.
+    """
     return queries.pack_documents(docs)
 
 
@@ -51,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         docs, previous = spark.read.schema(result.schema).parquet(folder.uri), folder
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
