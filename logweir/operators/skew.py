@@ -28,17 +28,19 @@ def salted_join(
     how: str = "inner",
     row_count: str | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
+    lookup_repeats: bool = False,
 ) -> DataFrame:
     """Joins ``rows`` to a lookup with one row per key, spreading each hot key over several tasks.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``row_count`` names a column of the
     lookup that says about how many of ``rows`` have the key; without it they are counted.
+    With ``lookup_repeats``, copies in the lookup are dropped in the join's own shuffle.
     """
     sizes = lookup.select(key, F.col(row_count).alias("count")) if row_count else rows.groupBy(key).count()
     hottest = sizes.where(F.col("count") > rows_per_salt).select(F.xxhash64(key), "count")
     hot = hottest.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
     if not hot:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup.dropDuplicates([key]) if lookup_repeats else lookup, key, how)
     tiers = defaultdict(list)
     for key_hash, count in hot:
         tiers[next((tier for tier in SALT_COUNTS if tier * rows_per_salt >= count), SALT_COUNTS[-1])].append(key_hash)
@@ -46,7 +48,8 @@ def salted_join(
     # The salt is a function of the row, so a task that is run again sends every row the same way.
     spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+    salted_key = [key, "_salt"]
+    return spread.join(copies.dropDuplicates(salted_key) if lookup_repeats else copies, salted_key, how).drop("_salt")
 
 
 def with_group_totals(rows: DataFrame, key: str, totals: Mapping[str, Column]) -> DataFrame:
