@@ -5,7 +5,8 @@ A run can take one of three routes from lines to reports. Each parses the log on
 ``stored``
     loads the records into the record store, in one shuffle, and reports from there.
 ``direct``
-    keeps only the fields that reports read, shuffles no record, and also lists hours without errors.
+    sums up the lines as it parses them, keeps no record, and also lists hours without errors. Only batches
+    that are bounded by memory take a second pass here, for the sizes of the records.
 ``staged``
     writes tab-separated batch files, in one shuffle, and reports from those.
 
@@ -28,7 +29,8 @@ from logweir.jobs.resumable_load import ResumableLoad, Waves
 from logweir.jobs.run import BatchTiming, Run, RunSummary, time_batches
 from logweir.operators import reports, staged
 from logweir.operators.batches import Batching, FixedBatches
-from logweir.operators.checked_log import ParsedLog
+from logweir.operators.checked_log import CheckedLog, ParsedLog
+from logweir.operators.tallied_log import TalliedLog
 from logweir.report_kinds import DAILY_TRAFFIC, HOURLY_ERRORS, REPORTS, TOP_RESOURCES, Report
 from logweir.schemas import RECORD_FIELDS
 from logweir.session import concurrently
@@ -51,6 +53,11 @@ FROM_STAGED_ROWS: Computations = {
     TOP_RESOURCES: staged.top_resources,
     HOURLY_ERRORS: staged.hourly_errors,
 }
+FROM_TALLIES = {
+    DAILY_TRAFFIC: TalliedLog.daily_traffic,
+    TOP_RESOURCES: TalliedLog.top_resources,
+    HOURLY_ERRORS: TalliedLog.hourly_traffic,
+}
 ROUTES = ("stored", "direct", "staged")
 
 
@@ -110,38 +117,36 @@ class EtlJob:
         log = load.into_store()
         if self.keep:
             load.store.save_spans(self.batching.spans(log))
-        return self._save(run, load, log, log.records(), FROM_RECORDS)
+        return self._save(run, load, log, lambda report: FROM_RECORDS[report](log.records()))
 
     def _direct(self, run: Run, load: ResumableLoad) -> RunSummary:
-        log = load.into_scratch(reports.REPORT_FIELDS)
-        compute = {**FROM_RECORDS, HOURLY_ERRORS: partial(reports.hourly_errors, include_error_free=True)}
+        log = load.in_one_wave(TalliedLog)
         with self._work_folder(run) as folder:
-            return self._save(run, load, log, log.records(), compute, folder)
+            return self._save(run, load, log, lambda report: FROM_TALLIES[report](log), folder)
 
     def _through_batch_files(self, run: Run, load: ResumableLoad) -> RunSummary:
-        log = load.into_scratch(RECORD_FIELDS)
+        log = load.in_one_wave(partial(CheckedLog, fields=RECORD_FIELDS))
         with self._work_folder(run) as folder:
             write_batch_files(log.records(), self.batching.spans(log), folder / "batches")
             typed = staged.with_staged_fields(read_batch_lines(folder / "batches"))
             # The check and each report would otherwise split the same text again.
             rows = materialize(typed.select("batch_file_id", "field_count", *reports.REPORT_FIELDS))
             staged.warn_if_unusable(staged.file_faults(rows))
-            return self._save(run, load, log, rows, FROM_STAGED_ROWS, folder)
+            return self._save(run, load, log, lambda report: FROM_STAGED_ROWS[report](rows), folder)
 
     def _save(
         self,
         run: Run,
         load: ResumableLoad,
         log: ParsedLog,
-        rows: DataFrame,
-        compute: Computations,
+        compute: Callable[[Report], DataFrame],
         report_folder: SharedPath | None = None,
     ) -> RunSummary:
         """Saves the reports and all metadata side by side, and then the run's row."""
 
         def save_report(report: Report) -> None:
             self.progress.saving(report.table)
-            result = compute[report](rows)
+            result = compute(report)
             if report_folder:
                 result = ReportFiles(report_folder, report).write(result).read()
             run.save_report(report, result)
@@ -160,7 +165,7 @@ class EtlJob:
 
         quarantine = partial(self.warehouse.quarantine.flush, log.malformed, run.run_id)
         save_reports = (partial(save_report, report) for report in self.reports)
-        *_, timing = concurrently(rows.sparkSession, *save_reports, save_malformed, quarantine, save_batches)
+        *_, timing = concurrently(log.lines.sparkSession, *save_reports, save_malformed, quarantine, save_batches)
         self.progress.saving("etl_runs")
         runtime = run.finish(log.counts, timing.batches, self.batching.configured_size)
         return RunSummary.of(run, runtime, log.counts, timing)

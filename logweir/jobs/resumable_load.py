@@ -2,7 +2,7 @@
 
 import json
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import cached_property
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logweir.jobs.checkpoint import Checkpoint, CheckpointFile, Wave
 from logweir.jobs.progress import Progress
 from logweir.operators.batches import Batching, FixedBatches, batch_sizes
-from logweir.operators.checked_log import CheckedLog, LineCounts, ParsedLog
+from logweir.operators.checked_log import LineCounts, ParsedLog
 from logweir.operators.ordering import number_rows
 from logweir.sources.log_input import END, START, LogInput, Position, between
 from logweir.storage.scratch import materialize, scratch_scope
@@ -93,13 +93,13 @@ class ResumableLoad:
                 self._store_wave(self.checkpoint.position, end)
         return self.store.log(self.checkpoint.counts)
 
-    def into_scratch(self, fields: Sequence[str]) -> ParsedLog:
-        """Loads the log as one wave of which only ``fields`` are kept, and only for this attempt."""
+    def in_one_wave[Log: ParsedLog](self, parse: Callable[[DataFrame], Log]) -> Log:
+        """Hands the whole log to ``parse`` instead of storing it. Nothing of that outlasts this attempt."""
         self.checkpoint = self._at_start()
         self._report_started(START, END)
         began = time.monotonic()
-        log = CheckedLog(self._source.lines(), fields)
-        self._completed(Wave(*END, *log.counts, time.monotonic() - began), START, log.records())
+        log = parse(self._source.lines())
+        self._completed(Wave(*END, *log.counts, time.monotonic() - began), START, log)
         return log
 
     def report_batches(self, count: int) -> None:
@@ -120,12 +120,12 @@ class ResumableLoad:
             self.store.append_lines(lines, name, lambda counts: json.dumps([*end, *counts, time.monotonic() - began]))
         self._completed(Wave(*json.loads(self.store.receipt(name))), after)
 
-    def _completed(self, wave: Wave, after: Position, records: DataFrame | None = None) -> None:
+    def _completed(self, wave: Wave, after: Position, log: ParsedLog | None = None) -> None:
         first_batch = self.checkpoint.last_batch_id + 1
         self._advance(wave)
         reached = self.checkpoint = self._file.save(self.checkpoint)
         if self._progress.watches_files:
-            self._report_finished(after, reached.position, self.store.read() if records is None else records)
+            self._report_finished(after, reached.position, log or self.store.log(reached.counts))
         self._progress.batches_loaded(range(first_batch, reached.last_batch_id + 1), reached.counts, wave.speed)
 
     def _advance(self, wave: Wave) -> None:
@@ -158,7 +158,7 @@ class ResumableLoad:
             for file in between(first_lines, after, end).orderBy("place").toLocalIterator():
                 self._progress.file_started(file.place, file.files, file.file_name)
 
-    def _report_finished(self, after: Position, end: Position, records: DataFrame) -> None:
-        counts = records.where(F.col("file_id").between(after.file_id, end.file_id)).groupBy("file_id").count()
+    def _report_finished(self, after: Position, end: Position, log: ParsedLog) -> None:
+        counts = log.records_per_file().where(F.col("file_id").between(after.file_id, end.file_id))
         for file in between(self._files, after, end).join(counts, "file_id", "left").orderBy("place").toLocalIterator():
             self._progress.file_finished(file.place, file.files, file.file_name, file["count"] or 0)

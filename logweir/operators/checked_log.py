@@ -43,6 +43,10 @@ class ParsedLog:
     def records(self) -> DataFrame:
         return self._records
 
+    def records_per_file(self) -> DataFrame:
+        """``file_id`` and ``count`` of the files that have a record."""
+        return self._records.groupBy("file_id").count()
+
 
 class CheckedLog(ParsedLog):
     """Reads the text once, counting on the way, and stores the malformed lines and chosen ``fields`` of the records.

@@ -24,7 +24,7 @@ HOME_PAGE = "/"
 LINKS_PER_PARTITION = 1_000_000
 
 _FEWEST_PARTITIONS = 4
-_PASSES_PER_ROUND = 20
+_PASSES_PER_CHECK = 20
 _UNREACHED = 2**31 - 1
 
 _PACKED_BLOCK = "block bigint, pages array<string>, sources array<int>, targets array<int>, is_inner array<boolean>"
@@ -37,7 +37,7 @@ def page_importance(
     """PageRank, with links weighted by ``transition_count``.
 
     A page is worth one unit and all that it receives, and passes the share ``damping`` of its worth along its links.
-    That is repeated until a round of passes changes no worth by more than the share ``tolerance``. The worths are
+    That is repeated until twenty passes change no worth by more than the share ``tolerance``. The worths are
     then proportional to PageRank, also when pages without links spread their value evenly.
     The links of a hub are salted, so that they fill several partitions.
     """
@@ -67,13 +67,13 @@ def page_importance(
         return flows.agg(F.max("copies"), 1 + received).toDF("page", "copies", "worth")
 
     session = _session_for_passes(links.sparkSession, math.ceil(links.count() / links_per_partition))
-    with _kept_in_place(shares.read(session), *key) as placed:
+    with shares, _kept_in_place(shares.read(session), *key) as placed:
         state = ScratchTable(placed.select("page", "copies", F.lit(1.0).alias("worth")).limit(0))
         has_changed = True
         while has_changed:
             with state as before:
                 after = before
-                for _ in range(_PASSES_PER_ROUND):
+                for _ in range(_PASSES_PER_CHECK):
                     after = one_pass(placed.toDF(*placed.columns), after)
                 state = ScratchTable(after)
                 compared = state.rows.join(before.select("page", worth.alias("before")), "page", "left")

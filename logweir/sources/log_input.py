@@ -64,7 +64,7 @@ class LogInput(ABC):
     @property
     def signature(self) -> str:
         """Equal for the same input, also in another process."""
-        return self._survey[0]
+        return self._overview[0]
 
     def files(self) -> DataFrame:
         """``file_id``, ``file_name`` and a ``line_number`` that no line of the file exceeds."""
@@ -72,7 +72,7 @@ class LogInput(ABC):
 
     def cuts(self, lines_apart: int) -> list[Position]:
         """Positions that divide the input into stretches of about so many lines, in order."""
-        all_lines = self._survey[1]
+        all_lines = self._overview[1]
         if all_lines <= lines_apart:
             return []
         units = with_preceding(self._units(), INPUT_ORDER, SUM, {"before": "lines"})
@@ -82,7 +82,7 @@ class LogInput(ABC):
         return sorted(map(Position._make, ends.collect()))
 
     @cached_property
-    def _survey(self) -> tuple[str, int]:
+    def _overview(self) -> tuple[str, int]:
         marks, lines = self._marks().agg(F.bit_xor("mark"), total("lines")).first()
         return f"{lines}:{marks}", lines
 

@@ -162,7 +162,7 @@ class ResultStore:
         note = self.tables[table].path / _HIGHEST_ID
         if note.exists():
             return int(note.read_text())
-        return self.tables[table].exists() and self.read(table).agg(F.max("id")).first()[0] or 0
+        return self.read(table).agg(F.zeroifnull(F.max("id"))).first()[0] if self.tables[table].exists() else 0
 
     def _append_with_ids(self, table: str, rows: DataFrame, name: str | None) -> int:
         """The highest id is noted before the rows are published, so a stop between the two only leaves a gap."""

@@ -71,6 +71,10 @@ class StreamJob(ABC):
     def store(self, changes: DataFrame, delivery: int) -> None:
         """Writes what ``transform`` gave for a delivery; deliveries are numbered from 1."""
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """What a sink that is only appended to holds after it has been compacted."""
+        return rows.hint("rebalance")
+
     def result(self) -> DataFrame:
         """The current result, from the stored tables."""
         return self.sink.read()
@@ -125,7 +129,7 @@ class StreamJob(ABC):
             self.store(changes, delivery)
         if isinstance(self.sink, Table):
             # Waiting longer as the table grows keeps all rewrites together within a multiple of its size.
-            self.sink.compact_if_fragmented(most_folders=max(MOST_COMMIT_FOLDERS, delivery // 4))
+            self.sink.compact_if_fragmented(self.condense, max(MOST_COMMIT_FOLDERS, delivery // 4))
 
 
 def commit_name(delivery: int) -> str:

@@ -10,6 +10,7 @@ from logweir.functions.http import is_error
 from logweir.operators import reports
 from logweir.operators.parsing import parse_records, with_instant
 from logweir.operators.reports import DAY_AND_HOUR, DAY_AND_STATUS
+from logweir.session import literal_rows
 from logweir.storage.files import SharedPath
 from logweir.storage.keyed_table import KeyedTable, month_part
 from logweir.storage.scratch import ScratchTable
@@ -32,14 +33,12 @@ class DailyTraffic(StreamJob):
 
     def store(self, changes: DataFrame, delivery: int) -> None:
         self.sink.append(reports.daily_traffic(parse_records(changes)), commit_name(delivery))
-        self.sink.compact_if_fragmented(self._added_up)
 
-    def result(self) -> DataFrame:
-        return self._added_up(self.sink.read())
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*DAY_AND_STATUS).agg(*reports.summed("request_count", "total_bytes"))
 
-    @staticmethod
-    def _added_up(sums: DataFrame) -> DataFrame:
-        return sums.groupBy(*DAY_AND_STATUS).agg(*reports.summed("request_count", "total_bytes"))
+    def result(self) -> DataFrame:
+        return self.condense(self.sink.read())
 
 
 def _totals_and_hosts(stream: DataFrame, keys: Sequence[str], host: Column, *measures: Column) -> DataFrame:
@@ -59,28 +58,44 @@ def _changed_groups(changes: DataFrame, keys: Sequence[str], new_hosts: str) ->
 
 
 class TopResources(StreamJob):
-    """The most requested resources. All resources are tracked, since any may enter the list later."""
+    """The most requested resources. All resources are tracked, since any may enter the list later.
+
+    Spark's state has their requests and bytes. A delivery appends how many new hosts each has got, and those
+    counts are only read back for a resource that is entering the list.
+    """
 
     input = RECORDS
 
+    _LISTED = "resource_path string, position int, request_count bigint, total_bytes bigint, distinct_host_count bigint"
+
     def __init__(self, folder: SharedPath):
-        measures = "request_count bigint, total_bytes bigint, distinct_host_count bigint"
-        totals = KeyedTable(folder / "resource_totals", f"resource_path string, {measures}", ["resource_path"])
-        super().__init__(folder, totals)
-        listed = f"resource_path string, position int, {measures}"
-        self._top = KeyedTable(folder / "top_resources", listed, ["position"], part=F.lit(0))
+        super().__init__(folder, Table(folder / "new_hosts", "resource_path string, hosts bigint", names_kept=1))
+        self._top = KeyedTable(folder / "top_resources", self._LISTED, ["position"], part=F.lit(0))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return _totals_and_hosts(stream, ["resource_path"], F.col("host"), *reports.volume())
 
     def store(self, changes: DataFrame, delivery: int) -> None:
-        with ScratchTable(_changed_groups(changes, ["resource_path"], "distinct_host_count")) as changed:
-            self.sink.upsert(self.sink.added_to_stored(changed, ["distinct_host_count"]), commit_name(delivery))
-            # Counts only grow, so the new list is among the old one and the resources that changed.
-            unchanged = self._top.read().drop("position").join(changed, "resource_path", "left_anti")
-            contenders = self.sink.read(among=changed.select("resource_path")).unionByName(unchanged)
-            top = reports.most_requested(contenders, "resource_path")
-            self._top.upsert(top, commit_name(delivery))
+        name = commit_name(delivery)
+        with ScratchTable(_changed_groups(changes, ["resource_path"], "hosts")) as changed:
+            self.sink.append(changed.where("hosts > 0").sortWithinPartitions("resource_path"), name)
+            risen = {row.resource_path: row for row in reports.most_requested(changed, "resource_path").collect()}
+        # Counts only grow, so the new list is among two short ones: the old list, and that of the changed resources.
+        listed = {row.resource_path: row for row in self._top.read().collect()}
+        contenders = listed | risen
+        top = sorted(contenders, key=lambda path: (-contenders[path].request_count, path))[: reports.TOP_COUNT]
+        hosts = {path: row.distinct_host_count for path, row in listed.items()}
+        hosts |= {path: hosts[path] + risen[path].hosts for path in listed.keys() & risen.keys()}
+        if entering := [path for path in top if path not in listed]:
+            hosts |= self.condense(self.sink.read().where(F.col("resource_path").isin(entering))).collect()
+        rows = [
+            (path, position, contenders[path].request_count, contenders[path].total_bytes, hosts[path])
+            for position, path in enumerate(top, start=1)
+        ]
+        self._top.upsert(literal_rows(self.folder.spark, rows, self._LISTED), name)
+
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("resource_path").agg(*reports.summed("hosts")).sortWithinPartitions("resource_path")
 
     def result(self) -> DataFrame:
         return self._top.read().orderBy("position")

@@ -19,26 +19,34 @@ _OUTCOME = pytest.StashKey[Future]()
 
 
 def pytest_configure(config: pytest.Config) -> None:
-    config.addinivalue_line("markers", "side_by_side: run the cases of a parametrized test in threads")
+    config.addinivalue_line("markers", "side_by_side: run in threads, with the module's other tests so marked")
 
 
 def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
-    """Small Spark jobs mostly wait, so the first case of a ``side_by_side`` test runs all its cases.
+    """Small Spark jobs mostly wait, so a module's first ``side_by_side`` case runs all its cases so marked.
 
     They share the first case's fixtures, and each case still reports its own outcome.
     """
     if not pyfuncitem.get_closest_marker("side_by_side"):
         return None
     if _OUTCOME not in pyfuncitem.stash:
-        test = pyfuncitem.function
+        fixture = pyfuncitem.funcargs["request"].getfixturevalue
+        in_module = (item for item in pyfuncitem.session.items if item.module is pyfuncitem.module)
         with ThreadPoolExecutor(6) as pool:
-            for case in (item for item in pyfuncitem.session.items if item.function is test):
-                values = {**pyfuncitem.funcargs, **case.callspec.params}
-                case.stash[_OUTCOME] = pool.submit(test, *(values[name] for name in signature(test).parameters))
+            for case in (item for item in in_module if item.get_closest_marker("side_by_side")):
+                given = case.callspec.params if hasattr(case, "callspec") else {}
+                names = signature(case.function).parameters
+                values = [given[name] if name in given else fixture(name) for name in names]
+                case.stash[_OUTCOME] = pool.submit(case.function, *values)
     pyfuncitem.stash[_OUTCOME].result()
     return True
 
 
+@pytest.fixture(autouse=True)
+def _with_request(request: pytest.FixtureRequest) -> None:
+    """Gives every test a ``request``, through which it can get the fixtures of those that run beside it."""
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {

@@ -5,6 +5,8 @@ from datetime import date, timedelta
 from decimal import Decimal
 from random import Random
 
+import pytest
+
 from logweir.operators import caching, hosts, log_quality, navigation, resources, run_audit, run_history, traffic
 from logweir.operators.parsing import parse_records
 from logweir.schemas import RUN_TABLES
@@ -13,6 +15,8 @@ from tests.compare import assert_same_rows
 
 HOUR, DAY = 3600, 86_400
 
+pytestmark = pytest.mark.side_by_side
+
 
 def at(second: int):
     return START + timedelta(seconds=second)

@@ -119,7 +119,7 @@ def test_an_offer_that_stopped_after_setting_rows_aside_can_be_finished(spark, s
     lines = frame(spark, [("new", "q3", number, text) for number, text in enumerate(texts)], "result_lines")
     rows = fitting_rows(parse_report_lines(lines))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(store.tables["run_hourly_errors"], "append", stop)
+        patch.setattr(store.tables["run_hourly_errors"], "write", stop)
         save_report_rows(store, rows)
     assert rows_of(save_report_rows(store, rows)) == [("new", "q3", "saved", 2, 1, 1, Decimal(1))]
     assert store.set_aside.read().count() == 1

@@ -168,3 +168,11 @@ def test_a_delivery_reads_only_the_sessions_of_nearby_days_and_long_ones(spark,
         job = deliver(sessions.VisitorSessions, [record("monitor", 9 * 86_400)])
     assert set(re.findall(r"/sessions/commit.*?, \.\.\. (\d+) entries", "".join(plans))) == {"2"}
     assert_same_rows(job.result().select("host", "request_count"), [("monitor", 433), *[("a.example", 1)] * 9])
+
+
+def test_a_resource_that_enters_the_top_list_brings_its_earlier_hosts(deliver):
+    leaders = [record(f"h{visit}", path=f"/{number:02d}") for number in range(20) for visit in range(3)]
+    deliver(reports.TopResources, [*leaders, record("a", path="/late"), record("b", path="/late")])
+    later = [*(record(host, path="/late") for host in "bbc"), record("new", path="/05")]
+    top = rows_of(deliver(reports.TopResources, later).result())
+    assert top[:3] == [("/late", 1, 5, 500, 3), ("/05", 2, 4, 400, 4), ("/00", 3, 3, 300, 3)] and top[-1][0] == "/18"
