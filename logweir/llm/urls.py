@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from logweir.llm.columns import let
 
-_PARTS = r"(?s)^\s*<?([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*@)?([^/?#]*?)((?:/[^?#]*?)?)(?:\?([^#]*?))?(?:#.*?)?>?\s*\z"
-_DEFAULT_PORT = r"^(http://.*?)\.?(?::0*80|:)?\z|^(https://.*?)\.?(?::0*443|:)?\z"
+_PARTS = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?]*@)?([^/?]+)([^?]*)\??(.*)"
+_DEFAULT_PORT = r"^(http://.*):0*80\z|^(https://.*):0*443\z"
 
 # Percent-encoded letters, digits and the characters -._~
 _UNRESERVED = r"^(?:2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)\z"
@@ -23,11 +23,12 @@ def canonical_url(url: Column | str) -> Column:
     """
 
     def of_unescaped(whole: Column) -> Column:
-        scheme, host, path, query = (F.regexp_extract(whole, _PARTS, group) for group in (1, 3, 4, 5))
-        origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), host)), _DEFAULT_PORT, "$1$2")
-        return let(origin, lambda start: F.when(~start.endswith("://"), F.concat(start, _path(path), _query(query))))
+        scheme, host, path, query = (F.regexp_extract(whole, _PARTS, group) for group in (1, 2, 3, 4))
+        origin = F.rtrim(F.regexp_replace(F.lower(F.concat(scheme, host)), _DEFAULT_PORT, "$1$2"), F.lit(".:"))
+        return let(origin, lambda start: F.when(start != "", F.concat(start, _path(path), let(query, _query))))
 
-    return let(_plain_escapes(F.col(url) if isinstance(url, str) else url), of_unescaped)
+    without_fragment = F.btrim(F.substring_index(url, "#", 1), F.lit(" \t\r\n<>"))
+    return let(let(without_fragment, _plain_escapes), of_unescaped)
 
 
 def _plain_escapes(url: Column) -> Column:
@@ -57,4 +58,5 @@ def _query(query: Column) -> Column:
     """Parameters of the same name keep their order, which may matter."""
     kept = F.filter(F.split(query, "&"), lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING))
     keyed = F.transform(kept, lambda text, place: F.struct(F.substring_index(text, "=", 1), place, text.alias("text")))
-    return F.regexp_replace(F.array_join(F.sort_array(keyed)["text"], "&"), "(?s)^(?=.)", "?")
+    ordered = F.regexp_replace(F.array_join(F.sort_array(keyed)["text"], "&"), "(?s)^(?=.)", "?")
+    return F.when(query == "", "").otherwise(ordered)

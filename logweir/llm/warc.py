@@ -7,6 +7,7 @@ same URL, provided that the validators agree; the headers are that response's, u
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.evaluation import evaluated_once
 from logweir.llm.columns import let
 from logweir.llm.urls import canonical_url
 from logweir.operators.ordering import MAXIMUM, with_preceding
@@ -42,25 +43,29 @@ def parse_records(records: DataFrame, column: str = "record") -> DataFrame:
     shorter than announced), and the HTTP message's ``status``, ``headers`` (``name``, ``value``) and ``payload``.
     What a record lacks, or what cannot be read, is null.
     """
-    record = F.col("record")
-    raw = records.select(F.col(column).cast("binary").alias("record"))
-    with_head = raw.select(record, _head(record).alias("head"))
-    with_fields = with_head.select(record, F.length("head").alias("head_size"), _fields(F.col("head")).alias("warc"))
-    warc = F.col("warc")
-    length = header(warc, "content-length").try_cast("int")
-    block = record.substr(F.col("head_size") + len(_BLANK_LINE) + 1, F.coalesce(length, F.length(record)))
-    with_block = with_fields.select(warc, block.alias("block")).withColumn("http", _head(F.col("block")))
-    is_cut = F.coalesce(header(warc, "warc-truncated"), header(warc, "warc-segment-number")).isNotNull()
-    return with_block.select(
-        header(warc, "warc-record-id").alias("record_id"),
-        F.lower(header(warc, "warc-type")).alias("record_type"),
-        header(warc, "warc-target-uri").alias("url"),
-        F.try_to_timestamp(header(warc, "warc-date"), F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX")).alias("date"),
-        header(warc, "warc-profile").alias("profile"),
-        (is_cut | ~F.length("block").eqNullSafe(length)).alias("is_partial"),
-        F.regexp_extract(_text(F.col("http")), r"^HTTP/[0-9.]+ +([0-9]{3})\b", 1).try_cast("int").alias("status"),
-        _fields(F.col("http")).alias("headers"),
-        F.substr("block", F.length("http") + len(_BLANK_LINE) + 1).alias("payload"),
+    record, head, block, http = map(F.col, ("record", "head", "block", "http"))
+
+    def named(name: str) -> Column:
+        """A field of the record's own header. A pattern for each is much cheaper than listing them all."""
+        return F.get(F.regexp_extract_all("warc", F.lit(rf"(?i)\n{name}:[ \t]*([^\r\n]*\S)")), 0)
+
+    # Without these barriers, a filter on the result would repeat the parsing in each of its conditions.
+    raw = records.select(evaluated_once(F.col(column).cast("binary")).alias("record"))
+    with_text = raw.withColumn("head", _head(record)).withColumn("warc", evaluated_once(_text(head)))
+    with_length = with_text.withColumn("length", named("content-length").try_cast("int"))
+    message = record.substr(F.length(head) + len(_BLANK_LINE) + 1, F.coalesce("length", F.length(record)))
+    split = with_length.withColumn("block", message).withColumn("http", evaluated_once(_head(block)))
+    is_cut = named("warc-(?:truncated|segment-number)").isNotNull() | ~F.length(block).eqNullSafe(F.col("length"))
+    return split.select(
+        named("warc-record-id").alias("record_id"),
+        F.lower(named("warc-type")).alias("record_type"),
+        named("warc-target-uri").alias("url"),
+        F.try_to_timestamp(named("warc-date"), F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX")).alias("date"),
+        named("warc-profile").alias("profile"),
+        is_cut.alias("is_partial"),
+        F.regexp_extract(http.cast("string"), r"^HTTP/[0-9.]+ +([0-9]{3})\b", 1).try_cast("int").alias("status"),
+        _fields(http).alias("headers"),
+        F.substr(block, F.length(http) + len(_BLANK_LINE) + 1).alias("payload"),
     )
 
 
@@ -69,7 +74,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Returns ``record_id``, ``url``, ``canonical_url``, ``date``, ``outcome``, the ``validator`` that was compared,
     the ``response_id`` and ``response_date`` of the response that was found, and for a resolved revisit the
-    merged ``headers``, ``payload_sha256`` and ``payload``. The outcome is the first of these that applies:
+    merged ``headers`` and the ``payload``. The outcome is the first of these that applies:
 
     ``other_profile``
         the revisit is neither of the not-modified profile nor, lacking a profile, a 304.
@@ -89,7 +94,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_whole = ~F.coalesce("is_partial", F.lit(False)) & F.isnotnull("payload")
     is_response = (F.col("record_type") == "response") & (F.col("status") == 200) & is_whole
     not_modified = F.coalesce(F.col("profile").rlike("/server-not-modified>?$"), F.col("status") == 304, F.lit(False))
-    digest = F.sha2("payload", 256)
+    # Record ids should be unique. Where they are not, the hash still tells bodies apart.
+    body_key = F.concat_ws(" ", F.xxhash64("url", "payload"), "record_id")
     heads = records.where(is_revisit | is_response).select(
         "record_id",
         "url",
@@ -98,14 +104,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.coalesce("headers", F.array()).alias("headers"),
         (~is_revisit).alias("is_response"),
         not_modified.alias("not_modified"),
-        F.when(~is_revisit, digest).alias("payload_sha256"),
+        body_key.alias("body_key"),
     )
     with ScratchTable(heads) as stored:
         judged = materialize(_judged(_with_latest_response(stored)))
     # Bodies stay out of the sort. They are shuffled once, after copies have been dropped in each task.
-    bodies = records.where(is_response).select(digest.alias("payload_sha256"), "payload")
-    filled = salted_join(judged, bodies.dropDuplicates(["payload_sha256"]), "payload_sha256", "left")
-    return filled.select(*judged.columns, "payload")
+    bodies = records.where(F.col("status") == 200).select(body_key.alias("body_key"), "payload")
+    filled = salted_join(judged.where(F.isnotnull("body_key")), bodies, "body_key", "left", lookup_repeats=True)
+    return judged.where(F.isnull("body_key")).unionByName(filled, allowMissingColumns=True).drop("body_key")
 
 
 def header(fields: Column, name: str) -> Column:
@@ -130,7 +136,7 @@ def merged_headers(stored: Column, fresh: Column) -> Column:
 def _with_latest_response(heads: DataFrame) -> DataFrame:
     """The as-of join, as a running maximum over sorted ranges. A much visited URL spans many ranges."""
     is_placed = (F.col("canonical_url") != "") & F.isnotnull("date")
-    response = F.when(F.col("is_response"), F.struct("date", "record_id", "payload_sha256", "headers"))
+    response = F.when(F.col("is_response"), F.struct("date", "record_id", "body_key", "headers"))
     timeline = heads.where(is_placed | ~F.col("is_response")).withColumns(
         {"response": response, "is_placed": is_placed, "tie": F.monotonically_increasing_id()}
     )
@@ -172,7 +178,7 @@ def _judged(revisits: DataFrame) -> DataFrame:
         F.when(was_compared, F.col("latest.record_id")).alias("response_id"),
         F.when(was_compared, F.col("latest.date")).alias("response_date"),
         F.when(is_resolved, merged_headers(stored, fresh)).alias("headers"),
-        F.when(is_resolved, F.col("latest.payload_sha256")).alias("payload_sha256"),
+        F.when(is_resolved, F.col("latest.body_key")).alias("body_key"),
     )
 
 
@@ -182,12 +188,14 @@ def _head(message: Column) -> Column:
 
 
 def _text(head: Column) -> Column:
-    return F.coalesce(F.try_validate_utf8(head.cast("string")), F.decode(head, "ISO-8859-1"))
+    """Header lines as text, with folded lines joined."""
+    text = F.coalesce(F.try_validate_utf8(head.cast("string")), F.decode(head, "ISO-8859-1"))
+    return F.regexp_replace(text, r"\r\n[ \t]+", " ")
 
 
 def _fields(head: Column) -> Column:
-    """The ``name: value`` lines after the first line, with folded lines joined."""
-    lines = F.split(F.regexp_replace(_text(head), r"\r\n[ \t]+", " "), "\n")
+    """The ``name: value`` lines after the first line."""
+    lines = F.split(_text(head), "\n")
 
     def field(line: Column) -> Column:
         value = F.btrim(F.substr(line, F.instr(line, ":") + 1), F.lit(" \t\r"))

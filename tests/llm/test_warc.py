@@ -1,5 +1,6 @@
 import random
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -122,13 +123,14 @@ def test_outcomes_and_merged_headers(spark):
     ]
 
 
-def test_a_url_that_spans_many_ranges_equals_brute_force(spread_spark):
+def test_a_url_that_spans_many_ranges_and_salts_equals_brute_force(spread_spark, monkeypatch):
+    monkeypatch.setattr(warc, "salted_join", partial(warc.salted_join, rows_per_salt=20))
     chance = random.Random(2)
     paths = ["/hot"] * 30 + [f"/{number}" for number in range(10)]
     visits = [(chance.randrange(500), str(number), chance.choice(paths)) for number in range(1500)]
     responses, revisits = visits[:12], visits[12:]
     records = [
-        *(response(name, path, second) for second, name, path in responses),
+        *(response(name, path, second) for second, name, path in responses * 2),
         *(revisit(name, path, second) for second, name, path in revisits),
     ]
     expected = {
@@ -136,7 +138,9 @@ def test_a_url_that_spans_many_ranges_equals_brute_force(spread_spark):
         for second, name, path in revisits
     }
     resolved = warc.resolve_revisits(parsed(spread_spark, records))
-    assert dict(resolved.select("record_id", "response_id").collect()) == expected
+    assert sorted(resolved.select("record_id", "response_id", "payload").collect()) == sorted(
+        (name, source, source and f"body of {source}".encode()) for name, source in expected.items()
+    )
 
 
 def test_no_records(spark):
