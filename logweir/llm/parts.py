@@ -263,7 +263,7 @@ def _pack(table: pa.Table, store_schema: bool = False) -> bytes:
         elif kind in (pa.int32(), pa.int64()):
             encodings[path] = "BYTE_STREAM_SPLIT"
         elif kind == pa.binary():
-            encodings[path] = "DELTA_LENGTH_BYTE_ARRAY"
+            encodings[path] = "DELTA_BYTE_ARRAY"
     sink = pa.BufferOutputStream()
     pq.write_table(
         table,

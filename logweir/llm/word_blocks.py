@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
@@ -25,8 +26,9 @@ def word_blocks(docs: DataFrame, text: Column, split: Splitter, block_bytes: int
     def encode(block: pa.Table) -> Cells:
         words, offsets = flat_lists(split(block["text"]))
         words, codes = distinct_values(words)
-        # Frequent words get the low codes, which compress best.
-        by_frequency = np.argsort(-np.bincount(codes))
+        # Frequent words get the low codes, and equally frequent ones are sorted. Both compress best that way.
+        counted = pa.table({"count": np.bincount(codes), "word": words})
+        by_frequency = pc.sort_indices(counted, [("count", "descending"), ("word", "ascending")]).to_numpy()
         ranks = np.argsort(by_frequency).astype(np.int32)
         return {
             "docs": {"doc_id": block["doc_id"], "codes": list_array(ranks[codes], offsets)},
