@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logweir.llm.arrays import ArrowColumn, cut_texts, flat_bytes, list_array, offsets_of
-from logweir.llm.parts import BLOCK_BYTES
+from logweir.llm.arrays import ArrowColumn, binary_array, cut_texts, flat_bytes, flat_lists, list_array, offsets_of
+from logweir.llm.parts import BLOCK_BYTES, Columns
 from logweir.llm.word_blocks import encode_by_chunks
 
 _CHUNKS_PER_CALL = 2_000
@@ -49,7 +49,12 @@ def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES)
             segmented.append(list_array(np.fromiter(chain.from_iterable(ids), np.int32), offsets))
         return pa.chunked_array(segmented, pa.list_(pa.int32())).combine_chunks()
 
-    return encode_by_chunks(docs, F.make_valid_utf8("text"), chunks, segment, block_bytes, as_bytes=True)
+    return encode_by_chunks(docs, F.make_valid_utf8("text"), chunks, segment, _as_bytes, "ids binary", block_bytes)
+
+
+def _as_bytes(lists: pa.ListArray) -> Columns:
+    ids, offsets = flat_lists(lists)
+    return {"ids": binary_array(ids.to_numpy().astype("<u4"), 4 * offsets)}
 
 
 def _splits_at_words(definition: dict) -> bool:

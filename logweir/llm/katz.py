@@ -17,11 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logweir.llm.arrays import flat_lists, list_array, lowercase_words, offsets_of, ranges, sums_between, totals
 from logweir.llm.parts import BLOCK_BYTES, Cells, Columns, Mail, Parts, in_asked_order, spread
-from logweir.llm.word_blocks import send_words, shards_of_words, word_blocks, word_shards
+from logweir.llm.word_blocks import send_words, shards_of_words, with_doc_id, word_blocks, word_shards
 
 ORDER = 2
 
@@ -104,8 +103,7 @@ class KatzModel:
             _look_up(blocks, ["docs", "ids"], partial(_block_grams, order, size), size, table, size < order)
             for size, table in enumerate(self.tables, 1)
         ]
-        doc_id = T.StructField("doc_id", docs.schema["doc_id"].dataType)
-        return blocks.apply(["docs", "ids"], evaluate, T.StructType([doc_id, *T.StructType.fromDDL(fields)]), answers)
+        return blocks.apply(["docs", "ids"], evaluate, with_doc_id(docs, fields), answers)
 
 
 def fit(

@@ -87,11 +87,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
     tokenizer = PieceTokenizer(spark, _tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    return tokenizer.encode(read_table(spark, data_dir, "documents")).select(
+    return tokenizer.encode(read_table(spark, data_dir, "documents"), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

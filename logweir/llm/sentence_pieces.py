@@ -4,23 +4,27 @@ A chunk is a run of white space markers with the word that follows it. If no pie
 after another character, no piece crosses a chunk, so a text's ids are those of its chunks in order.
 """
 
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from logweir.llm.arrays import ArrowColumn, cut_texts, flat_bytes, flat_lists
-from logweir.llm.parts import BLOCK_BYTES
+from logweir.llm.parts import BLOCK_BYTES, Columns
 from logweir.llm.word_blocks import encode_by_chunks
 
 MARKER = "▁"
 
 _CHUNKS_PER_CALL = 20_000
 
+# Protocol buffer fields that, appended to a model, override its normalizer (field 3) for text that is
+# normalized already: no character map (2), no dummy prefix (3) and no removal of white space (4).
+_WITHOUT_NORMALIZING = bytes([3 << 3 | 2, 6, 2 << 3 | 2, 0, 3 << 3, 0, 4 << 3, 0])
+
 
 class PieceTokenizer:
     """A SentencePiece model file. It is read where the application starts and broadcast; its size is fixed."""
@@ -32,14 +36,17 @@ class PieceTokenizer:
         self.pieces_cross_markers = any(MARKER in piece.lstrip(MARKER) for piece in pieces)
         self._model = spark.sparkContext.broadcast(model)
 
-    def encode(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def encode(self, docs: DataFrame, with_decoded: bool = False, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """``doc_id`` and ``ids`` for every row, exactly as the library encodes its whole ``text``.
 
         There are no begin or end ids. A null or empty text has no ids, and bytes that are not UTF-8 count as
         U+FFFD. Rows with a null or repeated ``doc_id`` are rows like any other; other columns are ignored.
         If the model's pieces can cross markers, every whole text is one chunk.
+
+        ``with_decoded`` adds ``decoded``, as ``decode`` gives it, while the ids are at hand in the same worker.
         """
         model, splits = self._model, not self.pieces_cross_markers
+        decoder = _Decoder(model)
 
         def marked_chunks(texts: ArrowColumn) -> pa.ListArray:
             normalize = SentencePieceProcessor(model_proto=model.value).normalize
@@ -58,24 +65,34 @@ class PieceTokenizer:
             ids = [pa.array(processor.encode(some.view("utf8").to_pylist(), num_threads=1), kind) for some in calls]
             return pa.chunked_array(ids, kind).combine_chunks()
 
-        return encode_by_chunks(docs, F.make_valid_utf8("text"), marked_chunks, segment, block_bytes)
+        def report(ids: pa.ListArray) -> Columns:
+            return {"ids": ids, "decoded": decoder.texts(ids)} if with_decoded else {"ids": ids}
+
+        fields = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
+        return encode_by_chunks(docs, F.make_valid_utf8("text"), marked_chunks, segment, report, fields, block_bytes)
 
     def decode(self, ids: Column | str) -> Column:
         """The text that the library decodes from an array of ids; null for a null array."""
-        model = self._model
+        decoder = _Decoder(self._model)
 
         @F.arrow_udf("string")
-        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = SentencePieceProcessor(model_proto=model.value)
-            for lists in batches:
-                values, offsets = flat_lists(lists)
-                runs = np.split(values.fill_null(processor.unk_id()).to_numpy(), offsets[1:])[:-1]
-                texts = [processor.decode(run.tolist()) if len(run) else "" for run in runs]
-                yield pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+        def decoded(lists: pa.Array) -> pa.Array:
+            return decoder.texts(lists)
 
         return decoded(ids)
 
 
-# Protocol buffer fields that, appended to a model, override its normalizer (field 3) for text that is
-# normalized already: no character map (2), no dummy prefix (3) and no removal of white space (4).
-_WITHOUT_NORMALIZING = bytes([3 << 3 | 2, 6, 2 << 3 | 2, 0, 3 << 3, 0, 4 << 3, 0])
+class _Decoder:
+    """Loads the model once per task."""
+
+    def __init__(self, model: Broadcast):
+        self._model = model
+        self._processor: SentencePieceProcessor | None = None
+
+    def texts(self, lists: pa.Array) -> pa.Array:
+        if self._processor is None:
+            self._processor = SentencePieceProcessor(model_proto=self._model.value)
+        ids, offsets = flat_lists(lists)
+        runs = np.split(ids.fill_null(self._processor.unk_id()).to_numpy(), offsets[1:])[:-1]
+        texts = [self._processor.decode(run.tolist()) if len(run) else "" for run in runs]
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))

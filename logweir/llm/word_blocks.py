@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
-from logweir.llm.arrays import ArrowColumn, binary_array, bounded_slices, distinct_values, flat_lists, list_array, whole
+from logweir.llm.arrays import ArrowColumn, bounded_slices, distinct_values, flat_lists, list_array, whole
 from logweir.llm.parts import Cells, Columns, Mail, Parts, in_asked_order, spread
 
 WORDS_PER_SHARD = 500_000
@@ -63,13 +63,14 @@ def encode_by_chunks(
     text: Column,
     split: Splitter,
     segment: Callable[[pa.Array], pa.ListArray],
+    report: Callable[[pa.ListArray], Columns],
+    fields: str,
     block_bytes: int,
-    as_bytes: bool = False,
 ) -> DataFrame:
-    """``doc_id`` and ``ids`` for a tokenizer whose tokens never cross the chunks that ``split`` makes.
+    """``doc_id`` and ``fields`` for a tokenizer whose tokens never cross the chunks that ``split`` makes.
 
     ``segment`` sees each distinct chunk of the whole corpus once. Its ids are joined back to the blocks,
-    and there to the chunk's positions. ``ids`` is an array, or with ``as_bytes`` little-endian 32-bit numbers.
+    and there to the chunk's positions. ``report`` makes the fields from the ids of a few texts at a time.
     """
     blocks = word_blocks(docs, text, split, block_bytes)
     shards = word_shards(blocks)
@@ -84,14 +85,15 @@ def encode_by_chunks(
         coded, encoded = whole(block["codes"]), []
         for rows in bounded_slices(np.diff(flat_lists(coded)[1]), 100_000):
             codes, chunk_offsets = flat_lists(coded[rows])
-            ids, id_offsets = flat_lists(chunk_ids.take(codes))
-            offsets = id_offsets[chunk_offsets]
-            encoded.append(
-                binary_array(ids.to_numpy().astype("<u4"), 4 * offsets) if as_bytes else list_array(ids, offsets)
-            )
-        return pa.table({"doc_id": block["doc_id"], "ids": pa.chunked_array(encoded)})
+            ids, offsets = flat_lists(chunk_ids.take(codes))
+            columns = report(list_array(ids, offsets[chunk_offsets]))
+            encoded.append(pa.table({"doc_id": block["doc_id"][rows], **columns}))
+        return pa.concat_tables(encoded)
 
     answers = shards.send([], answer, {"ids": pa.list_(pa.int32())}, to=blocks, inbox=[send_words(blocks, shards)])
-    ids_type = T.BinaryType() if as_bytes else T.ArrayType(T.IntegerType())
-    schema = T.StructType().add("doc_id", docs.schema["doc_id"].dataType).add("ids", ids_type)
-    return blocks.apply(["docs", "words"], join_back, schema, inbox=[answers])
+    return blocks.apply(["docs", "words"], join_back, with_doc_id(docs, fields), inbox=[answers])
+
+
+def with_doc_id(docs: DataFrame, fields: str) -> T.StructType:
+    """The schema of a result that has the documents' ``doc_id``, of whatever type, and then ``fields``."""
+    return T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), *T.StructType.fromDDL(fields)])

@@ -73,8 +73,8 @@ def test_each_distinct_chunk_is_segmented_once(spark):
         return list_array(np.zeros(len(chunks), np.int32), np.arange(len(chunks) + 1))
 
     docs = documents(spark, ["a b c a", "c d"] * 50)
-    assert len(encode_by_chunks(docs, F.col("text"), lowercase_words, segment, block_bytes=200).collect()) == 100
-    assert segmented.value == 4
+    encoded = encode_by_chunks(docs, docs.text, lowercase_words, segment, lambda ids: {"v": ids}, "v array<int>", 200)
+    assert len(encoded.collect()) == 100 and segmented.value == 4
 
 
 def test_round_trip_digests_of_the_sample(spark, sample_dir, tokenizer_dir):
