@@ -103,6 +103,30 @@ def distinct_values(column: ArrowColumn) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy()
 
 
+def sorted_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique`` with the inverse, for integers that are not negative.
+
+    Sorting numbers is many times faster than ordering their places. So the leading bits of each key are sorted
+    together with its place, and a merge sort, which is quick on what is nearly in order, settles the last bits.
+    """
+    place_bits = len(keys).bit_length()
+    dropped_bits = max(int(keys.max(initial=0)).bit_length() + place_bits - 63, 0)
+    order = keys >> dropped_bits
+    order <<= place_bits
+    order |= np.arange(len(keys), dtype=np.int32)
+    order.sort()
+    order &= (1 << place_bits) - 1
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        settled = np.argsort(ordered, kind="stable")
+        order, ordered = order[settled], ordered[settled]
+    is_new = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered.compress(is_new), places
+
+
 def totals(groups: np.ndarray, values: np.ndarray, count: int = 0) -> np.ndarray:
     """The sum of integer ``values`` for each group number."""
     return np.bincount(groups, values, count).astype(np.int64)

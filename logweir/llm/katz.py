@@ -18,7 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import flat_lists, list_array, lowercase_words, offsets_of, ranges, sums_between, totals
+from logweir.llm.arrays import (
+    flat_lists,
+    list_array,
+    lowercase_words,
+    offsets_of,
+    ranges,
+    sorted_distinct,
+    sums_between,
+    totals,
+)
 from logweir.llm.parts import BLOCK_BYTES, Cells, Columns, Mail, Parts, in_asked_order, spread
 from logweir.llm.word_blocks import send_words, shards_of_words, with_doc_id, word_blocks, word_shards
 
@@ -206,31 +215,48 @@ def _addressed(grams: Grams, shards: int) -> Columns:
     return {"target": spread(shards, *grams), **dict(zip(_word_fields(len(grams)), grams))}
 
 
-def _keys(grams: Grams) -> np.ndarray:
-    """One integer per n-gram that compares as the n-grams do."""
-    keys, *others = grams
-    for words in others:
-        if (int(keys.max(initial=0)) + 1) * (int(words.max(initial=0)) + 1) >= 2**63:
-            keys, words = (np.unique(values, return_inverse=True)[1] for values in (keys, words))
-        keys = keys * (words.max(initial=0) + 1) + words
-    return keys
+def _keys(grams: Grams) -> tuple[np.ndarray, Callable[[np.ndarray], Grams]]:
+    """One integer per n-gram that compares as the n-grams do, and the way from such keys back to n-grams."""
+    *histories, words = grams
+    if not histories:
+        return words, lambda keys: [keys]
+    prefixes, restore_histories = _keys(histories)
+    originals = None
+    if (int(prefixes.max(initial=0)) + 1) * (int(words.max(initial=0)) + 1) >= 2**63:
+        originals, (prefixes, words) = zip(*(np.unique(values, return_inverse=True) for values in (prefixes, words)))
+    base = words.max(initial=0) + 1
+
+    def restore(keys: np.ndarray) -> Grams:
+        before = keys // base
+        last = keys - before * base
+        if originals:
+            before, last = originals[0][before], originals[1][last]
+        return [*restore_histories(before), last]
+
+    return prefixes * base + words, restore
+
+
+def _counted(grams: Grams) -> tuple[Grams, np.ndarray]:
+    """The distinct n-grams in order, and how often each occurs."""
+    keys, restore = _keys(grams)
+    distinct, counts = np.unique(keys, return_counts=True)
+    return restore(distinct), counts
 
 
 def _distinct(grams: Grams) -> tuple[Grams, np.ndarray]:
     """The distinct n-grams in order, and each n-gram's place among them."""
-    keys, places = np.unique(_keys(grams), return_inverse=True)
-    examples = np.empty(len(keys), np.int64)
-    examples[places] = np.arange(len(places))
-    return [words[examples] for words in grams], places
+    keys, restore = _keys(grams)
+    distinct, places = sorted_distinct(keys)
+    return restore(distinct), places
 
 
-def _find(table: pa.Table, grams: Grams) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the n-grams an ordered table holds, and in which rows."""
-    keys = _keys([np.concatenate(both) for both in zip(_words_of(table), grams)])
-    stored, wanted = keys[: len(table)], keys[len(table) :]
-    rows = np.searchsorted(stored, wanted)
-    is_held = np.append(stored, -1)[rows] == wanted
-    return is_held, rows[is_held]
+def _find(table: pa.Table, grams: Grams) -> np.ndarray:
+    """The row of a table that holds each n-gram, or else the row after its last."""
+    keys, _ = _keys([np.concatenate(both) for both in zip(_words_of(table), grams)])
+    distinct, places = sorted_distinct(keys)
+    rows = np.full(len(distinct), len(table), places.dtype)
+    rows[places[: len(table)]] = np.arange(len(table))
+    return rows[places[len(table) :]]
 
 
 def _count_grams(blocks: Parts, order: int, size: int) -> Parts:
@@ -240,8 +266,8 @@ def _count_grams(blocks: Parts, order: int, size: int) -> Parts:
     count = shards.count
 
     def tally(block: pa.Table, ids: pa.Table) -> Columns:
-        grams, places = _distinct(_block_grams(order, size, block, ids))
-        return {**_addressed(grams, count), "count": np.bincount(places) * (grams[-1] != _BEGIN)}
+        grams, counts = _counted(_block_grams(order, size, block, ids))
+        return {**_addressed(grams, count), "count": counts * (grams[-1] != _BEGIN)}
 
     def add_up(tallies: pa.Table) -> Cells:
         grams, places = _distinct(_words_of(tallies))
@@ -279,13 +305,11 @@ def _look_up(
     shards, names = table.count, list(_MISSING) if as_history else ["count"]
 
     def ask(*tables: pa.Table) -> Columns:
-        return _addressed(_distinct(grams_of(*tables))[0], shards)
+        return _addressed(_counted(grams_of(*tables))[0], shards)
 
     def answer(stored: pa.Table, asked: pa.Table) -> Columns:
-        is_held, rows = _find(stored, _words_of(asked))
-        answers = {name: np.full(len(asked), _MISSING[name]) for name in names}
-        for name, values in answers.items():
-            values[is_held] = stored[name].to_numpy()[rows]
+        rows = _find(stored, _words_of(asked))
+        answers = {name: np.append(stored[name].to_numpy(), _MISSING[name])[rows] for name in names}
         return {"target": asked["source"], **answers}
 
     asked = askers.send(cells, ask, _word_fields(size), to=table)
@@ -327,8 +351,8 @@ def _with_backoff_weights(tables: Sequence[Parts], discounts: Sequence[np.ndarra
         }
 
     def weigh(stored: pa.Table, partial_sums: pa.Table) -> Cells:
-        is_held, rows = _find(stored, _words_of(partial_sums))
-        total, freed, taken = (np.bincount(rows, partial_sums[name].to_numpy()[is_held], len(stored)) for name in sums)
+        rows, held = _find(stored, _words_of(partial_sums)), len(stored)
+        total, freed, taken = (np.bincount(rows, partial_sums[name].to_numpy(), held)[:held] for name in sums)
         total, freed = total + (freed == 0), freed + (freed == 0)
         weights = freed / total / (1 - taken)
         return {"grams": stored.append_column("total", [total.astype(np.int64)]).append_column("backoff", [weights])}

@@ -12,12 +12,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweir.llm.arrays import bounded_slices, byte_lengths
+from logweir.llm.arrays import bounded_slices, byte_lengths, flat_lists, list_array, offsets_of, ranges
 from logweir.storage.scratch import ScratchTable
 
 BLOCK_BYTES = 14 * 1024 * 1024
@@ -32,7 +33,10 @@ _WRITE_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
 }
-_PARCELS = "key long, parcel binary"
+
+# The entries of a parcel lie in runs, each of which has one source and one target.
+_RUNS = ("sources", "targets", "sizes")
+_PARCELS = "key long, sources array<long>, targets array<long>, sizes array<long>, parcel binary"
 
 Columns = Mapping[str, np.ndarray | pa.Array | pa.ChunkedArray]
 Cells = Mapping[str, Columns | pa.Table]
@@ -123,13 +127,17 @@ class Parts:
 
         An answer goes to the ``source`` of its question. See ``in_asked_order``.
         """
-        schema = pa.schema({"source": pa.int64(), "target": pa.int64(), **fields})
-        lanes, fanout, receivers = FANOUT, FANOUT, to.count
+        schema, lanes, fanout, receivers = pa.schema(fields), FANOUT, FANOUT, to.count
 
         def post(part: pa.Table, *tables: pa.Table) -> pa.Table:
-            entries = function(*tables)
-            source = np.full(len(entries["target"]), part["key"][0].as_py())
-            return _parcels(pa.table({**entries, "source": source}, schema), fanout, receivers)
+            columns = function(*tables)
+            entries, targets = _narrowed(pa.table(columns, schema)), np.asarray(columns["target"])
+            if (targets[1:] < targets[:-1]).any():
+                order = _stable_order(targets)
+                entries, targets = entries.take(order), targets[order]
+            bounds = _run_bounds(targets)
+            runs = np.broadcast_arrays(part["key"][0].as_py(), targets[bounds[:-1]], np.diff(bounds))
+            return _parcels(entries, np.stack(runs), fanout, receivers)
 
         parcels = self._each(cells, inbox, post, _PARCELS)
         while lanes < receivers:
@@ -216,36 +224,61 @@ def _part_row(key: int, cells: Cells, names: Sequence[str]) -> pa.Table:
     return pa.table(row)
 
 
-def _parcels(entries: pa.Table, lanes: int, receivers: int) -> pa.Table:
+def _parcels(entries: pa.Table, runs: np.ndarray, lanes: int, receivers: int) -> pa.Table:
     """One parcel per receiver or, if there are more receivers than ``lanes``, one per lane."""
-    keys = entries["target"].to_numpy()
-    if lanes < receivers:
-        keys = spread(lanes, keys)
+    _, targets, sizes = runs
+    keys, starts = spread(lanes, targets) if lanes < receivers else targets, offsets_of(sizes)
     order = _stable_order(keys)
-    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    entries = entries.combine_chunks()
-    parcels = [_pack(entries.take(rows)) for rows in np.split(order, starts)[1:]]
-    return pa.table({"key": keys[order[starts]], "parcel": pa.array(parcels, pa.binary())})
+    bounds = _run_bounds(keys[order])
+    contents = (
+        entries.take(ranges(starts[some], sizes[some])) if len(some) > 1 else entries.slice(*starts[some], *sizes[some])
+        for some in np.split(order, bounds[1:])[:-1]
+    )
+    listed = {name: list_array(values[order], bounds) for name, values in zip(_RUNS, runs)}
+    return pa.table({"key": keys[order[bounds[:-1]]], **listed, "parcel": pa.array(map(_pack, contents), pa.binary())})
+
+
+def _opened(parcels: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The entries of all parcels, and their runs."""
+    entries = pa.concat_tables(map(_unpack, parcels["parcel"]), promote_options="permissive").combine_chunks()
+    return entries, np.stack([flat_lists(parcels[name])[0].to_numpy() for name in _RUNS])
 
 
 def _relay(parcels: DataFrame, lanes: int, fanout: int, receivers: int) -> DataFrame:
     """Splits every lane further. A lane is shared by so many groups that each holds about one part's worth."""
 
     def forward(group: pa.Table) -> pa.Table:
-        return _parcels(pa.concat_tables(map(_unpack, group["parcel"])), lanes * fanout, receivers)
+        return _parcels(*_opened(group), lanes * fanout, receivers)
 
-    salted = parcels.withColumn("salt", F.pmod(F.xxhash64("parcel"), F.lit(math.ceil(receivers / lanes))))
+    salted = parcels.withColumn("salt", F.pmod(F.xxhash64("sources"), F.lit(math.ceil(receivers / lanes))))
     return salted.groupBy("key", "salt").applyInArrow(forward, _PARCELS)
 
 
 def _entries(parcels: pa.Table, mail: int, schema: pa.Schema) -> pa.Table:
-    names = [name for name in schema.names if name != "target"]
-    tables = [_unpack(parcels["parcel"][row], names) for row in np.flatnonzero(parcels["mail"].to_numpy() == mail)]
-    if not tables:
-        return schema.empty_table().select(names)
-    entries = pa.concat_tables(sorted(tables, key=lambda table: table["source"][0].as_py())).combine_chunks()
-    sources = entries["source"].to_numpy()
-    return entries if (sources[:-1] <= sources[1:]).all() else entries.take(_stable_order(sources))
+    parcels = parcels.filter(pc.equal(parcels["mail"], mail))
+    if not len(parcels):
+        return schema.append(pa.field("source", pa.int64())).empty_table()
+    entries, (sources, _, sizes) = _opened(parcels.take(pc.sort_indices(pc.list_element(parcels["sources"], 0))))
+    if (sources[1:] < sources[:-1]).any():
+        order = _stable_order(sources)
+        entries = entries.take(ranges(offsets_of(sizes)[order], sizes[order]))
+        sources, sizes = sources[order], sizes[order]
+    return entries.cast(schema).append_column("source", [np.repeat(sources, sizes)])
+
+
+def _narrowed(entries: pa.Table) -> pa.Table:
+    """Integers in 32 bits where they fit, which halves the work of ordering and compressing them."""
+
+    def fits(column: pa.ChunkedArray) -> bool:
+        return column.type == pa.int64() and all(abs(end or 0) < 2**31 for end in pc.min_max(column).as_py().values())
+
+    columns = [column.cast(pa.int32(), safe=False) if fits(column) else column for column in entries.columns]
+    return pa.table(columns, entries.column_names)
+
+
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, followed by where the last one ends."""
+    return np.union1d(np.flatnonzero(values[1:] != values[:-1]) + 1, [0, len(values)])
 
 
 def _stable_order(keys: np.ndarray) -> np.ndarray:
@@ -258,9 +291,7 @@ def _pack(table: pa.Table, store_schema: bool = False) -> bytes:
     for field in table.schema:
         is_list = pa.types.is_list(field.type)
         path, kind = (f"{field.name}.list.element", field.type.value_type) if is_list else (field.name, field.type)
-        if field.name in ("source", "target"):
-            encodings[path] = "DELTA_BINARY_PACKED"
-        elif kind in (pa.int32(), pa.int64()):
+        if kind in (pa.int32(), pa.int64()):
             encodings[path] = "BYTE_STREAM_SPLIT"
         elif kind == pa.binary():
             encodings[path] = "DELTA_BYTE_ARRAY"

@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 
 from logweir.llm import parts
+from logweir.llm.arrays import sorted_distinct
 from logweir.llm.parts import Parts, in_asked_order, spread
 from tests.llm.corpus import documents
 
@@ -35,3 +36,9 @@ def test_answers_line_up_with_questions_with_and_without_relays(spark, monkeypat
 def test_spreading_is_even():
     sizes = np.bincount(spread(50, np.arange(0, 5_000_000, 50), np.full(100_000, 7)))
     assert len(sizes) == 50 and sizes.max() < 1.15 * sizes.mean()
+
+
+@pytest.mark.parametrize("count, lowest", [(0, 0), (5000, 0), (5000, 2**63 - 9000)])
+def test_sorted_distinct_equals_numpy(count, lowest):
+    keys = lowest + np.random.default_rng(1).integers(0, 9000, count)
+    np.testing.assert_equal(sorted_distinct(keys), np.unique(keys, return_inverse=True))
