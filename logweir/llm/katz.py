@@ -8,6 +8,7 @@ The vocabulary and the table of each order are sharded by the hash of whole entr
 send only their distinct entries. A frequent word or history therefore burdens no shard more than another.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -30,6 +31,7 @@ from logweir.llm.arrays import (
 )
 from logweir.llm.parts import BLOCK_BYTES, Cells, Columns, Mail, Parts, in_asked_order, spread
 from logweir.llm.word_blocks import send_words, shards_of_words, with_doc_id, word_blocks, word_shards
+from logweir.storage.files import SharedPath
 
 ORDER = 2
 
@@ -87,6 +89,13 @@ class KatzModel:
 
         return self._evaluate(docs, listed, "scores array<double>", block_bytes)
 
+    def save(self, folder: SharedPath) -> None:
+        """Writes the model's tables to a new folder, from which ``load`` reads it in any later application."""
+        for number, parts in enumerate([self.vocabulary, *self.tables]):
+            parts.save(folder / _table_name(number))
+        constants = {name: value for name, value in vars(self).items() if name not in ("vocabulary", "tables")}
+        (folder / "model.json").write_text(json.dumps(constants, default=np.ndarray.tolist))
+
     def _evaluate(self, docs: DataFrame, report: Callable[..., Columns], fields: str, block_bytes: int) -> DataFrame:
         order, shards = len(self.tables), [table.count for table in self.tables]
         discounts, unigram_total, unknown = self.discounts, self.unigram_total, self.unknown_probability
@@ -143,6 +152,18 @@ def fit(
     return KatzModel(vocabulary, tables, discounts, tokens, int(distinct[1:].sum()), total, (freed or 1) / total)
 
 
+def load(folder: SharedPath) -> KatzModel:
+    """A model that ``KatzModel.save`` wrote."""
+    constants = json.loads((folder / "model.json").read_text())
+    discounts = list(map(np.array, constants.pop("discounts")))
+    vocabulary, *tables = (Parts.load(folder / _table_name(number)) for number in range(len(discounts) + 1))
+    return KatzModel(vocabulary, tables, discounts, **constants)
+
+
+def _table_name(order: int) -> str:
+    return f"order_{order}" if order else "vocabulary"
+
+
 def good_turing_discounts(grams_by_count: np.ndarray) -> np.ndarray:
     """The factors for the counts 0 to k + 1, from how many n-grams have each of those counts.
 

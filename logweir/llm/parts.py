@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweir.llm.arrays import bounded_slices, byte_lengths, flat_lists, list_array, offsets_of, ranges
+from logweir.storage.files import SharedPath
 from logweir.storage.scratch import ScratchTable
 
 BLOCK_BYTES = 14 * 1024 * 1024
@@ -80,14 +81,25 @@ class Parts:
                 pa.default_memory_pool().release_unused()
 
         keyed = docs.withColumn("key", F.monotonically_increasing_id())
-        return cls._store(keyed.mapInArrow(encode, _part_schema(names)), names)
+        return cls.store(keyed.mapInArrow(encode, _part_schema(names)))
 
     @classmethod
-    def _store(cls, rows: DataFrame, names: Sequence[str]) -> "Parts":
+    def store(cls, rows: DataFrame) -> "Parts":
+        """Stores the ``rows`` of parts in buckets. ``sizes`` counts the entries of each cell."""
+        names = [name for name, kind in rows.dtypes if kind == "binary"]
         table = ScratchTable(rows, bucket_by="key", options=_WRITE_OPTIONS)
         count, *sizes = table.rows.agg(F.count("*"), *(F.sum(f"{name}_size") for name in names)).first()
         return cls(table.rows, count, {name: size or 0 for name, size in zip(names, sizes)}, table)
 
+    @classmethod
+    def load(cls, folder: SharedPath) -> "Parts":
+        """The parts that ``save`` wrote."""
+        return cls.store(folder.spark.read.parquet(folder.uri))
+
+    def save(self, folder: SharedPath) -> None:
+        """Writes the parts to a new folder, where they outlast the application."""
+        self.rows.write.options(**_WRITE_OPTIONS).parquet(folder.uri)
+
     def apply(
         self,
         cells: Sequence[str],
@@ -113,7 +125,7 @@ class Parts:
             row = _part_row(part["key"][0].as_py(), function(*tables), names)
             return pa.table([*row.columns, *part.select(kept).columns], [*row.column_names, *kept])
 
-        return self._store(self._each(cells, inbox, encode, _part_schema([*names, *keep]), kept), [*names, *keep])
+        return self.store(self._each(cells, inbox, encode, _part_schema([*names, *keep]), kept))
 
     def send(
         self,
@@ -250,8 +262,9 @@ def _relay(parcels: DataFrame, lanes: int, fanout: int, receivers: int) -> DataF
     def forward(group: pa.Table) -> pa.Table:
         return _parcels(*_opened(group), lanes * fanout, receivers)
 
-    salted = parcels.withColumn("salt", F.pmod(F.xxhash64("sources"), F.lit(math.ceil(receivers / lanes))))
-    return salted.groupBy("key", "salt").applyInArrow(forward, _PARCELS)
+    # The salt does not depend on the order of arrival, so a task that is run again sends every parcel the same way.
+    salt = F.pmod(F.xxhash64(F.array_min("sources")), F.lit(math.ceil(receivers / lanes)))
+    return parcels.withColumn("salt", salt).groupBy("key", "salt").applyInArrow(forward, _PARCELS)
 
 
 def _entries(parcels: pa.Table, mail: int, schema: pa.Schema) -> pa.Table:

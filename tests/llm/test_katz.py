@@ -71,6 +71,14 @@ def test_probabilities_equal_the_textbook_model_and_add_up_to_one(spread_spark,
         assert sum(10 ** tokens[len(history.split())] for tokens in after) == pytest.approx(1, abs=1e-9)
 
 
+@pytest.mark.side_by_side
+def test_a_saved_model_scores_alike(spark, folder):
+    docs = documents(spark, TRAINING[:5])
+    model = katz.fit(docs)
+    model.save(folder / "model")
+    assert sorted(katz.load(folder / "model").score(docs).collect()) == sorted(model.score(docs).collect())
+
+
 def test_discounts_give_up_the_share_of_singletons():
     grams = np.array([0, 1000, 300, 140, 80, 50, 35])
     factors = katz.good_turing_discounts(grams)
@@ -83,6 +91,7 @@ def test_wide_word_ids_stay_distinct():
     assert places.tolist() == [1, 0, 1] and grams[0].tolist() == [1, 2**40]
 
 
+@pytest.mark.side_by_side
 def test_empty_tables_odd_ids_and_clashing_columns(spark):
     model = katz.fit(documents(spark, []))
     docs = documents(spark, ["a b", "a b", None], [1, 1, None]).withColumns({"score": F.lit(1), "key": F.lit(1)})
@@ -90,6 +99,7 @@ def test_empty_tables_odd_ids_and_clashing_columns(spark):
     assert model.score(documents(spark, [])).collect() == []
 
 
+@pytest.mark.side_by_side
 def test_the_sample_has_exact_counts_and_beats_unigrams_on_held_out_texts(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents").collect()
     tokens = {doc.doc_id: [*words_of(doc.text), END] for doc in docs}
