@@ -2,8 +2,9 @@
 
 Let N(g) be the number of open sequences that have room for exactly g more tokens. A piece goes where the
 sum of all N(g) squared becomes smallest (Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing",
-2006), which keeps gaps of many sizes at hand for exact fits. All pieces are known in advance, so they are
-placed longest first, and a sequence is opened only for a piece that fits in no open one.
+2006), which keeps gaps of many sizes at hand for exact fits. All pieces are known in advance, so a shard
+is packed twice and keeps the better result: as published, in mixed order, which suits pieces of similar length;
+and longest first with a new sequence only as the last resort, which suits pieces of very different lengths.
 """
 
 import math
@@ -83,8 +84,11 @@ def sequences(packed: DataFrame) -> DataFrame:
     return assembled.toDF("sequence_id", "ids", "doc_ids", "offsets")
 
 
-def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places pieces in the order given. Returns for each the piece that opened its sequence, and its offset."""
+def sum_of_squares(lengths: np.ndarray, capacity: int, opens_freely: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Places pieces in the order given. Returns for each the piece that opened its sequence, and its offset.
+
+    Unless it ``opens_freely``, a new sequence is not among the choices for a piece that fits in an open one.
+    """
     counts = np.zeros(capacity + 1, np.int64)
     open_by_gap = defaultdict(list)
     openers, offsets = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
@@ -94,9 +98,11 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
         if len(left):
             # One sequence leaves N(g) and, unless it is full then, joins N(g - length).
             change = 1 - 2 * counts[left + length] + (left > 0) * (2 * counts[left] + 1)
-            gap = length + int(left[change.argmin()])
-            openers[piece], offsets[piece] = open_by_gap[gap].pop(), capacity - gap
-            counts[gap] -= 1
+            best = change.argmin()
+            if not opens_freely or change[best] <= 2 * counts[capacity - length] + 1:
+                gap = length + int(left[best])
+                openers[piece], offsets[piece] = open_by_gap[gap].pop(), capacity - gap
+                counts[gap] -= 1
         if gap > length:
             open_by_gap[gap - length].append(openers[piece])
             counts[gap - length] += 1
@@ -104,9 +110,15 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
 
 
 def _pack_shard(capacity: int, pieces: pa.Table) -> pa.Table:
-    pieces = pieces.sort_by([("length", "descending"), ("number", "ascending")])
-    lengths = pieces["length"].to_numpy()
-    openers, offsets = sum_of_squares(lengths, capacity)
+    lengths, numbers = pieces["length"].to_numpy(), pieces["number"].to_numpy()
+    order = np.lexsort((numbers, -lengths))
+    openers, offsets = sum_of_squares(lengths[order], capacity, opens_freely=False)
+    if np.count_nonzero(offsets == 0) > math.ceil(lengths.sum() / capacity):
+        mixed = np.random.default_rng(0).permutation(order)
+        other_openers, other_offsets = sum_of_squares(lengths[mixed], capacity)
+        if np.count_nonzero(other_offsets == 0) < np.count_nonzero(offsets == 0):
+            order, openers, offsets = mixed, other_openers, other_offsets
+    pieces, lengths = pieces.take(order), lengths[order]
     emptiest = openers[np.bincount(openers, lengths)[openers].argmin()]
     added = {"sequence_id": pieces["number"].take(openers), "offset": offsets, "emptiest": openers == emptiest}
     return pa.table({**dict(zip(pieces.column_names, pieces.columns)), **added})

@@ -5,6 +5,7 @@ from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -22,29 +23,35 @@ def fills(rows, capacity: int) -> list[int]:
     return list(ends.values())
 
 
-def test_every_piece_goes_where_the_sum_of_squares_is_least():
+@pytest.mark.parametrize("opens_freely", [True, False])
+def test_every_piece_goes_where_the_sum_of_squares_is_least(opens_freely):
     capacity, chance = 20, random.Random(3)
     lengths = [chance.randrange(1, capacity + 1) for _ in range(400)]
-    openers, offsets = packing.sum_of_squares(np.array(lengths), capacity)
+    openers, offsets = packing.sum_of_squares(np.array(lengths), capacity, opens_freely)
     gaps, looser_than_best_fit = {}, 0
 
-    def squares_after(opener: int, length: int) -> int:
-        counts = Counter({**gaps, opener: gaps[opener] - length}.values())
-        return sum(count**2 for gap, count in counts.items() if gap)
+    def squares_and_gap(opener: int, length: int) -> tuple[int, int]:
+        counts = Counter({**gaps, opener: gaps.get(opener, capacity) - length}.values())
+        return sum(count**2 for gap, count in counts.items() if gap), gaps.get(opener, capacity)
 
     for piece, (length, opener) in enumerate(zip(lengths, openers)):
-        if fitting := [other for other, gap in gaps.items() if gap >= length]:
-            choices = [(squares_after(other, length), gaps[other]) for other in fitting]
-            assert (squares_after(opener, length), gaps[opener]) == min(choices)
-            looser_than_best_fit += gaps[opener] > min(gaps[other] for other in fitting)
-        else:
-            assert opener == piece
-            gaps[piece] = capacity
-        assert offsets[piece] == capacity - gaps[opener]
+        fitting = [other for other, gap in gaps.items() if gap >= length]
+        choices = [squares_and_gap(other, length) for other in fitting + [piece] * (opens_freely or not fitting)]
+        assert squares_and_gap(opener, length) == min(choices)
+        looser_than_best_fit += min(choices)[1] > min(gap for _, gap in choices)
+        assert offsets[piece] == capacity - gaps.setdefault(opener, capacity)
         gaps[opener] -= length
     assert looser_than_best_fit
 
 
+@pytest.mark.side_by_side
+def test_pieces_of_similar_length_stay_near_the_lower_bound(spark):
+    pieces = spark.range(24_000).select((F.pmod(F.hash("id"), F.lit(31)) + 25).alias("length"))
+    filled = fills(packing.pack(pieces, 128).collect(), 128)
+    assert len(filled) <= 1.025 * sum(filled) / 128
+
+
+@pytest.mark.side_by_side
 def test_only_longer_documents_are_cut_and_sequences_hold_all_ids(spark):
     ids = [list(range(10 * size, 11 * size)) for size in (0, 1, 3, 4, 7, 8)]
     rows = [(number, np.array(some, "<u4").tobytes()) for number, some in enumerate(ids)]
@@ -67,6 +74,7 @@ def test_only_longer_documents_are_cut_and_sequences_hold_all_ids(spark):
         assert sequence.doc_ids[sequence.offsets.index(piece.offset)] == piece.doc_id
 
 
+@pytest.mark.side_by_side
 def test_many_shards_pack_about_as_well_as_best_fit_over_all_pieces(spark):
     chance = random.Random(5)
     lengths = [min(int(chance.lognormvariate(3, 1)) + 1, 128) for _ in range(4000)] + [40] * 2000
@@ -80,6 +88,7 @@ def test_many_shards_pack_about_as_well_as_best_fit_over_all_pieces(spark):
     assert len(fills(rows, 128)) <= 1.005 * len(gaps)
 
 
+@pytest.mark.side_by_side
 def test_odd_lengths_clashing_columns_and_empty_tables(spark):
     pieces = spark.createDataFrame([(length,) for length in (None, 0, 9, 8, 5, 3)], "length long")
     extras = {name: F.lit(name) for name in ("row", "number", "shard", "emptiest", "a.b", "Offset")}
@@ -91,6 +100,7 @@ def test_odd_lengths_clashing_columns_and_empty_tables(spark):
     assert queries.pack_documents(documents(spark, [])).collect() == []
 
 
+@pytest.mark.side_by_side
 def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir, tokenizer_dir):
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json"))
     docs = queries.read_table(spark, sample_dir, "documents").collect()
