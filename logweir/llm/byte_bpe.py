@@ -2,7 +2,7 @@
 
 import json
 import os
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -10,12 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from logweir.llm.arrays import ArrowColumn, binary_array, cut_texts, flat_bytes, flat_lists, list_array, offsets_of
 from logweir.llm.parts import BLOCK_BYTES, Columns
 from logweir.llm.word_blocks import encode_by_chunks
 
-_CHUNKS_PER_CALL = 2_000
+_CHUNKS_PER_TEXT = 200
+_TEXTS_PER_CALL = 50
 
 # In UTF-8, all white space beyond ASCII starts with one of these bytes and has one of those before its last.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -33,7 +35,7 @@ def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES)
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     splits = _splits_at_words(json.loads(definition))
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast((definition, splits and _token_bytes(json.loads(definition))))
 
     def chunks(texts: ArrowColumn) -> pa.ListArray:
         data, offsets = flat_bytes(texts)
@@ -41,24 +43,43 @@ def encode(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES)
 
     def segment(distinct: pa.Array) -> pa.ListArray:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, segmented = Tokenizer.from_str(shared.value), []
-        for start in range(0, len(distinct), _CHUNKS_PER_CALL):
-            some = distinct[start : start + _CHUNKS_PER_CALL].view("utf8").to_numpy(zero_copy_only=False).tolist()
-            ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
-            segmented.append(list_array(np.fromiter(chain.from_iterable(ids), np.int32), offsets))
-        return pa.chunked_array(segmented, pa.list_(pa.int32())).combine_chunks()
+        tokenizer, token_bytes = Tokenizer.from_str(shared.value[0]), shared.value[1]
+        if not splits:
+            return list_array(*_tokenized(tokenizer, distinct))
+        # A call per chunk costs as much as the tokenizing. Chunks that surely split again are passed in a row.
+        data, offsets = flat_bytes(distinct)
+        is_joined = np.append(_sure_boundaries(data), False)[offsets]
+        is_joined[::_CHUNKS_PER_TEXT] = False
+        ids, _ = _tokenized(tokenizer, binary_array(data, offsets[~is_joined]))
+        return list_array(ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets))
 
     return encode_by_chunks(docs, F.make_valid_utf8("text"), chunks, segment, _as_bytes, "ids binary", block_bytes)
 
 
+def _tokenized(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and the offsets of the texts."""
+    ids, lengths = [np.zeros(0, np.int32)], []
+    for some in batched(texts.view("utf8").to_numpy(zero_copy_only=False), _TEXTS_PER_CALL):
+        lists = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
+        lengths += map(len, lists)
+    return np.concatenate(ids), offsets_of(lengths)
+
+
+def _token_bytes(definition: dict) -> np.ndarray:
+    """How many bytes of text each id stands for. The vocabulary writes a byte as one character."""
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
+
+
 def _as_bytes(lists: pa.ListArray) -> Columns:
     ids, offsets = flat_lists(lists)
     return {"ids": binary_array(ids.to_numpy().astype("<u4"), 4 * offsets)}
 
 
 def _splits_at_words(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     plain_added_tokens = not any(
         token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
         for token in definition["added_tokens"]
@@ -69,6 +90,8 @@ def _splits_at_words(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not (definition["normalizer"] or definition["truncation"] or definition["padding"])
         and plain_added_tokens
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(character in model["vocab"] for character in ByteLevel.alphabet())
     )
 
 
