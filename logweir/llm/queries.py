@@ -49,7 +49,7 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of good quality, the verdict, and whether its label was held out."""
+    """Each document's probability of good quality, the predicted label, and whether its label was held out."""
     docs = read_table(spark, data_dir, "documents")
     judged = quality_model(docs, read_table(spark, data_dir, "labels")).classify(docs)
     return judged.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted")
