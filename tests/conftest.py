@@ -55,6 +55,8 @@ def spark() -> Iterator[SparkSession]:
         # Jobs on a few rows end before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
+        # Some tests lose shuffle output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "1000",
         # No result may depend on the time zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
