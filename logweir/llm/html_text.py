@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logweir.llm.html_styles import inline_style_sheets, own_style
 from logweir.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse
 
 # A wider cell keeps all its text, but no longer widens its column in the other rows.
@@ -27,7 +28,6 @@ _INDENTED = frozenset({"blockquote", "dd"})
 _COLUMN_GAP = 2
 _MAX_COLUMN_SPAN = 1000
 _COLLAPSIBLE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*([\w-]+)\s*:\s*([\w-]+)")
 _INTEGER = re.compile(r"\s*([+-]?[0-9]{1,9})")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -47,11 +47,12 @@ def render(html: str) -> str:
 
     Blocks get lines of their own, and paragraphs, headings, lists and tables a blank line around them. List items
     get bullets or numbers, and the cells of a table line up. Hidden are scripts and the like, the ``hidden``
-    attribute, closed dialogs and details, and ``display`` or ``visibility`` in a ``style`` attribute.
-    Style sheets are not applied.
+    attribute, closed dialogs and details, and what ``display`` or ``visibility`` hides in a ``style`` attribute or
+    in the page's own style sheets (see ``html_styles``). Linked sheets are not fetched.
     """
     cleaned = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    return "\n".join(_lines_of(parse(_OVERLONG_REFERENCE.sub("\ufffd", cleaned)), _Style()))
+    page = parse(_OVERLONG_REFERENCE.sub("\ufffd", cleaned))
+    return "\n".join(_lines_of(inline_style_sheets(page), _Style()))
 
 
 class _Style(NamedTuple):
@@ -64,8 +65,7 @@ class _Style(NamedTuple):
     in_list: bool = False
 
     def of(self, element: Element) -> "_Style":
-        name, attributes = element.name, element.attributes
-        declared = dict(_DECLARATION.findall(attributes["style"].lower())) if "style" in attributes else {}
+        name, attributes, declared = element.name, element.attributes, own_style(element)
         is_hidden = "hidden" in attributes or (name == "dialog" and "open" not in attributes)
         display = declared.get("display", "none" if is_hidden else "block" if name in _ON_OWN_LINES else "inline")
         visibility, white_space = declared.get("visibility"), declared.get("white-space", "inherit")
@@ -171,7 +171,7 @@ def _draw(canvas: _Canvas, element: Element, style: _Style, margin: str) -> None
     if element.name == "br":
         return canvas.break_line()
     if element.name != "table" and style.display.startswith(("inline", "contents")):
-        return _draw_children(canvas, element, style)
+        return _draw_inline(canvas, element, style)
     blank_lines = int(element.name in _SPACED and not (element.name in LISTS and style.in_list))
     canvas.end_block(blank_lines)
     canvas.indent(margin)
@@ -183,6 +183,15 @@ def _draw(canvas: _Canvas, element: Element, style: _Style, margin: str) -> None
     canvas.unindent()
 
 
+def _draw_inline(canvas: _Canvas, element: Element, style: _Style) -> None:
+    """Blocks that are styled to stand side by side, like the items of a menu, keep their words apart."""
+    if was_block := element.name in BLOCKS:
+        canvas.write(" ")
+    _draw_children(canvas, element, style)
+    if was_block:
+        canvas.write(" ")
+
+
 def _shown(parent: Element, names: frozenset[str] | set[str], style: _Style) -> Iterator[tuple[Element, _Style]]:
     return ((child, own) for child in parent.elements(names) if (own := style.of(child)).display != "none")
 

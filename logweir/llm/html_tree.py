@@ -7,6 +7,7 @@ import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 # Browsers limit nesting too. Deeper elements become siblings, so their text is kept.
 MAX_DEPTH = 128
@@ -64,8 +65,15 @@ class Element:
         return (child for child in self.children if isinstance(child, Element) and child.name in names)
 
 
-def parse(html: str) -> Element:
-    """The tree of a page or fragment, under an element without a name."""
+class Page(NamedTuple):
+    """A tree under a ``root`` without a name, and its ``style`` elements outside templates."""
+
+    root: Element
+    style_sheets: list[Element]
+
+
+def parse(html: str) -> Page:
+    """The tree of a page or fragment."""
     builder, position = _Builder(), 0
     while markup := _MARKUP.search(html, position):
         builder.text(unescape(html[position : markup.start()]))
@@ -82,7 +90,7 @@ def parse(html: str) -> Element:
             builder.text(unescape(raw) if name in ("textarea", "title") else raw)
             position += len(raw)
     builder.text(unescape(html[position:]))
-    return builder.root
+    return Page(builder.root, builder.style_sheets)
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -93,6 +101,7 @@ def _attributes(source: str) -> dict[str, str]:
 class _Builder:
     def __init__(self):
         self.root = Element("")
+        self.style_sheets: list[Element] = []
         self._open = [self.root]
 
     @property
@@ -117,6 +126,8 @@ class _Builder:
         if name not in _TABLE_PARTS:
             del self._open[MAX_DEPTH:]
         element = Element(name, attributes)
+        if name == "style" and not self._find({"template"}, ()):
+            self.style_sheets.append(element)
         self._insert(element)
         self._open.append(element)
         if name in _VOID or (self_closing and self._find({"math", "svg"}, ())):

@@ -34,9 +34,36 @@ PAGES = {
     "<table><tr><td>a<br>bb<td>c<tr><td>東京<td>d</table>": "a     c\nbb\n東京  d",
     "<table><caption>top</caption><thead><tr><td>a<tbody><tr><td>b<td hidden>x<td>c</table>": "top\na\nb  c",
     "<table><tr><td>a</td>stray<td><table><td>b<td>c</table><td>d</table><td>e": "stray\na  b  c  d\n\ne",
+    "<style>li{display:inline-block} b{white-space:pre}</style><ul><li>a<li>b<b>  c</b></ul>": "a b  c",
+    "<style media=print>p{display:none}</style><template><style>p{display:none}</style></template><p>a": "a",
     "<select><option>a<option>b</select><textarea>&lt;<i></textarea>": "a\nb\n<<i>",
 }
 
+STYLED = "<div id=top class='box wide'>a <p class=box>b <i>c</i></div><i style=display:inline>d</i>"
+
+# The letters that stay visible in the page above.
+SHEETS = {
+    "p{margin:0}": "abcd",
+    "P {DISPLAY : none}": "ad",
+    ".Box{display:none}": "abcd",
+    "h1, .box.wide{visibility:hidden} i{visibility:visible}": "cd",
+    "#top > i{display:none}": "abcd",
+    "html body > #top i{display:none}": "abd",
+    "* > .box > .box > *{display:none": "abd",
+    "#top{display:block} .box{display:none}": "ad",
+    "p{display:none} p{display:block}": "abcd",
+    "p{display:none ! important} #top p{display:block}": "ad",
+    "i{display:none}": "abd",
+    "i{display:none!important}": "ab",
+    "@import url(x.css); /* i{display:none} */ p{content:'}'; display:none}": "ad",
+    "@media print{p{display:none}} @media screen and (max-width:9px){p{display:none}} i{display:none}": "abd",
+    "@media print, screen{p{display:none}}": "ad",
+    "p::before, p:empty, [hidden], i + p, :not(h1, p, h2){display:none}": "abcd",
+    "p{display:none} p:first-of-type{display:block}": "abcd",
+    "p{display:none} div:hover p{display:block}": "ad",
+    "p{display:none} p{display:var(--shown)} }}{{": "ad",
+}
+
 TAGS = "p b li ul ol dd table tbody tr td caption div pre h1 br a option button svg".split()
 
 
@@ -45,6 +72,18 @@ def test_layout(page):
     assert render(page) == PAGES[page]
 
 
+@pytest.mark.parametrize("sheet", SHEETS)
+def test_style_sheets_cascade(sheet):
+    for page in (f"<style>{sheet}</style>{STYLED}", f"{STYLED}<style media=screen>{sheet}"):
+        assert "".join(render(page).split()) == SHEETS[sheet]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*"{}()[];:,.#*>+~@'\" ", "p", "box", "/*", "@media all", "{display:block}"])))
+def test_a_sheet_that_hides_nothing_loses_no_text(pieces):
+    assert "".join(render(f"<style>{''.join(pieces)}</style>{STYLED}").split()) == "abcd"
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.sampled_from([*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "", "/")), *["§"] * 20])))
 def test_no_markup_loses_or_repeats_visible_text(pieces):
