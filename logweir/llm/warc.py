@@ -33,6 +33,7 @@ NEVER_UPDATED = (
     "content-type",
 )
 
+_VALIDATORS = ("ETag", "Last-Modified")
 _BLANK_LINE = "\r\n\r\n"
 
 
@@ -41,7 +42,8 @@ def parse_records(records: DataFrame, column: str = "record") -> DataFrame:
 
     They are ``record_id``, ``record_type``, ``url``, ``date``, ``profile``, ``is_partial`` (truncated, segmented or
     shorter than announced), and the HTTP message's ``status``, ``headers`` (``name``, ``value``) and ``payload``.
-    What a record lacks, or what cannot be read, is null.
+    What a record lacks, or what cannot be read, is null. Some crawlers store no message for a revisit and give its
+    validators as ``WARC-Etag`` and ``WARC-Last-Modified``; those are then its ``headers``.
     """
     record, head, block, http = map(F.col, ("record", "head", "block", "http"))
 
@@ -56,6 +58,8 @@ def parse_records(records: DataFrame, column: str = "record") -> DataFrame:
     message = record.substr(F.length(head) + len(_BLANK_LINE) + 1, F.coalesce("length", F.length(record)))
     split = with_length.withColumn("block", message).withColumn("http", evaluated_once(_head(block)))
     is_cut = named("warc-(?:truncated|segment-number)").isNotNull() | ~F.length(block).eqNullSafe(F.col("length"))
+    validators = (F.struct(F.lit(name).alias("name"), named(f"warc-{name}").alias("value")) for name in _VALIDATORS)
+    noted = F.filter(F.array(*validators), lambda field: field["value"].isNotNull())
     return split.select(
         named("warc-record-id").alias("record_id"),
         F.lower(named("warc-type")).alias("record_type"),
@@ -64,7 +68,7 @@ def parse_records(records: DataFrame, column: str = "record") -> DataFrame:
         named("warc-profile").alias("profile"),
         is_cut.alias("is_partial"),
         F.regexp_extract(http.cast("string"), r"^HTTP/[0-9.]+ +([0-9]{3})\b", 1).try_cast("int").alias("status"),
-        _fields(http).alias("headers"),
+        F.when(F.length(http) == 0, noted).otherwise(_fields(http)).alias("headers"),
         F.substr(block, F.length(http) + len(_BLANK_LINE) + 1).alias("payload"),
     )
 

@@ -72,6 +72,18 @@ def test_parsing_keeps_binary_bodies_and_survives_junk(spark):
     assert {(row.record_type, row.status) for row in junk} == {(None, None)}
 
 
+def test_a_revisit_without_a_message_is_checked_by_its_own_fields(spark):
+    noted = {"same": 'WARC-Etag: "1"', "other": 'WARC-Etag: "2"', "later": "WARC-Last-Modified: noon", "bare": "X: y"}
+    revisits = [record("revisit", name, "/", 2, b"", PROFILE + "server-not-modified", noted[name]) for name in noted]
+    records = parsed(spark, [response("full", "/", 1, 'ETag: "1"', "Last-Modified: dawn"), *revisits])
+    assert sorted(warc.resolve_revisits(records).select("record_id", "outcome", "validator", "payload").collect()) == [
+        ("bare", "resolved", None, b"body of full"),
+        ("later", "validator_mismatch", "last_modified", None),
+        ("other", "validator_mismatch", "etag", None),
+        ("same", "resolved", "etag", b"body of full"),
+    ]
+
+
 def test_outcomes_and_merged_headers(spark):
     stored = ('ETag: "2"', "Content-Length: 11", "Link: old", "link: older", "X-Own: kept", "Last-Modified: noon")
     fresh = ('etag: W/"2"', "Content-Length: 0", "LINK: new", "Connection: close, X-Own", "X-Own: of the hop")
