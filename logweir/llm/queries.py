@@ -25,13 +25,22 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    encoded = byte_bpe.encode(docs, _tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    return packing.cut_into_pieces(encoded, SEQUENCE_LENGTH, END_ID)
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents lies in sequences of 2,048 byte-level BPE ids, with a checksum of its ids."""
-    encoded = byte_bpe.encode(docs, _tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    pieces = packing.cut_into_pieces(encoded, SEQUENCE_LENGTH, END_ID)
+    pieces = _pieces(docs, tokenizer_dir)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents packed in the same way, as one row per sequence that holds the ids themselves."""
+    return packing.sequences(packing.pack(_pieces(docs, tokenizer_dir), SEQUENCE_LENGTH))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into training sequences, one row per piece."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir)
