@@ -6,6 +6,7 @@ no rows. To run it: ``spark-submit corpus_pipeline.py TABLE_FOLDER OUTPUT_FOLDER
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +58,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to the folder's ``documents``. Each result is written as Parquet and read again."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def write_training_data(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Writes what a trainer needs: the cleaned ``documents.parquet``, and their ids in ``sequences.parquet``.
+
+    It is ``run`` with a last stage that keeps the ids. Neither table may exist in ``output`` yet.
+    """
+    with scratch_scope():
+        _apply(spark, sf_dir, STAGES[:-1]).write.parquet(f"{output}/documents.parquet")
+    with scratch_scope():
+        cleaned = queries.read_table(spark, output, "documents")
+        queries.training_sequences(cleaned).write.parquet(f"{output}/sequences.parquet")
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable[..., DataFrame]]]) -> DataFrame:
     docs, previous = queries.read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
+    for _, stage in stages:
         folder = scratch_folder(spark)
         with scratch_scope():
             result = stage(spark, docs, sf_dir)
@@ -72,6 +89,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the cleaned documents and the training sequences")
     options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    write_training_data(build_session(), options.tables, options.output)
