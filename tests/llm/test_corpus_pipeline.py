@@ -1,10 +1,13 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import prose
+from tests.losses import losing_shuffles
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -23,6 +26,9 @@ TEXTS = {
     66: "",
     None: prose(67, 300),
 }
+GOOD = {doc_id: TEXTS[doc_id] for doc_id in (*range(40), *range(60, 65), None)}
+DISTINCT = {doc_id: text for doc_id, text in GOOD.items() if doc_id not in (61, 62)}
+CLEANED = DISTINCT | {63: f"{prose(63, 200)}<>", 64: f"(){prose(64, 200)}"}
 
 
 @pytest.fixture(scope="module")
@@ -45,14 +51,27 @@ def test_each_stage_takes_effect_and_carries_clashing_columns(spark, tables, tmp
         assert docs.dtypes == before.dtypes and docs.select(*extras).distinct().collect() == [tuple(extras)]
         texts.append(Counter(docs.select("doc_id", "text").collect()))
 
-    good = {doc_id: TEXTS[doc_id] for doc_id in (*range(40), *range(60, 65), None)}
-    assert texts[0] == Counter([*good.items(), (5, TEXTS[5])])
-    distinct = {doc_id: text for doc_id, text in good.items() if doc_id not in (61, 62)}
-    assert texts[1] == Counter(distinct.items())
-    assert texts[2] == Counter((distinct | {63: f"{prose(63, 200)}<>", 64: f"(){prose(64, 200)}"}).items())
+    assert texts == [Counter([*GOOD.items(), (5, TEXTS[5])]), Counter(DISTINCT.items()), Counter(CLEANED.items())]
     assert docs.where("n_chars != length(text)").isEmpty()
     first_pieces = pack(spark, docs, tables).where("piece = 0").collect()
-    assert Counter(row.doc_id for row in first_pieces) == Counter(set(distinct))
+    assert Counter(row.doc_id for row in first_pieces) == Counter(set(CLEANED))
+
+
+def test_written_sequences_hold_the_cleaned_texts_despite_lost_shuffles(spark, tables, tokenizer_dir, tmp_path):
+    with losing_shuffles(spark):
+        corpus_pipeline.write_training_data(spark, tables, str(tmp_path))
+    cleaned = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    assert Counter(cleaned.select("doc_id", "text").collect()) == Counter(CLEANED.items())
+
+    tokenizer, expected, found = Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json")), [], []
+    for doc_id, text in CLEANED.items():
+        ids = (*tokenizer.encode(text, add_special_tokens=False).ids, 0)
+        expected += [(doc_id, ids[max(stop - 2048, 0) : stop]) for stop in range(len(ids), 0, -2048)]
+    for row in spark.read.parquet(str(tmp_path / "sequences.parquet")).collect():
+        ids = np.frombuffer(row.ids, "<u4")
+        assert len(ids) <= 2048
+        found += [(doc_id, tuple(piece)) for doc_id, piece in zip(row.doc_ids, np.split(ids, row.offsets[1:]))]
+    assert Counter(found) == Counter(expected)
 
 
 @pytest.mark.side_by_side
