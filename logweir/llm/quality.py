@@ -4,7 +4,8 @@ Each class is a normal distribution over the statistics of a text. Spark sums th
 rows, so only two means and two covariances reach the application.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logweir.llm.arrays import list_array
 from logweir.llm.text_statistics import NAMES, statistics
+from logweir.storage.files import SharedPath
 
 POOLING = 0.1
 SHRINKAGE = 0.1
@@ -70,6 +72,17 @@ class QualityModel:
         """The rows that ``classify`` gives a 1, unchanged."""
         return docs.where(self.score("text") >= threshold)
 
+    def save(self, file: SharedPath) -> None:
+        """Writes the model, with its factors, as JSON from which ``load`` restores it exactly."""
+        file.write_text(json.dumps(asdict(self), default=np.ndarray.tolist))
+
+
+def load(file: SharedPath) -> QualityModel:
+    """A model that ``QualityModel.save`` wrote."""
+    saved = json.loads(file.read_text())
+    bad, good = (Gaussian(np.array(one["mean"]), np.array(one["whitening"])) for one in (saved["bad"], saved["good"]))
+    return QualityModel(bad, good, saved["prior_log_odds"])
+
 
 def fit(docs: DataFrame, labels: DataFrame, pooling: float = POOLING, shrinkage: float = SHRINKAGE) -> QualityModel:
     """Learns from all documents whose ``doc_id`` has a ``label`` of 0 or 1 in ``labels``; only ``text`` is an input.

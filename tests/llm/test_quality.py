@@ -48,6 +48,15 @@ def test_scores_equal_the_textbook_formula(spark):
     assert sorted(kept) == [(row.doc_id, "clash") for row in rows if row.predicted]
 
 
+@pytest.mark.side_by_side
+def test_a_saved_model_scores_alike(spark, folder):
+    docs = documents(spark, [prose(seed, 3 * seed) for seed in range(40)]).withColumn("bucket", F.lit("clash"))
+    model = quality.fit(docs, labelled(spark, [(doc_id, int(doc_id > 12)) for doc_id in range(0, 40, 2)]))
+    model.save(folder / "model.json")
+    points = statistics(pa.array(ODD_TEXTS))
+    assert quality.load(folder / "model.json").probabilities(points).tolist() == model.probabilities(points).tolist()
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(0, 1), (1, 1)], 0.75), ([(0, 0), (0, 1)], 0.5)])
 def test_too_few_labels_give_the_prior(spark, labels, score):
