@@ -20,6 +20,8 @@ from logweir.storage.files import SharedPath
 POOLING = 0.1
 SHRINKAGE = 0.1
 
+_BITMAP_BITS = 1 << 23
+
 # Keeps a covariance invertible when a statistic is the same in all labelled rows.
 _LEAST_VARIANCE = 1e-6
 
@@ -97,8 +99,8 @@ def fit(docs: DataFrame, labels: DataFrame, pooling: float = POOLING, shrinkage:
     label = F.col("label").cast("double")
     known = labels.where(label.isin(0, 1)).select("doc_id", label.cast("int").alias("label")).distinct()
     # Statistics are far smaller than texts, so they are taken before the join.
-    examples = docs.select("doc_id", statistics_of("text").alias("point")).join(known, "doc_id")
-    counts, sums, products = _moments(examples)
+    measured = _possibly_labelled(docs, known).select("doc_id", statistics_of("text").alias("point"))
+    counts, sums, products = _moments(measured.join(known, "doc_id"))
     prior_log_odds = float(np.log((counts[1] + 1) / (counts[0] + 1)))
     if not counts.all():
         anything = Gaussian(np.zeros(len(NAMES)), np.eye(len(NAMES)))
@@ -123,6 +125,19 @@ def statistics_of(text: Column | str) -> Column:
     return text_statistics(text)
 
 
+def _possibly_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled documents and a few others, picked without a shuffle by a bitmap of the hashes of labelled ids.
+
+    The bitmap has 1 MB however many labels there are. With many millions it only lets more documents through.
+    """
+    texts = docs.select("doc_id", "text")
+    slot = F.pmod(F.xxhash64(F.col("doc_id").try_cast(texts.schema[0].dataType)), F.lit(_BITMAP_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).cast("int")
+    bitmaps = labels.groupBy(bucket).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    byte = F.conv(F.hex(F.substr("bitmap", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return texts.select("*", bucket).join(F.broadcast(bitmaps), "bucket").where(F.getbit(byte, bit % 8) == 1)
+
+
 def _moments(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """By label: the number of points, their sum and the sum of their outer products."""
     size, point = len(NAMES), F.col("point")

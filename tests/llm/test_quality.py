@@ -57,6 +57,14 @@ def test_a_saved_model_scores_alike(spark, folder):
     assert quality.load(folder / "model.json").probabilities(points).tolist() == model.probabilities(points).tolist()
 
 
+@pytest.mark.side_by_side
+def test_all_labelled_documents_and_few_others_are_measured(spark):
+    docs = spark.range(-50_000, 50_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    labels = spark.range(-50_000, 50_000, 10).select(F.col("id").cast("int").alias("doc_id"))
+    measured = {row.doc_id for row in quality._possibly_labelled(docs, labels).select("doc_id").collect()}
+    assert measured >= set(range(-50_000, 50_000, 10)) and len(measured) < 10_300
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(0, 1), (1, 1)], 0.75), ([(0, 0), (0, 1)], 0.5)])
 def test_too_few_labels_give_the_prior(spark, labels, score):
