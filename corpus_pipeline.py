@@ -33,11 +33,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out every string of 400 bytes that occurs again, and counts the characters that are left.
+    """Cuts out every passage of over 50 words, or of 400 bytes, that occurs again, and counts the characters left.
 
     Every row stays. A null text stays null, and the text of a repeated row is a repeat like any other.
     """
-    return repeats.remove_repeats(docs, min_length=400).withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = repeats.remove_repeats(docs, min_length=400, min_words=51)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -81,7 +81,11 @@ class _Findings(NamedTuple):
 
 
 def find_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, block_bytes: int = BLOCK_BYTES, crowd_bytes: int = CROWD_BYTES
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    block_bytes: int = BLOCK_BYTES,
+    crowd_bytes: int = CROWD_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Adds ``spans`` and ``kept`` to every row, replacing columns of those names.
 
@@ -89,10 +93,17 @@ def find_repeats(
     of ``min_length`` bytes which also starts elsewhere, in this text or another. ``kept`` is all other bytes.
     Every occurrence goes, overlaps count and no match crosses texts. A null text counts as empty, and
     repeated rows are copies of each other. Ids play no part.
+
+    With ``min_words``, a repeated passage of that many words goes too, however short they are. Windows are then
+    as short as such a passage can be, and a stretch in which every window repeats is removed if it has
+    ``min_words`` words or ``min_length`` bytes. Spaces and the bytes 9 to 13 separate words.
     """
     if min_length < 1:
         raise ValueError(f"the minimum length must be at least 1, not {min_length}")
-    search = _Search(min_length, min(max(min_length * 5 // 8, 1), 4096), crowd_bytes)
+    if min_words is not None and min_words < 1:
+        raise ValueError(f"the minimum number of words must be at least 1, not {min_words}")
+    window = min_length if min_words is None else min(min_length, 2 * min_words - 1)
+    search = _Search(window, min(max(window * 5 // 8, 1), 4096), crowd_bytes)
     others = F.struct(F.lit(0).alias("text"), *other_columns(docs, "text", "spans", "kept"))
     source = docs.select(others.alias("others"), F.col("text").cast("binary"))
 
@@ -104,7 +115,8 @@ def find_repeats(
 
     def cut(origins: pa.Table, texts: pa.Table, *sent_and_answers: pa.Table) -> pa.Table:
         repeated = _repeated_windows(search, receivers, texts, *sent_and_answers)
-        return pa.table({"others": origins["others"], "text": texts["text"], **_cut(texts, repeated, min_length)})
+        outcome = _cut(texts, repeated, window, min_length, min_words)
+        return pa.table({"others": origins["others"], "text": texts["text"], **outcome})
 
     schema = T.StructType(source.schema.fields[:]).add("spans", T.ArrayType(_SPAN)).add("kept", "binary")
     rows = found.parts.apply(["origins", "texts", "rare", "crowded"], cut, schema, found.answers)
@@ -113,13 +125,14 @@ def find_repeats(
     return rows.select(*(value for value, name in zip(restored, docs.columns) if _is_carried(name)), "spans", "kept")
 
 
-def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, min_words: int | None = None) -> DataFrame:
     """Every row, with the spans of ``find_repeats`` cut out of its ``text``.
 
     A character that a span covers in part goes as a whole. Null stays null, and a text may become empty.
     """
     others = F.struct(F.lit(0).alias("text"), *other_columns(docs, "text")).alias("row")
-    found = find_repeats(docs.select(others, "text"), min_length).withColumn("bytes", F.col("text").cast("binary"))
+    found = find_repeats(docs.select(others, "text"), min_length, min_words=min_words)
+    found = found.withColumn("bytes", F.col("text").cast("binary"))
     starts, ends = F.array_prepend("spans.end", F.lit(0)), F.array_append("spans.start", F.length("bytes"))
 
     def whole_characters(start, end):
@@ -322,13 +335,16 @@ def _repeated_windows(
     return repeated
 
 
-def _cut(texts: pa.Table, repeated: np.ndarray, length: int) -> Columns:
+def _cut(texts: pa.Table, repeated: np.ndarray, window: int, min_length: int, min_words: int | None) -> Columns:
     """The columns ``spans`` and ``kept``, from the bytes at which repeated windows start."""
     data, offsets = flat_bytes(texts["text"])
     follows = np.append(False, repeated)[:-1] & repeated
     follows[offsets[offsets < len(data)]] = False
     starts = np.flatnonzero(repeated & ~follows)
-    ends = np.flatnonzero(repeated & ~np.append(follows, False)[1:]) + length
+    ends = np.flatnonzero(repeated & ~np.append(follows, False)[1:]) + window
+    if min_words is not None:
+        is_long = (ends - starts >= min_length) | (_word_counts(data, starts, ends) >= min_words)
+        starts, ends = starts[is_long], ends[is_long]
     owners = np.searchsorted(offsets, starts, "right") - 1
     apart = np.ones(len(starts) + 1, bool)
     apart[1:-1] = (starts[1:] > ends[:-1]) | (owners[1:] != owners[:-1])
@@ -341,6 +357,13 @@ def _cut(texts: pa.Table, repeated: np.ndarray, length: int) -> Columns:
     }
 
 
+def _word_counts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The number of words in each run of bytes, with those that it holds in part."""
+    in_word = (data != 32) & ((data < 9) | (data > 13))
+    before_words = np.flatnonzero(in_word[1:] & ~in_word[:-1])
+    return in_word[starts] + np.searchsorted(before_words, ends - 1) - np.searchsorted(before_words, starts)
+
+
 def _covered(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
     """Marks ordered runs that do not overlap."""
     bounds = np.concatenate([[0], np.column_stack([starts, starts + lengths]).ravel(), [size]])

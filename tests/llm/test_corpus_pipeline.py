@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import prose
+from tests.llm.corpus import documents, prose
 from tests.losses import losing_shuffles
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -57,6 +57,15 @@ def test_each_stage_takes_effect_and_carries_clashing_columns(spark, tables, tmp
     assert Counter(row.doc_id for row in first_pieces) == Counter(set(CLEANED))
 
 
+def test_shared_passages_are_cut_from_51_words_or_400_bytes(spark, tables):
+    # Made-up passages on either side of both limits. No 51 words are shorter than the first.
+    cut = [" ".join("a" * 51), " ".join(f"w{number}" for number in range(51)), "".join(map(str, range(1000, 1100)))]
+    left = [" ".join(f"v{number}" for number in range(50)), "".join(map(str, range(2000, 2100)))[1:]]
+    texts = [text for passage in (*cut, *left) for text in (f"<{passage}>", f"({passage})")]
+    rows = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), tables).collect()
+    assert [row.text for row in sorted(rows)] == ["<>", "()"] * len(cut) + texts[2 * len(cut) :]
+
+
 def test_written_sequences_hold_the_cleaned_texts_despite_lost_shuffles(spark, tables, tokenizer_dir, tmp_path):
     with losing_shuffles(spark):
         corpus_pipeline.write_training_data(spark, tables, str(tmp_path))

@@ -76,6 +76,25 @@ def test_spans_equal_brute_force(spread_spark, length, crowd_bytes):
     assert [(row.spans, row.kept) for row in rows] == plain_repeats(texts, length)
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("length, words, crowd_bytes", [(400, 51, 5000), (40, 4, 1 << 20)])
+def test_spans_with_a_word_limit_equal_brute_force(spread_spark, length, words, crowd_bytes):
+    shared = [prose(size, size) for size in range(words - 2, words + 3)]
+    texts = [*corpus_with_repeats(length), *shared, *(f"<{text}>" for text in shared), "".join(shared[:2])]
+    encoded, window = [(text or "").encode() for text in texts], 2 * words - 1
+    windows = [[data[start : start + window] for start in range(len(data) - window + 1)] for data in encoded]
+    counts, expected = Counter(one for some in windows for one in some), []
+    for data, some in zip(encoded, windows):
+        removed = bytearray(len(data))
+        for run in re.finditer(b"\1+", bytes(counts[one] > 1 for one in some)):
+            start, end = run.start(), run.end() + window - 1
+            if end - start >= length or len(data[start:end].split()) >= words:
+                removed[start:end] = b"\1" * (end - start)
+        expected.append([run.span() for run in re.finditer(b"\1+", removed)])
+    found = repeats.find_repeats(documents(spread_spark, texts), length, 30_000, crowd_bytes, min_words=words)
+    assert [row.spans for row in sorted(found.collect())] == expected
+
+
 @pytest.mark.side_by_side
 def test_removal_keeps_whole_characters_and_all_columns(spark):
     # The bytes of é and © end alike, and those of è and ê start alike.
