@@ -5,7 +5,8 @@ which readers of the records skip: its malformed lines, a receipt, and the spans
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -55,6 +56,26 @@ class RecordStore(Table):
                 draft.part(_WITHOUT_DATE).move_to(draft / "_side/malformed")
             (draft / "_side/receipt").write_text(receipt(LineCounts(**counted.get)))
 
+    @contextmanager
+    def appending_records(self, lines: DataFrame, name: str) -> Iterator[tuple[int, DataFrame]]:
+        """Stores only the records of a log, once per ``name``, and publishes them unless the block fails.
+
+        The block gets the number of all lines, and the malformed lines, which can be read until it ends.
+        """
+        counted = Observation()
+        file_name = F.when(~F.col("is_record"), F.col("file_name")).alias("file_name")
+        checked = check_lines(lines, RECORD_FIELDS).select(
+            *(F.col(key).cast("long") for key in INPUT_ORDER), *RECORD_FIELDS, file_name, "raw_line", "reason"
+        )
+        writer = _by_date(checked).observe(counted, F.count("*").alias("lines")).write.mode("append")
+        with self.appending(name) as draft:
+            writer.partitionBy("log_date").parquet(draft.uri)
+            undated = draft.part(_WITHOUT_DATE)
+            yield counted.get["lines"], self._read_existing([undated], _MALFORMED).where("reason is not null")
+            undated.remove()
+            if self.has_commit(name) or not any(part.startswith("log_date=") for part in draft.names()):
+                draft.remove()
+
     def receipt(self, name: str) -> str:
         """What was noted with an ``append_lines``."""
         return (self.location() / commit_folder(name) / "_side/receipt").read_text()
@@ -77,7 +98,10 @@ class RecordStore(Table):
 
     def _side(self, kind: str, columns: str, commits: list[str]) -> DataFrame:
         location = self.location()
-        folders = [folder.uri for commit in commits if (folder := location / commit / "_side" / kind).exists()]
+        return self._read_existing([location / commit / "_side" / kind for commit in commits], columns)
+
+    def _read_existing(self, paths: list[SharedPath], columns: str) -> DataFrame:
+        folders = [path.uri for path in paths if path.exists()]
         if not folders:
             return literal_rows(self.path.spark, [], columns).limit(0)
         return self.path.spark.read.schema(columns).parquet(*folders, recursiveFileLookup=True)

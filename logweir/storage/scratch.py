@@ -19,7 +19,7 @@ from logweir.storage.files import OwnedPath, SharedPath
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Small row groups let the output of one large task be read by many.
-_WRITE_OPTIONS = {"parquet.block.size": str(8 * 1024 * 1024)}
+SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 1024 * 1024)}
 
 _DROP_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _WRITERS: Counter[SparkSession] = Counter()
@@ -89,7 +89,7 @@ class ScratchTable:
         spark = rows.sparkSession
         self._schema = rows.schema
         self._folder = scratch_folder(spark)
-        writer = rows.write.mode("append").format("parquet").options(**{**_WRITE_OPTIONS, **(options or {})})
+        writer = rows.write.mode("append").format("parquet").options(**{**SMALL_ROW_GROUPS, **(options or {})})
         if bucket_by is None:
             with _dropping_shuffles(spark):
                 writer.save(self._folder.uri)

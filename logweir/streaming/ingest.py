@@ -3,18 +3,16 @@
 import logging
 import time
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.log_format import REASONS
 from logweir.functions.numbers import total
 from logweir.operators.log_quality import zero_filled
-from logweir.operators.parsing import check_lines
 from logweir.operators.reports import summed
 from logweir.schemas import RECORD, RECORD_FIELDS
 from logweir.session import concurrently, literal_rows
 from logweir.storage.files import SharedPath
-from logweir.storage.scratch import ScratchTable
 from logweir.storage.table import Table
 from logweir.storage.warehouse import Warehouse
 from logweir.streaming.job import LINES, RECORDS, UPLOADS, StreamJob, commit_name, running_totals
@@ -31,12 +29,14 @@ _PROGRESS_COLUMNS = (
 class LineIngest(StreamJob):
     """Records go to the record store and malformed lines to the quarantine, each exactly once.
 
-    A delivery is parsed once, and ends with a row in ``progress``. Its ``line_counts`` are the totals so far
-    of each of ``OUTCOMES``.
+    A delivery is parsed once, its records are written once, and it ends with a row in ``progress``.
+    Its ``line_counts`` are the totals so far of each of ``OUTCOMES``.
     """
 
     input = LINES
     output_mode = "append"
+    # A task that can keep a file open for each of its dates need not sort its records first.
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
     def __init__(self, folder: SharedPath):
         warehouse = Warehouse(folder)
@@ -45,16 +45,14 @@ class LineIngest(StreamJob):
         self.progress = Table(folder / "progress", _PROGRESS_COLUMNS, names_kept=1)
 
     def store(self, changes: DataFrame, delivery: int) -> None:
-        began, name, counted = time.monotonic(), commit_name(delivery), Observation()
-        outcome = F.coalesce("reason", F.lit("parsed"))
-        counters = (F.count_if(outcome == kind).alias(kind) for kind in OUTCOMES)
-        with ScratchTable(check_lines(changes, RECORD_FIELDS).observe(counted, *counters)) as checked:
-            concurrently(
+        began, name = time.monotonic(), commit_name(delivery)
+        with self.sink.appending_records(changes, name) as (all_lines, malformed):
+            rejected, _ = concurrently(
                 changes.sparkSession,
-                lambda: self.sink.append(checked.where("is_record"), name),
-                lambda: self.quarantine.append(checked.where("not is_record"), name),
+                lambda: dict(malformed.groupBy("reason").count().collect()),
+                lambda: self.quarantine.append(malformed, name),
             )
-        counts = [counted.get[kind] for kind in OUTCOMES]
+        counts = [all_lines - sum(rejected.values()), *(rejected.get(reason, 0) for reason in REASONS)]
         self._note_progress(delivery, counts, counts[0] / (time.monotonic() - began))
 
     def result(self) -> DataFrame:

@@ -6,7 +6,7 @@ after its delivery, which makes a delivery that is replayed after a stop change
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import ClassVar, NamedTuple
 
@@ -57,6 +57,7 @@ class StreamJob(ABC):
     input: ClassVar[Input]
     output_mode: ClassVar[str] = "update"
     skips_copies: ClassVar[bool] = False
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, folder: SharedPath, sink: Table | KeyedTable):
         self.folder = folder
@@ -95,7 +96,7 @@ class StreamJob(ABC):
         if trigger:
             writer = writer.trigger(**trigger)
         sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        with temporary_settings(inbox.folder.spark, {**_STATE_SETTINGS, **sizing}):
+        with temporary_settings(inbox.folder.spark, {**_STATE_SETTINGS, **self.settings, **sizing}):
             return writer.start(checkpointLocation=(self.folder / "checkpoint").uri)
 
     def catch_up(self, inbox: Inbox, state_partitions: int | None = None) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logweir.storage.files import OwnedPath
+from logweir.storage.scratch import SMALL_ROW_GROUPS
 from logweir.streaming.inbox import Inbox
 from logweir.streaming.job import StreamJob
 
@@ -30,7 +31,7 @@ def replay(table: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
     work = job.folder.new_folder("replay")
     try:
         numbered = table.withColumn("delivery", delivery).observe(counted, F.count("*").alias("rows"))
-        numbered.write.partitionBy("delivery").parquet((work / "waiting").uri)
+        numbered.write.options(**SMALL_ROW_GROUPS).partitionBy("delivery").parquet((work / "waiting").uri)
         waiting = (work.part(f"waiting/delivery={number}") for number in range(deliveries))
         partitions = min(counted.get["rows"] // _ROWS_PER_STATE_PARTITION + 2, most_partitions)
         _deliver([folder for folder in waiting if folder.exists()], Inbox(work / "inbox"), job, partitions)

@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from logweir.plans import streams_sql
+from logweir.storage.quarantine import Quarantine
 from logweir.streaming import ingest, reports, sessions
 from logweir.streaming.inbox import Inbox
 from logweir.streaming.replay import replay
@@ -127,6 +128,32 @@ def test_a_log_of_one_file_is_replayed_in_several_deliveries_that_are_each_parse
     assert sum("RLIKE" in plan for plan in plans) == 3
 
 
+def test_an_ingest_writes_its_records_once_and_does_not_read_them_back(spark, deliver):
+    with executed_plans(spark) as plans:
+        job = deliver(ingest.LineIngest, [(1, "a.log", 1, line()), (1, "a.log", 2, "")])
+    assert sum("protocol_version" in plan for plan in plans) == 1
+    assert rows_of(job.sink.read()) == [(None, 1, 1, None, *record().values())]
+    assert rows_of(job.quarantine.read()) == [(1, 2, "a.log", None, "empty_line", "")]
+
+
+@pytest.mark.parametrize("is_quarantined", [False, True])
+def test_an_ingest_that_stops_at_the_quarantine_stores_every_line_once(deliver, monkeypatch, is_quarantined):
+    append = Quarantine.append
+
+    def stop(*arguments):
+        if is_quarantined:
+            append(*arguments)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Quarantine, "append", stop)
+        deliver(ingest.LineIngest, [(1, "a.log", 1, line()), (1, "a.log", 2, "")])
+    job = deliver(ingest.LineIngest, [(2, "b.log", 1, "")])
+    assert_same_rows(job.result(), [(1, 1, 100, 1), (2, 0, 0, 1)])
+    assert_same_rows(job.progress.read().select("delivery", "total_parsed", "total_malformed"), [(1, 1, 1), (2, 1, 2)])
+    assert len(job.sink.commit_folders()) == 1
+
+
 def test_starting_a_job_leaves_the_session_settings_as_they_were(spark, deliver):
     before = spark.conf.getAll
     deliver(reports.DailyTraffic)
