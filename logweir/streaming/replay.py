@@ -1,8 +1,13 @@
 """Backfilling a streaming job from a stored table."""
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Sequence
+from functools import partial
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from logweir.session import concurrently
 from logweir.storage.files import OwnedPath
 from logweir.storage.scratch import SMALL_ROW_GROUPS
 from logweir.streaming.inbox import Inbox
@@ -24,22 +29,37 @@ def replay(table: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
     chosen = sorted(table.select(*order).orderBy(F.xxhash64(*order)).limit(_ROWS_FOR_CUTS).collect())
     if not chosen:
         return job.result()
-    starts = (chosen[len(chosen) * part // deliveries] for part in range(1, deliveries))
-    cuts = (F.struct(*(F.lit(value).cast("long").alias(name) for name, value in zip(order, row))) for row in starts)
-    delivery, counted = sum(((F.struct(*order) >= cut).cast("int") for cut in cuts), F.lit(0)), Observation()
+    cuts = (_arrives_before(order, chosen[len(chosen) * part // deliveries]) for part in range(1, deliveries))
+    shares = [table.where(so_far & ~earlier) for earlier, so_far in pairwise([F.lit(False), *cuts, F.lit(True)])]
     most_partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     work = job.folder.new_folder("replay")
     try:
-        numbered = table.withColumn("delivery", delivery).observe(counted, F.count("*").alias("rows"))
-        numbered.write.options(**SMALL_ROW_GROUPS).partitionBy("delivery").parquet((work / "waiting").uri)
-        waiting = (work.part(f"waiting/delivery={number}") for number in range(deliveries))
-        partitions = min(counted.get["rows"] // _ROWS_PER_STATE_PARTITION + 2, most_partitions)
-        _deliver([folder for folder in waiting if folder.exists()], Inbox(work / "inbox"), job, partitions)
+        # One write partitioned by delivery would make each task sort all its rows. These only pass rows through.
+        waiting = [work.part(f"waiting/{number}") for number in range(deliveries)]
+        sizes = concurrently(table.sparkSession, *(partial(_write, *share) for share in zip(shares, waiting)))
+        partitions = min(sum(sizes) // _ROWS_PER_STATE_PARTITION + 2, most_partitions)
+        _deliver([folder for folder, size in zip(waiting, sizes) if size], Inbox(work / "inbox"), job, partitions)
     finally:
         work.remove()
     return job.result()
 
 
+def _arrives_before(order: Sequence[str], cut: Row) -> Column:
+    """Nulls come first. Unlike a comparison of structs, this lets a Parquet scan skip other deliveries' rows."""
+    before = F.lit(False)
+    for name in reversed(order):
+        key, value = F.col(name), cut[name]
+        is_lower = F.lit(False) if value is None else key.isNull() | (key < value)
+        before = is_lower | (key.eqNullSafe(value) & before)
+    return before
+
+
+def _write(rows: DataFrame, folder: OwnedPath) -> int:
+    """Writes a delivery and returns its number of rows."""
+    rows.write.options(**SMALL_ROW_GROUPS).parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri).count()
+
+
 def _deliver(deliveries: list[OwnedPath], inbox: Inbox, job: StreamJob, state_partitions: int) -> None:
     deliveries[0].move_to(inbox.folder / "0")
     job.catch_up(inbox, state_partitions)

@@ -17,7 +17,7 @@ from logweir.storage.quarantine import Quarantine
 from logweir.streaming import ingest, reports, sessions
 from logweir.streaming.inbox import Inbox
 from logweir.streaming.replay import replay
-from tests.builders import arrow_table, line, log_lines, record
+from tests.builders import arrow_table, frame, line, log_lines, record
 from tests.compare import assert_matches_sql, assert_same_rows, database_over, rows_of, utc
 from tests.executions import executed_plans
 from tests.odd_tables import odd_rows
@@ -55,6 +55,12 @@ def deliver(folder):
     return partial(deliver_in, folder)
 
 
+@pytest.fixture
+def stored_lines(spark, folder):
+    log_lines(spark, [line()] * 5, [line()] * 4, [""]).write.parquet((folder / "lines").uri)
+    return spark.read.parquet((folder / "lines").uri)
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("job_class", JOBS, ids=lambda job_class: job_class.__name__)
 def test_disorder_and_a_replayed_delivery_do_not_change_the_result(folder, data_dirs, job_class):
@@ -154,6 +160,22 @@ def test_an_ingest_that_stops_at_the_quarantine_stores_every_line_once(deliver,
     assert len(job.sink.commit_folders()) == 1
 
 
+def test_a_backfill_of_daily_traffic_sorts_no_lines(spark, folder, stored_lines):
+    with executed_plans(spark) as plans:
+        report = replay(stored_lines, reports.DailyTraffic(folder))
+    assert rows_of(report) == [("2023-05-01", 200, 9, 900)]
+    assert plans and not any(re.search(r"\bSort\b", plan) for plan in plans)
+
+
+@pytest.mark.parametrize(
+    "places",
+    [[(1, 1)] * 4, [(None, 1), (None, 2), (None, 3)], [(1, None), (2, None), (2, None), (3, 7), (4, None)]],
+)
+def test_a_backfill_delivers_lines_with_repeated_or_null_places_once(spark, folder, places):
+    lines = frame(spark, [(file_id, "a.log", number, line()) for file_id, number in places], "log_lines")
+    assert rows_of(replay(lines, reports.DailyTraffic(folder))) == [("2023-05-01", 200, len(places), 100 * len(places))]
+
+
 def test_starting_a_job_leaves_the_session_settings_as_they_were(spark, deliver):
     before = spark.conf.getAll
     deliver(reports.DailyTraffic)
