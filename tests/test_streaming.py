@@ -176,6 +176,13 @@ def test_a_backfill_delivers_lines_with_repeated_or_null_places_once(spark, fold
     assert rows_of(replay(lines, reports.DailyTraffic(folder))) == [("2023-05-01", 200, len(places), 100 * len(places))]
 
 
+def test_a_backfill_reports_its_progress_without_sorting_lines_or_records(spark, folder, stored_lines):
+    with executed_plans(spark) as plans:
+        outcomes = replay(stored_lines, IngestOutcomes(folder))
+    assert_same_rows(outcomes.where("line_count > 0"), [("parsed", 9, 0.9), ("empty_line", 1, 0.1)])
+    assert plans and not any(re.search(r"\bSort\b", plan) for plan in plans)
+
+
 def test_starting_a_job_leaves_the_session_settings_as_they_were(spark, deliver):
     before = spark.conf.getAll
     deliver(reports.DailyTraffic)
