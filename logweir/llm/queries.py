@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from logweir.llm import block_search, byte_bpe, html_text, katz, packing, quality, repeats, simhash
 from logweir.llm.sentence_pieces import PieceTokenizer
+from logweir.storage.scratch import stored_result
 
 SEQUENCE_LENGTH = 2048
 END_ID = 0
+PASSAGE_WORDS = 51
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,18 +76,33 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur again, and a digest of the rest."""
-    size = F.zeroifnull(F.octet_length("text")).cast("long")
-    return repeats.find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+def _text_bytes() -> Column:
+    return F.zeroifnull(F.octet_length("text")).cast("long")
+
+
+def _with_repeat_digests(docs: DataFrame) -> DataFrame:
+    return repeats.find_repeats(docs).select(
         "doc_id",
-        size.alias("n_bytes"),
-        (size - F.length("kept")).alias("n_removed"),
+        _text_bytes().alias("n_bytes"),
+        (_text_bytes() - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "text",
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur again, and a digest of the rest.
+
+    A passage of over 50 words is often shorter than that, so the whole texts are searched for those as well.
+    ``text`` is the document without repeats of either kind, and ``n_cut`` the number of bytes that it has lost.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    with stored_result(lambda: _with_repeat_digests(docs)) as digested:
+        cleaned = repeats.remove_repeats(digested, min_words=PASSAGE_WORDS)
+    return cleaned.withColumn("n_cut", F.col("n_bytes") - _text_bytes())
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product in fixed point."""
     embeddings = read_table(spark, data_dir, "embeddings")

@@ -6,7 +6,8 @@ transform of a shard (see ``bwt``), so all equal windows have to meet in one sha
 1. Each window gets a *core*: a stretch of it that is chosen by its content alone, as in winnowing.
    Neighbouring windows with the same core form a *segment*.
 2. Cores are counted by hash. A segment whose core occurs once holds no repeated window and stays behind.
-3. The other segments go to the shard of their core, where equal ones are indexed once, with their number.
+3. The other segments go to the shard of their core, where equal ones are kept once, with their number.
+   The shard indexes the windows whose answer can depend on another window.
 4. Segments of a core that is too frequent for one task are spread by their whole content instead, and
    searched the same way with longer cores. In the end a core is the whole window.
 
@@ -33,6 +34,8 @@ from logweir.llm.arrays import (
     flat_bytes,
     list_array,
     offsets_of,
+    ranges,
+    sorted_distinct,
     sums_between,
     totals,
 )
@@ -211,7 +214,7 @@ def _segmented(search: _Search, texts: pa.Array | pa.ChunkedArray, copies: np.nd
     window_ends = offsets[:-1] + search.windows(np.diff(offsets))
     changes, anchors = _anchor_changes(data, search)
     # Stretches of windows that lie in one text and have their core at one place.
-    starts = np.union1d(changes, offsets[:-1])
+    starts = np.sort(np.append(changes, offsets[:-1]), kind="stable")
     owners = np.searchsorted(offsets[:-1], starts, "right") - 1
     stops = np.minimum(np.append(starts[1:], len(data)), window_ends[owners])
     starts, stops, owners = (values[starts < stops] for values in (starts, stops, owners))
@@ -297,14 +300,37 @@ def _search_shard(search: _Search, asked: pa.Table) -> Columns:
     lengths, flags = byte_lengths(contents), [np.zeros(0, bool)]
     for some in bounded_slices(sums_between(lengths, bounds), _INDEX_BYTES):
         rows = slice(bounds[some.start], bounds[some.stop])
-        data, offsets = flat_bytes(contents[rows])
-        is_window = _covered(offsets[:-1], search.windows(lengths[rows]), len(data))
-        weights = np.repeat(np.minimum(copies[rows], 2).astype(np.uint8), lengths[rows]) * is_window
-        flags.append(bwt.repeated_starts(data, weights, search.length)[is_window])
+        flags.append(_repeated_among(search, contents[rows], copies[rows]))
     answers = binary_array(np.concatenate(flags), offsets_of(search.windows(lengths)))
     return {"target": asked["source"], "flags": answers.take(np.argsort(by_core)[places])}
 
 
+def _repeated_among(search: _Search, contents: pa.Array, copies: np.ndarray) -> np.ndarray:
+    """For each window of some distinct segments: whether it repeats.
+
+    The transform compares all windows that share a hash, unless every one of them lies in a segment with copies.
+    """
+    data, offsets = flat_bytes(contents)
+    windows = search.windows(np.diff(offsets))
+    starts, repeated = ranges(offsets[:-1], windows), np.repeat(copies > 1, windows)
+    _, places = sorted_distinct(_window_hashes(data, starts, search.length))
+    is_open = ((np.bincount(places) > 1) & (totals(places, ~repeated) > 0))[places]
+    is_start = np.zeros(len(data), bool)
+    is_start[starts[is_open]] = True
+    begun = np.cumsum(is_start, dtype=np.int32)
+    is_needed = begun > np.pad(begun, (search.length, 0))[: len(data)]
+    is_start = is_start[is_needed]
+    repeated[is_open] |= bwt.repeated_starts(data[is_needed], is_start, search.length)[is_start]
+    return repeated
+
+
+def _window_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The leading 40 bits of a polynomial in each window's bytes."""
+    powers = np.cumprod(np.full(len(data) + 1, 0x9E3779B97F4A7C15, np.uint64))
+    sums = np.cumsum(np.append(np.uint8(0), data) * powers)
+    return ((sums[starts + length] - sums[starts]) * powers[len(data) - starts] >> np.uint64(24)).view(np.int64)
+
+
 def _as_texts(search: _Search, asked: pa.Table) -> Cells:
     """Makes crowded segments the texts of a finer search."""
     contents, places = distinct_values(asked["text"])

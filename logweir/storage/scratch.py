@@ -8,9 +8,9 @@ ends, or else when the application does.
 import tempfile
 import threading
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -120,3 +120,10 @@ class ScratchTable:
 def materialize(rows: DataFrame) -> DataFrame:
     """Computes a DataFrame now, so that all later uses read the same stored rows."""
     return ScratchTable(rows).rows
+
+
+def stored_result(compute: Callable[[], DataFrame]) -> ScratchTable:
+    """Stores the rows that ``compute`` returns, and removes the scratch tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(ScratchTable, compute())

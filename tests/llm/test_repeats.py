@@ -3,8 +3,10 @@ import os
 import random
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,6 +31,22 @@ def plain_repeats(texts, length: int) -> list[tuple[list[tuple[int, int]], bytes
     return results
 
 
+def plain_cleaned_texts(texts) -> list[str | None]:
+    """Each text without its repeated stretches of 51 words or 400 bytes, by counting every window of 101 bytes."""
+    encoded = [(text or "").encode() for text in texts]
+    windows = [[data[start : start + 101] for start in range(len(data) - 100)] for data in encoded]
+    counts, results = Counter(one for some in windows for one in some), []
+    for text, data, some in zip(texts, encoded, windows):
+        kept, position = [], 0
+        for run in re.finditer(b"\1+", bytes(counts[one] > 1 for one in some)):
+            start, end = run.start(), run.end() + 100
+            if end - start >= 400 or len(data[start:end].split()) > 50:
+                kept.append(data[position:start])
+                position = end
+        results.append(text and "".join(part.decode(errors="ignore") for part in [*kept, data[position:]]))
+    return results
+
+
 def corpus_with_repeats(length: int) -> list[str | None]:
     chance = random.Random(length)
 
@@ -66,6 +84,33 @@ def test_an_index_too_large_for_packed_sort_keys():
     assert np.flatnonzero(starts).tolist() == [0, 1, 5000, 5001]
 
 
+def shard_answers(segments: list[tuple[str, int]], length: int) -> list[bytes]:
+    """What a shard answers to (text, copies) pairs that have one core."""
+    rows = [{"source": 0, "core": 0, "text": text.encode(), "copies": copies} for text, copies in segments]
+    return repeats._search_shard(repeats._Search(length, 1, 1), pa.Table.from_pylist(rows))["flags"].to_pylist()
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    st.lists(st.tuples(st.text("ab\0", min_size=4, max_size=12), st.integers(1, 3)), min_size=1, max_size=6),
+    st.integers(1, 4),
+    st.sampled_from([1, 7, 1 << 40]),
+)
+def test_a_shard_is_exact_however_often_hashes_collide(segments, length, values):
+    windows = [[text[start : start + length] for start in range(len(text) - length + 1)] for text, _ in segments]
+    counts = Counter(one for some, (_, copies) in zip(windows, segments) for one in some * copies)
+    hashes = repeats._window_hashes
+    with patch.object(repeats, "_window_hashes", lambda *arguments: hashes(*arguments) % values):
+        assert shard_answers(segments, length) == [bytes(counts[one] > 1 for one in some) for some in windows]
+
+
+def test_a_shard_indexes_only_the_windows_that_need_comparing():
+    with patch.object(bwt, "repeated_starts", wraps=bwt.repeated_starts) as search:
+        answers = shard_answers([("1same2", 1), ("3same", 2), ("twice", 2), ("alone", 1)], 4)
+    assert answers == [b"\0\1\0", b"\1\1", b"\1\1", b"\0\0"]
+    assert [call.args[0].tobytes() for call in search.call_args_list] == [b"samesame"]
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("length, crowd_bytes", [(400, 1 << 20), (400, 5000), (60, 500), (9, 100), (1, 1 << 20)])
 def test_spans_equal_brute_force(spread_spark, length, crowd_bytes):
@@ -117,8 +162,25 @@ def test_empty_tables_and_replaced_columns(spark):
 def test_digests_of_the_sample_equal_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     docs = queries.read_table(spark, folder, "documents").collect()
-    expected = []
-    for doc, (spans, kept) in zip(docs, plain_repeats([doc.text for doc in docs], 400)):
+    texts, expected = [doc.text for doc in docs], []
+    for doc, (spans, kept), cleaned in zip(docs, plain_repeats(texts, 400), plain_cleaned_texts(texts)):
         size = len((doc.text or "").encode())
-        expected.append((doc.doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        digests = (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        expected.append((doc.doc_id, *digests, cleaned, size - len((cleaned or "").encode())))
     assert sorted(queries.repeated_passages(spark, folder).collect()) == sorted(expected)
+
+
+@pytest.mark.side_by_side
+def test_a_shared_passage_of_51_short_words_is_cut_from_the_text_but_not_from_the_digests(spark, tmp_path):
+    passage, fifty = (" ".join(f"{letter}{n}" for n in range(words)) for letter, words in (("a", 51), ("b", 50)))
+    texts = [f"({passage})", f"[{passage}]", f"({fifty})", f"[{fifty}]", "untouched", "", None]
+    ids = [1, None, 3, 3, 5, 6, 7]
+    documents(spark, texts, ids).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = []
+    for doc_id, text, cleaned in zip(ids, texts, ["()", "[]", *texts[2:]]):
+        data = (text or "").encode()
+        digests = (len(data), 0, 0, hashlib.sha256(data).hexdigest())
+        expected.append((doc_id, *digests, cleaned, 0 if cleaned == text else len(passage)))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert Counter(found.collect()) == Counter(expected)
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "n_cut"]

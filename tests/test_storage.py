@@ -9,7 +9,7 @@ from logweir.operators.parsing import malformed_lines
 from logweir.storage.files import SharedPath
 from logweir.storage.keyed_table import KeyedTable
 from logweir.storage.quarantine import Quarantine
-from logweir.storage.scratch import CHECKPOINT_SETTING, ScratchTable, scratch_folder
+from logweir.storage.scratch import CHECKPOINT_SETTING, ScratchTable, scratch_folder, scratch_scope, stored_result
 from logweir.storage.table import Table
 from tests.builders import access_records, frame, line, log_lines, record
 from tests.compare import assert_same_rows, rows_of
@@ -141,6 +141,21 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_are_removed(spark):
     assert not file.exists()
 
 
+def test_a_stored_result_outlives_its_own_scratch_tables_but_not_the_scope_around_it(spark):
+    def file_of(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://"))
+
+    def compute():
+        steps.append(ScratchTable(spark.range(1, numPartitions=1)).rows)
+        return steps[0]
+
+    steps = []
+    with scratch_scope():
+        result = stored_result(compute).rows
+        assert rows_of(result) == [(0,)] and not file_of(steps[0]).exists()
+    assert not file_of(result).exists()
+
+
 def test_a_cluster_must_name_a_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
