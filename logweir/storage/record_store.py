@@ -27,6 +27,9 @@ _MALFORMED = "file_id bigint, file_name string, line_number bigint, raw_line str
 _SPANS = "file_id bigint, line_block bigint, first_line bigint, last_line bigint, batch_id bigint"
 _WITHOUT_DATE = "log_date=__HIVE_DEFAULT_PARTITION__"
 
+# Up to this many partitions Spark passes shuffled rows straight to disk. Beyond it, each task holds and sorts its rows.
+_MOST_UNSORTED_PARTITIONS = 200
+
 
 class RecordStore(Table):
     """The nine fields of each record and, as far as the load knows it, where the record came from."""
@@ -112,5 +115,9 @@ class RecordStore(Table):
 
 
 def _by_date(rows: DataFrame) -> DataFrame:
-    """Rebalancing gives each date files of a good size, and splits a busy date over many tasks."""
-    return rows.hint("rebalance", "log_date")
+    """Rebalancing gives each date files of a good size, and splits a busy date over many tasks.
+
+    Large partitions are split as well, so their number does not limit how many tasks write.
+    """
+    partitions = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_UNSORTED_PARTITIONS)
+    return rows.hint("rebalance", partitions, "log_date")

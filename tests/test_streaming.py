@@ -183,6 +183,16 @@ def test_a_backfill_reports_its_progress_without_sorting_lines_or_records(spark,
     assert plans and not any(re.search(r"\bSort\b", plan) for plan in plans)
 
 
+def test_an_ingest_with_many_partitions_shuffles_its_records_without_holding_them(spark, folder, stored_lines):
+    job = IngestOutcomes(folder / "job")
+    with executed_plans(spark) as plans:
+        job.catch_up(Inbox(folder / "lines"), state_partitions=400)
+    assert_same_rows(job.result().where("line_count > 0"), [("parsed", 9, 0.9), ("empty_line", 1, 0.1)])
+    assert job.sink.read().count() == 9
+    partitions = [int(count) for count in re.findall(r"hashpartitioning\(log_date#\d+, (\d+)\)", "".join(plans))]
+    assert partitions and max(partitions) <= int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def test_starting_a_job_leaves_the_session_settings_as_they_were(spark, deliver):
     before = spark.conf.getAll
     deliver(reports.DailyTraffic)
