etl_run_staged: pick out the malformed lines once

Symptom: A staged run read about 14 rows for every line of the log.
Evidence: Over 5.3 million lines, the line index, the quarantine, the malformed counts and the malformed samples each scanned all parsed lines to find the same 81,189 malformed ones.
Fix: The run stores the malformed lines in a scratch table of their own, and those four steps read that. Everything saved stays the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2032 -> 1508 s, shuffle 2.45 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 7.79 GB, longest task 55 -> 39 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9821 -> 6651 s, shuffle 14.95 -> 14.95 GB, spill 0.00 -> 0.00 GB, read 49.67 -> 46.91 GB, longest task 60 -> 43 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2197 -> 1707 s, shuffle 2.45 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 7.79 GB, longest task 55 -> 45 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -126,6 +126,7 @@ class EtlJob:
 
     def _through_batch_files(self, run: Run, load: ResumableLoad) -> RunSummary:
         log = load.in_one_wave(partial(CheckedLog, fields=RECORD_FIELDS))
+        log.store_malformed_apart()
         with self._work_folder(run) as folder:
             write_batch_files(log.records(), self.batching.spans(log), folder / "batches")
             typed = staged.with_staged_fields(read_batch_lines(folder / "batches"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logweir.operators import parsing
 from logweir.operators.line_blocks import LineIndex
-from logweir.storage.scratch import ScratchTable
+from logweir.storage.scratch import ScratchTable, materialize
 
 
 class LineCounts(NamedTuple):
@@ -67,6 +67,10 @@ class CheckedLog(ParsedLog):
             LineCounts(**counted.get),
         )
 
+    def store_malformed_apart(self) -> None:
+        """For jobs that read ``malformed`` several times, each of which would otherwise search all lines."""
+        self.malformed = materialize(self.malformed)
+
     def __enter__(self) -> "CheckedLog":
         return self
 

@@ -99,6 +99,25 @@ def test_a_run_parses_once_shuffles_records_at_most_once_and_leaves_no_scratch(
     assert not list((tmp_path / "scratch").iterdir())
 
 
+def test_a_staged_run_searches_its_lines_for_malformed_ones_once(spark, warehouse, lines):
+    with executed_plans(spark) as plans:
+        EtlJob(warehouse, "staged").run(lines)
+    assert sum(bool(re.search(r"Condition : .*NOT is_record", plan)) for plan in plans) == 1
+
+
+def test_a_staged_run_quarantines_repeated_empty_missing_and_unplaced_lines(spark, warehouse):
+    # Damaged rows, made up for the test.
+    unplaced = [(None, None, 9, "no file"), (1, "a", None, "no number")]
+    malformed = [*unplaced, (1, "a", 2, ""), (1, "a", 3, "junk"), (1, "a", 3, "junk"), (1, "a", 4, None)]
+    summary = EtlJob(warehouse, "staged").run(frame(spark, [(1, "a", 1, line()), *malformed], "log_lines"))
+
+    assert (summary.parsed, summary.malformed) == (1, 6)
+    assert_same_rows(warehouse.quarantine.read().select("file_id", "file_name", "line_number", "raw_line"), malformed)
+    saved = warehouse.results.read("run_malformed").first()
+    assert (saved.total_malformed, saved.empty_line_count, saved.missing_brackets_count) == (6, 1, 4)
+    assert json.loads(saved.sample_lines) == [text for *_, text in malformed[:5]]
+
+
 def test_progress_tells_of_files_and_batches_wave_by_wave(warehouse, lines):
     shown = []
     EtlJob(warehouse, batching=FixedBatches(1), waves=Waves(3), progress=ProgressLines(2, shown.append)).run(lines)
