@@ -115,7 +115,8 @@ class EtlJob:
 
     def _through_store(self, run: Run, load: ResumableLoad) -> RunSummary:
         log = load.into_store()
-        if self.keep:
+        # Asking for the spans already indexes the whole log, so an attempt that finds them saved does not ask.
+        if self.keep and not load.store.has_spans():
             load.store.save_spans(self.batching.spans(log))
         return self._save(run, load, log, lambda report: FROM_RECORDS[report](log.records()))
 

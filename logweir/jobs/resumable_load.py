@@ -88,9 +88,8 @@ class ResumableLoad:
         self.checkpoint = self._at_start()
         while self.store.has_commit(self._next_wave()):
             self._advance(Wave(*json.loads(self.store.receipt(self._next_wave()))))
-        for end in self._plan.ends(self._source, self.store.path.spark.sparkContext.defaultParallelism):
-            if end > self.checkpoint.position:
-                self._store_wave(self.checkpoint.position, end)
+        for end in self._remaining_wave_ends():
+            self._store_wave(self.checkpoint.position, end)
         return self.store.log(self.checkpoint.counts)
 
     def in_one_wave[Log: ParsedLog](self, parse: Callable[[DataFrame], Log]) -> Log:
@@ -112,6 +111,13 @@ class ResumableLoad:
         self._file.remove()
         self._progress.finished(self.checkpoint.last_batch_id, self.checkpoint.counts)
 
+    def _remaining_wave_ends(self) -> list[Position]:
+        """Dividing a long log into waves takes a pass over it, which a log that is stored to its end is spared."""
+        if self.checkpoint.position == END:
+            return []
+        ends = self._plan.ends(self._source, self.store.path.spark.sparkContext.defaultParallelism)
+        return [end for end in ends if end > self.checkpoint.position]
+
     def _store_wave(self, after: Position, end: Position) -> None:
         self._report_started(after, end)
         began, name = time.monotonic(), self._next_wave()

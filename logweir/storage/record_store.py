@@ -88,9 +88,13 @@ class RecordStore(Table):
         records, malformed = self.read(), self._side("malformed", _MALFORMED, self.commit_folders())
         return ParsedLog(records.select(*INPUT_ORDER).union(malformed.select(*INPUT_ORDER)), records, malformed, counts)
 
+    def has_spans(self) -> bool:
+        """Whether the batches of the stored records are noted already."""
+        return self.has_commit("batches")
+
     def save_spans(self, spans: DataFrame) -> None:
         """Notes which lines each batch holds. That is far less to write than a batch with every record."""
-        if not self.has_commit("batches"):
+        if not self.has_spans():
             with self.appending("batches") as draft:
                 spans.to(T.StructType.fromDDL(_SPANS)).write.parquet((draft / "_side/spans").uri)
 

@@ -12,8 +12,9 @@ from logweir.operators.batches import FixedBatches
 from logweir.sources import log_input
 from logweir.sources.log_input import LineTable, ListedFiles, Position
 from logweir.storage.warehouse import Warehouse
-from tests.builders import line, log_lines
+from tests.builders import frame, line, log_lines
 from tests.compare import assert_same_rows, rows_of
+from tests.executions import executed_plans
 
 AFTER_SECOND_BATCH = Waves(also_at=[Position(2, 2)])
 
@@ -143,3 +144,29 @@ def test_a_run_that_fails_again_and_again_stores_what_a_clean_run_does(folder, l
     assert 0 < summary.total_wall_seconds < summary.runtime_seconds and not job.warehouse.checkpoints.names()
     with pytest.raises(ValueError, match="saved already"):
         job.run(lines, "r")
+
+
+def test_a_restart_after_the_load_works_out_neither_waves_nor_spans_again(spark, warehouse, lines):
+    job = EtlJob(warehouse, batching=FixedBatches(2), keep=True, waves=Waves(4))
+    with pytest.raises(Stopped):
+        replace(job, progress=StopsWhileSaving("run_batches")).run(lines, "r")
+    with executed_plans(spark) as plans:
+        job.run(lines, "r")
+    assert sum("line_block" in plan for plan in plans) == 0
+    assert_stored_once(warehouse, [1, 1, 1, 1])
+
+
+def test_a_restart_saves_missing_spans_also_for_repeated_empty_and_unplaced_lines(spark, warehouse):
+    # Damaged rows, made up for the test.
+    malformed = [(1, "a", 2, ""), (1, "a", 3, None), (1, "a", 4, "junk"), (1, "a", 4, "junk")]
+    places = [(1, 1), (1, 5), (2, 1), (2, None)]
+    records = [(file_id, None, number, line(size=size)) for size, (file_id, number) in enumerate(places)]
+    odd, job = frame(spark, records + malformed, "log_lines"), EtlJob(warehouse, batching=FixedBatches(2), keep=True)
+    for failure in (StopsAfterFirstWave(), StopsWhileSaving("etl_runs")):
+        with pytest.raises(Stopped):
+            replace(job, progress=failure).run(odd, "r")
+    job.run(odd, "r")
+
+    stored = warehouse.record_store().read_with_batches().select("bytes_transferred", "batch_id")
+    assert_same_rows(stored, enumerate([1, 1, 2, None]))
+    assert_same_rows(warehouse.quarantine.read().select("file_id", "file_name", "line_number", "raw_line"), malformed)
