@@ -101,7 +101,7 @@ class FixedBatches:
             F.lit(self.size).alias("batch_size_config"),
             F.col("size").alias("records_in_batch"),
             ((batch_id - 1) * self.size + F.col("size")).alias("total_parsed"),
-            F.coalesce("so_far", F.lit(log.malformed.count())).alias("total_malformed"),
+            F.coalesce("so_far", F.lit(log.counts.malformed)).alias("total_malformed"),
             "last_file_id",
         )
 

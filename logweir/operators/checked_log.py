@@ -51,21 +51,28 @@ class ParsedLog:
 class CheckedLog(ParsedLog):
     """Reads the text once, counting on the way, and stores the malformed lines and chosen ``fields`` of the records.
 
-    Without fields only the malformed lines are stored, and records would take a second pass over the text.
-    As a context manager it cleans up afterwards.
+    Without fields only the index is stored, and records or malformed lines would take a second pass over the text.
+    As a context manager it removes the stored lines afterwards.
     """
 
     def __init__(self, lines: DataFrame, fields: Sequence[str] = ()):
-        counted, rejected = Observation(), ~F.col("is_record")
-        checked = parsing.check_lines(lines, fields).observe(counted, *line_counters())
-        self._stored = ScratchTable(checked if fields else checked.where(rejected))
-        stored = self._stored.rows
-        super().__init__(
-            stored if fields else lines,
-            stored.where("is_record").select(*parsing.INPUT_ORDER, *fields) if fields else parsing.parse_records(lines),
-            stored.where(rejected).select(*lines.columns, "reason"),
-            LineCounts(**counted.get),
-        )
+        self._checked = parsing.check_lines(lines, fields)
+        self._stored: ScratchTable | None = None
+        if fields:
+            counted = Observation()
+            self._stored = ScratchTable(self._checked.observe(counted, *line_counters()))
+            self._checked = self._stored.rows
+            records = self._checked.where("is_record").select(*parsing.INPUT_ORDER, *fields)
+            counts = LineCounts(**counted.get)
+        else:
+            records = parsing.parse_records(lines)
+            counts = LineCounts(self.index.record_count, self.index.malformed_count)
+        malformed = self._checked.where(~F.col("is_record")).select(*lines.columns, "reason")
+        super().__init__(self._checked if fields else lines, records, malformed, counts)
+
+    @cached_property
+    def index(self) -> LineIndex:
+        return LineIndex(self._checked)
 
     def store_malformed_apart(self) -> None:
         """For jobs that read ``malformed`` several times, each of which would otherwise search all lines."""
@@ -75,4 +82,5 @@ class CheckedLog(ParsedLog):
         return self
 
     def __exit__(self, *failure) -> None:
-        self._stored.remove()
+        if self._stored:
+            self._stored.remove()

@@ -5,9 +5,10 @@ record lines, and only the blocks' counts are put in global order. No line is sh
 its own, a huge file is no different from many small ones, and how the lines are stored does not matter.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from logweir.functions.numbers import total
 from logweir.operators.ordering import SUM, with_preceding
 from logweir.operators.parsing import INPUT_ORDER
 from logweir.storage.scratch import materialize
@@ -23,24 +24,43 @@ def with_line_block(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_block", F.shiftright("line_number", _BLOCK_BITS))
 
 
+def _places(rows: DataFrame, is_line: bool, is_malformed: Column | bool) -> DataFrame:
+    """Where each row lies, and whether it counts among all lines and among the malformed ones."""
+    places = rows.select(*INPUT_ORDER, F.lit(is_line).alias("is_line"), F.lit(is_malformed).alias("is_malformed"))
+    return with_line_block(places).withColumn("rejected", F.when(F.col("is_malformed"), F.col("line_number")))
+
+
 class LineIndex:
     """Which lines of a log are records, built from line numbers alone.
 
+    Either ``lines`` has ``is_record``, or those of them that are ``malformed`` are given apart. ``record_count`` and
+    ``malformed_count`` are counted on the way.
+
     ``blocks`` has, for each block with a record, its ``block_records``, and the ``records_before`` and
     ``malformed_before`` it in the whole log.
     """
 
-    def __init__(self, lines: DataFrame, malformed: DataFrame):
-        rejected = malformed.select(*INPUT_ORDER, F.col("line_number").alias("rejected"))
-        places = with_line_block(lines.select(*INPUT_ORDER).unionByName(rejected, allowMissingColumns=True))
+    def __init__(self, lines: DataFrame, malformed: DataFrame | None = None):
+        if malformed is None:
+            places = _places(lines, is_line=True, is_malformed=~F.col("is_record"))
+        else:
+            apart = _places(malformed, is_line=False, is_malformed=True)
+            places = _places(lines, is_line=True, is_malformed=False).union(apart)
+        # A malformed line without a number can strike out no line, and takes up a further place instead.
+        unnumbered = F.count_if("is_malformed") - F.count("rejected")
         record_lines = F.sort_array(F.array_except(F.collect_list("line_number"), F.collect_list("rejected")))
         listed = places.groupBy(*BLOCK).agg(
-            (F.count_if(F.isnull("rejected")) - F.count("rejected")).alias("block_records"),
+            (F.count_if("is_line") - F.count_if("is_malformed")).alias("parsed"),
+            F.count_if("is_malformed").alias("malformed"),
+            (F.count_if("is_line") - F.count("rejected") + unnumbered).alias("block_records"),
             F.count("rejected").alias("block_malformed"),
             record_lines.alias("record_lines"),
             F.collect_list("rejected").alias("malformed_lines"),
         )
-        stored = materialize(listed)
+        # Counted after the shuffle, where a task that is repeated for lost output cannot count twice.
+        counted = Observation()
+        stored = materialize(listed.observe(counted, *(total(name).alias(name) for name in ("parsed", "malformed"))))
+        self.record_count, self.malformed_count = counted.get["parsed"], counted.get["malformed"]
         self._lists = stored.select(*BLOCK, "record_lines", "malformed_lines")
         before = {"records_before": "block_records", "malformed_before": "block_malformed"}
         counts = with_preceding(stored.select(*BLOCK, *before.values()), BLOCK, SUM, before)

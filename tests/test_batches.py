@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from decimal import Decimal
 from random import Random
@@ -9,8 +10,11 @@ from logweir.operators import batches
 from logweir.operators.batches import AdaptiveBatches, FileBatches, FixedBatches
 from logweir.operators.checked_log import CheckedLog
 from logweir.operators.greedy_cuts import greedy_batches, pack_sizes
+from logweir.schemas import RECORD_FIELDS
+from logweir.sources.tables import read_table
 from tests.builders import frame, line, log_lines
 from tests.compare import assert_same_rows, rows_of
+from tests.executions import executed_plans
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +43,29 @@ def test_every_record_gets_its_batch(log, batching, expected):
     assert_same_rows(batching.batches(log).select("batch_id", "record_count"), Counter(expected).items())
 
 
+@pytest.mark.parametrize(("fields", "passes"), [((), 1), (RECORD_FIELDS, 2)])
+def test_the_index_takes_one_pass_over_stored_records_and_else_none_of_its_own(spark, data_root, fields, passes):
+    with executed_plans(spark) as plans:
+        FixedBatches().spans(CheckedLog(read_table(spark, str(data_root / "sf0.001"), "log_lines"), fields)).collect()
+    assert sum(len(re.findall("ReadSchema: .*line_number", plan)) for plan in plans) == passes
+
+
+@pytest.mark.parametrize("fields", [(), RECORD_FIELDS])
+def test_repeated_empty_and_unplaced_lines_are_counted_and_indexed(spread_spark, fields):
+    # Damaged rows, made up for the test.
+    unplaced = [(None, 1, line()), (None, 2, "junk"), (1, None, line()), (1, None, "junk")]
+    repeated = [(2, 1, line()), (2, 1, line()), (2, 2, "junk"), (2, 2, "junk"), (2, 3, line()), (2, 3, "junk")]
+    empty = [(3, 1, ""), (3, 2, None), (3, 3, line()), (4, 1, "")]
+    rows = [(file_id, None, number, text) for file_id, number, text in unplaced + repeated + empty]
+    odd = CheckedLog(frame(spread_spark, rows, "log_lines"), fields)
+
+    assert odd.counts == (6, 8) and odd.malformed.count() == 8
+    blocks = odd.index.blocks.select("file_id", "block_records", "records_before", "malformed_before")
+    assert_same_rows(blocks, [(None, 1, 0, 0), (1, 3, 1, 1), (2, 3, 4, 1), (3, 1, 7, 4)])
+    assert_same_rows(odd.index.record_numbers(), [(2, 1, 5), (3, 3, 8)])
+    assert_same_rows(FixedBatches(7).progress(odd), [(1, 7, 3, 3, 6, 2), (2, 7, 1, 8, 8, 3)])
+
+
 def test_skipping_finished_batches_keeps_the_numbers_of_the_rest(log):
     assert_same_rows(batches.batch_sizes(batches.batches_after(FixedBatches(2).spans(log), 2)), [(3, 2), (4, 1)])
 
