@@ -32,14 +32,17 @@ def write_batch_files(
     """
     if folder.exists():
         raise FileExistsError(folder.uri)
-    file = F.struct("batch_id", whole_quotient(F.col("earlier_in_batch"), lines_per_file).alias("part")).alias("file")
-    names = {"batch": F.format_string("batch_%06d", "file.batch_id"), "part": F.format_string("%06d", "file.part")}
-    with ScratchTable(spans.select(*BLOCK, "first_line", "last_line", file)) as named:
+    part = whole_quotient(F.col("earlier_in_batch"), lines_per_file)
+    file = F.struct("batch_id", part.alias("part")).alias("file")
+    # Formatting numbers is slow, so it is done for each span rather than for each record.
+    path = F.format_string("batch_%06d/%06d", "batch_id", part).alias("path")
+    names = {"batch": F.substring_index("path", "/", 1), "part": F.substring_index("path", "/", -1)}
+    with ScratchTable(spans.select(*BLOCK, "first_line", "last_line", file, path)) as named:
         cuts = _pass_ends(named, spans_per_pass)
         for after, through in zip([START, *cuts], [*cuts, END]):
             lines = between(records, after, through).select(*INPUT_ORDER, staged_line().alias("line_text"))
             own = between(named.withColumn("line_number", F.col("last_line")), after, through).drop("line_number")
-            filed = with_span_column(lines, F.broadcast(own), "file").withColumns(names)
+            filed = with_span_column(lines, F.broadcast(own), "path").withColumns(names)
             ordered = filed.repartition(*names).sortWithinPartitions(*names, *INPUT_ORDER)
             ordered.select(*names, "line_text").write.mode("append").partitionBy(*names).text(folder.uri)
 

@@ -15,6 +15,7 @@ from logweir.sources.staged_files import read_batch_files, write_batch_files
 from logweir.storage.files import SharedPath
 from tests.builders import child_session, frame, line, log_lines, run
 from tests.compare import assert_same_rows
+from tests.executions import executed_plans
 from tests.odd_tables import AWKWARD_TEXT
 
 
@@ -40,6 +41,23 @@ def test_a_huge_batch_stays_in_one_folder_of_ordered_parts(spark, folder):
     assert_same_rows(rows.select("batch_file_id", "line_number", "bytes_transferred"), expected)
 
 
+def test_files_are_named_once_per_span_and_not_per_record(spark, folder):
+    log = CheckedLog(log_lines(spark, [line()] * 3))
+    with executed_plans(spark) as plans:
+        write_batch_files(log.records(), FixedBatches(2).spans(log), folder / "staged")
+    assert ["line_text" in plan for plan in plans if "format_string" in plan] == [False]
+
+
+def test_repeated_empty_and_unplaced_lines_leave_the_batch_files_in_order(spark, folder):
+    # Damaged rows, made up for the test.
+    texts = [(1, line("a")), (2, None), (3, ""), (3, ""), (4, line("b")), (40_000, line("c"))]
+    rows = [*((1, None, number, text) for number, text in texts), (2, None, None, line("d")), (None, None, 1, "junk")]
+    log = CheckedLog(frame(spark, rows, "log_lines"))
+    write_batch_files(log.records(), FixedBatches(2).spans(log), folder / "staged", spans_per_pass=1)
+    files = (text_below(folder, f"staged/batch=batch_00000{number}/part=000000/*.txt") for number in (1, 2))
+    assert [[text[0] for text in file.splitlines()] for file in files] == [["a", "b"], ["c"]]
+
+
 def test_any_folder_of_tab_separated_files_passes_through_the_whole_input_check(spark, tmp_path):
     odd, inputs = '"\xe9\t2023-05-01\tx\tGET\t\t\t200\t+5\textra', tmp_path / "batch_99"
     inputs.mkdir()
